@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.feeds import indicators, prices, weather
+from feedhouse.feeds.landed import indicator_replies, price_inputs, weather_replies
 from feedhouse.feeds.replies import report_unusable
 from feedhouse.operators.combine import stack
 from feedhouse.scenario import BACKFILL_RANGE
@@ -12,23 +13,6 @@ from feedhouse.sources.inputs import read_input
 from feedhouse.sources.scratch import materialize
 
 
-def price_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The downloads and the ticker catalog, which every price load starts from."""
-    downloads = read_input(spark, data_dir, "price_downloads")
-    return downloads, read_input(spark, data_dir, "ticker_catalog")
-
-
-def weather_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed replies of both weather providers."""
-    return weather.parse_replies(read_input(spark, data_dir, "weather_responses"))
-
-
-def indicator_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed indicator replies, each with its name and its years."""
-    replies = indicators.parse_replies(read_input(spark, data_dir, "indicator_responses"))
-    return indicators.with_years(replies, read_input(spark, data_dir, "indicator_catalog"))
-
-
 def ohlcv_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wide price download as tidy rows with company and sector. Overlaps all stay."""
     downloads, catalog = price_inputs(spark, data_dir)

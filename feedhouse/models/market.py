@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions.numeric import round_half_away, stable_mean
+from feedhouse.functions.ranking import first_name_by
 
 MARKET_SUMMARY_KEY = ("trade_date", "sector")
 
@@ -39,14 +40,10 @@ def movers() -> list[Column]:
     A row without a company counts for the extremes but cannot be named. Ties go to the first name.
     """
     change = F.col("change_pct")
-
-    def first_company_by(rank: Column) -> Column:
-        return F.min(F.when(F.isnotnull("company"), F.struct(rank, "company")))["company"]
-
     return [
-        first_company_by(-change).alias("top_gainer"),
+        first_name_by("company", -change).alias("top_gainer"),
         round_half_away(F.max(change), 2).alias("top_gainer_change_pct"),
-        first_company_by(change).alias("top_loser"),
+        first_name_by("company", change).alias("top_loser"),
         round_half_away(F.min(change), 2).alias("top_loser_change_pct"),
     ]
 

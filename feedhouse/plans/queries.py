@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedhouse import scenario
 from feedhouse.feeds import indicators, weather
 from feedhouse.feeds.prices import newest_prices
-from feedhouse.feeds.queries import indicator_replies, price_inputs, weather_replies
+from feedhouse.feeds.landed import indicator_replies, price_inputs, weather_replies
 from feedhouse.functions.temporal import wall_clock
 from feedhouse.models import queries as models
 from feedhouse.plans import alerts, build, export, incremental, ingest, quarantine, refresh

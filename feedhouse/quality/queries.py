@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.feeds import indicators
 from feedhouse.feeds.prices import newest_prices
-from feedhouse.feeds.queries import indicator_replies, price_inputs
+from feedhouse.feeds.landed import indicator_replies, price_inputs
 from feedhouse.functions.temporal import wall_clock
 from feedhouse.models import queries as models
 from feedhouse.models import staging

@@ -22,19 +22,30 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def start_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Get or create a session. Under ``spark-submit``, leave ``master`` unset."""
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session on whatever cluster ``spark-submit`` has chosen."""
     builder = SparkSession.builder.appName("feedhouse")
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def start_local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session on this machine, sized so that small inputs still use every core."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return start_session({**local, **(settings or {})})
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows held in Python. Going through Arrow starts no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -25,9 +25,10 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def drain(job: DataStreamWriter, checkpoint: str) -> None:
-    """Resume a job from its checkpoint, process everything that has landed since, and stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+def resume(job: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
+    """Run a job from its checkpoint until it has caught up, or on and on ``every`` interval."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    job.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
 
 
 def replay(
@@ -53,4 +54,4 @@ def replay(
     for index in range(deliveries):
         if files.exists(f"{held}/delivery={index}"):
             files.move(f"{held}/delivery={index}", f"{landing}/{index}")
-        drain(job(read_landing(spark, landing, rows.schema)), f"{folder}/checkpoint")
+        resume(job(read_landing(spark, landing, rows.schema)), f"{folder}/checkpoint")

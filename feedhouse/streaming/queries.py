@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.feeds.queries import price_inputs
+from feedhouse.feeds.landed import price_inputs
 from feedhouse.schemas import PRICES, WEATHER
 from feedhouse.sources.inputs import read_input
 from feedhouse.sources.lake import Lake

@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from feedhouse.session import start_session
+from feedhouse.session import start_local_session
 from feedhouse.sources.inputs import INPUT_SCHEMAS
 
 SPARK_TYPES = {
@@ -23,16 +23,7 @@ SPARK_TYPES = {
 
 def local_session() -> SparkSession:
     """A session in a zone with daylight saving, which no result may depend on."""
-    spark = start_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "8g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    spark = start_local_session(8, {"spark.sql.session.timeZone": "America/New_York"})
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
