@@ -54,8 +54,6 @@ def apply_prices(raw: DataFrame, warehouse: Warehouse, changes_path: str | None
     with scratch_tables(warehouse.spark) as keep:
         batch = keep(staging.storable_prices(raw))
         touched = staged.merge(batch, lambda old, new: staging.restage_prices(old.unionByName(new)))
-        if not touched:
-            return
 
         closes = _month_closes(staged, touched)
         months = _affected_months(staged, closes, batch)

@@ -5,10 +5,7 @@ other. Spark cannot read both with one schema, merged or declared. Here the exec
 file's footer, files of one schema are scanned together, and the scans are cast and stacked.
 """
 
-import posixpath
 from collections import defaultdict
-from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -41,22 +38,21 @@ def paths_by_stored_schema(spark: SparkSession, root: str) -> dict[str, list[str
     files are named only within a folder that is mixed in itself.
     """
 
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            uris = batch.column("path").to_pylist()
-            stored = []
-            for uri in uris:
-                file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-                fields = pq.read_schema(path, filesystem=file_system)
-                stored.append(", ".join(f"{field.name} {field.type}" for field in fields))
-            files = [unquote(uri) for uri in uris]
-            folders = [posixpath.dirname(file) for file in files]
-            yield pa.record_batch({"file": files, "folder": folders, "stored": stored})
+    def describe_file(uri: str) -> str:
+        file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        fields = pq.read_schema(path, filesystem=file_system)
+        return ", ".join(f"{field.name} {field.type}" for field in fields)
 
-    # With only its path selected, the binary source lists files without opening them.
+    @F.arrow_udf("string")
+    def stored_schema(uris: pa.Array) -> pa.Array:
+        return pa.array([describe_file(uri) for uri in uris.to_pylist()], pa.string())
+
+    # As long as its content is not selected, the binary source lists files without opening them.
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    footers = listing.select("path").mapInArrow(
-        read_footers, "file string, folder string, stored string"
+    footers = listing.select(
+        F.col("path").alias("file"),
+        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
+        stored_schema("_metadata.file_path").alias("stored"),
     )
     agree = "min(stored) OVER (PARTITION BY folder) = max(stored) OVER (PARTITION BY folder)"
     path = F.when(F.expr(agree), F.col("folder")).otherwise(F.col("file"))

@@ -69,24 +69,29 @@ class FileStore:
         with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
-    def join_files(self, parts: Sequence[str], target: str, opening: str = "") -> None:
+    def join_files(self, parts: Sequence[str], target: str, opening: str) -> None:
         """Join files of one folder into a new one there, with ``opening`` over its first bytes.
 
         Where the file system can relink blocks, as HDFS does, only the first part is copied.
         Elsewhere all parts stream through one small buffer.
         """
-        relink = self._fs.hasPathCapability(self._path(target), "fs.capability.paths.concat")
-        copied, linked = (parts[:1], parts[1:]) if relink else (parts, [])
+        if not self._fs.hasPathCapability(self._path(target), "fs.capability.paths.concat"):
+            self._copy_together(parts, target, opening.encode())
+            return
+        head = f"{target}-head"
+        self._copy_together(parts[:1], head, opening.encode())
+        linked = self._context._gateway.new_array(self._path, len(parts))
+        linked[:] = [self._path(part) for part in (head, *parts[1:])]
+        self.write_text(target, "")
+        self._fs.concat(self._path(target), linked)
+
+    def _copy_together(self, parts: Sequence[str], target: str, opening: bytes) -> None:
         with closing(self._fs.create(self._path(target), False)) as sink:
-            sink.write(opening.encode())
-            for position, part in enumerate(copied):
+            sink.write(opening)
+            for position, part in enumerate(parts):
                 with closing(self._fs.open(self._path(part))) as source:
-                    source.seek(0 if position else len(opening.encode()))
+                    source.seek(0 if position else len(opening))
                     self._hadoop("io.IOUtils").copyBytes(source, sink, _COPY_BUFFER_BYTES, False)
-        if linked:
-            paths = self._context._gateway.new_array(self._path, len(linked))
-            paths[:] = [self._path(part) for part in linked]
-            self._fs.concat(self._path(target), paths)
 
     def session_folder(self, parent: str, label: str) -> str:
         """Make a new folder under ``parent`` that is removed when the application exits."""

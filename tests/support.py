@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -28,6 +29,27 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a process that dies in the middle of a job."""
+
+
+def stop(*_):
+    raise Stopped
+
+
 def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -36,7 +58,8 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[
     """Columns with their Spark types, and rows, of a DuckDB statement over the input tables."""
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        # Through a view, DuckDB would trust Parquet statistics that say nothing of NaN.
+        connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
     described = connection.execute(f"DESCRIBE {statement}").fetchall()
     columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
     return columns, connection.execute(statement).fetchall()
