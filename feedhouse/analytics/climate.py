@@ -2,10 +2,11 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.numeric import is_finite
+from feedhouse.functions.ranking import first_name_by
 from feedhouse.models.staging import measured_weather
 from feedhouse.models.weather import observation_day
 from feedhouse.operators.clustering import k_means
@@ -56,42 +57,46 @@ def heat_waves(mart: DataFrame, cities: DataFrame) -> DataFrame:
     neighbouring dates. Cities are never paired up. The graph is one of occupied cells, each with 26
     neighbours at most, however many cities crowd into it.
     """
-    cell = F.struct(
-        F.unix_date("obs_date").cast("long").alias("day"),
-        F.floor(F.col("lat") * CELLS_PER_DEGREE).alias("row"),
-        F.floor(F.col("lon") * CELLS_PER_DEGREE).alias("column"),
+    cell = F.array(
+        F.unix_date("obs_date"),
+        F.floor(F.col("lat") * CELLS_PER_DEGREE),
+        F.floor(F.col("lon") * CELLS_PER_DEGREE),
     )
     hot = materialize(
         mart.where(F.col("max_temperature_c").between(*HOT_DAY_RANGE))
         .join(cities.where(is_finite("lat") & is_finite("lon")), "city")
-        .select("city", "obs_date", cell.alias("node"))
+        .select("city", "obs_date", cell.alias("cell"))
     )
-    components = connected_components(_touching_cells(hot.select("node").distinct()))
-    members = hot.join(components, "node", "left").select(
-        "city", "obs_date", F.coalesce("component", "node").alias("wave")
+    components = connected_components(_touching_blocks(hot.select("cell").distinct()))
+    members = (
+        hot.withColumn("node", _block("cell"))
+        .join(components, "node", "left")
+        .select("city", "obs_date", F.coalesce("component", "node").alias("wave"))
     )
     # Once written, the waves are a plain join input, so Spark can split a giant one over tasks.
     waves = materialize(
         members.groupBy("wave").agg(
             F.min("obs_date").alias("wave_start"),
             F.max("obs_date").alias("wave_end"),
-            F.min(F.struct("obs_date", "city"))["city"].alias("wave_city"),
+            first_name_by("city", F.col("obs_date")).alias("wave_city"),
             F.count("*").alias("wave_size"),
         )
     )
     return members.join(waves, "wave").drop("wave")
 
 
-def _touching_cells(cells: DataFrame) -> DataFrame:
-    axes = cells.schema["node"].dataType.names
-    forward = [step for step in product((-1, 0, 1), repeat=len(axes)) if step > (0,) * len(axes)]
-    neighbour = F.struct(
-        *(F.try_add(f"node.{axis}", F.col("step")[i]).alias(axis) for i, axis in enumerate(axes))
-    )
+def _block(cell: str) -> Column:
+    """The cube of two by two by two cells around a cell. They all touch, so it can be one node."""
+    return F.struct(*(F.shiftright(F.col(cell)[axis], 1).alias(f"axis{axis}") for axis in range(3)))
+
+
+def _touching_blocks(cells: DataFrame) -> DataFrame:
+    forward = [list(step) for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
     return (
-        cells.withColumn("step", F.explode(F.lit([list(step) for step in forward])))
-        .select("node", neighbour.alias("neighbour"))
-        .join(cells.toDF("neighbour"), "neighbour", "left_semi")
+        cells.withColumn("step", F.explode(F.lit(forward)))
+        .select("cell", F.zip_with("cell", "step", F.try_add).alias("next_cell"))
+        .join(cells.toDF("next_cell"), "next_cell", "left_semi")
+        .select(_block("cell").alias("node"), _block("next_cell").alias("neighbour"))
     )
 
 

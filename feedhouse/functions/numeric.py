@@ -23,18 +23,13 @@ def is_finite(column: Column | str) -> Column:
     return F.abs(column) < float("inf")
 
 
-def round_half_away(value: Column, digits: int = 0) -> Column:
+def round_half_away(value: Column, digits: int) -> Column:
     """Scale by ``10 ** digits``, round to an integer with halves away from zero, and scale back.
 
-    Spark's ``round`` goes through the number's decimal text. That is slow, and it rounds 1.005 up
-    although the double lies just below the half.
+    Rounding in place would go by the number's decimal text, and so round 1.005 up although that
+    double lies just below the half.
     """
-    if digits:
-        return round_half_away(value * 10.0**digits) / 10.0**digits
-    nearest = F.rint(value)
-    on_half = F.abs(value - nearest) == 0.5
-    # Adding zero turns a negative zero into a plain one.
-    return F.when(on_half, value + F.signum(value) * 0.5).otherwise(nearest + 0.0)
+    return F.round(value * 10.0**digits) / 10.0**digits
 
 
 def to_whole_number(column: str) -> Column:
@@ -47,7 +42,7 @@ def to_whole_number(column: str) -> Column:
 
 def round_as_decimal(value: Column, digits: int) -> Column:
     """Round a reading as the six-place decimal it stands for, halves away from zero."""
-    return _round_millionths(round_half_away(value * _MILLIONTHS), 1, digits)
+    return _round_millionths(F.rint(value * _MILLIONTHS), 1, digits)
 
 
 def mean_as_decimal(column: str, digits: int) -> Column:
@@ -56,13 +51,13 @@ def mean_as_decimal(column: str, digits: int) -> Column:
     Means of one-decimal readings often land on a half, where a float sum would tip either way.
     Whole millionths add up exactly in a double, at a fraction of the cost of decimal arithmetic.
     """
-    total = F.sum(round_half_away(F.col(column) * _MILLIONTHS))
+    total = F.sum(F.rint(F.col(column) * _MILLIONTHS))
     return _round_millionths(total, F.count(column), digits)
 
 
 def _round_millionths(total: Column, count: Column | int, digits: int) -> Column:
     scale = 10.0**digits
-    return round_half_away(F.try_divide(total, F.lit(_MILLIONTHS / scale) * count)) / scale
+    return F.round(F.try_divide(total, F.lit(_MILLIONTHS / scale) * count)) / scale
 
 
 def stable_mean(column: str) -> Column:

@@ -1,9 +1,9 @@
 """Putting two or more tables together: stacking, upserting and comparing."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,21 +18,31 @@ def replace_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
 
 
 def replace_groups(
-    stored: DataFrame, batch: DataFrame, keys: Mapping[str, Column], version: Column
+    stored: DataFrame, batch: DataFrame, keys: Sequence[Column], version: Column
 ) -> DataFrame:
     """Let each group of ``batch`` take the place of the stored rows with its ``keys``.
 
     A group is turned away only if a stored row of it has a greater ``version``. So the same batch
-    can be applied twice, batches can come in any order, and stored rows whose version is null give
-    way to anything.
+    can be applied twice, and batches can come in any order.
+
+    Rows with a version got there by this rule, which keeps their groups small enough for a window.
+    Rows without one come from an archive, where a key may have any number of copies. They give way
+    to anything, so they take an anti join, in which Spark can split a hot key.
     """
-    names = list(keys)
     columns = stored.columns
-    stored, batch = stored.withColumns(dict(keys)), batch.withColumns(dict(keys))
-    held = stored.where(version.isNotNull()).groupBy(*names).agg(F.max(version).alias("_held"))
-    accepted = batch.join(held, names, "left").where(F.isnull("_held") | (version >= F.col("_held")))
-    kept = stored.join(accepted, names, "left_anti")
-    return kept.select(*columns).unionByName(accepted.select(*columns))
+    group = {f"_key{index}": key for index, key in enumerate(keys)}
+    stored = stored.withColumns({**group, "_is_new": F.lit(False)})
+    batch = batch.withColumns({**group, "_is_new": F.lit(True)})
+
+    winner = F.max(F.struct(version, "_is_new")).over(Window.partitionBy(*group))
+    delivered = (
+        stored.where(version.isNotNull())
+        .unionByName(batch)
+        .withColumn("_winner", winner)
+        .where(F.col("_is_new") == F.col("_winner._is_new"))
+    )
+    archived = stored.where(version.isNull()).join(batch.hint("merge"), list(group), "left_anti")
+    return delivered.select(*columns).unionByName(archived.select(*columns))
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -37,8 +37,7 @@ def apply_weather(raw: DataFrame, warehouse: Warehouse, changes_path: str | None
         days = staged.merge(batch, lambda old, new: staging.stage_weather(old.unionByName(new)))
 
         affected = batch.select(observation_day().alias("obs_date"), "city").distinct()
-        hours = staged.read(days).withColumn("obs_date", observation_day())
-        fresh = keep(weather_summary(hours.join(affected, key, "left_semi")))
+        fresh = keep(weather_summary(staged.read(days)).join(affected, key, "left_semi"))
         if changes_path:
             _save_changes(mart.read(days).join(fresh, key, "left_semi"), fresh, key, changes_path)
         mart.merge(fresh, lambda old, new: replace_rows(old, new, key))

@@ -105,7 +105,7 @@ def describe_days(batch: DataFrame, lake: Lake) -> list[DayLoad]:
 def merge_prices(downloads: DataFrame, catalog: DataFrame, lake: Lake) -> list[date]:
     """Upsert downloads by day and ticker, in whatever order they come. Returns the days touched."""
     version = F.when(F.isnotnull("download_id"), F.struct("landed_at", "download_id"))
-    keys = {"trade_date": F.col("trade_date"), "ticker": F.col("ticker")}
+    keys = [F.col("trade_date"), F.col("ticker")]
     with scratch_tables(lake.spark) as keep:
         batch = keep(prices.newest_prices(downloads, catalog))
         return lake.prices.merge(batch, lambda old, new: replace_groups(old, new, keys, version))
@@ -148,7 +148,7 @@ def _observed_weather(
 
 def _replace_weather(batch: DataFrame, span: Column, lake: Lake) -> list[date]:
     version = F.when(F.isnotnull("response_id"), F.struct("landed_at", "response_id"))
-    keys = {"span": span, "city": F.col("city")}
+    keys = [span, F.col("city")]
     return lake.weather.merge(
         batch.withColumnRenamed("fetched_at", "landed_at"),
         lambda old, new: replace_groups(old, new, keys, version),

@@ -39,7 +39,7 @@ def test_groups_are_replaced_unless_the_stored_one_is_newer(spark):
     merged = replace_groups(
         small_frame(spark, stored + kept, VERSIONED),
         small_frame(spark, [*accepted, ("newer", 2, "b")], VERSIONED),
-        {"key": F.col("key")},
+        [F.col("key")],
         F.col("version"),
     )
     assert_same_rows(merged, kept + accepted)
