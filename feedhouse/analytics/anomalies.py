@@ -69,7 +69,8 @@ def anomaly_scores(prices: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
             *(score.alias(f"{name}_score") for name, score in scores.items()),
         )
         .withColumn("anomaly_score", F.greatest(*(f"{name}_score" for name in scores)))
-        .withColumns({"is_anomaly": worst >= threshold, "reason": F.when(worst >= threshold, reason)})
+        .withColumn("is_anomaly", worst >= threshold)
+        .withColumn("reason", F.when(F.col("is_anomaly"), reason))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.numeric import is_finite
 from feedhouse.functions.ranking import first_name_by
 from feedhouse.models.staging import measured_weather
-from feedhouse.models.weather import observation_day
+from feedhouse.models.weather import observation_day, weather_summary
 from feedhouse.operators.clustering import k_means
 from feedhouse.operators.components import connected_components
 from feedhouse.quality.suite import HUMIDITY_RANGE, TEMPERATURE_RANGE
@@ -30,13 +30,14 @@ def approximate_coverage(raw_weather: DataFrame, precision: int = 14) -> DataFra
     neither the order of rows nor their repeats.
     """
     distinct = {"cities": ["city"], "observations": ["city", "observed_at"]}
+    sketches = [
+        F.theta_sketch_agg(F.xxhash64(*key), precision).alias(name)
+        for name, key in distinct.items()
+    ]
     days = (
         measured_weather(raw_weather)
         .groupBy(observation_day().alias("day"))
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.theta_sketch_agg(F.xxhash64(*key), precision).alias(n) for n, key in distinct.items()),
-        )
+        .agg(F.count("*").alias("rows"), *sketches)
     )
     totals = [
         F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
@@ -50,6 +51,12 @@ def approximate_coverage(raw_weather: DataFrame, precision: int = 14) -> DataFra
     return per_day.unionByName(overall).withColumnRenamed("day", "period")
 
 
+def daily_peaks(raw_weather: DataFrame) -> DataFrame:
+    """The weather mart's ``max_temperature_c`` without staging, which keeps the warmest repeat."""
+    days = weather_summary(measured_weather(raw_weather))
+    return days.select("obs_date", "city", "max_temperature_c")
+
+
 def heat_waves(mart: DataFrame, cities: DataFrame) -> DataFrame:
     """Each very hot day of a catalogued city, with the span, first city and size of its wave.
 

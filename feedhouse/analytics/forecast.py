@@ -5,6 +5,7 @@ was. That share, the persistence, is fitted over all cities' recent days. The mo
 one row per city, so neither fitting nor predicting gathers anything in one place.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
@@ -16,6 +17,7 @@ from feedhouse.functions.temporal import wall_clock
 from feedhouse.models.weather import observation_day
 from feedhouse.quality.suite import TEMPERATURE_RANGE
 from feedhouse.sources.scratch import materialize
+from feedhouse.sources.tally import Tally
 
 MIN_TRAINING_HOURS = 48
 RECENT_DAYS = 5
@@ -39,18 +41,28 @@ class TemperatureModel:
     origin: datetime
 
     def predict(self, hours: DataFrame) -> DataFrame:
-        """Add ``baseline_c`` and ``predicted_c`` to the ``hours`` of cities that the model knows."""
+        """Add ``baseline_c`` and ``predicted_c`` to the ``hours`` of the cities that it knows."""
         usual = F.coalesce(F.try_element_at("cycle", F.hour("observed_at")), "baseline_c")
-        days_ahead = F.greatest(F.datediff(observation_day(), F.lit(self.origin.date())) + 1, F.lit(1))
-        predicted = usual + F.col("anomaly") * F.pow(self.persistence, days_ahead)
+        days_ahead = F.datediff(observation_day(), F.lit(self.origin.date())) + 1
+        fading = F.pow(self.persistence, F.greatest(days_ahead, F.lit(1)))
+        predicted = usual + F.col("anomaly") * fading
         known = hours.join(self.cities, "city")
         return known.select(*hours.columns, "baseline_c", predicted.alias("predicted_c"))
 
+    def evaluate(self, held_out: DataFrame) -> tuple[DataFrame, HoldoutErrors]:
+        """Predict the plausible staged observations in ``held_out``, and measure both errors."""
+        actual = F.col("temperature_c").alias("actual_c")
+        hours = _plausible(held_out).select("city", "observed_at", actual)
+        misses = [F.abs(F.col(name) - F.col("actual_c")) for name in ("predicted_c", "baseline_c")]
+        tally = Tally(F.count("*"), *map(F.avg, misses))
+        predictions = materialize(tally.watch(self.predict(hours)))
+        return predictions, HoldoutErrors(*tally.figures())
+
 
 def fit(weather: DataFrame, origin: datetime) -> TemperatureModel:
     """Learn from the plausible staged observations before ``origin``, and from no others."""
     temperature = F.col("temperature_c")
-    training = _plausible(weather).where(F.col("observed_at") < wall_clock(origin))
+    training, _ = split_at(_plausible(weather), origin)
     days_back = F.datediff(F.lit(origin.date()), observation_day())
     recent = {f"anomaly_{back}": back for back in range(1, RECENT_DAYS + 1)}
 
@@ -74,23 +86,33 @@ def fit(weather: DataFrame, origin: datetime) -> TemperatureModel:
         .where(F.col("training_hours") >= MIN_TRAINING_HOURS)
     )
 
-    steps = [F.struct(F.col(a).alias("later"), F.col(b).alias("earlier")) for a, b in pairwise(recent)]
+    anomaly = F.coalesce("anomaly_1", F.lit(0.0)).alias("anomaly")
+    known = cities.select("city", "baseline_c", "cycle", anomaly)
+    return TemperatureModel(known, _persistence(cities, list(recent)), origin)
+
+
+def _persistence(cities: DataFrame, anomalies: Sequence[str]) -> float:
+    """The share of a day's anomaly that the next day keeps, from columns in order of age."""
+    steps = [
+        F.struct(F.col(day).alias("later"), F.col(day_before).alias("earlier"))
+        for day, day_before in pairwise(anomalies)
+    ]
     earlier, later = F.col("earlier"), F.col("later")
     pairs = cities.select(F.inline(F.array(*steps))).dropna()
     (slope,) = pairs.agg(F.try_divide(F.sum(earlier * later), F.sum(earlier * earlier))).first()
+    return min(max(slope or 0.0, 0.0), 1.0)
 
-    anomaly = F.coalesce("anomaly_1", F.lit(0.0)).alias("anomaly")
-    persistence = min(max(slope or 0.0, 0.0), 1.0)
-    return TemperatureModel(cities.select("city", "baseline_c", "cycle", anomaly), persistence, origin)
+
+def split_at(weather: DataFrame, origin: datetime) -> tuple[DataFrame, DataFrame]:
+    """The observations before ``origin``, and the rest."""
+    before = F.col("observed_at") < wall_clock(origin)
+    return weather.where(before), weather.where(~before)
 
 
 def backtest(weather: DataFrame, origin: datetime) -> tuple[DataFrame, HoldoutErrors]:
     """Fit on the staged weather before ``origin``, predict the rest, and measure both errors."""
-    held_out = _plausible(weather).where(F.col("observed_at") >= wall_clock(origin))
-    actuals = held_out.select("city", "observed_at", F.col("temperature_c").alias("actual_c"))
-    predictions = materialize(fit(weather, origin).predict(actuals))
-    errors = [F.avg(F.abs(F.col(guess) - F.col("actual_c"))) for guess in ("predicted_c", "baseline_c")]
-    return predictions, HoldoutErrors(*predictions.agg(F.count("*"), *errors).first())
+    training, held_out = split_at(weather, origin)
+    return fit(training, origin).evaluate(held_out)
 
 
 def _plausible(weather: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 def monthly_rollup(changes: DataFrame) -> DataFrame:
     """Volume, breadth and mean change per month and sector, per month, and over everything."""
     change = F.col("change_pct")
-    # The changes already lie by ticker, so this needs no shuffle and shrinks what the rollup copies.
+    # The changes already lie by ticker, so this shrinks what the rollup copies without a shuffle.
     ticker_months = changes.groupBy(
         "ticker", F.trunc("trade_date", "month").alias("month_start"), "sector"
     ).agg(
@@ -48,7 +48,7 @@ def change_quantiles(changes: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 
 def sector_index(changes: DataFrame) -> DataFrame:
-    """Each sector's mean daily change compounded into an equal-weight index, with its peak so far."""
+    """Each sector's mean daily change compounded into an equal-weight index, with its peak."""
     so_far = (
         Window.partitionBy("sector")
         .orderBy("trade_date")

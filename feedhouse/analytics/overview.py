@@ -7,7 +7,7 @@ from feedhouse.functions.ranking import first_name_by
 
 
 def daily_overview(market_mart: DataFrame, weather_mart: DataFrame) -> DataFrame:
-    """One row per date that either mart has. A mart without rows that day leaves its columns null."""
+    """One row per date that either mart has. A mart without that day leaves its columns null."""
     market = market_mart.groupBy(F.col("trade_date").alias("calendar_date")).agg(
         F.sum("tickers").alias("tickers"),
         F.sum("total_volume").alias("total_volume"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedhouse.analytics import anomalies, climate, forecast, market, overview, regression
 from feedhouse.feeds.landed import weather_replies
 from feedhouse.models import queries as models
+from feedhouse.models.staging import stage_weather
 from feedhouse.scenario import HOLDOUT_START
 from feedhouse.sources.inputs import read_input
 
@@ -46,14 +47,14 @@ def daily_feed_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cheap estimates of the cities and distinct observations in the raw weather, by day and in all."""
+    """Estimates of the cities and distinct observations in the raw weather, by day and in all."""
     return climate.approximate_coverage(read_input(spark, data_dir, "raw_weather"))
 
 
 def heat_wave_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Very hot city-days, grouped into waves that hang together in space and time."""
-    cities = read_input(spark, data_dir, "city_catalog")
-    return climate.heat_waves(models.weather_daily_summary(spark, data_dir), cities)
+    peaks = climate.daily_peaks(read_input(spark, data_dir, "raw_weather"))
+    return climate.heat_waves(peaks, read_input(spark, data_dir, "city_catalog"))
 
 
 def city_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +64,16 @@ def city_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-ahead temperatures for a held-out day, beside what was measured. Logs both errors."""
-    predictions, errors = forecast.backtest(models.stage_weather(spark, data_dir), HOLDOUT_START)
+    # Splitting before staging lets each side's scan skip the other side's days.
+    sides = forecast.split_at(read_input(spark, data_dir, "raw_weather"), HOLDOUT_START)
+    training, held_out = map(stage_weather, sides)
+    predictions, errors = forecast.fit(training, HOLDOUT_START).evaluate(held_out)
     log.info("forecast: %s", errors)
     return predictions
 
 
 def calibrate_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear corrections that bring the fallback provider's readings in line with the primary's."""
+    """The linear corrections that bring the fallback's readings in line with the primary's."""
     return regression.fallback_calibration(weather_replies(spark, data_dir))
 
 

@@ -20,7 +20,8 @@ GROUP BY ROLLUP (month_start, sector) HAVING count(*) > 0
 """
 
 SECTOR_INDEX = f"""
-SELECT *, greatest(100, max(index_level) OVER (PARTITION BY sector ORDER BY trade_date)) AS peak_level
+SELECT *,
+       greatest(100, max(index_level) OVER (PARTITION BY sector ORDER BY trade_date)) AS peak_level
 FROM (
     SELECT sector, trade_date,
            100 * product(1 + avg(change_pct) / 100) OVER (PARTITION BY sector ORDER BY trade_date)
@@ -44,7 +45,8 @@ SELECT * FROM (
                AS best_sector
     FROM ({SECTOR_DAILY_SUMMARY}) GROUP BY trade_date
 ) FULL JOIN (
-    SELECT obs_date AS calendar_date, count(*) AS cities, avg(avg_temperature_c) AS avg_temperature_c,
+    SELECT obs_date AS calendar_date, count(*) AS cities,
+           avg(avg_temperature_c) AS avg_temperature_c,
            first(city ORDER BY max_temperature_c DESC, city) AS hottest_city
     FROM ({WEATHER_DAILY_SUMMARY}) GROUP BY obs_date
 ) USING (calendar_date)

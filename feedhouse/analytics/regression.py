@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.feeds.weather import FALLBACK, PRIMARY, drop_forecasts, hourly_rows
+from feedhouse.feeds.weather import observed_rows
+from feedhouse.feeds.weather_bodies import FALLBACK, PRIMARY
 from feedhouse.schemas import WEATHER_MEASURES
 from feedhouse.serving.extracts import FIRST_INDICATOR_YEAR
 
@@ -44,8 +45,8 @@ def fallback_calibration(replies: DataFrame) -> DataFrame:
         usable = y.isNotNull() & (x != 0) if measure == "wind_speed_kmh" else y.isNotNull()
         return F.struct(F.lit(measure).alias("measure"), *_fit(y, F.when(usable, x)))
 
-    observed = drop_forecasts(hourly_rows(replies), F.col("fetched_at"))
-    paired = observed.groupBy("observed_at", "city").agg(newest(PRIMARY), newest(FALLBACK)).dropna()
+    hours = observed_rows(replies).groupBy("observed_at", "city")
+    paired = hours.agg(newest(PRIMARY), newest(FALLBACK)).dropna()
     lines = paired.agg(F.array(*map(line, WEATHER_MEASURES)).alias("lines"))
     return lines.select(F.inline("lines"))
 

@@ -6,186 +6,93 @@ The exit status is 0 on success, and 1 if a job failed or a gate held a feed bac
 import argparse
 import json
 import logging
-from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
 from feedhouse.catalog import QUERIES
+from feedhouse.commands import building, loading, reading, streams
 from feedhouse.errors import FeedhouseError
-from feedhouse.feeds.landed import price_inputs
-from feedhouse.functions.temporal import local_now
-from feedhouse.plans import build, export, ingest, quarantine, refresh
-from feedhouse.plans.resume import ResumableBackfill
-from feedhouse.serving.sql import run_query
 from feedhouse.session import start_local_session, start_session
-from feedhouse.sources.inputs import INPUT_SCHEMAS, read_input
-from feedhouse.sources.lake import FEEDS, Lake
-from feedhouse.sources.warehouse import Warehouse
-from feedhouse.streaming import jobs
-from feedhouse.streaming.landing import read_landing, resume
+from feedhouse.sources.lake import FEEDS
 
 log = logging.getLogger(__name__)
 
-OPTIONS = {
+ARGUMENTS = {
+    # Where things lie
     "--input": dict(required=True, help="folder with one <name>.parquet per input table"),
     "--lake": dict(required=True, help="root of the raw lake"),
     "--warehouse": dict(required=True, help="root of the warehouse"),
     "--export": dict(required=True, help="folder for the dashboard's JSON files"),
+    "--source": dict(required=True, help="folder with the feed's Parquet files, at any depth"),
+    # Loads
     "--day": dict(required=True, type=date.fromisoformat, help="trading day, YYYY-MM-DD"),
     "--start": dict(type=date.fromisoformat, help="first day (default: the earliest)"),
     "--end": dict(type=date.fromisoformat, help="last day, included (default: the latest)"),
     "--resume": dict(metavar="NAME", help="record progress under NAME and skip its completed days"),
     "--merge": dict(action="store_true", help="upsert single hours instead of replacing city-days"),
+    # Builds and releases
+    "feed": dict(choices=FEEDS),
+    "mart_feed": dict(choices=["prices", "weather"]),
     "--feeds": dict(nargs="+", choices=FEEDS, default=FEEDS, help="feeds to build (default: all)"),
     "--as-of": dict(type=datetime.fromisoformat, help="local time of the build (default: now)"),
+    "--release": dict(required=True, type=int, help="number of the release to go back to"),
+    "--keep": dict(type=int, default=3, help="releases to keep per feed (default: %(default)s)"),
+    # Streams
+    "stream": dict(choices=list(streams.STREAM_INPUTS)),
     "--landing": dict(required=True, help="folder in which Parquet files keep arriving"),
     "--checkpoint": dict(required=True, help="shared folder for the stream's progress"),
     "--target": dict(required=True, help="the lake, warehouse or table that the stream writes"),
     "--catalogs": dict(help="folder with ticker_catalog.parquet, which the prices stream needs"),
     "--every": dict(metavar="INTERVAL", help="keep running, e.g. '5 minutes' (default: catch up)"),
-    "--values": dict(type=json.loads, default=[], help="JSON list for ?, or object for :name"),
-    "--output": dict(help="write all rows to this new Parquet folder instead of showing a few"),
-    "stream": dict(choices=["prices", "weather", "market-mart", "weather-mart", "dedup", "monitor"]),
+    # Questions
+    "lookup": dict(help="the ticker or city, in any case"),
+    "--limit": dict(type=int, help="rows wanted, up to the question's cap"),
     "text": dict(help="one read-only query"),
+    "--values": dict(type=json.loads, default=[], help="JSON list for ?, or object for :name"),
     "name": dict(choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s"),
+    "--output": dict(help="write all rows to this new Parquet folder instead of showing a few"),
 }
 
-
-def load_prices(spark: SparkSession, args: Namespace) -> int:
-    """Replace one trading day of the price lake."""
-    ingest.load_prices_day(*price_inputs(spark, args.input), args.day, Lake(spark, args.lake))
-    return 0
-
-
-def backfill(spark: SparkSession, args: Namespace) -> int:
-    """Load a range of trading days into the price lake."""
-    lake, inputs = Lake(spark, args.lake), price_inputs(spark, args.input)
-    if args.resume:
-        result = ResumableBackfill(lake, args.resume).run(*inputs, args.start, args.end)
-    else:
-        result = ingest.backfill_prices(*inputs, args.start, args.end, lake)
-    for load in result.days:
-        print(load.day, load.rows, load.tickers, load.path, sep="\t")
-    return 0
-
-
-def load_weather(spark: SparkSession, args: Namespace) -> int:
-    """Load the weather providers' replies into the lake."""
-    load = ingest.merge_weather if args.merge else ingest.load_weather
-    load(read_input(spark, args.input, "weather_responses"), Lake(spark, args.lake))
-    return 0
-
-
-def load_indicators(spark: SparkSession, args: Namespace) -> int:
-    """Replace the lake's indicator snapshot."""
-    refresh.ingest_feed("indicators", args.input, Lake(spark, args.lake))
-    return 0
-
-
-def build_warehouse(spark: SparkSession, args: Namespace) -> int:
-    """Rebuild the warehouse from the lake, publishing the feeds that pass their checks."""
-    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
-    builds = build.build_warehouse(lake, warehouse, args.as_of or local_now(), args.feeds)
-    return 0 if all(feed.published for feed in builds) else 1
-
-
-def quarantine_prices(spark: SparkSession, args: Namespace) -> int:
-    """Set corrupt prices aside and publish the rest."""
-    as_of = args.as_of or local_now()
-    raw = Lake(spark, args.lake).read("prices").where(build.landed_by(as_of))
-    quarantine.quarantine_and_build(raw, Warehouse(spark, args.warehouse), as_of)
-    return 0
-
-
-def export_dashboard(spark: SparkSession, args: Namespace) -> int:
-    """Write the dashboard's JSON files from the published tables."""
-    export.export_dashboard(Warehouse(spark, args.warehouse), args.export)
-    return 0
-
-
-def refresh_all(spark: SparkSession, args: Namespace) -> int:
-    """Ingest all feeds, rebuild the warehouse and export."""
-    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
-    failures = []
-    as_of = args.as_of or local_now()
-    refresh.scheduled_refresh(args.input, lake, warehouse, args.export, as_of, failures.append)
-    return 1 if failures else 0
-
-
-def run_stream(spark: SparkSession, args: Namespace) -> int:
-    """Run a streaming job over a landing folder."""
-
-    def landed(table: str) -> DataFrame:
-        return read_landing(spark, args.landing, INPUT_SCHEMAS[table])
-
-    match args.stream:
-        case "prices":
-            if not args.catalogs:
-                raise FeedhouseError("the prices stream needs --catalogs")
-            catalog = read_input(spark, args.catalogs, "ticker_catalog")
-            job = jobs.load_prices(landed("price_downloads"), catalog, Lake(spark, args.target))
-        case "weather":
-            job = jobs.load_weather(landed("weather_responses"), Lake(spark, args.target))
-        case "market-mart":
-            job = jobs.maintain_market_mart(landed("raw_prices"), Warehouse(spark, args.target))
-        case "weather-mart":
-            job = jobs.maintain_weather_mart(landed("raw_weather"), Warehouse(spark, args.target))
-        case "dedup":
-            job = jobs.deduplicate_weather(landed("raw_weather"), args.target)
-        case _:
-            job = jobs.monitor_weather(landed("raw_weather"), jobs.arrival_report(spark, args.target))
-    resume(job, args.checkpoint, args.every)
-    return 0
-
-
-def run_sql(spark: SparkSession, args: Namespace) -> int:
-    """Run read-only SQL over the published tables."""
-    return _emit(run_query(Warehouse(spark, args.warehouse), args.text, args.values), args.output)
-
-
-def run_named_query(spark: SparkSession, args: Namespace) -> int:
-    """Run a ready-made query over the input tables."""
-    return _emit(QUERIES[args.name](spark, args.input), args.output)
-
-
-def _emit(rows: DataFrame, output: str | None) -> int:
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.show(truncate=40)
-    return 0
-
-
+# Each command's handler, whose docstring is its help text, and the arguments that it takes.
 COMMANDS = {
-    "load-prices": (load_prices, "--input --lake --day"),
-    "backfill": (backfill, "--input --lake --start --end --resume"),
-    "load-weather": (load_weather, "--input --lake --merge"),
-    "load-indicators": (load_indicators, "--input --lake"),
-    "build": (build_warehouse, "--lake --warehouse --feeds --as-of"),
-    "quarantine": (quarantine_prices, "--lake --warehouse --as-of"),
-    "export": (export_dashboard, "--warehouse --export"),
-    "refresh": (refresh_all, "--input --lake --warehouse --export --as-of"),
-    "stream": (run_stream, "stream --landing --checkpoint --target --catalogs --every"),
-    "sql": (run_sql, "text --warehouse --values --output"),
-    "query": (run_named_query, "name --input --output"),
+    "load-prices": (loading.load_prices, "--input --lake --day"),
+    "backfill": (loading.backfill, "--input --lake --start --end --resume"),
+    "load-weather": (loading.load_weather, "--input --lake --merge"),
+    "load-indicators": (loading.load_indicators, "--input --lake"),
+    "adopt": (loading.adopt, "feed --source --lake"),
+    "build": (building.build_warehouse, "--lake --warehouse --feeds --as-of"),
+    "catch-up": (building.catch_up, "mart_feed --lake --warehouse --as-of"),
+    "quarantine": (building.quarantine_prices, "--lake --warehouse --as-of"),
+    "restore": (building.restore, "feed --warehouse --release"),
+    "export": (building.export_dashboard, "--warehouse --export"),
+    "refresh": (building.refresh_all, "--input --lake --warehouse --export --as-of"),
+    "stream": (streams.run_stream, "stream --landing --checkpoint --target --catalogs --every"),
+    "market": (reading.market_summary, "--warehouse --limit"),
+    "prices": (reading.ticker_history, "lookup --warehouse --limit"),
+    "weather": (reading.city_history, "lookup --warehouse --limit"),
+    "indicators": (reading.latest_indicators, "--warehouse"),
+    "sql": (reading.run_sql, "text --warehouse --values --output"),
+    "query": (reading.run_named_query, "name --input --output"),
+    "status": (reading.status, "--warehouse"),
+    "unused": (reading.unused_folders, "--warehouse --keep"),
 }
 
 
-def parse_arguments(argv: Sequence[str] | None) -> Namespace:
+def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    """The options of one command, with the function that runs it as ``handler``."""
     parser = argparse.ArgumentParser(prog="feedhouse", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (handler, options) in COMMANDS.items():
+    for name, (handler, arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
-        for option in options.split():
-            command.add_argument(option, **OPTIONS[option])
+        for argument in arguments.split():
+            command.add_argument(argument, **ARGUMENTS[argument])
     return parser.parse_args(argv)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feedhouse").setLevel(logging.INFO)

@@ -13,8 +13,12 @@ class WarehouseNotBuiltError(FeedhouseError):
     """A table was asked for before any build had published it."""
 
 
+class ReleaseConflictError(FeedhouseError):
+    """Another job published a feed while this one was updating it. The update can be run again."""
+
+
 class NotFoundError(FeedhouseError, LookupError):
-    """No stored row matches the ticker or city asked for."""
+    """Nothing stored matches the ticker, city or release asked for."""
 
 
 class InvalidRequestError(FeedhouseError, ValueError):

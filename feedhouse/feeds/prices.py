@@ -56,7 +56,8 @@ def _cell_positions(header: str) -> Column:
 
     def per_ticker(entries: Column) -> Column:
         def end_of_ticker(entry: Column, index: Column) -> Column:
-            return F.when(~entry["ticker"].eqNullSafe(F.get(entries, index + 1)["ticker"]), index + 1)
+            following = F.get(entries, index + 1)
+            return F.when(~entry["ticker"].eqNullSafe(following["ticker"]), index + 1)
 
         def cut_at(ends: Column) -> Column:
             def own_entries(end: Column, index: Column) -> Column:
@@ -92,6 +93,12 @@ def newest_prices(
     return enrich(newest.withColumnRenamed("fetched_at", "landed_at"), catalog)
 
 
+def since_first_download(downloads: DataFrame) -> Column:
+    """A filter for stored prices that drops the days before the first one in any download."""
+    first_day = downloads.select(F.min(F.array_min("frame.trade_date")))
+    return F.col("trade_date") >= first_day.scalar()
+
+
 def download_stats(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows, tickers and trading days that each download delivers. A closed day has zeros."""
     delivered = (
@@ -117,7 +124,8 @@ def day_stats(prices: DataFrame) -> DataFrame:
 def batch_size(prices: DataFrame) -> DataFrame:
     """Rows per trading day and one total, which is there even for an empty batch."""
     days = prices.groupBy("trade_date").agg(F.count("*").alias("row_count"))
-    per_day = days.select(F.lit("day").alias("scope"), "*", F.lit(1).cast("long").alias("trading_days"))
+    one_day = F.lit(1).cast("long").alias("trading_days")
+    per_day = days.select(F.lit("day").alias("scope"), "*", one_day)
     total = days.select(
         F.lit("total").alias("scope"),
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedhouse.feeds import indicators, prices, weather
 from feedhouse.feeds.landed import indicator_replies, price_inputs, weather_replies
 from feedhouse.feeds.replies import report_unusable
+from feedhouse.feeds.weather_bodies import FALLBACK, PRIMARY
 from feedhouse.operators.combine import stack
 from feedhouse.scenario import BACKFILL_RANGE
 from feedhouse.schemas import WEATHER
@@ -37,12 +38,12 @@ def backfill_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_arrays_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary provider's parallel arrays as hourly rows. Unusable replies are logged."""
-    return _provider_rows(spark, data_dir, weather.PRIMARY)
+    return _provider_rows(spark, data_dir, PRIMARY)
 
 
 def nested_timeseries_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fallback's current hours as rows, in local time and km/h. Unusable replies are logged."""
-    return _provider_rows(spark, data_dir, weather.FALLBACK)
+    """The fallback's current hours in local time and km/h. Unusable replies are logged."""
+    return _provider_rows(spark, data_dir, FALLBACK)
 
 
 def _provider_rows(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
@@ -55,7 +56,8 @@ def _provider_rows(spark: SparkSession, data_dir: str, provider: str) -> DataFra
 def provider_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's hours from one provider: the fallback, if the primary failed for any city."""
     replies = materialize(weather_replies(spark, data_dir))
-    return weather.chosen_rows(replies, weather.run_report(replies)).drop("fetched_at")
+    chosen = weather.chosen_replies(replies, weather.run_report(replies))
+    return weather.hourly_rows(chosen).drop("fetched_at")
 
 
 def weather_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:

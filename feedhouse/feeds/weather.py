@@ -1,137 +1,71 @@
-"""Replies of the two weather providers, normalised into the same hourly rows.
+"""Replies of the two weather providers, turned into hourly rows.
 
-The primary sends parallel arrays in local time. The fallback sends nested entries in UTC, with wind
-in metres per second. A run, one poll of several cities, uses one of them and never both.
+A run, one poll of several cities, uses one provider and never both. Choices of provider and of the
+newest reply are made on whole replies wherever they can be, and hours become rows only afterwards.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
 
-from feedhouse.feeds.replies import transport_problem, with_fields
-from feedhouse.functions.arrays import let
+from feedhouse.feeds.replies import with_fields
+from feedhouse.feeds.weather_bodies import FALLBACK, FALLBACK_HOURS, PRIMARY, parse_body
 from feedhouse.functions.numeric import nan_to_null
-from feedhouse.functions.strict_json import parse_whole
-from feedhouse.functions.temporal import ISO_TIME, zoned_text_to_local
 from feedhouse.models.weather import observation_day
-from feedhouse.operators.dedup import keep_greatest, keep_newest_delivery
-from feedhouse.schemas import DOUBLE, INT, TEXT, WEATHER, WEATHER_MEASURES, record
-
-PRIMARY, FALLBACK = "primary", "fallback"
-
-# Only the fallback's first entries describe the present. The rest are its forecast.
-FALLBACK_HOURS = 3
-KMH_PER_METRE_PER_SECOND = 3.6
-
-# The parts of each provider's JSON that are read, under the provider's own key names.
-PRIMARY_MEASURES = ("temperature_2m", "relative_humidity_2m", "wind_speed_10m")
-PRIMARY_BODY = record(
-    hourly=record(time=ArrayType(TEXT), **dict.fromkeys(PRIMARY_MEASURES, ArrayType(DOUBLE)))
-)
-FALLBACK_BODY = record(properties=record(timeseries=ArrayType(TEXT)))
-FALLBACK_ENTRY = record(time=TEXT, data=record(instant=record(details=MapType(TEXT, DOUBLE))))
-
-HOURS = ArrayType(
-    record(entry_no=INT, **{field.name: field.dataType for field in WEATHER if field.name != "city"})
-)
+from feedhouse.operators.dedup import keep_greatest
+from feedhouse.schemas import WEATHER, WEATHER_MEASURES
 
 
 def parse_replies(responses: DataFrame, fallback_hours: int = FALLBACK_HOURS) -> DataFrame:
-    """One row per distinct reply, with its ``problem`` or else its ``hours`` as an array.
+    """One row per distinct reply, with its ``problem`` or else its ``hours``.
 
     A reply is usable as a whole or not at all. One from an unknown provider has neither.
     """
-    provider = F.col("provider")
-    parsed = (
-        F.when(~provider.isin(PRIMARY, FALLBACK), _outcome(F.lit(None), F.lit(None)))
-        .when(transport_problem().isNotNull(), _outcome(transport_problem(), F.lit(None)))
-        .when(provider == PRIMARY, _parse_primary(F.col("body")))
-        .otherwise(_parse_fallback(F.col("body"), fallback_hours))
-    )
-    return with_fields(responses.dropDuplicates(["response_id"]), parsed)
-
-
-def _outcome(problem: Column, hours: Column) -> Column:
-    def describe(found: Column) -> Column:
-        usable_hours = F.when(found.isNull(), hours.cast(HOURS))
-        return F.struct(found.alias("problem"), usable_hours.alias("hours"))
-
-    return let(problem.cast("string"), describe)
-
-
-def _parse_primary(body: Column) -> Column:
-    def check_and_zip(hourly: Column, times: Column) -> Column:
-        measures = [hourly[name] for name in PRIMARY_MEASURES]
-        sizes = F.array(*map(F.array_size, [times, *measures]))
-        problem = (
-            F.when(hourly.isNull(), "malformed_body")
-            .when(F.exists(sizes, F.isnull), "missing_array")
-            .when(F.array_min(sizes) != F.array_max(sizes), "unequal_arrays")
-            .when(F.exists(times, F.isnull), "invalid_time")
-        )
-        positions = F.transform(times, lambda _, index: index + 1)
-        hours = F.arrays_zip(positions, times, *measures).cast(HOURS)
-        return _outcome(problem, F.filter(hours, lambda hour: hour["temperature_c"].isNotNull()))
-
-    def as_written(text: Column) -> Column:
-        return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
-
-    def read(hourly: Column) -> Column:
-        return let(F.transform(hourly["time"], as_written), lambda t: check_and_zip(hourly, t))
+    return with_fields(responses.dropDuplicates(["response_id"]), parse_body(fallback_hours))
 
-    return let(parse_whole(body, PRIMARY_BODY)["hourly"], read)
 
+def hourly_rows(replies: DataFrame, *extra: str) -> DataFrame:
+    """One row per hour of each usable reply, with its provider as ``source``.
 
-def _parse_fallback(body: Column, fallback_hours: int) -> Column:
-    def normalise(entry: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("entry_no"),
-            zoned_text_to_local(entry["time"]).alias("observed_at"),
-            entry["data"]["instant"]["details"].alias("details"),
-        )
+    Columns of the reply that are named in ``extra`` come along.
+    """
+    entries = replies.select("*", F.posexplode("hours.observed_at").alias("index", "observed_at"))
+    return entries.where(F.isnotnull("observed_at")).select(
+        "run_id",
+        F.col("provider").alias("source"),
+        "response_id",
+        "fetched_at",
+        (F.col("index") + 1).alias("entry_no"),
+        "observed_at",
+        "city",
+        *(F.get(f"hours.{name}", "index").alias(name) for name in WEATHER_MEASURES),
+        *extra,
+    )
 
-    def to_hour(entry: Column) -> Column:
-        details = entry["details"]
-        wind = F.coalesce(details["wind_speed"], F.lit(0.0)) * KMH_PER_METRE_PER_SECOND
-        readings = [details["air_temperature"], details["relative_humidity"], F.bround(wind, 1)]
-        return F.struct(entry["entry_no"], entry["observed_at"], *readings)
-
-    def check_and_convert(entries: Column) -> Column:
-        problem = (
-            F.when(entries.isNull(), "malformed_body")
-            .when(F.exists(entries["details"], F.isnull), "malformed_entry")
-            .when(F.exists(entries["observed_at"], F.isnull), "invalid_time")
-        )
-        kept = F.filter(entries, lambda e: F.map_contains_key(e["details"], "air_temperature"))
-        return _outcome(problem, F.transform(kept, to_hour))
 
-    # Entries stay text until they are cut down, so the shape of later ones does not matter.
-    texts = F.slice(parse_whole(body, FALLBACK_BODY)["properties"]["timeseries"], 1, fallback_hours)
-    entries = F.transform(texts, lambda text: parse_whole(text, FALLBACK_ENTRY))
-    return let(F.transform(entries, normalise), check_and_convert)
+def drop_forecasts(rows: DataFrame, clock: Column) -> DataFrame:
+    """Keep what had been observed by ``clock``, which may be a fixed time or one per row."""
+    return rows.where(F.col("observed_at") <= clock)
 
 
-def hourly_rows(replies: DataFrame) -> DataFrame:
-    """One row per hour of each usable reply, with its provider as ``source``."""
-    reply = ["run_id", F.col("provider").alias("source"), "response_id", "fetched_at"]
-    return replies.select("*", F.inline("hours")).select(*reply, "entry_no", *WEATHER.names)
+def _observed_times() -> Column:
+    return F.filter("hours.observed_at", lambda time: time <= F.col("fetched_at"))
 
 
-def drop_forecasts(rows: DataFrame, clock: Column) -> DataFrame:
-    """Keep what had been observed by ``clock``, which may be a fixed time or one per row."""
-    return rows.where(F.col("observed_at") <= clock)
+def _each_observed_day() -> Column:
+    return F.explode(F.array_distinct(_observed_times().cast("array<date>")))
 
 
 def run_report(replies: DataFrame) -> DataFrame:
     """One row per run: the provider it uses, what that delivers, and why it failed, if it did.
 
-    ``source`` is the primary if all its replies in the run are usable, else the fallback on the same
-    terms, else null. Replies are summed up where they lie, so no hour is shuffled.
+    ``source`` is the primary if all its replies in the run are usable, else the fallback on the
+    same terms, else null. Replies are summed up where they lie, so no hour is shuffled.
     """
-    observed = F.filter(F.col("hours.observed_at"), lambda time: time <= F.col("fetched_at"))
     rows = F.array_size("observed")
     offers = (
-        replies.withColumn("observed", observed)
+        replies.withColumn("observed", _observed_times())
         .groupBy("run_id", F.col("provider").alias("source"))
         .agg(
             F.count("problem").alias("bad_responses"),
@@ -154,25 +88,37 @@ def run_report(replies: DataFrame) -> DataFrame:
     return runs.withColumn("failure", failure)
 
 
-def chosen_rows(replies: DataFrame, runs: DataFrame) -> DataFrame:
-    """The hourly rows of the provider that ``runs``, the replies' ``run_report``, chose for each."""
+def chosen_replies(replies: DataFrame, runs: DataFrame) -> DataFrame:
+    """The replies of the provider that ``runs``, their ``run_report``, chose for each run."""
     choices = runs.select("run_id", F.col("source").alias("provider"))
-    return hourly_rows(replies.join(choices, ["run_id", "provider"], "left_semi"))
+    return replies.join(choices, ["run_id", "provider"], "left_semi")
+
+
+def observed_rows(replies: DataFrame, *extra: str) -> DataFrame:
+    """The ``hourly_rows`` that were no longer a forecast when they were fetched."""
+    return drop_forecasts(hourly_rows(replies, *extra), F.col("fetched_at"))
 
 
-def observed_rows(replies: DataFrame, runs: DataFrame) -> DataFrame:
-    """The chosen rows without the hours that were still a forecast when they were fetched."""
-    return drop_forecasts(chosen_rows(replies, runs), F.col("fetched_at"))
+def observed_days(replies: DataFrame) -> list[date]:
+    """The days that the replies have observed rows for. The calendar bounds this list."""
+    return sorted(day for (day,) in replies.select(_each_observed_day()).distinct().collect())
 
 
-def newest_per_day(rows: DataFrame) -> DataFrame:
-    """Per city and day, all hourly rows of the newest reply that has any."""
-    return keep_newest_delivery(rows, [observation_day(), "city"], ["fetched_at", "response_id"])
+def newest_per_day(replies: DataFrame) -> DataFrame:
+    """Per city and day, all observed rows of the newest reply that has any."""
+    offers = replies.select(_each_observed_day().alias("day"), "city", "fetched_at", "response_id")
+    winners = keep_greatest(offers, ["day", "city"], ["fetched_at", "response_id"])
+    # A reply wins no more days than its own body has.
+    won = winners.groupBy("response_id").agg(F.collect_list("day").alias("days_won"))
+    rows = observed_rows(replies.join(won, "response_id"), "days_won")
+    return rows.where(F.array_contains("days_won", observation_day())).drop("days_won")
 
 
-def newest_per_hour(rows: DataFrame) -> DataFrame:
-    """Per city and observation time, the newest reply's last hourly row."""
-    return keep_greatest(rows, ["observed_at", "city"], ["fetched_at", "response_id", "entry_no"])
+def newest_per_hour(replies: DataFrame) -> DataFrame:
+    """Per city and time, the last observed row with a temperature of the newest reply with one."""
+    measured = observed_rows(replies).where(F.isnotnull("temperature_c")).drop("run_id")
+    newest_last = ["fetched_at", "response_id", "entry_no"]
+    return keep_greatest(measured, ["observed_at", "city"], newest_last)
 
 
 def stack_origins(raw: DataFrame, replies: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Wall-clock times.
 
 Every stored time is a ``timestamp_ntz`` on the feeds' local clock. Spark's ``date_trunc`` and
-``date_format`` pass such a time through the session's zone, which shifts it inside a daylight-saving
-gap. The expressions here never consult that zone.
+``date_format`` pass such a time through the session's zone, which shifts it inside a gap made by
+daylight saving. The expressions here never consult that zone.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # The feeds' local clock is this far ahead of UTC all year.
 UTC_OFFSET = timedelta(hours=3)
 
+_EPOCH = datetime(1970, 1, 1)
+
 # ISO 8601 to the minute or finer. The first group is the clock reading and the second its zone.
 ISO_TIME = (
     r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
@@ -30,6 +32,12 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def text_to_wall_clock(text: Column) -> Column:
+    """Parse ISO text as the clock reading it spells. Null unless it is a time to the minute."""
+    # The cast alone would also take a bare year, month or day.
+    return F.when(F.length(text) >= len("2000-01-01T00:00"), text.try_cast("timestamp_ntz"))
+
+
 def zoned_text_to_local(text: Column) -> Column:
     """Parse ISO text into local time, taking text without a zone as UTC. Null if it is no time."""
     reading = F.regexp_extract(text, ISO_TIME, 1).try_cast("timestamp_ntz")
@@ -45,12 +53,18 @@ def hour_number(column: str) -> Column:
 
 def hour_start(number: Column) -> Column:
     """The start of the hour that ``hour_number`` numbered."""
-    return wall_clock(datetime(1970, 1, 1)) + F.expr("INTERVAL 1 HOUR") * number
+    return wall_clock(_EPOCH) + F.lit(timedelta(hours=1)) * number
+
+
+def from_nanoseconds(column: str) -> Column:
+    """The clock reading that lies so many nanoseconds after 1970, cut to microseconds."""
+    microseconds = F.call_function("div", F.col(column), F.lit(1000))
+    return wall_clock(_EPOCH) + F.lit(timedelta(microseconds=1)) * microseconds
 
 
 def as_event_time(column: str) -> Column:
     """The clock reading as if it were UTC, since watermarks accept only zoned timestamps."""
-    since_epoch = F.col(column) - wall_clock(datetime(1970, 1, 1))
+    since_epoch = F.col(column) - wall_clock(_EPOCH)
     return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
 
 

@@ -51,7 +51,7 @@ def movers() -> list[Column]:
 def summarize_sectors(changes: DataFrame) -> DataFrame:
     """Fold ``daily_changes`` into one mart row per trading day and sector."""
     return changes.groupBy(*MARKET_SUMMARY_KEY).agg(
-        # A staged ticker has one row a day, so counting rows spares the shuffle of a distinct count.
+        # A staged ticker has one row a day, so no shuffle for a distinct count is needed.
         F.count("ticker").alias("tickers"),
         F.sum("volume").alias("total_volume"),
         round_half_away(stable_mean("change_pct"), 2).alias("avg_change_pct"),

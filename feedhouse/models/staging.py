@@ -4,16 +4,20 @@ Rows without their main measure go before repeats are compared, so they never di
 Staging picks a maximum, so it gives the same rows whatever the order or batching of its input.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.numeric import is_measured, nan_to_null, to_whole_number
 from feedhouse.operators.dedup import keep_greatest
-from feedhouse.schemas import PRICE_MEASURES, WEATHER_MEASURES
+from feedhouse.operators.hourly import keep_greatest_hourly
+from feedhouse.schemas import INDICATORS, PRICE_MEASURES, WEATHER_MEASURES
 
 PRICE_KEY = ("trade_date", "ticker")
 WEATHER_KEY = ("observed_at", "city")
 INDICATOR_KEY = ("year", "indicator_code")
+FEED_KEYS = {"prices": PRICE_KEY, "weather": WEATHER_KEY, "indicators": INDICATOR_KEY}
 
 # The repeat with the most volume saw the most of the session. The other columns only break ties.
 PRICE_PRIORITY = ("volume", "close", "open", "high", "low", "company", "sector")
@@ -41,7 +45,7 @@ def measured_weather(raw: DataFrame) -> DataFrame:
 
 def measured_indicators(raw: DataFrame) -> DataFrame:
     """The raw indicator rows that have a value. Zero is a value."""
-    return raw.where(is_measured("value")).select("indicator_code", "indicator_name", "year", "value")
+    return raw.where(is_measured("value")).select(*INDICATORS.names)
 
 
 def best_prices(raw: DataFrame) -> DataFrame:
@@ -60,9 +64,10 @@ def storable_prices(raw: DataFrame) -> DataFrame:
     )
 
 
-def restage_prices(storable: DataFrame) -> DataFrame:
-    """Choose again among ``storable_prices`` from several batches."""
-    return keep_greatest(storable, PRICE_KEY, [_STORED_NAMES.get(c, c) for c in PRICE_PRIORITY])
+def as_raw_prices(storable: DataFrame) -> DataFrame:
+    """The raw rows that ``storable_prices`` kept, ready to be staged again beside later ones."""
+    measures = [F.col(stored).alias(name) for name, stored in _STORED_NAMES.items()]
+    return storable.select(*PRICE_KEY, "company", "sector", *measures)
 
 
 def stage_prices(raw: DataFrame) -> DataFrame:
@@ -70,9 +75,22 @@ def stage_prices(raw: DataFrame) -> DataFrame:
     return storable_prices(raw).drop("reported_volume")
 
 
+def stage_prices_since(raw: DataFrame, first_day: date) -> DataFrame:
+    """The staged prices from ``first_day`` on, and of each ticker's last earlier one the close.
+
+    That is all that changes from ``first_day`` on depend on. The older history shrinks to one row
+    per ticker in each input task, so next to nothing of it is shuffled.
+    """
+    is_recent = F.col("trade_date") >= first_day
+    earlier = measured_prices(raw.where(~is_recent)).select(*PRICE_KEY, "volume", "close")
+    last = keep_greatest(earlier, ["ticker"], ["trade_date", "volume", "close"])
+    closes = last.select(*PRICE_KEY, F.col("close").alias("close_price"))
+    return stage_prices(raw.where(is_recent)).unionByName(closes, allowMissingColumns=True)
+
+
 def stage_weather(raw: DataFrame) -> DataFrame:
     """One row per city and time: the greatest by temperature, then humidity, then wind."""
-    return keep_greatest(measured_weather(raw), WEATHER_KEY, WEATHER_MEASURES)
+    return keep_greatest_hourly(measured_weather(raw), *WEATHER_KEY, WEATHER_MEASURES)
 
 
 def stage_indicators(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.sources.scratch import materialize, scratch_tables
+from feedhouse.sources.tally import Tally
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,8 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = keep(_simplify(edges))
         for step in count():
             merges.append(keep(_choose_leaders(edges, step)))
-            edges = keep(_simplify(_relabel(edges, merges[-1])))
-            if edges.isEmpty():
+            left = Tally(F.count("*"))
+            edges = keep(left.watch(_simplify(_relabel(edges, merges[-1]))))
+            if left.figures() == [0]:
                 break
 
         # Going from the last step back to the first keeps most of these joins small.

@@ -61,7 +61,8 @@ def find_gaps(rows: DataFrame, entity: str, position: Column) -> DataFrame:
     )
     previous_edge = F.lag("position").over(Window.partitionBy(entity).orderBy("position"))
     return (
-        edges.withColumns({"first_missing": previous_edge + 1, "last_missing": F.col("position") - 1})
+        edges.withColumn("first_missing", previous_edge + 1)
+        .withColumn("last_missing", F.col("position") - 1)
         .where(F.col("starts_run") & (F.col("first_missing") <= F.col("last_missing")))
         .select(entity, "first_missing", "last_missing")
     )

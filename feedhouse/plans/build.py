@@ -22,7 +22,8 @@ from feedhouse.session import side_by_side
 from feedhouse.sources.inputs import FlatLake
 from feedhouse.sources.lake import FEEDS, Lake
 from feedhouse.sources.logbook import Logbook
-from feedhouse.sources.tables import Table
+from feedhouse.sources.tally import Tally
+from feedhouse.sources.versions import TableState
 from feedhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,8 @@ _FEED_BUILD = record(feed=TEXT, as_of=LOCAL_TIME, published=BOOLEAN, tables=Arra
 
 @dataclass(frozen=True)
 class CheckOutcome:
+    """How often a table broke one rule. It passed if that is never."""
+
     check_name: str
     column_name: str
     failures: int
@@ -64,6 +67,8 @@ class TableBuild:
 
 @dataclass(frozen=True)
 class FeedBuild:
+    """How the tables of one feed fared, in build order, and whether readers now see them."""
+
     feed: str
     as_of: datetime
     published: bool
@@ -91,10 +96,12 @@ def build_warehouse(
     return side_by_side(warehouse.spark, lambda f: build_feed(f, lake, warehouse, as_of), feeds)
 
 
-def build_feed(feed: str, lake: Lake | FlatLake, warehouse: Warehouse, as_of: datetime) -> FeedBuild:
+def build_feed(
+    feed: str, lake: Lake | FlatLake, warehouse: Warehouse, as_of: datetime
+) -> FeedBuild:
     """Build one feed from the raw rows landed by the local time ``as_of``.
 
-    Each table is checked as it was written, before anything is made from it. The tables are
+    Each table is checked while it is written, before anything is made from it. The tables are
     published together if every check passed, and the outcome is logged either way.
     """
     rows = lake.read(feed).where(landed_by(as_of))
@@ -103,10 +110,9 @@ def build_feed(feed: str, lake: Lake | FlatLake, warehouse: Warehouse, as_of: da
         if not sound:
             tables.append(TableBuild(name, "skipped"))
             continue
-        drafts[name] = warehouse.draft(name, model(rows))
-        rows = drafts[name].read()
-        tables.append(_check(name, rows, drafts[name], as_of))
-        sound = tables[-1].status == "passed"
+        drafts[name], outcome = _draft_and_check(name, model(rows), warehouse, as_of)
+        tables.append(outcome)
+        rows, sound = drafts[name].read(), outcome.status == "passed"
 
     build = FeedBuild(feed, as_of, published=sound, tables=tables)
     if build.published:
@@ -127,11 +133,19 @@ def publish_unchecked(feed: str, raw: DataFrame, warehouse: Warehouse, as_of: da
     warehouse.publish(feed, drafts, as_of)
 
 
-def _check(name: str, rows: DataFrame, draft: Table, as_of: datetime) -> TableBuild:
+def _draft_and_check(
+    name: str, rows: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> tuple[TableState, TableBuild]:
     checks = table_checks(name, as_of)
-    row_count, *failures = rows.agg(F.count("*"), *(check.failures for check in checks)).first()
-    outcomes = [CheckOutcome(c.name, c.column, count) for c, count in zip(checks, failures)]
-    return TableBuild(name, "failed" if any(failures) else "passed", row_count, draft.path, outcomes)
+    tally = Tally(F.count("*"), *(check.failures for check in checks))
+    draft = warehouse.draft(name, rows, tally)
+    row_count, *failures = tally.figures()
+    outcomes = [
+        CheckOutcome(check.name, check.column, count)
+        for check, count in zip(checks, failures, strict=True)
+    ]
+    status = "failed" if any(failures) else "passed"
+    return draft, TableBuild(name, status, row_count, draft.last_write, outcomes)
 
 
 def _build_log(warehouse: Warehouse) -> Logbook:

@@ -24,7 +24,9 @@ SOURCE_LABEL = "feedhouse"
 _MANIFEST = record(updated_at=TEXT, row_counts=MapType(TEXT, LONG), source=TEXT)
 
 
-def export_dashboard(warehouse: Warehouse, folder: str, source: str = SOURCE_LABEL) -> dict[str, int]:
+def export_dashboard(
+    warehouse: Warehouse, folder: str, source: str = SOURCE_LABEL
+) -> dict[str, int]:
     """Write each extract of the published tables, and return the records per file.
 
     A table that was never published gives an empty array. The manifest comes last, so it never
@@ -33,9 +35,8 @@ def export_dashboard(warehouse: Warehouse, folder: str, source: str = SOURCE_LAB
     spark = warehouse.spark
 
     def write(extract: Extract) -> tuple[str, int]:
-        rows = extract.select(warehouse.read_or_empty(extract.table))
         path = f"{folder}/{extract.file_name}"
-        return extract.file_name, write_json_array(rows, extract.order(), path)
+        return extract.file_name, write_json_array(extract.read(warehouse), extract.order(), path)
 
     counts = dict(side_by_side(spark, write, EXTRACTS))
     write_manifest(spark, folder, counts, source)
@@ -47,7 +48,8 @@ def write_manifest(
     spark: SparkSession, folder: str, counts: Mapping[str, int], source: str = SOURCE_LABEL
 ) -> None:
     """Replace the manifest with one that has the present UTC time and the records per file."""
-    manifest = dict(zip(_MANIFEST.names, [datetime.now(UTC).isoformat(), dict(counts), source]))
+    now = datetime.now(UTC).isoformat()
+    manifest = {"updated_at": now, "row_counts": dict(counts), "source": source}
     FileStore(spark, folder).write_json(f"{folder}/{MANIFEST_FILE}", manifest, overwrite=True)
 
 

@@ -1,12 +1,13 @@
 """Keeping a warehouse current between builds, by applying newly landed raw rows to it.
 
-No gate applies: the published tables are updated in place, a period at a time. Staging keeps a
-maximum per key, and the marts are computed again for whatever the batch names, changed or not. So
-rows may come late, twice or in any order, and an update that stopped halfway is simply run again.
+An update rewrites the days or months that its batch affects, and publishes them with the untouched
+ones as the feed's next release. No gate applies. Staging keeps a maximum per key, so rows may come
+late, twice or in any order, and an update that stopped halfway is simply run again.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,97 +15,123 @@ from pyspark.sql import functions as F
 from feedhouse.functions.temporal import local_now
 from feedhouse.models import staging
 from feedhouse.models.market import MARKET_SUMMARY_KEY, daily_changes, summarize_sectors
-from feedhouse.models.weather import WEATHER_SUMMARY_KEY, observation_day, weather_summary
-from feedhouse.operators.combine import change_type, differences, replace_rows
-from feedhouse.plans.build import MODELS
-from feedhouse.schemas import DATE, DOUBLE, TEXT, record
-from feedhouse.sources.scratch import scratch_tables
-from feedhouse.sources.tables import PartitionedTable
+from feedhouse.models.weather import WEATHER_SUMMARY_KEY, weather_summary
+from feedhouse.operators.combine import change_type, differences
+from feedhouse.plans.build import landed_by
+from feedhouse.sources.inputs import FlatLake
+from feedhouse.sources.lake import Lake
+from feedhouse.sources.versions import TableState
 from feedhouse.sources.warehouse import Warehouse
 
-_MONTH_CLOSES = record(trade_date=DATE, ticker=TEXT, close_price=DOUBLE)
 
+@dataclass(frozen=True)
+class MartUpdate:
+    """The periods of a mart that an update computed again, as they were and as they are now."""
 
-def apply_weather(raw: DataFrame, warehouse: Warehouse, changes_path: str | None = None) -> None:
-    """Upsert raw observations into staging, and the city-days they fall in into the mart.
+    key: Sequence[str]
+    before: TableState
+    after: TableState
 
-    With ``changes_path``, the mart rows that change are also written to that new folder.
-    """
-    staged, mart = _open_tables(warehouse, "weather")
-    key = list(WEATHER_SUMMARY_KEY)
-    with scratch_tables(warehouse.spark) as keep:
-        batch = keep(staging.stage_weather(raw))
-        days = staged.merge(batch, lambda old, new: staging.stage_weather(old.unionByName(new)))
-
-        affected = batch.select(observation_day().alias("obs_date"), "city").distinct()
-        fresh = keep(weather_summary(staged.read(days)).join(affected, key, "left_semi"))
-        if changes_path:
-            _save_changes(mart.read(days).join(fresh, key, "left_semi"), fresh, key, changes_path)
-        mart.merge(fresh, lambda old, new: replace_rows(old, new, key))
+    def changes(self) -> DataFrame:
+        """The rows that were ``inserted``, ``updated`` or ``deleted``, with their new values."""
+        kind = change_type("inserted", "deleted", "updated").alias("change_type")
+        changed = differences(self.before.read(), self.after.read(), self.key)
+        return changed.select(*self.key, "new.*", kind)
 
 
-def apply_prices(raw: DataFrame, warehouse: Warehouse, changes_path: str | None = None) -> None:
-    """Upsert raw prices into staging, and compute again the months of the mart that they affect.
+def catch_up(
+    feed: str, lake: Lake | FlatLake, warehouse: Warehouse, as_of: datetime | None = None
+) -> MartUpdate:
+    """Apply the lake's prices or weather that landed after the clock of the feed's last release.
 
-    A price also sets the change of its ticker's next stored day, however far ahead that lies. With
-    ``changes_path``, the mart rows that change are also written to that new folder.
+    The new release gets the clock ``as_of``, by default the present. Rows that were removed from
+    the lake, or stored under an earlier arrival time, take effect with the next full build.
     """
-    staged, mart = _open_tables(warehouse, "prices")
-    with scratch_tables(warehouse.spark) as keep:
-        batch = keep(staging.storable_prices(raw))
-        touched = staged.merge(batch, lambda old, new: staging.restage_prices(old.unionByName(new)))
-
-        closes = _month_closes(staged, touched)
-        months = _affected_months(staged, closes, batch)
-        affected = staged.layout.period.isin(months)
-        prices = staged.read(months).unionByName(closes.where(~affected), allowMissingColumns=True)
-        fresh = keep(summarize_sectors(daily_changes(prices).where(affected)))
-        if changes_path:
-            _save_changes(mart.read(months), fresh, MARKET_SUMMARY_KEY, changes_path)
-        mart.overwrite(fresh)
-        mart.clear(set(months).difference(mart.periods_of(fresh)))
-
-
-def _open_tables(warehouse: Warehouse, feed: str) -> list[PartitionedTable]:
-    """The feed's published staging table and mart, which start out empty in a new warehouse."""
-    tables = warehouse.published(feed)
-    if missing := {name: warehouse.draft(name) for name in MODELS[feed] if name not in tables}:
-        warehouse.publish(feed, missing, local_now())
-    return [{**tables, **missing}[name] for name in MODELS[feed]]
-
-
-def _month_closes(staged: PartitionedTable, touched: Sequence[date]) -> DataFrame:
-    """Each ticker's last close of each month, kept up to date beside the staging table.
-
-    This is all that one month needs to know of the others, so their prices are never read.
+    rows, release = lake.read(feed), warehouse.release(feed)
+    if release:
+        rows = rows.where(~landed_by(release.as_of))
+    return {"prices": apply_prices, "weather": apply_weather}[feed](rows, warehouse, as_of)
+
+
+def apply_weather(
+    raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None
+) -> MartUpdate:
+    """Upsert raw observations into staging, and compute their days of the mart again."""
+    as_of = as_of or local_now()
+    base, (staged, mart) = _current(warehouse, "weather", "stg_weather", "weather_summary")
+    batch = staging.measured_weather(raw)
+    days = staged.spec.layout.periods_in(batch)
+    before = mart.only(days)
+    if days:
+        restaged = staging.stage_weather(staged.only(days).read().unionByName(batch))
+        staged = staged.without(days).add(restaged)
+        mart = mart.without(days).add(weather_summary(staged.only(days).read()))
+        tables = {"stg_weather": staged, "weather_summary": mart}
+        warehouse.publish("weather", tables, as_of, based_on=base)
+    return MartUpdate(WEATHER_SUMMARY_KEY, before, mart.only(days))
+
+
+def apply_prices(raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None) -> MartUpdate:
+    """Upsert raw prices into staging, and compute the months of the mart that they affect again.
+
+    A price also sets the change of its ticker's next stored day, however far ahead that lies. All
+    that one month needs to know of another is each ticker's last close in it. Those closes are kept
+    from one update to the next, so the prices of unaffected months are not read again.
     """
-    path = f"{staged.path}/_month_closes"
-    closes = PartitionedTable(staged.spark, path, _MONTH_CLOSES, staged.layout)
-    outdated = set(staged.periods()).difference(closes.periods()).union(touched)
-    closes.overwrite(
-        staged.read(outdated)
-        .groupBy(staged.layout.period, "ticker")
-        .agg(
+    as_of = as_of or local_now()
+    names = ("stg_prices", "market_summary", "month_closes")
+    base, (staged, mart, closes) = _current(warehouse, "prices", *names)
+    batch = staging.measured_prices(raw)
+    touched = staged.spec.layout.periods_in(batch)
+    if not touched:
+        return MartUpdate(MARKET_SUMMARY_KEY, mart.only([]), mart.only([]))
+
+    stored = staging.as_raw_prices(staged.only(touched).read(bookkeeping=True))
+    untouched = staged.without(touched)
+    staged = untouched.add(staging.storable_prices(stored.unionByName(batch)))
+    closes = _closes_of(untouched, closes)
+
+    months = sorted({*touched, *_following_months(batch, touched, closes)})
+    other_closes = closes.without(months).read()
+    prices = staged.only(months).read().unionByName(other_closes, allowMissingColumns=True)
+    changes = daily_changes(prices).where(staged.spec.layout.period.isin(months))
+    before, mart = mart.only(months), mart.without(months).add(summarize_sectors(changes))
+
+    tables = dict(zip(names, (staged, mart, closes), strict=True))
+    warehouse.publish("prices", tables, as_of, based_on=base)
+    return MartUpdate(MARKET_SUMMARY_KEY, before, mart.only(months))
+
+
+def _current(warehouse: Warehouse, feed: str, *names: str) -> tuple[int, list[TableState]]:
+    """The number of the feed's newest release, and its tables. Missing ones have no rows."""
+    release = warehouse.release(feed)
+    number, tables = (release.number, release.tables) if release else (0, {})
+    return number, [tables.get(name, warehouse.blank(name)) for name in names]
+
+
+def _closes_of(staged: TableState, known: TableState) -> TableState:
+    """Each ticker's last close in each month of ``staged``, worked out where it is not known."""
+    closes = known.only(staged.periods())
+    missing = staged.without(closes.periods())
+    if not missing.periods():
+        return closes
+    last_days = missing.read().groupBy(staged.spec.layout.period, "ticker")
+    return closes.add(
+        last_days.agg(
             F.max("trade_date").alias("trade_date"),
             F.max_by("close_price", "trade_date").alias("close_price"),
         )
     )
-    return closes.read()
-
-
-def _affected_months(staged: PartitionedTable, closes: DataFrame, batch: DataFrame) -> list[date]:
-    """The months of the batch's rows, and for each the next month in which its ticker traded."""
-    keys = ["ticker", staged.layout.period.alias("month")]
-    following = F.lead("month").over(Window.partitionBy("ticker").orderBy("month"))
-    months = (
-        closes.select(*keys)
-        .withColumn("following", following)
-        .join(batch.select(*keys), ["ticker", "month"], "left_semi")
-        .select(F.explode(F.array("month", "following")))
-    )
-    return sorted(month for (month,) in months.dropna().distinct().collect())
 
 
-def _save_changes(old: DataFrame, new: DataFrame, key: Sequence[str], path: str) -> None:
-    kind = change_type("inserted", "deleted", "updated").alias("change_type")
-    differences(old, new, key).select(*key, "new.*", kind).write.parquet(path)
+def _following_months(batch: DataFrame, touched: Sequence[date], closes: TableState) -> list[date]:
+    """The untouched months in which a ticker trades for the first time since a row of the batch."""
+    later = closes.only([month for month in closes.periods() if month > min(touched)])
+    if not later.periods():
+        return []
+    month = closes.spec.layout.period.alias("month")
+    landed = batch.select("ticker", month, F.lit(True).alias("landed")).distinct()
+    stored = later.read().select("ticker", month, F.lit(False).alias("landed"))
+    follows = F.lag("landed").over(Window.partitionBy("ticker").orderBy("month"))
+    found = landed.unionByName(stored).withColumn("follows", follows & ~F.col("landed"))
+    return [row.month for row in found.where("follows").select("month").distinct().collect()]

@@ -6,9 +6,11 @@ describes exactly what is stored, and the lake is not touched until the rows are
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ from feedhouse.functions.temporal import local_now
 from feedhouse.models.weather import observation_day
 from feedhouse.operators.combine import replace_groups
 from feedhouse.sources.lake import Lake
-from feedhouse.sources.scratch import scratch_tables
+from feedhouse.sources.scratch import cached_tables, scratch_tables
+from feedhouse.sources.tally import Tally
 
 log = logging.getLogger(__name__)
 
@@ -88,8 +91,8 @@ def backfill_prices(
 def _replace_price_days(
     downloads: DataFrame, catalog: DataFrame, start: date | None, end: date | None, lake: Lake
 ) -> list[DayLoad]:
-    with scratch_tables(lake.spark) as keep:
-        batch = keep(prices.newest_prices(downloads, catalog, start, end))
+    with cached_tables(lake.spark) as cache:
+        batch = cache(prices.newest_prices(downloads, catalog, start, end))
         days = describe_days(batch, lake)
         if days:
             lake.prices.overwrite(batch)
@@ -103,12 +106,11 @@ def describe_days(batch: DataFrame, lake: Lake) -> list[DayLoad]:
 
 
 def merge_prices(downloads: DataFrame, catalog: DataFrame, lake: Lake) -> list[date]:
-    """Upsert downloads by day and ticker, in whatever order they come. Returns the days touched."""
-    version = F.when(F.isnotnull("download_id"), F.struct("landed_at", "download_id"))
+    """Upsert downloads by day and ticker, in whatever order they come, and return their days."""
     keys = [F.col("trade_date"), F.col("ticker")]
-    with scratch_tables(lake.spark) as keep:
-        batch = keep(prices.newest_prices(downloads, catalog))
-        return lake.prices.merge(batch, lambda old, new: replace_groups(old, new, keys, version))
+    replace = partial(replace_groups, keys=keys, version=_version("download_id"))
+    with cached_tables(lake.spark) as cache:
+        return lake.prices.merge(cache(prices.newest_prices(downloads, catalog)), replace)
 
 
 def load_weather(responses: DataFrame, lake: Lake, load_id: str | None = None) -> WeatherLoad:
@@ -117,12 +119,11 @@ def load_weather(responses: DataFrame, lake: Lake, load_id: str | None = None) -
     A short fallback reply thus erases that day's earlier hours, which ``merge_weather`` avoids.
     Raises ``EmptyFeedError``, with nothing written, if no run has an observed hour.
     """
-    with scratch_tables(lake.spark) as keep:
-        observed, runs = _observed_weather(responses, keep)
-        batch = keep(weather.newest_per_day(observed))
-        if batch.isEmpty():
+    with _chosen_weather(responses) as (replies, runs):
+        days = weather.observed_days(replies)
+        if not days:
             raise EmptyFeedError("no weather run delivered an observation from before its fetch")
-        days = _replace_weather(batch, observation_day(), lake)
+        _replace_weather(weather.newest_per_day(replies), observation_day(), lake, days)
         return _report_weather(days, runs, lake, load_id)
 
 
@@ -131,39 +132,46 @@ def merge_weather(responses: DataFrame, lake: Lake, load_id: str | None = None)
 
     Runs that failed are reported, and stop nothing.
     """
-    with scratch_tables(lake.spark) as keep:
-        observed, runs = _observed_weather(responses, keep)
-        batch = keep(weather.newest_per_hour(observed.where(F.isnotnull("temperature_c"))))
+    with _chosen_weather(responses) as (replies, runs), cached_tables(lake.spark) as cache:
+        batch = cache(weather.newest_per_hour(replies))
         days = _replace_weather(batch, F.col("observed_at"), lake)
         return _report_weather(days, runs, lake, load_id)
 
 
-def _observed_weather(
-    responses: DataFrame, keep: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    replies = keep(weather.parse_replies(responses))
-    runs = keep(weather.run_report(replies))
-    return weather.observed_rows(replies, runs), runs
+@contextmanager
+def _chosen_weather(responses: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The parsed replies of each run's provider, and the report on all runs."""
+    spark = responses.sparkSession
+    with cached_tables(spark) as cache, scratch_tables(spark) as keep:
+        replies = cache(weather.parse_replies(responses))
+        runs = keep(weather.run_report(replies))
+        yield weather.chosen_replies(replies, runs), runs
 
 
-def _replace_weather(batch: DataFrame, span: Column, lake: Lake) -> list[date]:
-    version = F.when(F.isnotnull("response_id"), F.struct("landed_at", "response_id"))
-    keys = [span, F.col("city")]
-    return lake.weather.merge(
-        batch.withColumnRenamed("fetched_at", "landed_at"),
-        lambda old, new: replace_groups(old, new, keys, version),
-    )
+def _replace_weather(
+    batch: DataFrame, span: Column, lake: Lake, days: list[date] | None = None
+) -> list[date]:
+    """Let the batch replace what the lake holds for the same city and ``span`` of time."""
+    replace = partial(replace_groups, keys=[span, F.col("city")], version=_version("response_id"))
+    return lake.weather.merge(batch.withColumnRenamed("fetched_at", "landed_at"), replace, days)
+
+
+def _version(delivery_id: str) -> Column:
+    """How new the delivery behind a lake row is. A row that came from none has no version."""
+    return F.when(F.isnotnull(delivery_id), F.struct("landed_at", delivery_id))
 
 
 def _report_weather(
     days: list[date], runs: DataFrame, lake: Lake, load_id: str | None
 ) -> WeatherLoad:
-    report = lake.save_report("weather_runs", load_id or _new_load_id(), runs)
-    failures = dict(report.where(F.isnotnull("failure")).groupBy("failure").count().collect())
-    if failures:
-        log.warning("weather: %d runs failed: %s", sum(failures.values()), failures)
+    report = lake.report("weather_runs", load_id or _new_load_id(), runs.schema)
+    tally = Tally(F.count("*"), F.count("failure"))
+    report.overwrite(runs, tally)
+    total, failed = tally.figures()
+    if failed:
+        log.warning("weather: %d of %d runs failed, see %s", failed, total, report.path)
     log.info("weather: rewrote %d days", len(days))
-    return WeatherLoad(days, report)
+    return WeatherLoad(days, report.read())
 
 
 def _new_load_id() -> str:
@@ -175,10 +183,10 @@ def load_indicators(responses: DataFrame, catalog: DataFrame, lake: Lake) -> Sna
 
     Raises ``EmptyFeedError``, and keeps the earlier snapshot, if no indicator has a row.
     """
-    with scratch_tables(lake.spark) as keep:
-        replies = keep(indicators.with_years(indicators.parse_replies(responses), catalog))
+    with cached_tables(lake.spark) as cache:
+        replies = cache(indicators.with_years(indicators.parse_replies(responses), catalog))
         report_unusable(replies, "indicators")
-        batch = keep(indicators.snapshot_rows(replies, indicators.run_report(replies)))
+        batch = cache(indicators.snapshot_rows(replies, indicators.run_report(replies)))
         totals = batch.agg(F.count("*"), F.count_distinct("indicator_code"), F.max("year")).first()
         result = SnapshotLoad(*totals, path=lake.indicators.path)
         if not result.rows:

@@ -14,6 +14,7 @@ from feedhouse.functions.numeric import is_measured
 from feedhouse.plans.build import publish_unchecked
 from feedhouse.schemas import RAW_PRICES, TEXT, record
 from feedhouse.sources.tables import SnapshotTable
+from feedhouse.sources.tally import Tally
 from feedhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,9 +53,11 @@ def quarantine_and_build(raw: DataFrame, warehouse: Warehouse, as_of: datetime)
     corrupt, sound = measured & broken, measured & ~broken
 
     names = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
-    quarantine_table(warehouse).overwrite(raw.where(corrupt).withColumn("broken_rules", names))
+    tally = Tally(F.count_if(~measured), F.count_if(corrupt), F.count_if(sound))
+    set_aside = tally.watch(raw).where(corrupt).withColumn("broken_rules", names)
+    quarantine_table(warehouse).overwrite(set_aside)
     publish_unchecked("prices", raw.where(sound), warehouse, as_of)
 
-    triage = Triage(*raw.agg(*map(F.count_if, [~measured, corrupt, sound])).first())
+    triage = Triage(*tally.figures())
     log.info("prices: %s", triage)
     return triage

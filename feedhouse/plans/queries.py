@@ -1,24 +1,23 @@
 """The batch jobs, each run into fresh scratch folders and answered from what it stored."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse import scenario
 from feedhouse.feeds import indicators, weather
-from feedhouse.feeds.prices import newest_prices
 from feedhouse.feeds.landed import indicator_replies, price_inputs, weather_replies
+from feedhouse.feeds.prices import newest_prices
 from feedhouse.functions.temporal import wall_clock
 from feedhouse.models import queries as models
 from feedhouse.plans import alerts, build, export, incremental, ingest, quarantine, refresh
 from feedhouse.scenario import CURRENT_BUILD, PREVIOUS_BUILD
 from feedhouse.schemas import INDICATORS, PRICES, WEATHER
+from feedhouse.serving import recent
 from feedhouse.serving.extracts import EXTRACTS, Extract
 from feedhouse.session import side_by_side
 from feedhouse.sources.inputs import FlatLake, read_input
 from feedhouse.sources.lake import FEEDS, Lake
-from feedhouse.sources.scratch import materialize, work_folder
+from feedhouse.sources.scratch import work_folder
 from feedhouse.sources.warehouse import TABLES, Warehouse
 
 
@@ -128,34 +127,30 @@ def quarantine_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_market_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market mart rows that the prices landed since the previous build change."""
-    return _changes_since_previous_build(spark, data_dir, "prices", incremental.apply_prices)
+    return _changes_since_previous_build(spark, data_dir, "prices")
 
 
 def incremental_weather_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather mart rows that the observations landed since the previous build change."""
-    return _changes_since_previous_build(spark, data_dir, "weather", incremental.apply_weather)
+    return _changes_since_previous_build(spark, data_dir, "weather")
 
 
-def _changes_since_previous_build(
-    spark: SparkSession, data_dir: str, feed: str, apply: Callable[[DataFrame, Warehouse, str], None]
-) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
-    raw, earlier = FlatLake(spark, data_dir).read(feed), build.landed_by(PREVIOUS_BUILD)
-    build.publish_unchecked(feed, raw.where(earlier), warehouse, PREVIOUS_BUILD)
-    changes_path = f"{warehouse.root}/changes"
-    apply(raw.where(~earlier), warehouse, changes_path)
-    return spark.read.parquet(changes_path)
+def _changes_since_previous_build(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    lake, warehouse = FlatLake(spark, data_dir), Warehouse.temporary(spark)
+    earlier = lake.read(feed).where(build.landed_by(PREVIOUS_BUILD))
+    build.publish_unchecked(feed, earlier, warehouse, PREVIOUS_BUILD)
+    return incremental.catch_up(feed, lake, warehouse, CURRENT_BUILD).changes()
 
 
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the dashboard's three JSON files, exported with no gate and read back."""
     warehouse, folder = Warehouse.temporary(spark), work_folder(spark, "export")
 
-    def publish(name: str) -> None:
-        draft = warehouse.draft(name, models.TABLE_QUERIES[name](spark, data_dir))
-        warehouse.publish(TABLES[name].feed, {name: draft}, CURRENT_BUILD)
+    def publish(extract: Extract) -> None:
+        draft = warehouse.draft(extract.table, _table_behind(extract, spark, data_dir))
+        warehouse.publish(TABLES[extract.table].feed, {extract.table: draft}, CURRENT_BUILD)
 
-    side_by_side(spark, publish, [extract.table for extract in EXTRACTS])
+    side_by_side(spark, publish, EXTRACTS)
     export.export_dashboard(warehouse, folder)
     return export.read_export(spark, folder)
 
@@ -164,23 +159,33 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's manifest, written and read back: its time, its source and the rows per file."""
 
     def count(extract: Extract) -> tuple[str, int]:
-        table = materialize(models.TABLE_QUERIES[extract.table](spark, data_dir))
-        return extract.file_name, extract.select(table).count()
+        return extract.file_name, extract.select(_table_behind(extract, spark, data_dir)).count()
 
     folder = work_folder(spark, "export")
     export.write_manifest(spark, folder, dict(side_by_side(spark, count, EXTRACTS)))
     return export.read_manifest(spark, folder)
 
 
+def _table_behind(extract: Extract, spark: SparkSession, data_dir: str) -> DataFrame:
+    """As much of an extract's table as the extract can reach, computed from the raw rows."""
+    raw = FlatLake(spark, data_dir).read(TABLES[extract.table].feed)
+    match extract.table:
+        case "market_summary":
+            return recent.newest_market_days(raw, extract.days)
+        case "weather_summary":
+            return recent.newest_weather_days(raw, extract.days)
+    return models.TABLE_QUERIES[extract.table](spark, data_dir)
+
+
 def refresh_market_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market mart published from the downloads by way of lake and gate. Empty if it closes."""
+    """The market mart published from the downloads via lake and gate. Empty if the gate closes."""
     warehouse = Warehouse.temporary(spark)
     refresh.refresh_feed("prices", data_dir, Lake.temporary(spark), warehouse)
     return warehouse.read_or_empty("market_summary")
 
 
 def refresh_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather mart published from the replies by way of lake and gate. Empty if it closes."""
+    """The weather mart published from the replies via lake and gate. Empty if the gate closes."""
     warehouse = Warehouse.temporary(spark)
     refresh.refresh_feed("weather", data_dir, Lake.temporary(spark), warehouse)
     return warehouse.read_or_empty("weather_summary")
@@ -188,6 +193,6 @@ def refresh_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feed got in a whole scheduled run: lake, staging, gate and export."""
-    warehouse = Warehouse.temporary(spark)
-    refresh.scheduled_refresh(data_dir, Lake.temporary(spark), warehouse, work_folder(spark, "export"))
+    lake, warehouse = Lake.temporary(spark), Warehouse.temporary(spark)
+    refresh.scheduled_refresh(data_dir, lake, warehouse, work_folder(spark, "export"))
     return refresh.refresh_log(warehouse).read().drop("run_id", "recorded_at")

@@ -150,7 +150,8 @@ def _mart_changes(feed: str, day: str, entity: str) -> str:
     mart = TABLE_ROWS[FEED_TABLES[feed][-1]]
     return f"""
     SELECT coalesce(later.{day}, earlier.{day}) AS {day},
-           coalesce(later.{entity}, earlier.{entity}) AS {entity}, later.* EXCLUDE ({day}, {entity}),
+           coalesce(later.{entity}, earlier.{entity}) AS {entity},
+           later.* EXCLUDE ({day}, {entity}),
            CASE WHEN earlier.{day} IS NULL THEN 'inserted'
                 WHEN later.{day} IS NULL THEN 'deleted' ELSE 'updated' END AS change_type
     FROM ({_landed_by(mart, feed, PREVIOUS_BUILD)}) AS earlier FULL JOIN ({mart}) AS later
@@ -166,7 +167,8 @@ INCREMENTAL_WEATHER_MART = _mart_changes("weather", "obs_date", "city")
 JSON_EXPORT = union_all(
     f"""
     SELECT '{file_name}' AS file_name, row_no AS record_no, field_name,
-           if(json_type(fields -> field_name) = 'VARCHAR', fields ->> field_name, NULL) AS text_value,
+           if(json_type(fields -> field_name) = 'VARCHAR', fields ->> field_name, NULL)
+               AS text_value,
            if(text_value IS NULL, try_cast(fields ->> field_name AS DOUBLE), NULL) AS number_value
     FROM (
         SELECT row_no, to_json(r) AS fields, unnest(json_keys(to_json(r))) AS field_name
@@ -177,7 +179,11 @@ JSON_EXPORT = union_all(
     for file_name, extract in FEED_EXTRACTS.values()
 )
 
-LOADED_ROWS = {"prices": feeds.NEWEST_PRICES, "weather": LOAD_WEATHER, "indicators": LOAD_INDICATORS}
+LOADED_ROWS = {
+    "prices": feeds.NEWEST_PRICES,
+    "weather": LOAD_WEATHER,
+    "indicators": LOAD_INDICATORS,
+}
 
 LAST_FETCH = {
     "prices": "(SELECT max(fetched_at) FROM price_downloads)",

@@ -127,7 +127,8 @@ def scheduled_refresh(
 
     def refresh(feed: str) -> tuple[int, int, bool]:
         with suppress(JobFailedError):
-            run.job(ingest_job_name(feed), partial(ingest_feed, feed, data_dir, lake), INGEST_RETRIES)
+            load = partial(ingest_feed, feed, data_dir, lake)
+            run.job(ingest_job_name(feed), load, INGEST_RETRIES)
         try:
             return run.job(f"{feed}_transform", partial(transform, feed))
         except JobFailedError:

@@ -41,7 +41,7 @@ class ResumableBackfill:
         start: date | None = None,
         end: date | None = None,
     ) -> Backfill:
-        """Load the days that are missing or incomplete, and report those that this attempt wrote."""
+        """Load the days that are missing or incomplete, and report those this attempt wrote."""
         entries = self.ledger.read().collect()
         attempt = 1 + max((entry.attempt for entry in entries), default=0)
         done = {day for entry in entries for day in entry.days} & {*self.lake.prices.periods()}

@@ -17,7 +17,8 @@ from feedhouse.session import small_frame
 def repeated_keys(prices: DataFrame, weather: DataFrame, indicators: DataFrame) -> DataFrame:
     """Raw keys that landed more than once: their ``copies``, and how many ``versions`` differ."""
 
-    def audit(feed: str, rows: DataFrame, key: tuple[str, str], period: Column) -> DataFrame:
+    def audit(feed: str, rows: DataFrame, period: Column) -> DataFrame:
+        key = staging.FEED_KEYS[feed]
         versions = rows.groupBy(*rows.columns).count()
         keys = versions.groupBy(*key).agg(
             F.sum("count").alias("copies"), F.count("*").alias("versions")
@@ -30,12 +31,13 @@ def repeated_keys(prices: DataFrame, weather: DataFrame, indicators: DataFrame)
             "versions",
         )
 
-    feeds = [
-        ("prices", staging.measured_prices(prices), staging.PRICE_KEY, F.col("trade_date")),
-        ("weather", staging.measured_weather(weather), staging.WEATHER_KEY, time_text("observed_at")),
-        ("indicators", staging.measured_indicators(indicators), staging.INDICATOR_KEY, F.col("year")),
-    ]
-    return stack(audit(*feed) for feed in feeds)
+    return stack(
+        [
+            audit("prices", staging.measured_prices(prices), F.col("trade_date")),
+            audit("weather", staging.measured_weather(weather), time_text("observed_at")),
+            audit("indicators", staging.measured_indicators(indicators), F.col("year")),
+        ]
+    )
 
 
 def series_freshness(

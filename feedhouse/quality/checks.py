@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +16,20 @@ from feedhouse.functions.temporal import wall_clock
 class Check:
     """A rule on one column. ``failures`` is an aggregate that is 0 when the table obeys it.
 
-    ``evidence`` is an aggregate for the figure that a table-wide rule was judged by.
+    A rule for the whole table has ``evidence``, an aggregate for the figure that it is judged by.
+    A rule for single rows has ``broken``, which is true for those that fail it.
     """
 
     name: str
     column: str
     failures: Column
     evidence: Column | None = None
+    broken: Column | None = None
 
 
 def no_rows_where(name: str, column: str, broken: Column) -> Check:
     """Fails once for each row for which ``broken`` is true."""
-    return Check(name, column, F.count_if(broken))
+    return Check(name, column, F.count_if(broken), broken=broken)
 
 
 def not_null(column: str) -> Check:
@@ -94,3 +98,19 @@ def run_checks(
 ) -> DataFrame:
     """One row per check with its number of failures. A failing check stops no other."""
     return report(rows, [outcome(table, check, evidence) for check in checks])
+
+
+def violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row once for every rule that it breaks, with the rule and any number at fault."""
+
+    def finding(check: Check) -> Column:
+        fields = F.struct(
+            F.lit(check.name).alias("check_name"),
+            F.lit(check.column).alias("column_name"),
+            F.col(check.column).cast("string").try_cast("double").alias("bad_value"),
+        )
+        return F.when(check.broken, fields)
+
+    row_checks = [check for check in checks if check.broken is not None]
+    failing = rows.where(reduce(or_, (check.broken for check in row_checks)))
+    return failing.select("*", F.inline(F.array_compact(F.array(*map(finding, row_checks)))))

@@ -1,17 +1,19 @@
 """Checks and audits, run over a folder of input tables with no gate in between."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedhouse.feeds import indicators
-from feedhouse.feeds.prices import newest_prices
 from feedhouse.feeds.landed import indicator_replies, price_inputs
+from feedhouse.feeds.prices import newest_prices, since_first_download
 from feedhouse.functions.temporal import wall_clock
 from feedhouse.models import queries as models
 from feedhouse.models import staging
 from feedhouse.operators.combine import stack
+from feedhouse.operators.prefilter import narrow_to_keys
 from feedhouse.quality import audits
 from feedhouse.quality.checks import outcome, report, run_checks
-from feedhouse.quality.suite import catalog_checks, non_positive_close, table_checks
+from feedhouse.quality.suite import catalog_checks, failing_rows, non_positive_close, table_checks
 from feedhouse.scenario import CURRENT_BUILD, FRESHNESS_CLOCKS
 from feedhouse.sources.inputs import read_input
 from feedhouse.sources.scratch import materialize
@@ -51,21 +53,33 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether prices and weather count as fresh now, a day on and a week on."""
 
-    def at_each_clock(table: str) -> DataFrame:
+    def at_each_clock(table: str, rows: DataFrame) -> DataFrame:
         outcomes = [
             [wall_clock(as_of).alias("as_of"), *outcome(table, check, evidence="newest_at")]
             for as_of in FRESHNESS_CLOCKS
             for check in table_checks(table, as_of)
             if check.name == "freshness"
         ]
-        return report(models.TABLE_QUERIES[table](spark, data_dir), outcomes)
+        return report(rows, outcomes)
 
-    return stack(map(at_each_clock, ["stg_prices", "stg_weather"]))
+    # Staging keeps every measured time, so there is no need to choose among repeats.
+    prices = staging.measured_prices(read_input(spark, data_dir, "raw_prices"))
+    weather = staging.measured_weather(read_input(spark, data_dir, "raw_weather"))
+    return stack([at_each_clock("stg_prices", prices), at_each_clock("stg_weather", weather)])
 
 
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged prices whose close is not positive. No rows means that the rule holds."""
-    return models.stage_prices(spark, data_dir).where(non_positive_close())
+    raw = read_input(spark, data_dir, "raw_prices")
+    suspects = narrow_to_keys(raw, raw.where(F.col("close") <= 0), staging.PRICE_KEY)
+    return staging.stage_prices(suspects).where(non_positive_close())
+
+
+def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key and value of each row behind a failing check, to find out what closed a gate."""
+    return stack(
+        failing_rows(build(spark, data_dir), table) for table, build in models.TABLE_QUERIES.items()
+    )
 
 
 def check_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +115,10 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which the provider's newest download is missing from the lake or differs from it."""
-    downloaded = staging.stage_prices(newest_prices(*price_inputs(spark, data_dir)))
-    return audits.price_discrepancies(models.stage_prices(spark, data_dir), downloaded)
+    downloads, catalog = price_inputs(spark, data_dir)
+    raw = read_input(spark, data_dir, "raw_prices").where(since_first_download(downloads))
+    downloaded = staging.stage_prices(newest_prices(downloads, catalog))
+    return audits.price_discrepancies(staging.stage_prices(raw), downloaded)
 
 
 def indicator_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,32 @@ CHECK_NOT_NULL = f"SELECT * FROM ({QUALITY_REPORT}) WHERE check_name = 'not_null
 
 CHECK_BETWEEN = f"SELECT * FROM ({QUALITY_REPORT}) WHERE check_name = 'between'"
 
+ROW_NAMES = {
+    "stg_prices": ("ticker", "trade_date"),
+    "stg_weather": ("city", "observed_at"),
+    "stg_indicators": ("indicator_code", "year"),
+    "market_summary": ("sector", "trade_date"),
+    "weather_summary": ("city", "obs_date"),
+}
+
+
+def _failing_rows(table: str) -> str:
+    entity, period = ROW_NAMES[table]
+    rules = [("not_null", c, f"{c} IS NULL", "NULL") for c in REQUIRED_COLUMNS[table]]
+    rules += [(name, c, broken, c) for t, name, c, broken in ROW_RULES if t == table]
+    findings = union_all(
+        f"""
+        SELECT '{table}' AS table_name, '{name}' AS check_name, '{column}' AS column_name,
+               {entity} AS entity, {period}::VARCHAR AS period, {value}::DOUBLE AS bad_value
+        FROM checked WHERE {broken}
+        """
+        for name, column, broken, value in rules
+    )
+    return f"WITH checked AS ({TABLE_ROWS[table]}) FROM ({findings})"
+
+
+CHECK_FAILING_ROWS = union_all(map(_failing_rows, TABLE_ROWS))
+
 CHECK_ROW_COUNT = union_all(
     f"""
     SELECT '{table}' AS table_name, 'row_count' AS check_name, '*' AS column_name,
@@ -112,7 +138,9 @@ CHECK_FRESHNESS = union_all(
 
 CHECK_VIOLATIONS = f"SELECT * FROM ({models.STAGE_PRICES}) WHERE close_price <= 0"
 
-CHECK_CATALOGS = union_all(map(table_report, ["ticker_catalog", "city_catalog", "indicator_catalog"]))
+CHECK_CATALOGS = union_all(
+    map(table_report, ["ticker_catalog", "city_catalog", "indicator_catalog"])
+)
 
 DUPLICATE_KEY_AUDIT = f"""
 SELECT feed, entity, period, count(*) AS copies, count(DISTINCT version) AS versions
@@ -154,7 +182,9 @@ WEATHER_GAPS = f"""
 SELECT city, hour + INTERVAL 1 HOUR AS gap_start,
        lead(hour) OVER (PARTITION BY city ORDER BY hour) - INTERVAL 1 HOUR AS gap_end,
        date_diff('hour', gap_start, gap_end) + 1 AS missing_hours
-FROM (SELECT DISTINCT city, date_trunc('hour', observed_at) AS hour FROM ({models.MEASURED_WEATHER}))
+FROM (
+    SELECT DISTINCT city, date_trunc('hour', observed_at) AS hour FROM ({models.MEASURED_WEATHER})
+)
 QUALIFY missing_hours > 0
 """
 

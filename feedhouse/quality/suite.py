@@ -2,9 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.functions.temporal import local_now
+from feedhouse.models import staging
+from feedhouse.models.market import MARKET_SUMMARY_KEY
+from feedhouse.models.weather import WEATHER_SUMMARY_KEY
 from feedhouse.quality.checks import (
     Check,
     between,
@@ -13,6 +17,7 @@ from feedhouse.quality.checks import (
     no_rows_where,
     not_empty,
     not_null,
+    violations,
 )
 
 # How old a feed's newest row may be. A week covers a weekend that runs into a holiday.
@@ -30,6 +35,15 @@ TICKER_SUFFIX = ".SR"
 LATITUDE_RANGE = (16, 33)
 LONGITUDE_RANGE = (34, 56)
 
+# The period and the entity that identify a row of each warehouse table.
+ROW_KEYS = {
+    "stg_prices": staging.PRICE_KEY,
+    "stg_weather": staging.WEATHER_KEY,
+    "stg_indicators": staging.INDICATOR_KEY,
+    "market_summary": MARKET_SUMMARY_KEY,
+    "weather_summary": WEATHER_SUMMARY_KEY,
+}
+
 
 def non_positive_close() -> Column:
     """The mark of a corrupt price feed, on staged prices."""
@@ -72,6 +86,20 @@ def table_checks(table: str, as_of: datetime) -> list[Check]:
     raise ValueError(f"no such warehouse table: {table}")
 
 
+def failing_rows(rows: DataFrame, table: str) -> DataFrame:
+    """The rows that the checks of a warehouse table count as failures, in a shape for any table."""
+    period, entity = ROW_KEYS[table]
+    # Freshness judges no single row, so any clock will do.
+    return violations(rows, table_checks(table, local_now())).select(
+        F.lit(table).alias("table_name"),
+        "check_name",
+        "column_name",
+        F.col(entity).alias("entity"),
+        F.col(period).cast("string").alias("period"),
+        "bad_value",
+    )
+
+
 def catalog_checks() -> dict[str, list[Check]]:
     """The checks of each catalog, by the name of its input table."""
     return {

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.models import queries as models
 from feedhouse.models import staging
-from feedhouse.models.weather import weather_summary
 from feedhouse.operators import series
 from feedhouse.operators.combine import stack
 from feedhouse.scenario import CURRENT_BUILD
-from feedhouse.serving import dashboard, extracts, history
+from feedhouse.serving import dashboard, extracts, history, recent
 from feedhouse.serving.sql import run_query
 from feedhouse.sources.inputs import read_input
-from feedhouse.sources.scratch import materialize
 from feedhouse.sources.warehouse import Warehouse
 
 SECTOR_TICKER_TOTALS = """
@@ -25,34 +23,36 @@ GROUP BY sector, ticker
 """
 
 
-def _stored_market_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(models.sector_daily_summary(spark, data_dir))
+def _market_days(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
+    return recent.newest_market_days(read_input(spark, data_dir, "raw_prices"), days)
 
 
-def _stored_weather_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A city's day owes nothing to other days, so older rows are dropped before any shuffle."""
-    measured = staging.measured_weather(read_input(spark, data_dir, "raw_weather"))
-    recent = series.trailing_days(measured, "observed_at", extracts.WEATHER_DAYS)
-    return materialize(weather_summary(staging.stage_weather(recent)))
+def _weather_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_input(spark, data_dir, "raw_weather")
+    return recent.newest_weather_days(raw, extracts.WEATHER_DAYS)
 
 
 def recent_market_summary(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
     """The newest rows of the market mart, 500 at most."""
-    return history.recent_market_summary(models.sector_daily_summary(spark, data_dir), limit)
+    raw = read_input(spark, data_dir, "raw_prices")
+    mart = recent.newest_market_rows(raw, history.SUMMARY_LIMITS.grant(limit))
+    return history.recent_market_summary(mart, limit)
 
 
 def ticker_history(
     spark: SparkSession, data_dir: str, ticker: str = "zoqav.sr", limit: int = 1000
 ) -> DataFrame:
     """One ticker's newest staged prices, 365 at most, however its symbol is cased."""
-    return history.ticker_history(models.stage_prices(spark, data_dir), ticker, limit)
+    measured = staging.measured_prices(read_input(spark, data_dir, "raw_prices"))
+    return history.entity_history(measured, history.PRICES, ticker, limit, staging.stage_prices)
 
 
 def city_history(
     spark: SparkSession, data_dir: str, city: str = "ORVESSA", hours: int = 1000
 ) -> DataFrame:
     """One city's newest staged observations, 168 at most, however its name is cased."""
-    return history.city_history(models.stage_weather(spark, data_dir), city, hours)
+    measured = staging.measured_weather(read_input(spark, data_dir, "raw_weather"))
+    return history.entity_history(measured, history.WEATHER, city, hours, staging.stage_weather)
 
 
 def latest_per_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +94,12 @@ def trailing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market mart's last two weeks, newest day first."""
-    return extracts.MARKET_EXTRACT.numbered(_stored_market_mart(spark, data_dir))
+    return extracts.MARKET_EXTRACT.numbered(_market_days(spark, data_dir, extracts.MARKET_DAYS))
 
 
 def weather_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather mart's last week, oldest day first."""
-    return extracts.WEATHER_EXTRACT.numbered(_stored_weather_week(spark, data_dir))
+    return extracts.WEATHER_EXTRACT.numbered(_weather_week(spark, data_dir))
 
 
 def indicator_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,14 +109,14 @@ def indicator_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers and volume by sector in the newest trading session."""
-    session = dashboard.latest_session(_stored_market_mart(spark, data_dir))
+    session = dashboard.latest_session(_market_days(spark, data_dir, days=0))
     return session.select("trade_date", "sector", "tickers", "total_volume")
 
 
 def movers_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's gainer and loser in the newest session, in English and Arabic."""
     labels = read_input(spark, data_dir, "display_labels")
-    return dashboard.movers_table(_stored_market_mart(spark, data_dir), labels)
+    return dashboard.movers_table(_market_days(spark, data_dir, days=0), labels)
 
 
 def indicator_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def indicator_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One temperature line per city over the same recent dates, with null where it has no day."""
-    return dashboard.temperature_lines(_stored_weather_week(spark, data_dir))
+    return dashboard.temperature_lines(_weather_week(spark, data_dir))
 
 
 def localize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def localize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return dashboard.display_names(
         models.stage_prices(spark, data_dir),
-        models.stage_weather(spark, data_dir),
+        staging.measured_weather(read_input(spark, data_dir, "raw_weather")),
         read_input(spark, data_dir, "display_labels"),
         languages=(*dashboard.LANGUAGES, "fr"),
     )

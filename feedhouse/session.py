@@ -24,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the micro-batches of a stream reuse each other's generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -38,6 +41,7 @@ def start_local_session(cores: int, settings: Mapping[str, str] | None = None) -
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",

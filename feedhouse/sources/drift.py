@@ -5,7 +5,9 @@ other. Spark cannot read both with one schema, merged or declared. Here the exec
 file's footer, files of one schema are scanned together, and the scans are cast and stacked.
 """
 
+import json
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedhouse.functions.temporal import from_nanoseconds
 from feedhouse.operators.combine import stack
 from feedhouse.session import small_frame
 from feedhouse.sources.tables import conform
@@ -22,17 +25,26 @@ from feedhouse.sources.tables import conform
 def read_drifting_parquet(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read the files of every partition folder under ``root`` as ``schema``.
 
-    Columns that a file lacks are null, and those outside the schema are ignored.
+    Columns that a file lacks are null, and those outside the schema are ignored. Spark reads times
+    in nanoseconds only under a session setting, which is switched on if any file has them.
     """
     scans = [
-        conform(spark.read.option("recursiveFileLookup", True).parquet(*paths), schema)
-        for paths in paths_by_stored_schema(spark, root).values()
+        conform(_scan(spark, paths, json.loads(stored)), schema)
+        for stored, paths in paths_by_stored_schema(spark, root).items()
     ]
     return stack(scans) if scans else small_frame(spark, [], schema)
 
 
+def _scan(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    in_nanoseconds = [name for name, kind in types.items() if kind == "timestamp[ns]"]
+    if in_nanoseconds:
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    rows = spark.read.option("recursiveFileLookup", True).parquet(*paths)
+    return rows.withColumns({name: from_nanoseconds(name) for name in in_nanoseconds})
+
+
 def paths_by_stored_schema(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """For each schema found under ``root``, the paths that hold it.
+    """For each schema found under ``root``, as JSON from column to type, the paths that hold it.
 
     A folder whose files agree is named once, so the answer grows with the days in the lake. Single
     files are named only within a folder that is mixed in itself.
@@ -41,7 +53,7 @@ def paths_by_stored_schema(spark: SparkSession, root: str) -> dict[str, list[str
     def describe_file(uri: str) -> str:
         file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         fields = pq.read_schema(path, filesystem=file_system)
-        return ", ".join(f"{field.name} {field.type}" for field in fields)
+        return json.dumps({field.name: str(field.type) for field in fields})
 
     @F.arrow_udf("string")
     def stored_schema(uris: pa.Array) -> pa.Array:

@@ -32,8 +32,14 @@ class FileStore:
         """Sorted names of a folder's children, or none if there is no such folder."""
         if not self.exists(folder):
             return []
-        children = self._fs.listStatus(self._path(folder))
-        return sorted(child.getPath().getName() for child in children)
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(folder)))
+        # One string crosses over from the JVM much faster than a few calls for each child.
+        listing = self._context._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(posixpath.basename(path) for path in listing.splitlines())
+
+    def children(self, folder: str) -> list[str]:
+        """Sorted paths of a folder's children, less those that Spark's readers pass over."""
+        return [f"{folder}/{name}" for name in self.names(folder) if name[0] not in "._"]
 
     def size(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getLen()
@@ -43,7 +49,9 @@ class FileStore:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
-        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
     def replace(self, source: str, target: str) -> None:
@@ -63,7 +71,11 @@ class FileStore:
         """Write a small JSON document. It appears whole or not at all."""
         draft = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}.draft")
         self.write_text(draft, json.dumps(document, ensure_ascii=False) + "\n")
-        (self.replace if overwrite else self.move)(draft, path)
+        try:
+            (self.replace if overwrite else self.move)(draft, path)
+        except OSError:
+            self._fs.delete(self._path(draft), False)
+            raise
 
     def write_text(self, path: str, text: str) -> None:
         with closing(self._fs.create(self._path(path), False)) as stream:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators.ordering import number_blocks
 from feedhouse.sources.files import FileStore
+from feedhouse.sources.tally import Tally
 
 _RENDERING = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
@@ -22,13 +23,13 @@ def write_json_array(rows: DataFrame, order: Sequence[Column | str], path: str)
     Sorting and rendering are spread over the executors. The finished parts are then joined as
     bytes, and the result takes the file's name in one step.
     """
-    spark = rows.sparkSession
-    files = FileStore(spark, path)
+    files = FileStore(rows.sparkSession, path)
     lines = rows.orderBy(*order).select(F.concat(F.lit(","), F.to_json(F.struct("*"), _RENDERING)))
+    tally = Tally(F.count("*"))
     with files.temporary_folder(posixpath.dirname(path), "_export") as folder:
         rendered = f"{folder}/parts"
-        lines.write.text(rendered, compression="none")
-        count = spark.read.text(rendered).count()
+        tally.watch(lines).write.text(rendered, compression="none")
+        (count,) = tally.figures()
         names = [name for name in files.names(rendered) if name.startswith("part-")]
         parts = [f"{rendered}/{name}" for name in sorted(names, key=_writing_order)]
         closing, joined = f"{rendered}/closing", f"{rendered}/joined"

@@ -4,6 +4,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedhouse import schemas
 from feedhouse.functions.numeric import is_measured
@@ -35,17 +36,16 @@ class Lake:
         return cls(spark, work_folder(spark, "lake"))
 
     def table(self, feed: str) -> Table:
+        """The dataset of one of the ``FEEDS``."""
         return {"prices": self.prices, "weather": self.weather, "indicators": self.indicators}[feed]
 
     def read(self, feed: str) -> DataFrame:
         """All raw rows of a feed. One that was never loaded has none."""
         return self.table(feed).read()
 
-    def save_report(self, name: str, load_id: str, report: DataFrame) -> DataFrame:
-        """Keep a load's report under ``reports/<name>``, and return it as stored."""
-        table = SnapshotTable(self.spark, f"{self.root}/reports/{name}/load={load_id}", report.schema)
-        table.overwrite(report)
-        return table.read()
+    def report(self, name: str, load_id: str, schema: StructType) -> SnapshotTable:
+        """Where one load keeps its report. Those of all loads are read from ``reports/<name>``."""
+        return SnapshotTable(self.spark, f"{self.root}/reports/{name}/load={load_id}", schema)
 
     def inventory(self) -> DataFrame:
         """Rows, distinct entities, measured rows and latest arrival of every stored partition."""

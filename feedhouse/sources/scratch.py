@@ -7,7 +7,7 @@ outlives any executor, and its readers get column pruning and a true size for pl
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,18 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield partial(_write_and_read, spark, folder)
 
 
+@contextmanager
+def cached_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that caches a DataFrame on the executors until the end of the block."""
+    with ExitStack() as cleanup:
+
+        def cache(rows: DataFrame) -> DataFrame:
+            cleanup.callback(rows.unpersist)
+            return rows.persist()
+
+        yield cache
+
+
 def _write_and_read(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)

@@ -3,6 +3,7 @@
 Both kinds are plain Parquet that any engine can read. Each table has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
@@ -12,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedhouse.errors import FeedhouseError
 from feedhouse.schemas import DATE, record
 from feedhouse.session import small_frame
 from feedhouse.sources.files import FileStore
+from feedhouse.sources.tally import Tally, watched
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -29,9 +32,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def period_of_folder(folder: str) -> date | None:
+    """The period that a folder is named after. The one for rows without a time has none."""
+    found = re.search(r"=(\d{4}-\d\d-\d\d)$", folder)
+    return date.fromisoformat(found[1]) if found else None
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Folders named ``<grain>=YYYY-MM-DD`` after ``time_column``, with files sorted by ``entity``.
+    """Folders named ``<grain>=YYYY-MM-DD`` after ``time_column``, of files sorted by ``entity``.
 
     The sort lets a lookup of one ticker or city skip row groups by their Parquet statistics.
     """
@@ -46,6 +55,17 @@ class Layout:
         day = F.col(self.time_column).cast("date")
         return day if self.grain == "date" else F.trunc(day, "month")
 
+    def period_of(self, day: date) -> date:
+        """The first day of the period that ``day`` belongs to."""
+        return day if self.grain == "date" else day.replace(day=1)
+
+    def periods_in(self, rows: DataFrame) -> list[date]:
+        """The periods that ``rows`` fall in, oldest first. The calendar bounds this list."""
+        periods = [period for (period,) in rows.select(self.period).distinct().collect()]
+        if None in periods:
+            raise FeedhouseError(f"rows without {self.time_column} belong to no {self.grain}")
+        return sorted(periods)
+
 
 class PartitionedTable:
     """A table whose periods, days or months, are replaced one by one and each as a whole."""
@@ -63,13 +83,7 @@ class PartitionedTable:
 
     def periods(self) -> list[date]:
         """The periods that have a folder, oldest first."""
-        prefix = f"{self.layout.grain}="
-        names = [name for name in self._files.names(self.path) if name.startswith(prefix)]
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
-
-    def periods_of(self, rows: DataFrame) -> list[date]:
-        """The periods that ``rows`` fall in, oldest first. The calendar bounds this list."""
-        return sorted(period for (period,) in rows.select(self.layout.period).distinct().collect())
+        return sorted(filter(None, map(period_of_folder, self._files.names(self.path))))
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """The rows of the given periods, or of all. Other folders are not even listed."""
@@ -93,25 +107,26 @@ class PartitionedTable:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def create(self, rows: DataFrame, tally: Tally | None = None) -> list[str]:
+        """Write the table to its path, which must still be free, and return its folders."""
+        self._write(rows, "errorifexists", tally)
+        return self._files.children(self.path)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace every period that ``rows`` has a row for, and leave the others' files alone."""
         self._finish_rewrite()
         self._write(rows)
 
-    def clear(self, periods: Collection[date]) -> None:
-        """Leave the given periods without rows, which ``overwrite`` has no way to say."""
-        self._finish_rewrite()
-        nothing = small_frame(self.spark, [], self.schema)
-        for period in {*periods} & {*self.periods()}:
-            nothing.write.mode("overwrite").parquet(self.folder(period))
-
     def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        periods: Collection[date] | None = None,
     ) -> list[date]:
         """Upsert ``batch``, rewriting only the periods it touches, and return those periods.
 
-        ``combine(stored, batch)`` gives their new rows; with nothing stored, the batch goes in as it
-        is. The batch is read more than once, so it should be a written table.
+        ``combine(stored, batch)`` gives their new rows; with nothing stored, the batch goes in as
+        it is. A caller that knows the batch's ``periods`` saves a pass over it by naming them.
 
         Spark replaces a folder by deleting it and then renaming, and a stop in between would lose
         stored rows that no batch can bring back. So the combined rows are saved and noted in a
@@ -120,7 +135,7 @@ class PartitionedTable:
         """
         self._finish_rewrite()
         batch = conform(batch, self.schema)
-        touched = self.periods_of(batch)
+        touched = self.layout.periods_in(batch) if periods is None else sorted(periods)
         if not touched:
             return touched
         if set(touched).isdisjoint(self.periods()):
@@ -147,17 +162,20 @@ class PartitionedTable:
             self._write(rewrite[0])
             self._files.write_json(self._journal, {}, overwrite=True)
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, mode: str = "overwrite", tally: Tally | None = None) -> None:
+        layout = self.layout
         # Unlike a repartition, a rebalance splits a large period over many tasks.
-        grain = self.layout.grain
-        (
+        by_period = (
             conform(rows, self.schema)
-            .withColumn(grain, self.layout.period)
-            .hint("rebalance", grain)
-            .sortWithinPartitions(grain, self.layout.entity)
-            .write.mode("overwrite")
+            .withColumn(layout.grain, layout.period)
+            .hint("rebalance", layout.grain)
+        )
+        (
+            watched(by_period, tally)
+            .sortWithinPartitions(layout.grain, layout.entity)
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(grain)
+            .partitionBy(layout.grain)
             .parquet(self.path)
         )
 
@@ -171,12 +189,14 @@ class SnapshotTable:
         self.schema = schema
 
     def read(self) -> DataFrame:
+        """All rows. A table that was never written has none."""
         if not FileStore(self.spark, self.path).exists(self.path):
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
+    def overwrite(self, rows: DataFrame, tally: Tally | None = None) -> None:
+        """Replace all rows."""
+        watched(conform(rows, self.schema), tally).write.mode("overwrite").parquet(self.path)
 
 
 Table = PartitionedTable | SnapshotTable

@@ -1,44 +1,35 @@
 """The warehouse: staging tables and marts that can be read without the lake.
 
-A build writes drafts to new folders, ``<root>/tables/<table>/<version>``. Readers never look there
-by themselves. They follow their feed's newest release, a small file under ``<root>/releases`` that
-names one version per table. Writing that file is the only step that changes what readers see, so a
-feed's tables appear together, and a failed or stopped build changes nothing.
+Jobs write drafts to new folders under ``<root>/tables``, where readers never look by themselves.
+They follow their feed's newest release, a small file under ``<root>/releases`` that lists the
+folders of each table. Writing that file is the only step that changes what readers see, so a feed's
+tables appear together, and a job that fails or stops changes nothing.
 """
 
-import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from feedhouse import schemas
-from feedhouse.errors import WarehouseNotBuiltError
-from feedhouse.session import small_frame
+from feedhouse.errors import NotFoundError, ReleaseConflictError, WarehouseNotBuiltError
 from feedhouse.sources.files import FileStore
 from feedhouse.sources.scratch import work_folder
-from feedhouse.sources.tables import Layout, PartitionedTable, SnapshotTable, Table
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A warehouse table. ``bookkeeping`` columns are stored for its writers and not for readers."""
-
-    feed: str
-    schema: StructType
-    layout: Layout | None = None
-    bookkeeping: StructType = field(default_factory=StructType)
-
+from feedhouse.sources.tables import Layout
+from feedhouse.sources.tally import Tally
+from feedhouse.sources.versions import TableSpec, TableState
 
 # A month of daily prices, like a day of hourly weather, is about two dozen rows per entity.
+_PRICE_LAYOUT = Layout("month", "trade_date", "ticker")
+
+# The tables that readers see.
 TABLES = {
     "stg_prices": TableSpec(
         "prices",
         schemas.STG_PRICES,
-        Layout("month", "trade_date", "ticker"),
+        _PRICE_LAYOUT,
         bookkeeping=schemas.record(reported_volume=schemas.DOUBLE),
     ),
     "market_summary": TableSpec(
@@ -51,14 +42,17 @@ TABLES = {
     "stg_indicators": TableSpec("indicators", schemas.STG_INDICATORS),
 }
 
+# Incremental price updates keep one more for themselves.
+_ALL_TABLES = {**TABLES, "month_closes": TableSpec("prices", schemas.CLOSES, _PRICE_LAYOUT)}
+
 
 @dataclass(frozen=True)
 class Release:
-    """The versions of one feed's tables that readers see, and the clock of their build."""
+    """The tables of one feed that were published together, and the clock of their build."""
 
     number: int
     as_of: datetime
-    versions: Mapping[str, str]
+    tables: Mapping[str, TableState]
 
 
 class Warehouse:
@@ -74,62 +68,124 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, which lasts as the application does."""
         return cls(spark, work_folder(spark, "warehouse"))
 
-    def draft(self, name: str, rows: DataFrame | None = None) -> Table:
-        """A new version of a table, holding ``rows``. No reader sees it until it is published."""
-        table = self._version(name, uuid.uuid4().hex)
-        if rows is not None:
-            table.overwrite(rows)
-        return table
-
-    def publish(self, feed: str, drafts: Mapping[str, Table], as_of: datetime) -> None:
-        """Show a feed's drafts to readers, all in one step. Its other tables stay as they were."""
-        current = self.release(feed) or Release(0, as_of, {})
-        versions = {name: draft.path.rpartition("/")[2] for name, draft in drafts.items()}
-        self._files.write_json(
-            f"{self.root}/releases/{feed}/{current.number + 1:08d}.json",
-            {"as_of": as_of.isoformat(), "versions": {**current.versions, **versions}},
-        )
+    def blank(self, name: str) -> TableState:
+        """A table in the state of having no rows."""
+        return self._state(name, ())
+
+    def draft(self, name: str, rows: DataFrame, tally: Tally | None = None) -> TableState:
+        """Write a table afresh. No reader sees it until it is published."""
+        return self.blank(name).add(rows, tally)
+
+    def publish(
+        self,
+        feed: str,
+        tables: Mapping[str, TableState],
+        as_of: datetime,
+        based_on: int | None = None,
+    ) -> Release:
+        """Make ``tables`` all that readers see of a feed, in one step.
+
+        A job that derived them from a release passes its number, or 0 for none, as ``based_on``.
+        It then gets ``ReleaseConflictError`` where it would have undone another job's release.
+        """
+        number = 1 + (max(self.release_numbers(feed), default=0) if based_on is None else based_on)
+        folders = {name: list(table.folders) for name, table in tables.items()}
+        try:
+            self._files.write_json(
+                self._release_file(feed, number), {"as_of": as_of.isoformat(), "tables": folders}
+            )
+        except FileExistsError as error:
+            raise ReleaseConflictError(f"another job published {feed} release {number}") from error
+        return Release(number, as_of, tables)
+
+    def restore(self, feed: str, number: int) -> Release:
+        """Publish the tables of an earlier release again. No row is copied."""
+        if number not in self.release_numbers(feed):
+            raise NotFoundError(f"{feed} has no release {number}")
+        earlier = self._read_release(feed, number)
+        if not all(map(self._files.exists, _folders_of(earlier))):
+            raise NotFoundError(f"folders of {feed} release {number} have been removed")
+        return self.publish(feed, earlier.tables, earlier.as_of)
+
+    def release_numbers(self, feed: str) -> list[int]:
+        """The numbers of the feed's releases, oldest first."""
+        names = self._files.names(f"{self.root}/releases/{feed}")
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
     def release(self, feed: str) -> Release | None:
         """The feed's newest release, if it has any."""
-        folder = f"{self.root}/releases/{feed}"
-        names = [name for name in self._files.names(folder) if name.endswith(".json")]
-        if not names:
-            return None
-        stored = self._files.read_json(f"{folder}/{names[-1]}")
-        number = int(names[-1].removesuffix(".json"))
-        return Release(number, datetime.fromisoformat(stored["as_of"]), stored["versions"])
-
-    def published(self, feed: str) -> dict[str, Table]:
+        numbers = self.release_numbers(feed)
+        return self._read_release(feed, numbers[-1]) if numbers else None
+
+    def published(self, feed: str) -> Mapping[str, TableState]:
         """The tables of the feed's newest release, by name."""
         release = self.release(feed)
-        versions = release.versions if release else {}
-        return {name: self._version(name, version) for name, version in versions.items()}
+        return release.tables if release else {}
+
+    def table(self, name: str) -> TableState:
+        """A published table. Raises ``WarehouseNotBuiltError`` if there is none of that name."""
+        tables = self.published(TABLES[name].feed)
+        if name not in tables:
+            raise WarehouseNotBuiltError(f"no build has published {name} in {self.root} yet")
+        return tables[name]
+
+    def table_or_blank(self, name: str) -> TableState:
+        """A table as published, or without rows if it is not."""
+        return self.published(TABLES[name].feed).get(name, self.blank(name))
 
     def read(self, name: str) -> DataFrame:
         """The rows of a published table."""
-        if found := self.read_available([name]):
-            return found[name]
-        raise WarehouseNotBuiltError(f"no build has published {name} in {self.root} yet")
+        return self.table(name).read()
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The rows of a table, or none if it is not published."""
-        found = self.read_available([name])
-        return found[name] if found else small_frame(self.spark, [], TABLES[name].schema)
+        return self.table_or_blank(name).read()
 
-    def read_available(self, names: Collection[str] = tuple(TABLES)) -> dict[str, DataFrame]:
-        """The rows of those named tables that are published. A feed's come from one release."""
+    def read_available(self) -> dict[str, DataFrame]:
+        """The rows of every published table. Those of one feed come from one release."""
         return {
-            name: table.read().select(*TABLES[name].schema.names)
-            for feed in sorted({TABLES[name].feed for name in names})
+            name: table.read()
+            for feed in _feeds()
             for name, table in self.published(feed).items()
-            if name in names
+            if name in TABLES
+        }
+
+    def unused_folders(self, keep_releases: int) -> Iterator[str]:
+        """The table folders that none of each feed's last ``keep_releases`` releases names.
+
+        Nothing is removed here. A running job's drafts are among them, so act on this list only
+        while no job is writing.
+        """
+        if keep_releases < 1:
+            raise ValueError("the newest release has to be kept")
+        used = {
+            folder
+            for feed in _feeds()
+            for number in self.release_numbers(feed)[-keep_releases:]
+            for folder in _folders_of(self._read_release(feed, number))
         }
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        for name in _ALL_TABLES:
+            for version in self._files.children(self.blank(name).path):
+                candidates = self._files.children(version) if version in partly_used else [version]
+                yield from (folder for folder in candidates if folder not in used)
+
+    def _release_file(self, feed: str, number: int) -> str:
+        return f"{self.root}/releases/{feed}/{number:08d}.json"
+
+    def _read_release(self, feed: str, number: int) -> Release:
+        stored = self._files.read_json(self._release_file(feed, number))
+        tables = {name: self._state(name, folders) for name, folders in stored["tables"].items()}
+        return Release(number, datetime.fromisoformat(stored["as_of"]), tables)
+
+    def _state(self, name: str, folders: Collection[str]) -> TableState:
+        path = f"{self.root}/tables/{name}"
+        return TableState(self.spark, path, _ALL_TABLES[name], tuple(folders))
+
+
+def _feeds() -> list[str]:
+    return sorted({spec.feed for spec in TABLES.values()})
+
 
-    def _version(self, name: str, version: str) -> Table:
-        spec = TABLES[name]
-        path = f"{self.root}/tables/{name}/{version}"
-        schema = schemas.record(spec.schema, spec.bookkeeping)
-        if spec.layout is None:
-            return SnapshotTable(self.spark, path, schema)
-        return PartitionedTable(self.spark, path, schema, spec.layout)
+def _folders_of(release: Release) -> list[str]:
+    return [f"{table.path}/{name}" for table in release.tables.values() for name in table.folders]

@@ -1,4 +1,4 @@
-"""Streaming jobs. Each takes a stream and returns a writer; checkpoint and trigger are the caller's.
+"""Streaming jobs. Each takes a stream and returns a writer, still without checkpoint and trigger.
 
 The upserting jobs hand each micro-batch to the batch job of the same purpose. Those are idempotent,
 so a batch that is delivered again after a stop loses nothing and repeats nothing.
@@ -12,9 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedhouse.functions.numeric import nan_to_null
 from feedhouse.functions.temporal import as_event_time, hour_number, hour_start
-from feedhouse.models.staging import measured_weather
+from feedhouse.models.staging import WEATHER_KEY, measured_weather
 from feedhouse.models.weather import observation_day
 from feedhouse.operators.combine import replace_rows
+from feedhouse.operators.dedup import thin_repeats
 from feedhouse.plans import incremental, ingest
 from feedhouse.quality.checks import outside
 from feedhouse.quality.suite import HUMIDITY_RANGE, TEMPERATURE_RANGE
@@ -52,7 +53,7 @@ def timely(raw_weather: DataFrame) -> DataFrame:
 
 
 def load_prices(downloads: DataFrame, catalog: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Keep the price lake at the newest download per day and ticker, whatever order they land in."""
+    """Keep the price lake at the newest download per day and ticker, in any order of arrival."""
     return downloads.writeStream.foreachBatch(
         lambda batch, _: ingest.merge_prices(batch, catalog, lake)
     )
@@ -92,7 +93,7 @@ def deduplicate_weather(raw_weather: DataFrame, path: str) -> DataStreamWriter:
     in which they landed, every ``timely`` one is ahead of that watermark, so none is lost to it.
     """
     return (
-        measured_weather(timely(raw_weather))
+        thin_repeats(measured_weather(timely(raw_weather)), WEATHER_KEY)
         .withColumn("event_time", as_event_time("observed_at"))
         .withWatermark("event_time", f"{LOOKBACK.total_seconds():.0f} seconds")
         .dropDuplicates(["event_time", "city"])
@@ -105,25 +106,28 @@ def deduplicate_weather(raw_weather: DataFrame, path: str) -> DataStreamWriter:
 
 def arrival_quality(raw_weather: DataFrame) -> DataFrame:
     """Per clock hour of arrival, the missing, implausible, premature and late observations."""
-    implausible = outside("temperature_c", *TEMPERATURE_RANGE) | outside("humidity_pct", *HUMIDITY_RANGE)
+    bad_temperature = outside("temperature_c", *TEMPERATURE_RANGE)
+    bad_humidity = outside("humidity_pct", *HUMIDITY_RANGE)
     return (
         raw_weather.withColumns({name: nan_to_null(name) for name in WEATHER_MEASURES})
         .groupBy(hour_number("landed_at").alias("hour"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("temperature_c")).alias("missing_temperature"),
-            F.count_if(implausible).alias("out_of_range"),
+            F.count_if(bad_temperature | bad_humidity).alias("out_of_range"),
             F.count_if(_is_premature()).alias("future_rows"),
             F.count_if(_is_late()).alias("late_rows"),
         )
-        .withColumns({"window_start": hour_start(F.col("hour")), "passed": F.col("out_of_range") == 0})
+        .withColumn("window_start", hour_start(F.col("hour")))
+        .withColumn("passed", F.col("out_of_range") == 0)
         .select(*ARRIVAL_REPORT.names)
     )
 
 
 def arrival_report(spark: SparkSession, path: str) -> PartitionedTable:
     """The table in which ``monitor_weather`` keeps its hourly rows."""
-    return PartitionedTable(spark, path, ARRIVAL_REPORT, Layout("month", "window_start", "window_start"))
+    layout = Layout("month", time_column="window_start", entity="window_start")
+    return PartitionedTable(spark, path, ARRIVAL_REPORT, layout)
 
 
 def monitor_weather(raw_weather: DataFrame, report: PartitionedTable) -> DataStreamWriter:

@@ -47,7 +47,7 @@ def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market mart kept current while the raw prices, late ones too, streamed in as they landed."""
+    """The market mart kept current while the raw prices, late ones too, streamed in."""
     raw = read_input(spark, data_dir, "raw_prices")
     warehouse = Warehouse.temporary(spark)
     replay(raw, "landed_at", lambda stream: jobs.maintain_market_mart(stream, warehouse))

@@ -2,6 +2,8 @@ import pytest
 
 from feedhouse.sources.lake import Lake
 from feedhouse.sources.warehouse import Warehouse
+from tests import rows
+from tests.rows import at
 from tests.support import local_session
 
 
@@ -18,3 +20,18 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def data_dir(tmp_path):
+    """Input tables with one small, sound delivery for each feed."""
+    return rows.input_folder(
+        tmp_path / "input",
+        ticker_catalog=rows.TICKERS,
+        indicator_catalog=rows.INDICATOR_NAMES,
+        price_downloads=[rows.download(1, at(3), {1: {"A.SR": 10.0}, 2: {"A.SR": 11.0}})],
+        weather_responses=[
+            rows.weather_reply(rows.primary_body({at(2, 22): 30.0, at(2, 23): 31.0}))
+        ],
+        indicator_responses=[rows.indicator_reply(rows.envelope({1999: 1.0, 2020: 2.0}))],
+    )

@@ -2,10 +2,13 @@
 
 import math
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.session import start_local_session
@@ -23,8 +26,14 @@ SPARK_TYPES = {
 
 
 def local_session() -> SparkSession:
-    """A session in a zone with daylight saving, which no result may depend on."""
-    spark = start_local_session(8, {"spark.sql.session.timeZone": "America/New_York"})
+    """The session of all tests."""
+    for_tests = {
+        # A zone with daylight saving, which no result may depend on.
+        "spark.sql.session.timeZone": "America/New_York",
+        # On small tables the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
+    }
+    spark = start_local_session(8, for_tests)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -50,14 +59,34 @@ def stop(*_):
     raise Stopped
 
 
+@contextmanager
+def started_together(request: pytest.FixtureRequest, case: Callable):
+    """Start ``case`` for each selected test that uses the calling fixture, and give a way to wait.
+
+    On small tables a query mostly waits for Spark to plan and schedule, so several at once finish
+    much sooner than one after another. ``case`` and the waiting function take a test's parameters.
+    """
+    selected = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        running = {frozenset(params.items()): pool.submit(case, **params) for params in selected}
+        yield lambda **params: running[frozenset(params.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Columns with their Spark types, and rows, of a DuckDB statement over the input tables."""
-    connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
+    connection = duckdb.connect(config={"threads": 2})
+    for name in filter(statement.__contains__, INPUT_SCHEMAS):
         # Through a view, DuckDB would trust Parquet statistics that say nothing of NaN.
         connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
     described = connection.execute(f"DESCRIBE {statement}").fetchall()

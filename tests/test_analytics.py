@@ -25,7 +25,8 @@ SAMPLES = ["sf0.001", "sf0.01"]
 def test_change_quantiles_are_own_values_close_to_their_rank(spark):
     data_dir = sample_dir("sf0.1")
     changes = defaultdict(list)
-    for sector, change in run_sql(f"SELECT sector, change_pct FROM ({sql.DAILY_CHANGE})", data_dir)[1]:
+    _, exact = run_sql(f"SELECT sector, change_pct FROM ({sql.DAILY_CHANGE})", data_dir)
+    for sector, change in exact:
         changes[sector].append(change)
 
     estimates = queries.approx_change_quantiles(spark, data_dir).collect()
@@ -42,7 +43,8 @@ def test_coverage_is_close_and_unmoved_by_repeats_or_order(spark):
     data_dir = sample_dir("sf0.1")
     exact = f"""
     SELECT coalesce(day, 'all'), count(*), count(DISTINCT city), count(DISTINCT (city, observed_at))
-    FROM (SELECT *, observed_at::DATE::VARCHAR AS day FROM ({sql.MEASURED_WEATHER})) GROUP BY ROLLUP (day)
+    FROM (SELECT *, observed_at::DATE::VARCHAR AS day FROM ({sql.MEASURED_WEATHER}))
+    GROUP BY ROLLUP (day)
     """
     estimates = sorted(queries.approx_weather_coverage(spark, data_dir).collect())
     for estimate, truth in zip(estimates, sorted(run_sql(exact, data_dir)[1]), strict=True):
@@ -59,7 +61,8 @@ def test_smoothing_follows_the_recurrence_to_the_last_bit_over_decades(spark):
     expected = []
     for close in filter(lambda close: close > 0, closes):
         expected.append(0.1 * close + 0.9 * expected[-1] if expected else close)
-    staged = stage_prices(table(spark, "raw_prices", [price(n, close=c) for n, c in enumerate(closes)]))
+    raw = [price(number, close=close) for number, close in enumerate(closes)]
+    staged = stage_prices(table(spark, "raw_prices", raw))
     smoothed = market.smoothed_closes(staged).orderBy("trade_date").collect()
     assert [row.smoothed_close for row in smoothed] == expected
 
@@ -71,11 +74,13 @@ def test_a_heat_wave_follows_a_chain_through_space_and_time(spark):
     hot += [reading(at(0), city, 60.0) for city in ("twin", "lone", "unlisted")]
     hot += [reading(at(1), "lone", 60.1), reading(at(2), "lone", 50.0)]
     waves = climate.heat_waves(
-        weather_summary(table(spark, "raw_weather", hot)), table(spark, "city_catalog", chain + apart)
+        weather_summary(table(spark, "raw_weather", hot)),
+        table(spark, "city_catalog", chain + apart),
     )
     assert_same_rows(
         waves.drop("city", "obs_date"),
-        [(day(0), day(29), "c00", 31)] * 31 + [(day(0), day(0), "lone", 1), (day(2), day(2), "lone", 1)],
+        [(day(0), day(29), "c00", 31)] * 31
+        + [(day(0), day(0), "lone", 1), (day(2), day(2), "lone", 1)],
     )
 
 
@@ -83,7 +88,8 @@ def test_a_heat_wave_follows_a_chain_through_space_and_time(spark):
 def test_climate_groups_are_no_looser_than_temperature_quartiles(spark, sample):
     data_dir = sample_dir(sample)
     means = f"""
-    SELECT city, avg(temperature_c), avg(humidity_pct), avg(wind_speed_kmh) FROM ({sql.STAGE_WEATHER})
+    SELECT city, avg(temperature_c), avg(humidity_pct), avg(wind_speed_kmh)
+    FROM ({sql.STAGE_WEATHER})
     WHERE temperature_c BETWEEN -15 AND 60 AND humidity_pct BETWEEN 0 AND 100
       AND isfinite(wind_speed_kmh)
     GROUP BY city HAVING count(*) >= 24
@@ -122,7 +128,8 @@ def test_the_forecast_beats_the_city_mean_on_the_held_out_day(spark, sample):
 def test_held_out_measures_never_reach_the_forecast(spark):
     weather = stage_weather(spark, sample_dir("sf0.001"))
     held_out = F.to_date("observed_at") >= HOLDOUT_START.date()
-    altered = weather.withColumn("temperature_c", F.when(held_out, 0.0).otherwise(weather.temperature_c))
+    frozen = F.when(held_out, 0.0).otherwise(weather.temperature_c)
+    altered = weather.withColumn("temperature_c", frozen)
     first, second = (forecast.backtest(rows, HOLDOUT_START)[0] for rows in (weather, altered))
     assert_same_rows(first.drop("actual_c"), second.drop("actual_c"))
 

@@ -77,7 +77,9 @@ def test_the_newest_download_that_has_a_close_wins(spark):
     ]
     catalog = table(spark, "ticker_catalog", [*rows.TICKERS, ("ABSENT", "Ash", "Fuels")])
     newest = prices.newest_prices(table(spark, "price_downloads", downloads), catalog)
-    assert_same_rows(newest.select("download_id", "company", "close"), [(2, "Alder", 3.0), (9, "Birch", 1.0)])
+    assert_same_rows(
+        newest.select("download_id", "company", "close"), [(2, "Alder", 3.0), (9, "Birch", 1.0)]
+    )
 
 
 def test_primary_hours_keep_their_position_and_need_a_temperature(spark):
@@ -106,7 +108,8 @@ def test_a_flawed_primary_reply_gives_no_rows_and_says_why(spark):
         altered(time=[None]): "invalid_time",
         primary_body({}): None,
     }
-    replies = weather_replies(spark, [*map(weather_reply, cases), weather_reply(GOOD_PRIMARY, ok=False)])
+    responses = [*map(weather_reply, cases), weather_reply(GOOD_PRIMARY, ok=False)]
+    replies = weather_replies(spark, responses)
     assert problems(replies) == [*cases.values(), "request_failed"]
     assert weather.hourly_rows(replies).isEmpty()
     assert report_unusable(replies, "weather")["invalid_time"] == 3
@@ -115,7 +118,9 @@ def test_a_flawed_primary_reply_gives_no_rows_and_says_why(spark):
 def test_fallback_entries_are_cut_to_three_before_any_is_skipped(spark):
     body = fallback_body(
         fallback_entry("2026-07-03T20:00:00Z", relative_humidity=8),
-        fallback_entry("2026-07-03T21:00:00Z", air_temperature=43, relative_humidity=8, wind_speed=5),
+        fallback_entry(
+            "2026-07-03T21:00:00Z", air_temperature=43, relative_humidity=8, wind_speed=5
+        ),
         fallback_entry("2026-07-03T22:00:00Z", air_temperature=None, wind_speed=None),
         fallback_entry("2026-07-03T23:00:00Z", air_temperature=40),
         fallback_entry("no time", air_temperature="warm"),
@@ -161,7 +166,7 @@ def test_one_bad_city_sends_the_whole_run_to_the_fallback(spark):
         [(1, "primary", 0, None), (2, "fallback", 1, None)]
         + [(3, None, 2, "bad_response"), (4, "primary", 0, "no_rows")],
     )
-    observed = weather.observed_rows(replies, runs)
+    observed = weather.observed_rows(weather.chosen_replies(replies, runs))
     assert_same_rows(observed.select("run_id", "temperature_c"), [(1, 30.0), (2, 29.0)])
 
 

@@ -48,7 +48,9 @@ def test_only_real_numbers_are_finite(spark):
 
 def test_decimal_means_equal_exact_arithmetic(spark):
     chance = random.Random(1)
-    groups = [[chance.randint(-200, 600) for _ in range(chance.choice([2, 4, 24]))] for _ in range(2000)]
+    groups = [
+        [chance.randint(-200, 600) for _ in range(chance.choice([2, 4, 24]))] for _ in range(2000)
+    ]
     readings = [(key, tenths / 10) for key, group in enumerate(groups) for tenths in group]
     rows = small_frame(spark, readings, record(key=LONG, x=DOUBLE)).repartition(5)
     means = dict(rows.groupBy("key").agg(numeric.mean_as_decimal("x", 1)).collect())
@@ -94,7 +96,11 @@ def test_running_states_cross_chunk_boundaries(spark):
 
 
 def test_clock_readings_survive_the_session_zones_daylight_saving(spark):
-    times = [datetime(2026, 3, 8, 2, 30), datetime(2026, 11, 1, 1, 59, 1, 500), datetime(1969, 1, 1, 5)]
+    times = [
+        datetime(2026, 3, 8, 2, 30),
+        datetime(2026, 11, 1, 1, 59, 1, 500),
+        datetime(1969, 1, 1, 5),
+    ]
     hours = evaluate(spark, temporal.hour_start(temporal.hour_number("x")), times, LOCAL_TIME)
     assert hours == [time.replace(minute=0, second=0, microsecond=0) for time in times]
     assert evaluate(spark, temporal.time_text("x"), times, LOCAL_TIME) == list(map(str, times))
@@ -120,7 +126,8 @@ def test_zoned_text_becomes_local_time(spark):
 def test_json_is_accepted_whole_or_not_at_all(spark):
     accepted = ['{"a":[1,2]}', ' {\n"other": {"x": [null]}, "a": [1.0, 2e0]} ']
     # Corrupted on purpose for this test.
-    refused = ['{"a":[1,2]', '{"a":[1,2],"b":"x', '{"a":[1,2]} x', '{"a":[1,2]},{}', '{"a":[1,2]}]}']
+    refused = ['{"a":[1,2]', '{"a":[1,2],"b":"x']
+    refused += ['{"a":[1,2]} x', '{"a":[1,2]},{}', '{"a":[1,2]}]}']
     refused += ['{"a":[1,"2"]}', '{"a":[NaN]}', "{'a':[1]}", '[{"a":[1]}]', "<html>", "", None]
     parsed = parse_whole(F.col("x"), record(a=ArrayType(DOUBLE)))
     assert evaluate(spark, parsed["a"], accepted, TEXT) == [[1.0, 2.0]] * len(accepted)

@@ -49,7 +49,8 @@ def test_the_day_after_a_non_positive_close_has_no_change(spark):
 
 def test_staging_weather_twice_changes_nothing(spark):
     raw = [reading(at(1), humidity=humidity) for humidity in (NAN, 10.0, None)]
-    once = staging.stage_weather(table(spark, "raw_weather", [*raw, reading(at(2), temperature=NAN)]))
+    raw.append(reading(at(2), temperature=NAN))
+    once = staging.stage_weather(table(spark, "raw_weather", raw))
     assert_same_rows(once, [(at(1), "aden", 30.0, 10.0, 5.0)])
     assert_same_rows(staging.stage_weather(once), once)
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from feedhouse.operators.clustering import k_means
 from feedhouse.operators.combine import change_type, differences, replace_groups
 from feedhouse.operators.components import connected_components
-from feedhouse.operators.dedup import keep_greatest, keep_newest_delivery
+from feedhouse.operators.dedup import keep_greatest, keep_newest_delivery, thin_repeats
+from feedhouse.operators.hourly import keep_greatest_hourly
 from feedhouse.operators.ordering import number_rows
 from feedhouse.operators.series import align_on_days, find_gaps, trailing_days
-from feedhouse.schemas import DATE, DOUBLE, LONG, TEXT, record
+from feedhouse.schemas import DATE, DOUBLE, LONG, TEXT, WEATHER, WEATHER_MEASURES, record
 from feedhouse.session import small_frame
-from tests.rows import day
+from tests.rows import INF, at, day
 from tests.support import assert_same_rows, settings
 
 VERSIONED = record(key=TEXT, version=LONG, note=TEXT)
@@ -23,7 +24,36 @@ VERSIONED = record(key=TEXT, version=LONG, note=TEXT)
 def test_keep_greatest_breaks_every_tie_with_null_least(spark, partitions):
     rows = [("a", None, "z"), ("a", 1, None), ("a", 1, "é"), ("a", 1, "b"), (None, None, None)] * 2
     frame = small_frame(spark, rows, VERSIONED).repartition(partitions)
-    assert_same_rows(keep_greatest(frame, ["key"], ["version"]), [("a", 1, "é"), (None, None, None)])
+    kept = keep_greatest(frame, ["key"], ["version"])
+    assert_same_rows(kept, [("a", 1, "é"), (None, None, None)])
+
+
+def test_hourly_repeats_are_chosen_as_by_brute_force_whether_they_pack_or_not(spark):
+    chance = random.Random(9)
+    times = [None, at(-25000, 23), at(1), at(1, 0.5), at(1, 23), at(2), at(2, 7.000001)]
+    packable = [None, -1048.575, -0.001, 0.0, 30.1, 1048.575]
+    unpackable = [-INF, -1048.576, 1e-9, 30.100000000000005, 1048.576, 1e300]
+    cities = [None, *map(str, range(60))]
+
+    def measure():
+        return chance.choice(packable if chance.random() < 0.8 else unpackable)
+
+    rows = [
+        (chance.choice(times), chance.choice(cities), measure(), measure(), measure())
+        for _ in range(2500)
+    ]
+    ascending = sorted(rows, key=lambda row: [(x is not None, x or 0.0) for x in row[2:]])
+    expected = {row[:2]: row for row in ascending}.values()
+
+    frame = small_frame(spark, rows, WEATHER).repartition(3)
+    kept = keep_greatest_hourly(frame, "observed_at", "city", WEATHER_MEASURES).collect()
+    assert len(kept) == len(expected) and set(map(tuple, kept)) == set(expected)
+
+
+def test_thinning_keeps_the_first_row_of_each_key_in_a_batch(spark):
+    rows = [("a", 2, "first"), (None, 1, "first"), ("a", 3, "later"), (None, 9, "later")]
+    frame = small_frame(spark, rows, VERSIONED).coalesce(1)
+    assert_same_rows(thin_repeats(frame, ["key"]), rows[:2])
 
 
 def test_the_newest_delivery_keeps_its_own_repeats(spark):
@@ -71,13 +101,15 @@ def test_aligned_series_have_gaps_but_no_invented_days(spark):
     frame = small_frame(spark, rows, record(city=TEXT, day=DATE, value=DOUBLE))
     assert_same_rows(
         align_on_days(frame, "city", "day", "value"),
-        [("a", day(1), 1, 1.0), ("a", day(4), 2, None), ("b", day(1), 1, None), ("b", day(4), 2, 2.0)],
+        [("a", day(1), 1, 1.0), ("a", day(4), 2, None)]
+        + [("b", day(1), 1, None), ("b", day(4), 2, 2.0)],
     )
 
 
 def test_gaps_match_a_brute_force_search(spark):
     chance = random.Random(3)
-    series = [[n for n in range(-200, 200) if chance.random() < share] for share in (0.02, 0.5, 0.97)]
+    shares = (0.02, 0.5, 0.97)
+    series = [[n for n in range(-200, 200) if chance.random() < share] for share in shares]
     series += [[5], [63, 64], [62, 64], [63, 65], [-1, 0, 10**12], [*range(64), *range(128, 192)]]
     rows = [(key, position) for key, present in enumerate(series) for position in present * 2]
     expected = [

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedhouse.catalog import QUERIES
 from feedhouse.models.staging import stage_weather
-from feedhouse.serving import history
+from feedhouse.operators import prefilter
+from feedhouse.quality.queries_sql import CHECK_VIOLATIONS
 from feedhouse.serving.queries_sql import SERVE_PRICE_REQUESTS
 from feedhouse.sources.inputs import read_input
 from tests.rows import day
@@ -21,6 +22,7 @@ READ_ONLY = [
 TOP_K = ["recent_market_summary", "ticker_history", "city_history"]
 BOUNDED_BROADCASTS = [
     "missing_price_days",
+    "check_violations",
     "serve_price_requests",
     "serve_weather_requests",
     "market_extract",
@@ -46,7 +48,8 @@ def test_plans_hold_when_no_table_is_small(spark, name):
         plan = query_plan(spark, name)
     assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
     assert name in BOUNDED_BROADCASTS or "BroadcastExchange" not in plan
-    assert name in TOP_K or not re.search(r"windowspecdefinition\(([^,]* (ASC|DESC)|specified)", plan)
+    window_over_everything = r"windowspecdefinition\(([^,]* (ASC|DESC)|specified)"
+    assert name in TOP_K or not re.search(window_over_everything, plan)
 
 
 def test_the_market_mart_drops_repeats_before_its_first_of_three_shuffles(spark):
@@ -61,6 +64,10 @@ def test_a_history_is_filtered_in_the_scan_and_never_fully_sorted(spark):
     assert "EqualTo(ticker,ZOQAV.SR)" in plan and "TakeOrderedAndProject" in plan
 
 
+def test_both_scans_behind_a_citys_history_are_filtered(spark):
+    assert query_plan(spark, "city_history").count("EqualTo(city,orvessa)") == 2
+
+
 def test_unpivoting_shuffles_nothing(spark):
     assert "hashpartitioning" not in query_plan(spark, "ohlcv_unpivot")
 
@@ -70,13 +77,18 @@ def test_a_hot_citys_history_is_cut_before_and_after_the_shuffle(spark):
     assert "168, Partial" in plan and "168, Final" in plan
 
 
-def test_too_many_requested_keys_are_answered_without_a_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(history, "MAX_BROADCAST_KEYS", 1)
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [("serve_price_requests", SERVE_PRICE_REQUESTS), ("check_violations", CHECK_VIOLATIONS)],
+    ids=["requests", "violations"],
+)
+def test_too_many_wanted_keys_are_handled_without_a_broadcast(spark, monkeypatch, name, statement):
+    monkeypatch.setattr(prefilter, "MAX_BROADCAST_KEYS", 0)
     data_dir = sample_dir("sf0.001")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        answers = QUERIES["serve_price_requests"](spark, data_dir)
+        answers = QUERIES[name](spark, data_dir)
         assert "BroadcastExchange" not in plan_of(answers)
-        assert_matches_sql(answers, SERVE_PRICE_REQUESTS, data_dir)
+        assert_matches_sql(answers, statement, data_dir)
 
 
 def test_a_large_day_is_written_by_several_tasks(spark, lake):

@@ -46,6 +46,7 @@ def test_closed_days_neither_make_nor_split_a_price_gap(spark):
 
 
 def test_a_weather_gap_runs_across_midnight(spark):
-    raw = [reading(at(1, 22.5)), reading(at(2), temperature=None), reading(at(2, 2)), reading(at(2, 3))]
+    raw = [reading(time) for time in (at(1, 22.5), at(2, 2), at(2, 3))]
+    raw.append(reading(at(2), temperature=None))
     gaps = audits.missing_hours(table(spark, "raw_weather", raw))
     assert_same_rows(gaps, [("aden", at(1, 23), at(2, 1), 3)])

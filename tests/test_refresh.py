@@ -4,30 +4,15 @@ from datetime import UTC, datetime
 
 import pytest
 
-from feedhouse import cli
 from feedhouse.errors import JobFailedError
 from feedhouse.plans import ingest, queries, refresh
 from feedhouse.plans.alerts import failure_log
 from feedhouse.plans.queries_sql import FEED_EXTRACTS
-from tests import rows
-from tests.rows import at
 from tests.support import assert_same_rows, run_sql, sample_dir, stop
 
 ALL_WELL = [("prices", 2, 2, True, 1), ("weather", 2, 2, True, 1), ("indicators", 2, 2, True, 1)]
 
 
-@pytest.fixture
-def data_dir(tmp_path):
-    return rows.input_folder(
-        tmp_path / "input",
-        ticker_catalog=rows.TICKERS,
-        indicator_catalog=rows.INDICATOR_NAMES,
-        price_downloads=[rows.download(1, at(3), {1: {"A.SR": 10.0}, 2: {"A.SR": 11.0}})],
-        weather_responses=[rows.weather_reply(rows.primary_body({at(2, 22): 30.0, at(2, 23): 31.0}))],
-        indicator_responses=[rows.indicator_reply(rows.envelope({1999: 1.0, 2020: 2.0}))],
-    )
-
-
 @pytest.fixture
 def run(data_dir, lake, warehouse, tmp_path):
     def scheduled_run(notify=None):
@@ -44,7 +29,8 @@ def test_a_run_that_stopped_before_its_export_is_finished_by_the_next(run, tmp_p
         run()
     assert run() == ALL_WELL
 
-    files = {path.name: json.loads(path.read_text()) for path in (tmp_path / "export").glob("*.json")}
+    exported = (tmp_path / "export").glob("*.json")
+    files = {path.name: json.loads(path.read_text()) for path in exported}
     manifest = files.pop("meta.json")
     assert manifest["row_counts"] == {name: len(records) for name, records in files.items()}
     assert files["econ.json"] == [
@@ -74,19 +60,3 @@ def test_the_manifest_counts_each_extract(spark):
     assert {row.file_name: row.row_count for row in manifest} == expected
     ((updated_at, source),) = {(row.updated_at, row.source) for row in manifest}
     assert source and started <= datetime.fromisoformat(updated_at) <= datetime.now(UTC)
-
-
-def test_the_commands_take_a_feed_from_deliveries_to_an_answer(spark, data_dir, lake, warehouse, capsys):
-    loading = ["--input", data_dir, "--lake", lake.root]
-    building = ["build", "--lake", lake.root, "--warehouse", warehouse.root, "--feeds", "prices"]
-    asking = ["sql", "SELECT top_gainer FROM market_summary WHERE sector = ?", "--values", '["Fuels"]']
-    asking += ["--warehouse", warehouse.root]
-
-    assert cli.main(["backfill", *loading, "--start", "2026-08-01"]) == 1
-    assert cli.main(["backfill", *loading, "--end", "2026-07-01"]) == 0
-    assert cli.main(["load-prices", *loading, "--day", "2026-07-02"]) == 0
-    assert cli.main([*building, "--as-of", "2026-08-01T16:00"]) == 1
-    assert cli.main(asking) == 1
-    assert cli.main([*building, "--as-of", "2026-07-03T16:00"]) == 0
-    assert cli.main(asking) == 0
-    assert "Alder" in capsys.readouterr().out

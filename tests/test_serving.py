@@ -1,18 +1,24 @@
+from pathlib import Path
+
 import pytest
 
 from feedhouse.errors import InvalidRequestError, NotFoundError, WarehouseNotBuiltError
+from feedhouse.models.market import market_summary
+from feedhouse.models.staging import stage_prices
 from feedhouse.plans.build import publish_unchecked
-from feedhouse.serving import dashboard, history
+from feedhouse.serving import dashboard, history, recent
+from feedhouse.serving.api import ReadApi
 from feedhouse.serving.sql import run_query
 from tests import rows
-from tests.rows import at, day, indicator, price, reading, table
+from tests.rows import NAN, at, day, indicator, price, reading, table
 from tests.support import assert_same_rows, data_files
 
 
 @pytest.fixture
 def weather(spark):
     """Every second hour, 200 times."""
-    return table(spark, "raw_weather", [reading(at(1, 2 * n)) for n in range(200)]).drop("landed_at")
+    hours = [reading(at(1, 2 * n)) for n in range(200)]
+    return table(spark, "raw_weather", hours).drop("landed_at")
 
 
 @pytest.fixture
@@ -42,15 +48,61 @@ def test_a_negative_summary_limit_is_rejected(warehouse):
 
 
 def test_every_request_for_a_popular_key_gets_its_own_depth(spark, weather):
-    requests = table(spark, "api_requests", [(n, at(1), "weather", "Aden", n % 7) for n in range(2000)])
+    asked = [(n, at(1), "weather", "Aden", n % 7) for n in range(2000)]
+    requests = table(spark, "api_requests", asked)
     answers = history.answer_requests(requests, weather, history.WEATHER)
     expected = [(n, row + 1, at(1, 398 - 2 * row)) for n in range(2000) for row in range(n % 7)]
     expected += [(n, 0, None) for n in range(0, 2000, 7)]
     assert_same_rows(answers.select("request_id", "row_no", "observed_at"), expected)
 
 
+def test_the_api_reads_back_only_as_far_as_it_must(spark, warehouse):
+    raw = [reading(at(number)) for number in range(1, 9)] + [reading(at(1), "brae")]
+    publish_unchecked("weather", table(spark, "raw_weather", raw), warehouse, at(9))
+    api = ReadApi(warehouse)
+
+    def times(city, hours):
+        return [record["observed_at"] for record in api.city_history(city, hours)]
+
+    assert times("BRAE", None) == [at(1)]
+    assert times("Aden", 6) == [at(number) for number in range(8, 2, -1)]
+
+    # Corrupted on purpose, so that any query that opens the oldest day fails.
+    for path in data_files(warehouse.table("stg_weather").folder(day(1))):
+        Path(path).write_text("not Parquet")
+    assert times("aden", 2) == [at(8), at(7)]
+
+
+def test_the_api_signals_what_it_cannot_answer(built):
+    api = ReadApi(built)
+    assert api.market_summary(0) == []
+    with pytest.raises(NotFoundError):
+        api.ticker_history("A.SR ")
+    with pytest.raises(NotFoundError):
+        api.ticker_history("A.SR", 0)
+    with pytest.raises(InvalidRequestError):
+        api.market_summary(-1)
+    with pytest.raises(WarehouseNotBuiltError):
+        api.city_history("aden")
+
+
+def test_recent_changes_start_from_the_repeat_that_staging_prefers(spark):
+    old = [price(-300, close=1.0, volume=99.0), price(-200, close=NAN)]
+    old += [price(-250, close=close, volume=volume) for close, volume in [(8.0, 5.0), (9.0, NAN)]]
+    mart = recent.newest_market_days(table(spark, "raw_prices", [*old, price(1)]), 14)
+    assert_same_rows(mart.select("trade_date", "avg_change_pct"), [(day(1), 25.0)])
+
+
+def test_the_whole_mart_is_computed_where_its_newest_days_do_not_suffice(spark):
+    raw = table(spark, "raw_prices", [price(-300), price(-299), price(-298), price(1, "NEW")])
+    whole = market_summary(stage_prices(raw)).collect()
+    assert len(whole) == 2
+    assert_same_rows(recent.newest_market_days(raw, 14), whole)
+    assert_same_rows(recent.newest_market_rows(raw, 2), whole)
+
+
 def test_cards_are_labelled_and_formatted_per_language(spark):
-    staged = [indicator(2020, 1.0), indicator(2021, 2.675), indicator(2019, 35_250_000.0, "X.COUNT")]
+    staged = [indicator(2020, 1.0), indicator(2021, 2.675), indicator(2019, 35.25e6, "X.COUNT")]
     labels = [("indicator", "X.RATE", "en", "Inflation"), ("indicator", "X.COUNT", "en", "")]
     cards = dashboard.indicator_cards(
         table(spark, "raw_indicators", staged),
@@ -77,7 +129,9 @@ def test_bound_values_are_data_and_never_sql(built):
 
 
 def test_a_query_may_have_its_own_ctes_braces_order_and_comments(spark, built):
-    text = "WITH days AS (FROM stg_prices) SELECT trade_date, '{x}' FROM days ORDER BY 1 DESC -- new"
+    text = """
+    WITH days AS (FROM stg_prices) SELECT trade_date, '{x}' FROM days ORDER BY 1 DESC -- new
+    """
     assert run_query(built, text).collect() == [(day(2), "{x}"), (day(1), "{x}")]
     assert run_query(built, "SELECT * FROM stg_prices;").columns[-1] == "volume"
     assert not spark.catalog.tableExists("stg_prices")

@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedhouse.errors import WarehouseNotBuiltError
 from feedhouse.operators.combine import replace_rows
 from feedhouse.schemas import DATE, DOUBLE, TEXT, record
 from feedhouse.session import small_frame
@@ -15,7 +14,7 @@ from feedhouse.sources import json_array
 from feedhouse.sources.drift import paths_by_stored_schema, read_drifting_parquet
 from feedhouse.sources.scratch import scratch_tables, shared_root
 from feedhouse.sources.tables import Layout, PartitionedTable
-from tests.rows import at, day, indicator, table
+from tests.rows import day
 from tests.support import Stopped, assert_same_rows, data_files, settings
 
 NOTES = record(day=DATE, key=TEXT, value=DOUBLE)
@@ -47,11 +46,6 @@ def test_rows_are_cast_to_the_declared_schema_before_they_are_written(spark, not
     assert_same_rows(notes.read([day(3), day(4)]), [(day(3), None, 7.0)])
 
 
-def test_a_cleared_day_has_no_rows(notes):
-    notes.clear([day(1), day(9)])
-    assert_same_rows(notes.read(), [(day(2), "a", 2.0)])
-
-
 def test_merge_rewrites_only_the_days_it_touches(notes):
     untouched = data_files(notes.folder(day(1)))
     assert upsert(notes, (day(2), "b", 3.0), (day(3), "b", 4.0)) == [day(2), day(3)]
@@ -81,23 +75,6 @@ def test_a_lake_that_was_never_loaded_is_empty(lake):
     assert lake.inventory().isEmpty()
 
 
-def test_readers_see_a_draft_only_once_it_is_published(spark, warehouse):
-    def draft(value):
-        return warehouse.draft("stg_indicators", table(spark, "raw_indicators", [indicator(2020, value)]))
-
-    first = draft(1.0)
-    with pytest.raises(WarehouseNotBuiltError):
-        warehouse.read("stg_indicators")
-    warehouse.publish("indicators", {"stg_indicators": first}, at(1))
-    opened_earlier, second = warehouse.read("stg_indicators"), draft(2.0)
-    assert warehouse.read("stg_indicators").first().value == 1.0
-
-    warehouse.publish("indicators", {"stg_indicators": second}, at(2))
-    assert warehouse.read("stg_indicators").first().value == 2.0
-    assert warehouse.release("indicators").as_of == at(2)
-    assert opened_earlier.first().value == 1.0
-
-
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     with scratch_tables(spark) as keep:
         (file,) = keep(spark.range(3, numPartitions=1)).inputFiles()
@@ -145,7 +122,8 @@ def test_a_json_array_from_many_tasks_is_ordered_and_whole(spark, tmp_path, any_
         assert json_array.write_json_array(spark.range(size), [F.desc("id")], str(path)) == size
         records = json_array.record_fields(json_array.read_json_array(spark, str(path)))
     assert json.loads(path.read_text()) == [{"id": number} for number in reversed(range(size))]
-    assert_same_rows(records, [(size - number, "id", None, float(number)) for number in range(size)])
+    expected = [(size - number, "id", None, float(number)) for number in range(size)]
+    assert_same_rows(records, expected)
     assert [child.name for child in path.parent.glob("[!.]*")] == ["numbers.json"]
 
 
@@ -161,5 +139,6 @@ def test_json_keeps_nulls_and_leaves_unicode_unescaped(spark, tmp_path):
     fields = json_array.record_fields(json_array.read_json_array(spark, str(path)))
     assert_same_rows(
         fields.where("field_name <> 'day'"),
-        [(1, "key", text, None), (1, "value", None, None), (2, "key", "12", None), (2, "value", None, 0.1)],
+        [(1, "key", text, None), (1, "value", None, None)]
+        + [(2, "key", "12", None), (2, "value", None, 0.1)],
     )

@@ -39,7 +39,9 @@ def test_an_older_download_arriving_late_replaces_nothing(spark, lake, deliver):
     assert_same_rows(stored, [(1, "A.SR", 2.0), (1, "A.SR", 2.0), (2, "B.SR", 1.0)])
 
 
-def test_a_batch_that_was_stored_but_not_committed_is_not_repeated(spark, lake, deliver, monkeypatch):
+def test_a_batch_that_was_stored_but_not_committed_is_not_repeated(
+    spark, lake, deliver, monkeypatch
+):
     def job(stream):
         return jobs.load_weather(stream, lake)
 
@@ -66,10 +68,11 @@ def test_dedup_emits_once_within_the_lookback_and_forgets_beyond_it(spark, deliv
     deliver(job, "raw_weather", *last_moment, reading(at(1), "cove", landed_at=at(4)))
     deliver(job, "raw_weather", reading(at(20)), reading(at(30), landed_at=at(20)))
 
-    emitted = spark.read.parquet(str(tmp_path / "hours")).select("observed_at", "city", "temperature_c")
+    stored = spark.read.parquet(str(tmp_path / "hours"))
+    emitted = stored.select("observed_at", "city", "temperature_c")
     assert_same_rows(
         emitted,
-        [(at(1), "aden", 30.0), (at(1), "brae", 99.0), (at(3, 23), "aden", 30.0), (at(20), "aden", 30.0)],
+        [(at(1), "brae", 99.0), *((time, "aden", 30.0) for time in (at(1), at(3, 23), at(20)))],
     )
     assert spark.read.format("statestore").load(str(tmp_path / "checkpoint")).count() == 1
 
