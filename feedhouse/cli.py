@@ -44,6 +44,7 @@ ARGUMENTS = {
     "--target": dict(required=True, help="the lake, warehouse or table that the stream writes"),
     "--catalogs": dict(help="folder with ticker_catalog.parquet, which the prices stream needs"),
     "--every": dict(metavar="INTERVAL", help="keep running, e.g. '5 minutes' (default: catch up)"),
+    "--batch-bytes": dict(type=int, help="cut a backlog into batches of about this size"),
     # Questions
     "lookup": dict(help="the ticker or city, in any case"),
     "--limit": dict(type=int, help="rows wanted, up to the question's cap"),
@@ -66,7 +67,10 @@ COMMANDS = {
     "restore": (building.restore, "feed --warehouse --release"),
     "export": (building.export_dashboard, "--warehouse --export"),
     "refresh": (building.refresh_all, "--input --lake --warehouse --export --as-of"),
-    "stream": (streams.run_stream, "stream --landing --checkpoint --target --catalogs --every"),
+    "stream": (
+        streams.run_stream,
+        "stream --landing --checkpoint --target --catalogs --every --batch-bytes",
+    ),
     "market": (reading.market_summary, "--warehouse --limit"),
     "prices": (reading.ticker_history, "lookup --warehouse --limit"),
     "weather": (reading.city_history, "lookup --warehouse --limit"),

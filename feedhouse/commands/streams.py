@@ -25,7 +25,8 @@ STREAM_INPUTS = {
 
 def run_stream(spark: SparkSession, args: Namespace) -> int:
     """Run a streaming job over a landing folder."""
-    landed = read_landing(spark, args.landing, INPUT_SCHEMAS[STREAM_INPUTS[args.stream]])
+    schema = INPUT_SCHEMAS[STREAM_INPUTS[args.stream]]
+    landed = read_landing(spark, args.landing, schema, args.batch_bytes)
     resume(_job(spark, landed, args), args.checkpoint, args.every)
     return 0
 

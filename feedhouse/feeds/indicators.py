@@ -1,5 +1,7 @@
 """Replies of the indicator provider, ``[paging, entries]``, normalised into yearly values."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -23,6 +25,11 @@ def parse_replies(responses: DataFrame) -> DataFrame:
 
     An envelope whose second element is missing, null or no array is usable and has no entries.
     """
+    return with_fields(responses, _parse_body())
+
+
+@cache
+def _parse_body() -> Column:
     body = F.col("body")
 
     def read_entries(text: Column) -> Column:
@@ -39,7 +46,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         entries = F.when(has_entries, read_entries(F.get(envelope, 1)))
         return F.struct(problem.alias("problem"), entries.alias("entries"))
 
-    return with_fields(responses, let(F.when(F.col("ok"), parse_whole(body, ENVELOPE)), describe))
+    return let(F.when(F.col("ok"), parse_whole(body, ENVELOPE)), describe)
 
 
 def entry_rows(replies: DataFrame) -> DataFrame:

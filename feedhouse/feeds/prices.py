@@ -1,6 +1,7 @@
 """Wide price downloads, with one column per field and ticker, reshaped into tidy rows."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ def unpivot(downloads: DataFrame, start: date | None = None, end: date | None =
     )
 
 
+@cache
 def _cell_positions(header: str) -> Column:
     """Per distinct ticker of a header, the index of its first cell for each price field.
 

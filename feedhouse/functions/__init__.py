@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions. All are built from Spark's own functions and run inside the JVM.
+
+Each step in building a Column is a call to the JVM. Large expressions that streams would build for
+every batch are therefore cached, here and elsewhere, which is safe because Columns never change.
+"""

@@ -4,7 +4,7 @@ Spark aggregates numbers in a hash table, but has to sort its whole input to tak
 struct. Readings come with few decimals, so that three of them fit side by side in one number.
 """
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ _BITS = 63 // MAX_READINGS
 _SHIFT = 1 << (_BITS - 1)
 
 
-def pack(columns: Sequence[str]) -> Column:
+@cache
+def pack(*columns: str) -> Column:
     """A number that orders rows by ``columns``, with null least, and from which they can be had.
 
     It is null if a reading has more than three decimals or lies beyond about a thousand either way.
@@ -33,10 +34,11 @@ def pack(columns: Sequence[str]) -> Column:
     return packed
 
 
-def unpack(packed: Column, columns: Sequence[str]) -> Column:
-    """The struct of ``columns`` that ``pack`` made the number from."""
+@cache
+def unpack(packed: str, *columns: str) -> Column:
+    """The struct of ``columns`` that ``pack`` made a number from. Null stays null."""
     fields = []
     for place, column in enumerate(reversed(columns)):
         code = F.shiftright(packed, place * _BITS).bitwiseAND((1 << _BITS) - 1)
         fields.append(F.when(code != 0, (code - _SHIFT) / _STEPS_PER_UNIT).alias(column))
-    return F.struct(*reversed(fields))
+    return F.when(F.isnotnull(packed), F.struct(*reversed(fields)))

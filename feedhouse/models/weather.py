@@ -1,5 +1,7 @@
 """The weather mart: each city's day in one row."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,12 @@ def weather_summary(weather: DataFrame) -> DataFrame:
 
     Partial days are kept, and ``hours_reported`` says how many observations a row rests on.
     """
-    return weather.groupBy(observation_day().alias("obs_date"), "city").agg(
+    return weather.groupBy(observation_day().alias("obs_date"), "city").agg(*_daily_figures())
+
+
+@cache
+def _daily_figures() -> tuple[Column, ...]:
+    return (
         round_as_decimal(F.min("temperature_c"), 1).alias("min_temperature_c"),
         round_as_decimal(F.max("temperature_c"), 1).alias("max_temperature_c"),
         mean_as_decimal("temperature_c", 1).alias("avg_temperature_c"),

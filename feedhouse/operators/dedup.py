@@ -1,13 +1,11 @@
 """Choosing among rows that share a key.
 
-Every operator here discards losing rows in each input task, before any shuffle, so a key that was
+Both operators discard losing rows in each input task, before any shuffle, so a key that was
 landed millions of times costs little more downstream than any other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,20 +27,3 @@ def keep_newest_delivery(
     """Per key, all rows with the greatest ``version``, so repeats within one delivery stay."""
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, version))
     return rows.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
-
-
-def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep only the first row of a key within each Arrow batch of some thousands of rows.
-
-    Streaming deduplication shuffles every copy of a key to one task, and a stream admits no
-    aggregation ahead of it. This step holds no state, and so it can take the bulk of them away.
-    """
-    names = list(keys)
-
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = batch.select(names).append_column("_row", pa.array(np.arange(len(batch))))
-            groups = pa.table(numbered).group_by(names, use_threads=False)
-            yield batch.take(groups.aggregate([("_row", "min")])["_row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_rows, rows.schema)

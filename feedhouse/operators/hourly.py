@@ -15,7 +15,7 @@ from feedhouse.functions.packing import pack, unpack
 from feedhouse.operators.dedup import keep_greatest
 
 _HOUR = timedelta(hours=1)
-_BEST_PER_HOUR = ", ".join(f"max(if(hour = {hour}, code, NULL))" for hour in range(24))
+_BEST_PER_HOUR = ", ".join(f"max(code) FILTER (WHERE hour = {hour})" for hour in range(24))
 
 
 def keep_greatest_hourly(
@@ -32,7 +32,7 @@ def keep_greatest_hourly(
     readings = rows.select(
         F.struct(F.col(entity).alias("entity"), first_hour.alias("first_hour")).alias("day"),
         hour.alias("hour"),
-        pack(measures).alias("code"),
+        pack(*measures).alias("code"),
         F.struct(*measures).alias("reading"),
     )
     packed = readings.groupBy("day").agg(F.expr(f"array({_BEST_PER_HOUR})").alias("codes"))
@@ -42,12 +42,12 @@ def keep_greatest_hourly(
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "reading"))).alias("loose"))
     )
 
-    code, unpacked = F.col("code"), F.try_element_at("loose", "hour")
-    best = F.greatest(F.when(code.isNotNull(), unpack(code, measures)), unpacked)
+    loose_reading = F.try_element_at("loose", "hour")
+    best = F.greatest(unpack("code", *measures), loose_reading)
     return (
         packed.join(loose, "day", "left")
         .select("day", "loose", F.posexplode("codes").alias("hour", "code"))
-        .where(code.isNotNull() | unpacked.isNotNull())
+        .where(F.isnotnull("code") | loose_reading.isNotNull())
         .select(
             (F.col("day.first_hour") + F.col("hour") * _HOUR).alias(time),
             F.col("day.entity").alias(entity),

@@ -12,10 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedhouse.functions.numeric import nan_to_null
 from feedhouse.functions.temporal import as_event_time, hour_number, hour_start
-from feedhouse.models.staging import WEATHER_KEY, measured_weather
-from feedhouse.models.weather import observation_day
+from feedhouse.models.staging import measured_weather
 from feedhouse.operators.combine import replace_rows
-from feedhouse.operators.dedup import thin_repeats
 from feedhouse.plans import incremental, ingest
 from feedhouse.quality.checks import outside
 from feedhouse.quality.suite import HUMIDITY_RANGE, TEMPERATURE_RANGE
@@ -24,6 +22,7 @@ from feedhouse.sources.lake import Lake
 from feedhouse.sources.scratch import scratch_tables
 from feedhouse.sources.tables import Layout, PartitionedTable
 from feedhouse.sources.warehouse import Warehouse
+from feedhouse.streaming.once import append_batches, first_arrivals
 
 # A fetch covers two past days and all of today, so its oldest hour is just under this age.
 LOOKBACK = timedelta(hours=72)
@@ -92,16 +91,13 @@ def deduplicate_weather(raw_weather: DataFrame, path: str) -> DataStreamWriter:
     Keys are forgotten once they are older than the ``LOOKBACK``. As long as rows come in the order
     in which they landed, every ``timely`` one is ahead of that watermark, so none is lost to it.
     """
-    return (
-        thin_repeats(measured_weather(timely(raw_weather)), WEATHER_KEY)
+    hours = (
+        measured_weather(timely(raw_weather))
         .withColumn("event_time", as_event_time("observed_at"))
         .withWatermark("event_time", f"{LOOKBACK.total_seconds():.0f} seconds")
-        .dropDuplicates(["event_time", "city"])
-        .select(*WEATHER.names, observation_day().alias("date"))
-        .writeStream.format("parquet")
-        .partitionBy("date")
-        .option("path", path)
     )
+    new_hours = first_arrivals(hours, ["event_time", "city"])
+    return append_batches(new_hours.select(*WEATHER.names), path)
 
 
 def arrival_quality(raw_weather: DataFrame) -> DataFrame:

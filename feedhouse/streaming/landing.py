@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from feedhouse.session import side_by_side
 from feedhouse.sources.files import FileStore
 from feedhouse.sources.scratch import work_folder
 
@@ -42,16 +43,28 @@ def replay(
     spark = rows.sparkSession
     folder = work_folder(spark, "replay")
     held, landing = f"{folder}/held", f"{folder}/landing"
+    slices = _slices(rows, order, deliveries)
 
-    shares = [(index + 1) / deliveries for index in range(deliveries)]
-    cuts = rows.select(F.percentile_approx(order, shares, accuracy=100)).scalar()
-    delivery = sum((F.col(order) > F.col("_cuts")[i]).cast("int") for i in range(deliveries))
-    sliced = rows.withColumn("_cuts", cuts).select(*rows.columns, delivery.alias("delivery"))
-    sliced.write.partitionBy("delivery").parquet(held)
+    def hold(index: int) -> None:
+        rows.where(slices[index]).write.parquet(f"{held}/{index}")
+
+    side_by_side(spark, hold, range(len(slices)))
 
     files = FileStore(spark, folder)
     files.make_folder(landing)
-    for index in range(deliveries):
-        if files.exists(f"{held}/delivery={index}"):
-            files.move(f"{held}/delivery={index}", f"{landing}/{index}")
+    for index in range(len(slices)):
+        files.move(f"{held}/{index}", f"{landing}/{index}")
         resume(job(read_landing(spark, landing, rows.schema)), f"{folder}/checkpoint")
+
+
+def _slices(rows: DataFrame, order: str, count: int) -> list[Column]:
+    """Filters that cut ``rows`` into up to ``count`` ranges of ``order``. The last takes nulls."""
+    quantiles = F.percentile_approx(order, [(n + 1) / count for n in range(count)], accuracy=100)
+    # As text, a local time makes the trip through Python without passing through any zone.
+    (ends,) = rows.select(quantiles.cast("array<string>")).first()
+    slices, remaining = [], F.lit(True)
+    for end in (ends or [])[:-1]:
+        bound = F.lit(end).cast(rows.schema[order].dataType)
+        slices.append(remaining & (F.col(order) <= bound))
+        remaining = F.col(order) > bound
+    return [*slices, remaining | F.isnull(order)]

@@ -4,13 +4,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedhouse.plans import ingest
+from feedhouse.sources.files import FileStore
 from feedhouse.sources.inputs import INPUT_SCHEMAS
 from feedhouse.streaming import jobs, queries
 from feedhouse.streaming.landing import read_landing, resume
 from feedhouse.streaming.queries_sql import DEDUP_CANDIDATES
 from tests import rows
 from tests.rows import at, day, price, primary_body, reading, table, weather_reply
-from tests.support import assert_same_rows, run_sql, sample_dir, stop
+from tests.support import assert_same_rows, data_files, run_sql, sample_dir, stop
 
 
 @pytest.fixture
@@ -77,6 +78,25 @@ def test_dedup_emits_once_within_the_lookback_and_forgets_beyond_it(spark, deliv
     assert spark.read.format("statestore").load(str(tmp_path / "checkpoint")).count() == 1
 
 
+def test_dedup_leaves_a_stored_batch_as_it_is_when_that_is_run_again(
+    spark, deliver, tmp_path, monkeypatch
+):
+    def job(stream):
+        return jobs.deduplicate_weather(stream, str(tmp_path / "hours"))
+
+    move = FileStore.move
+    repeats = [reading(at(1), humidity=None), reading(at(1), temperature=31.0, wind=None)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FileStore, "move", lambda *args: stop(move(*args)))
+        deliver(job, "raw_weather", *repeats)
+    stored = data_files(tmp_path / "hours")
+
+    deliver(job, "raw_weather", *repeats, reading(at(2)))
+    assert stored and stored.items() <= data_files(tmp_path / "hours").items()
+    first, second = sorted(spark.read.parquet(str(tmp_path / "hours")).drop("batch").collect())
+    assert first in [row[:-1] for row in repeats] and second.observed_at == at(2)
+
+
 def test_dedup_emits_one_accepted_row_for_every_key_of_the_sample(spark):
     data_dir = sample_dir("sf0.01")
     candidates = set(run_sql(DEDUP_CANDIDATES, data_dir)[1])
