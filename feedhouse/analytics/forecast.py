@@ -63,10 +63,11 @@ def fit(weather: DataFrame, origin: datetime) -> TemperatureModel:
     """Learn from the plausible staged observations before ``origin``, and from no others."""
     temperature = F.col("temperature_c")
     training, _ = split_at(_plausible(weather), origin)
-    days_back = F.datediff(F.lit(origin.date()), observation_day())
+    dated = training.withColumn("days_back", F.datediff(F.lit(origin.date()), observation_day()))
+    days_back = F.col("days_back")
     recent = {f"anomaly_{back}": back for back in range(1, RECENT_DAYS + 1)}
 
-    by_hour = training.groupBy("city", F.hour("observed_at").alias("hour")).agg(
+    by_hour = dated.groupBy("city", F.hour("observed_at").alias("hour")).agg(
         F.count("*").alias("rows"),
         F.sum(temperature).alias("total"),
         *(

@@ -1,7 +1,7 @@
 """Load jobs: landed deliveries into the raw lake. Running any of them again changes nothing.
 
-Each job writes its tidy rows to a scratch table first. Deliveries are then parsed once, the report
-describes exactly what is stored, and the lake is not touched until the rows are known to be there.
+Each job caches what it has parsed. Deliveries are then parsed once, the report describes exactly
+what is stored, and the lake is not touched until there are known to be rows for it.
 """
 
 import logging
@@ -91,7 +91,7 @@ def backfill_prices(
 def _replace_price_days(
     downloads: DataFrame, catalog: DataFrame, start: date | None, end: date | None, lake: Lake
 ) -> list[DayLoad]:
-    with cached_tables(lake.spark) as cache:
+    with cached_tables() as cache:
         batch = cache(prices.newest_prices(downloads, catalog, start, end))
         days = describe_days(batch, lake)
         if days:
@@ -109,7 +109,7 @@ def merge_prices(downloads: DataFrame, catalog: DataFrame, lake: Lake) -> list[d
     """Upsert downloads by day and ticker, in whatever order they come, and return their days."""
     keys = [F.col("trade_date"), F.col("ticker")]
     replace = partial(replace_groups, keys=keys, version=_version("download_id"))
-    with cached_tables(lake.spark) as cache:
+    with cached_tables() as cache:
         return lake.prices.merge(cache(prices.newest_prices(downloads, catalog)), replace)
 
 
@@ -132,7 +132,7 @@ def merge_weather(responses: DataFrame, lake: Lake, load_id: str | None = None)
 
     Runs that failed are reported, and stop nothing.
     """
-    with _chosen_weather(responses) as (replies, runs), cached_tables(lake.spark) as cache:
+    with _chosen_weather(responses) as (replies, runs), cached_tables() as cache:
         batch = cache(weather.newest_per_hour(replies))
         days = _replace_weather(batch, F.col("observed_at"), lake)
         return _report_weather(days, runs, lake, load_id)
@@ -141,8 +141,7 @@ def merge_weather(responses: DataFrame, lake: Lake, load_id: str | None = None)
 @contextmanager
 def _chosen_weather(responses: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The parsed replies of each run's provider, and the report on all runs."""
-    spark = responses.sparkSession
-    with cached_tables(spark) as cache, scratch_tables(spark) as keep:
+    with cached_tables() as cache, scratch_tables(responses.sparkSession) as keep:
         replies = cache(weather.parse_replies(responses))
         runs = keep(weather.run_report(replies))
         yield weather.chosen_replies(replies, runs), runs
@@ -183,7 +182,7 @@ def load_indicators(responses: DataFrame, catalog: DataFrame, lake: Lake) -> Sna
 
     Raises ``EmptyFeedError``, and keeps the earlier snapshot, if no indicator has a row.
     """
-    with cached_tables(lake.spark) as cache:
+    with cached_tables() as cache:
         replies = cache(indicators.with_years(indicators.parse_replies(responses), catalog))
         report_unusable(replies, "indicators")
         batch = cache(indicators.snapshot_rows(replies, indicators.run_report(replies)))

@@ -1,7 +1,8 @@
-"""Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+"""Intermediate results that are used more than once.
 
-A result that is used more than once is written there as Parquet and read back. Unlike a cache it
-outlives any executor, and its readers get column pruning and a true size for planning joins.
+One that outlives its job, or feeds the next step of a loop, is written as Parquet to the shared
+folder that the cluster names in ``spark.checkpoint.dir``. That cuts its lineage, and gives its
+readers column pruning and a true size for planning joins. Within one job a cache is cheaper.
 """
 
 import tempfile
@@ -49,8 +50,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 
 @contextmanager
-def cached_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function that caches a DataFrame on the executors until the end of the block."""
+def cached_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that caches a DataFrame until the end of the block.
+
+    A cache keeps its lineage, so whatever a lost executor held is computed again.
+    """
     with ExitStack() as cleanup:
 
         def cache(rows: DataFrame) -> DataFrame:
