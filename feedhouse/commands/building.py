@@ -18,9 +18,9 @@ def build_warehouse(spark: SparkSession, args: Namespace) -> int:
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> int:
-    """Apply the rows landed since a feed's last release, with no gate."""
+    """Apply the rows landed since a feed's last release, if they pass the row checks."""
     lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
-    update = incremental.catch_up(args.mart_feed, lake, warehouse, args.as_of)
+    update = incremental.catch_up(args.mart_feed, lake, warehouse, args.as_of, gated=True)
     for change_type, rows in sorted(update.changes().groupBy("change_type").count().collect()):
         print(change_type, rows, sep="\t")
     return 0

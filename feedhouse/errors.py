@@ -13,6 +13,10 @@ class WarehouseNotBuiltError(FeedhouseError):
     """A table was asked for before any build had published it."""
 
 
+class GateClosedError(FeedhouseError):
+    """A gated update had rows that fail a check, and published nothing."""
+
+
 class ReleaseConflictError(FeedhouseError):
     """Another job published a feed while this one was updating it. The update can be run again."""
 

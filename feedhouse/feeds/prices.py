@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.arrays import let
+from feedhouse.functions.arrays import runs_of
 from feedhouse.functions.numeric import nan_to_null
 from feedhouse.operators.dedup import keep_newest_delivery
 from feedhouse.schemas import PRICE_MEASURES, PRICES
@@ -56,23 +56,8 @@ def _cell_positions(header: str) -> Column:
         ]
         return F.struct(own[0]["ticker"].alias("ticker"), *cells)
 
-    def per_ticker(entries: Column) -> Column:
-        def end_of_ticker(entry: Column, index: Column) -> Column:
-            following = F.get(entries, index + 1)
-            return F.when(~entry["ticker"].eqNullSafe(following["ticker"]), index + 1)
-
-        def cut_at(ends: Column) -> Column:
-            def own_entries(end: Column, index: Column) -> Column:
-                begin = F.coalesce(F.get(ends, index - 1), F.lit(0))
-                return F.slice(entries, begin + 1, end - begin)
-
-            return F.transform(ends, own_entries)
-
-        ends = F.array_compact(F.transform(entries, end_of_ticker))
-        return F.transform(let(ends, cut_at), locate)
-
     named = F.filter(F.transform(header, describe), lambda entry: entry["ticker"].isNotNull())
-    return let(F.sort_array(named), per_ticker)
+    return F.transform(runs_of(F.sort_array(named), "ticker"), locate)
 
 
 def enrich(prices: DataFrame, catalog: DataFrame) -> DataFrame:

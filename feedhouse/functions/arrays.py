@@ -17,6 +17,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def runs_of(structs: Column, field: str) -> Column:
+    """Split an array of structs wherever their ``field``, which must not be null, changes."""
+
+    def split(items: Column) -> Column:
+        def end_of_run(item: Column, index: Column) -> Column:
+            return F.when(~item[field].eqNullSafe(F.get(items, index + 1)[field]), index + 1)
+
+        def cut_at(ends: Column) -> Column:
+            def run(end: Column, index: Column) -> Column:
+                begin = F.coalesce(F.get(ends, index - 1), F.lit(0))
+                return F.slice(items, begin + 1, end - begin)
+
+            return F.transform(ends, run)
+
+        return let(F.array_compact(F.transform(items, end_of_run)), cut_at)
+
+    return let(structs, split)
+
+
 def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Every state of a recurrence over a non-empty array of doubles.
 

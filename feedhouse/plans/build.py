@@ -19,8 +19,7 @@ from feedhouse.models.weather import weather_summary
 from feedhouse.quality.suite import table_checks
 from feedhouse.schemas import BOOLEAN, LOCAL_TIME, LONG, TEXT, record
 from feedhouse.session import side_by_side
-from feedhouse.sources.inputs import FlatLake
-from feedhouse.sources.lake import FEEDS, Lake
+from feedhouse.sources.lake import FEEDS, RawFeeds
 from feedhouse.sources.logbook import Logbook
 from feedhouse.sources.tally import Tally
 from feedhouse.sources.versions import TableState
@@ -90,15 +89,13 @@ def landed_by(as_of: datetime) -> Column:
 
 
 def build_warehouse(
-    lake: Lake | FlatLake, warehouse: Warehouse, as_of: datetime, feeds: Sequence[str] = FEEDS
+    lake: RawFeeds, warehouse: Warehouse, as_of: datetime, feeds: Sequence[str] = FEEDS
 ) -> list[FeedBuild]:
     """Build the feeds side by side, each behind its own gate."""
     return side_by_side(warehouse.spark, lambda f: build_feed(f, lake, warehouse, as_of), feeds)
 
 
-def build_feed(
-    feed: str, lake: Lake | FlatLake, warehouse: Warehouse, as_of: datetime
-) -> FeedBuild:
+def build_feed(feed: str, lake: RawFeeds, warehouse: Warehouse, as_of: datetime) -> FeedBuild:
     """Build one feed from the raw rows landed by the local time ``as_of``.
 
     Each table is checked while it is written, before anything is made from it. The tables are

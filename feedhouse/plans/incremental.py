@@ -1,27 +1,32 @@
 """Keeping a warehouse current between builds, by applying newly landed raw rows to it.
 
 An update rewrites the days or months that its batch affects, and publishes them with the untouched
-ones as the feed's next release. No gate applies. Staging keeps a maximum per key, so rows may come
-late, twice or in any order, and an update that stopped halfway is simply run again.
+ones as the feed's next release. Staging keeps a maximum per key, so rows may come late, twice or in
+any order, and an update that stopped halfway is simply run again.
+
+Each function takes ``as_of``, the clock of the new release, which is the present by default. With
+``gated`` it raises ``GateClosedError`` and publishes nothing if a rewritten row fails a check.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedhouse.errors import GateClosedError
 from feedhouse.functions.temporal import local_now
 from feedhouse.models import staging
 from feedhouse.models.market import MARKET_SUMMARY_KEY, daily_changes, summarize_sectors
 from feedhouse.models.weather import WEATHER_SUMMARY_KEY, weather_summary
 from feedhouse.operators.combine import change_type, differences
 from feedhouse.plans.build import landed_by
-from feedhouse.sources.inputs import FlatLake
-from feedhouse.sources.lake import Lake
+from feedhouse.quality.suite import row_checks
+from feedhouse.sources.lake import RawFeeds
+from feedhouse.sources.tally import Tally
 from feedhouse.sources.versions import TableState
-from feedhouse.sources.warehouse import Warehouse
+from feedhouse.sources.warehouse import PRICE_LAYOUT, WEATHER_LAYOUT, Warehouse
 
 
 @dataclass(frozen=True)
@@ -40,73 +45,100 @@ class MartUpdate:
 
 
 def catch_up(
-    feed: str, lake: Lake | FlatLake, warehouse: Warehouse, as_of: datetime | None = None
+    feed: str,
+    lake: RawFeeds,
+    warehouse: Warehouse,
+    as_of: datetime | None = None,
+    gated: bool = False,
 ) -> MartUpdate:
     """Apply the lake's prices or weather that landed after the clock of the feed's last release.
 
-    The new release gets the clock ``as_of``, by default the present. Rows that were removed from
-    the lake, or stored under an earlier arrival time, take effect with the next full build.
+    Rows that were removed from the lake, or stored under an earlier arrival time, take effect with
+    the next full build.
     """
     rows, release = lake.read(feed), warehouse.release(feed)
     if release:
         rows = rows.where(~landed_by(release.as_of))
-    return {"prices": apply_prices, "weather": apply_weather}[feed](rows, warehouse, as_of)
+    return {"prices": apply_prices, "weather": apply_weather}[feed](rows, warehouse, as_of, gated)
 
 
 def apply_weather(
-    raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None
+    raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, gated: bool = False
 ) -> MartUpdate:
     """Upsert raw observations into staging, and compute their days of the mart again."""
-    as_of = as_of or local_now()
-    base, (staged, mart) = _current(warehouse, "weather", "stg_weather", "weather_summary")
+    update = _NextRelease(warehouse, "weather", as_of, gated)
     batch = staging.measured_weather(raw)
-    days = staged.spec.layout.periods_in(batch)
-    before = mart.only(days)
-    if days:
-        restaged = staging.stage_weather(staged.only(days).read().unionByName(batch))
-        staged = staged.without(days).add(restaged)
-        mart = mart.without(days).add(weather_summary(staged.only(days).read()))
-        tables = {"stg_weather": staged, "weather_summary": mart}
-        warehouse.publish("weather", tables, as_of, based_on=base)
-    return MartUpdate(WEATHER_SUMMARY_KEY, before, mart.only(days))
-
-
-def apply_prices(raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None) -> MartUpdate:
+    days = WEATHER_LAYOUT.periods_in(batch)
+    before = update["weather_summary"].only(days)
+    if not days:
+        return MartUpdate(WEATHER_SUMMARY_KEY, before, before)
+
+    stored = update["stg_weather"].only(days).read()
+    staged = update.rewrite("stg_weather", days, staging.stage_weather(stored.unionByName(batch)))
+    after = update.rewrite("weather_summary", days, weather_summary(staged.read()))
+    update.publish()
+    return MartUpdate(WEATHER_SUMMARY_KEY, before, after)
+
+
+def apply_prices(
+    raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, gated: bool = False
+) -> MartUpdate:
     """Upsert raw prices into staging, and compute the months of the mart that they affect again.
 
     A price also sets the change of its ticker's next stored day, however far ahead that lies. All
     that one month needs to know of another is each ticker's last close in it. Those closes are kept
     from one update to the next, so the prices of unaffected months are not read again.
     """
-    as_of = as_of or local_now()
-    names = ("stg_prices", "market_summary", "month_closes")
-    base, (staged, mart, closes) = _current(warehouse, "prices", *names)
-    batch = staging.measured_prices(raw)
-    touched = staged.spec.layout.periods_in(batch)
+    update = _NextRelease(warehouse, "prices", as_of, gated)
+    batch, mart = staging.measured_prices(raw), update["market_summary"]
+    touched = PRICE_LAYOUT.periods_in(batch)
     if not touched:
         return MartUpdate(MARKET_SUMMARY_KEY, mart.only([]), mart.only([]))
 
-    stored = staging.as_raw_prices(staged.only(touched).read(bookkeeping=True))
-    untouched = staged.without(touched)
-    staged = untouched.add(staging.storable_prices(stored.unionByName(batch)))
-    closes = _closes_of(untouched, closes)
+    stored = staging.as_raw_prices(update["stg_prices"].only(touched).read(bookkeeping=True))
+    update.rewrite("stg_prices", touched, staging.storable_prices(stored.unionByName(batch)))
+    closes = _closes_of(update["stg_prices"].without(touched), known=update["month_closes"])
+    update["month_closes"] = closes
 
     months = sorted({*touched, *_following_months(batch, touched, closes)})
-    other_closes = closes.without(months).read()
-    prices = staged.only(months).read().unionByName(other_closes, allowMissingColumns=True)
-    changes = daily_changes(prices).where(staged.spec.layout.period.isin(months))
-    before, mart = mart.only(months), mart.without(months).add(summarize_sectors(changes))
-
-    tables = dict(zip(names, (staged, mart, closes), strict=True))
-    warehouse.publish("prices", tables, as_of, based_on=base)
-    return MartUpdate(MARKET_SUMMARY_KEY, before, mart.only(months))
-
-
-def _current(warehouse: Warehouse, feed: str, *names: str) -> tuple[int, list[TableState]]:
-    """The number of the feed's newest release, and its tables. Missing ones have no rows."""
-    release = warehouse.release(feed)
-    number, tables = (release.number, release.tables) if release else (0, {})
-    return number, [tables.get(name, warehouse.blank(name)) for name in names]
+    prices = update["stg_prices"].only(months).read()
+    prices = prices.unionByName(closes.without(months).read(), allowMissingColumns=True)
+    changes = daily_changes(prices).where(PRICE_LAYOUT.period.isin(months))
+    after = update.rewrite("market_summary", months, summarize_sectors(changes))
+    update.publish()
+    return MartUpdate(MARKET_SUMMARY_KEY, mart.only(months), after)
+
+
+class _NextRelease:
+    """A feed's tables by name, starting out as in its newest release or else without rows."""
+
+    def __init__(self, warehouse: Warehouse, feed: str, as_of: datetime | None, gated: bool):
+        self._warehouse = warehouse
+        self._feed = feed
+        self._as_of = as_of or local_now()
+        self._gated = gated
+        base = warehouse.release(feed)
+        self._based_on = base.number if base else 0
+        self._tables = dict(base.tables) if base else {}
+
+    def __getitem__(self, name: str) -> TableState:
+        return self._tables.get(name, self._warehouse.blank(name))
+
+    def __setitem__(self, name: str, table: TableState) -> None:
+        self._tables[name] = table
+
+    def rewrite(self, name: str, periods: Collection[date], rows: DataFrame) -> TableState:
+        """Make ``rows`` all that a table has in the given periods, and return just those."""
+        checks = row_checks(name) if self._gated else []
+        tally = Tally(*(check.failures for check in checks)) if checks else None
+        self[name] = self[name].without(periods).add(rows, tally)
+        if tally and any(failures := tally.figures()):
+            failing = [f"{c.column} {c.name}" for c, count in zip(checks, failures) if count]
+            raise GateClosedError(f"{name} fails {', '.join(failing)}: see {self[name].last_write}")
+        return self[name].only(periods)
+
+    def publish(self) -> None:
+        self._warehouse.publish(self._feed, self._tables, self._as_of, self._based_on)
 
 
 def _closes_of(staged: TableState, known: TableState) -> TableState:
@@ -115,9 +147,9 @@ def _closes_of(staged: TableState, known: TableState) -> TableState:
     missing = staged.without(closes.periods())
     if not missing.periods():
         return closes
-    last_days = missing.read().groupBy(staged.spec.layout.period, "ticker")
+    ticker_months = missing.read().groupBy(PRICE_LAYOUT.period, "ticker")
     return closes.add(
-        last_days.agg(
+        ticker_months.agg(
             F.max("trade_date").alias("trade_date"),
             F.max_by("close_price", "trade_date").alias("close_price"),
         )
@@ -129,7 +161,7 @@ def _following_months(batch: DataFrame, touched: Sequence[date], closes: TableSt
     later = closes.only([month for month in closes.periods() if month > min(touched)])
     if not later.periods():
         return []
-    month = closes.spec.layout.period.alias("month")
+    month = PRICE_LAYOUT.period.alias("month")
     landed = batch.select("ticker", month, F.lit(True).alias("landed")).distinct()
     stored = later.read().select("ticker", month, F.lit(False).alias("landed"))
     follows = F.lag("landed").over(Window.partitionBy("ticker").orderBy("month"))

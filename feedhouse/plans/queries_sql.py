@@ -6,7 +6,7 @@ from feedhouse.feeds import queries_sql as feeds
 from feedhouse.feeds.queries_sql import PRICE_COLUMNS, WEATHER_COLUMNS
 from feedhouse.models.queries_sql import SECTOR_DAILY_SUMMARY, STAGE_WEATHER, reading
 from feedhouse.quality.queries_sql import TABLE_ROWS, table_report, union_all
-from feedhouse.scenario import CURRENT_BUILD, PREVIOUS_BUILD, RELOAD_RANGE, TRADING_DAY
+from feedhouse.scenario import CLOSED_DAY, CURRENT_BUILD, PREVIOUS_BUILD, RELOAD_RANGE, TRADING_DAY
 from feedhouse.serving.queries_sql import INDICATOR_EXTRACT, MARKET_EXTRACT, WEATHER_EXTRACT
 
 FEED_TABLES = {
@@ -22,7 +22,8 @@ FEED_EXTRACTS = {
 }
 
 LOAD_PRICES_DAY = f"""
-SELECT {PRICE_COLUMNS} FROM ({feeds.NEWEST_PRICES}) WHERE trade_date = '{TRADING_DAY}'
+SELECT {PRICE_COLUMNS} FROM ({feeds.NEWEST_PRICES})
+WHERE trade_date IN ('{TRADING_DAY}', '{CLOSED_DAY}')
 """
 
 BACKFILL_PRICES = feeds.BACKFILL_ROWS

@@ -8,6 +8,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from feedhouse.functions.temporal import wall_clock
 
@@ -101,16 +102,17 @@ def run_checks(
 
 
 def violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Each row once for every rule that it breaks, with the rule and any number at fault."""
+    """Each row once for every row check that it fails, with that check and any number at fault."""
 
     def finding(check: Check) -> Column:
+        is_number = isinstance(rows.schema[check.column].dataType, NumericType)
+        value = F.col(check.column) if is_number else F.lit(None)
         fields = F.struct(
             F.lit(check.name).alias("check_name"),
             F.lit(check.column).alias("column_name"),
-            F.col(check.column).cast("string").try_cast("double").alias("bad_value"),
+            value.cast("double").alias("bad_value"),
         )
         return F.when(check.broken, fields)
 
-    row_checks = [check for check in checks if check.broken is not None]
-    failing = rows.where(reduce(or_, (check.broken for check in row_checks)))
-    return failing.select("*", F.inline(F.array_compact(F.array(*map(finding, row_checks)))))
+    failing = rows.where(reduce(or_, (check.broken for check in checks)))
+    return failing.select("*", F.inline(F.array_compact(F.array(*map(finding, checks)))))

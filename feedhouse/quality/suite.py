@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.temporal import local_now
 from feedhouse.models import staging
 from feedhouse.models.market import MARKET_SUMMARY_KEY
 from feedhouse.models.weather import WEATHER_SUMMARY_KEY
@@ -20,9 +19,16 @@ from feedhouse.quality.checks import (
     violations,
 )
 
+# The tables that an outage would leave empty.
+STAGING_TABLES = ("stg_prices", "stg_weather", "stg_indicators")
+
 # How old a feed's newest row may be. A week covers a weekend that runs into a holiday.
 PRICE_FRESHNESS = timedelta(days=7)
 WEATHER_FRESHNESS = timedelta(hours=6)
+FRESHNESS_RULES = {
+    "stg_prices": ("trade_date", PRICE_FRESHNESS),
+    "stg_weather": ("observed_at", WEATHER_FRESHNESS),
+}
 
 # Plausible values, both ends included.
 TEMPERATURE_RANGE = (-15, 60)
@@ -50,16 +56,14 @@ def non_positive_close() -> Column:
     return F.col("close_price") <= 0
 
 
-def table_checks(table: str, as_of: datetime) -> list[Check]:
-    """The checks of a warehouse table, with freshness judged at the local time ``as_of``."""
+def row_checks(table: str) -> list[Check]:
+    """The rules that each row of a warehouse table has to obey."""
     match table:
         case "stg_prices":
             return [
                 *map(not_null, ["trade_date", "ticker", "close_price", "sector"]),
                 between("close_price", low=0, strictly=True),
                 between("volume", low=0),
-                min_rows(1),
-                fresh("trade_date", PRICE_FRESHNESS, as_of),
                 no_rows_where("positive_close", "close_price", non_positive_close()),
             ]
         case "market_summary":
@@ -69,8 +73,6 @@ def table_checks(table: str, as_of: datetime) -> list[Check]:
                 *map(not_null, ["observed_at", "city"]),
                 between("temperature_c", *TEMPERATURE_RANGE),
                 between("humidity_pct", *HUMIDITY_RANGE),
-                min_rows(1),
-                fresh("observed_at", WEATHER_FRESHNESS, as_of),
             ]
         case "weather_summary":
             return [
@@ -81,16 +83,24 @@ def table_checks(table: str, as_of: datetime) -> list[Check]:
             return [
                 *map(not_null, ["indicator_code", "year", "value"]),
                 between("year", *YEAR_RANGE),
-                min_rows(1),
             ]
     raise ValueError(f"no such warehouse table: {table}")
 
 
+def table_checks(table: str, as_of: datetime) -> list[Check]:
+    """All checks of a warehouse table, with freshness judged at the local time ``as_of``."""
+    checks = row_checks(table)
+    if table in STAGING_TABLES:
+        checks.append(min_rows(1))
+    if table in FRESHNESS_RULES:
+        checks.append(fresh(*FRESHNESS_RULES[table], as_of))
+    return checks
+
+
 def failing_rows(rows: DataFrame, table: str) -> DataFrame:
     """The rows that the checks of a warehouse table count as failures, in a shape for any table."""
     period, entity = ROW_KEYS[table]
-    # Freshness judges no single row, so any clock will do.
-    return violations(rows, table_checks(table, local_now())).select(
+    return violations(rows, row_checks(table)).select(
         F.lit(table).alias("table_name"),
         "check_name",
         "column_name",

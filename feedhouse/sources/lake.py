@@ -1,6 +1,6 @@
 """The raw lake: ``<root>/raw/<dataset>/<partition>``, on any file system that Spark can write."""
 
-from typing import Self
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,13 @@ from feedhouse.sources.tables import Layout, PartitionedTable, SnapshotTable, Ta
 FEEDS = ("prices", "weather", "indicators")
 
 
+class RawFeeds(Protocol):
+    """What a build reads from: a ``Lake``, or a ``FlatLake`` of input tables."""
+
+    def read(self, feed: str) -> DataFrame:
+        """All raw rows of one of the ``FEEDS``."""
+
+
 class Lake:
     """Prices and weather by day, and indicators as one snapshot."""
 

@@ -22,20 +22,21 @@ from feedhouse.sources.tally import Tally
 from feedhouse.sources.versions import TableSpec, TableState
 
 # A month of daily prices, like a day of hourly weather, is about two dozen rows per entity.
-_PRICE_LAYOUT = Layout("month", "trade_date", "ticker")
+PRICE_LAYOUT = Layout("month", "trade_date", "ticker")
+WEATHER_LAYOUT = Layout("date", "observed_at", "city")
 
 # The tables that readers see.
 TABLES = {
     "stg_prices": TableSpec(
         "prices",
         schemas.STG_PRICES,
-        _PRICE_LAYOUT,
+        PRICE_LAYOUT,
         bookkeeping=schemas.record(reported_volume=schemas.DOUBLE),
     ),
     "market_summary": TableSpec(
         "prices", schemas.MARKET_SUMMARY, Layout("month", "trade_date", "sector")
     ),
-    "stg_weather": TableSpec("weather", schemas.STG_WEATHER, Layout("date", "observed_at", "city")),
+    "stg_weather": TableSpec("weather", schemas.STG_WEATHER, WEATHER_LAYOUT),
     "weather_summary": TableSpec(
         "weather", schemas.WEATHER_SUMMARY, Layout("date", "obs_date", "city")
     ),
@@ -43,7 +44,7 @@ TABLES = {
 }
 
 # Incremental price updates keep one more for themselves.
-_ALL_TABLES = {**TABLES, "month_closes": TableSpec("prices", schemas.CLOSES, _PRICE_LAYOUT)}
+_ALL_TABLES = {**TABLES, "month_closes": TableSpec("prices", schemas.CLOSES, PRICE_LAYOUT)}
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from feedhouse.errors import ReleaseConflictError
+from feedhouse.errors import GateClosedError, ReleaseConflictError
 from feedhouse.models import staging
 from feedhouse.models.market import market_summary
 from feedhouse.models.weather import weather_summary
@@ -121,3 +121,18 @@ def test_an_update_does_not_undo_a_build_that_overtook_it(spark, warehouse, monk
     with pytest.raises(ReleaseConflictError):
         incremental.apply_weather(table(spark, "raw_weather", [reading(at(1))]), warehouse)
     assert_same_rows(warehouse.read("weather_summary").select("city"), [("brae",)])
+
+
+def test_a_gated_catch_up_is_held_back_until_the_bad_row_is_corrected(spark, lake, warehouse):
+    def land(*prices):
+        lake.prices.overwrite(table(spark, "raw_prices", prices))
+        incremental.catch_up("prices", lake, warehouse, as_of=prices[-1][-1], gated=True)
+
+    land(price(1))
+    with pytest.raises(GateClosedError, match="stg_prices fails sector not_null"):
+        land(price(2), price(3, sector=None))
+    assert warehouse.release("prices").number == 1
+
+    land(price(3, landed_at=at(4)))
+    mart = warehouse.read("market_summary")
+    assert_same_rows(mart.select("trade_date"), [(day(2),), (day(3),)])
