@@ -9,6 +9,8 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
+
 from feedhouse.catalog import QUERIES
 from feedhouse.commands import building, loading, reading, streams
 from feedhouse.errors import FeedhouseError
@@ -103,6 +105,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = start_local_session(args.local) if args.local else start_session()
     try:
         return args.handler(spark, args)
-    except FeedhouseError as error:
+    except (FeedhouseError, AnalysisException) as error:
+        # A missing input or a mistake in the caller's SQL needs no stack trace either.
         log.error("%s", error)
         return 1

@@ -41,8 +41,10 @@ def _parse_body() -> Column:
 
     def describe(envelope: Column) -> Column:
         problem = F.coalesce(transport_problem(), F.when(envelope.isNull(), "malformed_body"))
-        # As text, an array looks the same as a string that spells one. The path tells them apart.
-        has_entries = envelope.isNotNull() & F.get_json_object(body, "$[1][0]").isNotNull()
+        # As text, an array looks the same as a string that spells one. The body's last characters
+        # usually tell them apart, which saves parsing it once more to follow the path.
+        ends_in_array = (F.array_size(envelope) == 2) & body.endswith("]]")
+        has_entries = ends_in_array | F.get_json_object(body, "$[1][0]").isNotNull()
         entries = F.when(has_entries, read_entries(F.get(envelope, 1)))
         return F.struct(problem.alias("problem"), entries.alias("entries"))
 

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.feeds import indicators, prices, weather
-from feedhouse.feeds.landed import indicator_replies, price_inputs, weather_replies
+from feedhouse.feeds.landed import (
+    indicator_inputs,
+    indicator_replies,
+    price_inputs,
+    weather_replies,
+)
 from feedhouse.feeds.replies import report_unusable
 from feedhouse.feeds.weather_bodies import FALLBACK, PRIMARY
 from feedhouse.operators.combine import stack
@@ -79,7 +84,7 @@ def drop_future_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries inside the indicator envelopes. Failed and malformed replies are logged."""
-    responses = read_input(spark, data_dir, "indicator_responses")
+    responses, _ = indicator_inputs(spark, data_dir)
     replies = materialize(indicators.parse_replies(responses))
     report_unusable(replies, "indicators")
     return indicators.entry_rows(replies)

@@ -4,8 +4,6 @@ A run, one poll of several cities, uses one provider and never both. Choices of
 newest reply are made on whole replies wherever they can be, and hours become rows only afterwards.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,10 +51,6 @@ def _observed_times() -> Column:
     return F.filter("hours.observed_at", lambda time: time <= F.col("fetched_at"))
 
 
-def _each_observed_day() -> Column:
-    return F.explode(F.array_distinct(_observed_times().cast("array<date>")))
-
-
 def run_report(replies: DataFrame) -> DataFrame:
     """One row per run: the provider it uses, what that delivers, and why it failed, if it did.
 
@@ -91,7 +85,7 @@ def run_report(replies: DataFrame) -> DataFrame:
 def chosen_replies(replies: DataFrame, runs: DataFrame) -> DataFrame:
     """The replies of the provider that ``runs``, their ``run_report``, chose for each run."""
     choices = runs.select("run_id", F.col("source").alias("provider"))
-    return replies.join(choices, ["run_id", "provider"], "left_semi")
+    return replies.join(choices, ["run_id", "provider"])
 
 
 def observed_rows(replies: DataFrame, *extra: str) -> DataFrame:
@@ -99,14 +93,15 @@ def observed_rows(replies: DataFrame, *extra: str) -> DataFrame:
     return drop_forecasts(hourly_rows(replies, *extra), F.col("fetched_at"))
 
 
-def observed_days(replies: DataFrame) -> list[date]:
-    """The days that the replies have observed rows for. The calendar bounds this list."""
-    return sorted(day for (day,) in replies.select(_each_observed_day()).distinct().collect())
+def day_offers(replies: DataFrame, runs: DataFrame) -> DataFrame:
+    """One narrow row for each ``day`` that a chosen reply has an observed row for."""
+    day = F.explode(F.array_distinct(_observed_times().cast("array<date>")))
+    offers = chosen_replies(replies.withColumn("day", day), runs)
+    return offers.select("day", "city", "fetched_at", "response_id")
 
 
-def newest_per_day(replies: DataFrame) -> DataFrame:
-    """Per city and day, all observed rows of the newest reply that has any."""
-    offers = replies.select(_each_observed_day().alias("day"), "city", "fetched_at", "response_id")
+def newest_per_day(replies: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per city and day, all observed rows of the newest reply among the ``day_offers``."""
     winners = keep_greatest(offers, ["day", "city"], ["fetched_at", "response_id"])
     # A reply wins no more days than its own body has.
     won = winners.groupBy("response_id").agg(F.collect_list("day").alias("days_won"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 UTC_OFFSET = timedelta(hours=3)
 
 _EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
 
 # ISO 8601 to the minute or finer. The first group is the clock reading and the second its zone.
 ISO_TIME = (
@@ -59,13 +60,13 @@ def hour_start(number: Column) -> Column:
 def from_nanoseconds(column: str) -> Column:
     """The clock reading that lies so many nanoseconds after 1970, cut to microseconds."""
     microseconds = F.call_function("div", F.col(column), F.lit(1000))
-    return wall_clock(_EPOCH) + F.lit(timedelta(microseconds=1)) * microseconds
+    return wall_clock(_EPOCH) + F.lit(_MICROSECOND) * microseconds
 
 
 def as_event_time(column: str) -> Column:
     """The clock reading as if it were UTC, since watermarks accept only zoned timestamps."""
     since_epoch = F.col(column) - wall_clock(_EPOCH)
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+    return F.timestamp_micros(F.call_function("div", since_epoch, F.lit(_MICROSECOND)))
 
 
 def time_text(column: str) -> Column:

@@ -35,24 +35,24 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged close beside its ticker's previous one, across weekends and suspensions."""
-    return market.with_previous_close(stage_prices(spark, data_dir)).select(
+    return market.with_previous_close(_price_histories(spark, data_dir)).select(
         "trade_date", "ticker", "close_price", "prev_trade_date", "prev_close"
     )
 
 
 def daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's percent change from its previous stored close."""
-    return market.daily_changes(stage_prices(spark, data_dir))
+    return market.daily_changes(_price_histories(spark, data_dir))
 
 
 def sector_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market mart: per day and sector, how much traded and who rose and fell most."""
-    return market.market_summary(stage_prices(spark, data_dir))
+    return market.market_summary(_price_histories(spark, data_dir))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's best and worst mover over all sectors."""
-    return market.market_movers(stage_prices(spark, data_dir))
+    return market.market_movers(_price_histories(spark, data_dir))
 
 
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +60,5 @@ def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_summary(stage_weather(spark, data_dir))
 
 
-# The query that gives each warehouse table's rows.
-TABLE_QUERIES = {
-    "stg_prices": stage_prices,
-    "stg_weather": stage_weather,
-    "stg_indicators": stage_indicators,
-    "market_summary": sector_daily_summary,
-    "weather_summary": weather_daily_summary,
-}
+def _price_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.stage_prices_by_ticker(read_input(spark, data_dir, "raw_prices"))

@@ -1,0 +1,30 @@
+"""Bringing each key's rows together without letting a hot key swamp its task."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with more rows than this is hot. For a daily series that is over a century without repeats.
+HOT_ROWS = 50_000
+
+# Up to this many hot keys are collected and named in a filter.
+MAX_HOT_KEYS = 1000
+
+
+def partition_by_key(
+    rows: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Partition by ``key``, after ``shrink`` has cut the rows of hot keys down to a bounded number.
+
+    Shrinking costs a shuffle of its own, which the other keys are spared. So whatever comes next
+    must give the same result for shrunk rows as for whole ones. The rows of each key are counted
+    right away, and if too many keys are hot, all rows are shrunk.
+    """
+    hot = rows.groupBy(key).count().where(F.col("count") > HOT_ROWS).take(MAX_HOT_KEYS + 1)
+    if len(hot) > MAX_HOT_KEYS:
+        rows = shrink(rows)
+    elif hot:
+        is_hot = F.isnull(key) | F.col(key).isin([row[key] for row in hot if row[key] is not None])
+        rows = rows.where(~is_hot).unionByName(shrink(rows.where(is_hot)))
+    return rows.repartition(key)

@@ -25,6 +25,7 @@ class Failure:
 
     @property
     def message(self) -> str:
+        """One line for whoever is on call."""
         return _MESSAGE % (self.job_name, self.run_id, self.error)
 
 
@@ -35,6 +36,7 @@ def failure_log(warehouse: Warehouse) -> Logbook:
 
 
 def ingest_job_name(feed: str) -> str:
+    """What alerts call a feed's load job, such as ``indicator_ingestion``."""
     return f"{feed.removesuffix('s')}_ingestion"
 
 

@@ -75,6 +75,7 @@ class FeedBuild:
 
     @property
     def failing_checks(self) -> list[str]:
+        """Each check that failed, as ``table.column check``."""
         return [
             f"{table.table_name}.{check.column_name} {check.check_name}"
             for table in self.tables

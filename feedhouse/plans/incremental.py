@@ -138,6 +138,7 @@ class _NextRelease:
         return self[name].only(periods)
 
     def publish(self) -> None:
+        """Show the tables to readers, unless another job has published in the meantime."""
         self._warehouse.publish(self._feed, self._tables, self._as_of, self._based_on)
 
 

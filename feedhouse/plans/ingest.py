@@ -119,11 +119,12 @@ def load_weather(responses: DataFrame, lake: Lake, load_id: str | None = None) -
     A short fallback reply thus erases that day's earlier hours, which ``merge_weather`` avoids.
     Raises ``EmptyFeedError``, with nothing written, if no run has an observed hour.
     """
-    with _chosen_weather(responses) as (replies, runs):
-        days = weather.observed_days(replies)
+    with _parsed_weather(responses) as (replies, runs):
+        offers = weather.day_offers(replies, runs)
+        days = sorted(day for (day,) in offers.select("day").distinct().collect())
         if not days:
             raise EmptyFeedError("no weather run delivered an observation from before its fetch")
-        _replace_weather(weather.newest_per_day(replies), observation_day(), lake, days)
+        _replace_weather(weather.newest_per_day(replies, offers), observation_day(), lake, days)
         return _report_weather(days, runs, lake, load_id)
 
 
@@ -132,19 +133,19 @@ def merge_weather(responses: DataFrame, lake: Lake, load_id: str | None = None)
 
     Runs that failed are reported, and stop nothing.
     """
-    with _chosen_weather(responses) as (replies, runs), cached_tables() as cache:
-        batch = cache(weather.newest_per_hour(replies))
+    with _parsed_weather(responses) as (replies, runs), cached_tables() as cache:
+        batch = cache(weather.newest_per_hour(weather.chosen_replies(replies, runs)))
         days = _replace_weather(batch, F.col("observed_at"), lake)
         return _report_weather(days, runs, lake, load_id)
 
 
 @contextmanager
-def _chosen_weather(responses: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The parsed replies of each run's provider, and the report on all runs."""
+def _parsed_weather(responses: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The parsed replies and the report on their runs."""
     with cached_tables() as cache, scratch_tables(responses.sparkSession) as keep:
         replies = cache(weather.parse_replies(responses))
         runs = keep(weather.run_report(replies))
-        yield weather.chosen_replies(replies, runs), runs
+        yield replies, runs
 
 
 def _replace_weather(

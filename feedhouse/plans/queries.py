@@ -174,7 +174,7 @@ def _table_behind(extract: Extract, spark: SparkSession, data_dir: str) -> DataF
             return recent.newest_market_days(raw, extract.days)
         case "weather_summary":
             return recent.newest_weather_days(raw, extract.days)
-    return models.TABLE_QUERIES[extract.table](spark, data_dir)
+    return models.stage_indicators(spark, data_dir)
 
 
 def refresh_market_feed(spark: SparkSession, data_dir: str) -> DataFrame:

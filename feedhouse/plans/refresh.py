@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.errors import EmptyFeedError, JobFailedError
+from feedhouse.feeds.landed import indicator_inputs, price_inputs
 from feedhouse.functions.temporal import local_now
 from feedhouse.plans import ingest
 from feedhouse.plans.alerts import Failure, failure_log, ingest_job_name
@@ -58,15 +59,16 @@ class FeedSummary:
 
 def ingest_feed(feed: str, data_dir: str, lake: Lake) -> None:
     """Load all of a feed's deliveries from the input tables into the lake."""
-    deliveries = read_input(lake.spark, data_dir, DELIVERY_TABLES[feed])
-    if feed == "prices":
-        catalog = read_input(lake.spark, data_dir, "ticker_catalog")
-        ingest.backfill_prices(deliveries, catalog, None, None, lake)
-    elif feed == "weather":
-        ingest.load_weather(deliveries, lake)
-    else:
-        catalog = read_input(lake.spark, data_dir, "indicator_catalog")
-        ingest.load_indicators(deliveries, catalog, lake)
+    spark = lake.spark
+    match feed:
+        case "prices":
+            ingest.backfill_prices(*price_inputs(spark, data_dir), None, None, lake)
+        case "weather":
+            ingest.load_weather(read_input(spark, data_dir, "weather_responses"), lake)
+        case "indicators":
+            ingest.load_indicators(*indicator_inputs(spark, data_dir), lake)
+        case _:
+            raise ValueError(f"no such feed: {feed}")
 
 
 def last_fetch(spark: SparkSession, feed: str, data_dir: str) -> datetime:
@@ -169,6 +171,7 @@ class _Run:
             time.sleep(self._retry_delay)
 
     def record(self, name: str, error: str, attempt: int = 1, final: bool = True) -> Failure:
+        """Log and store a failure, and send an alert for it if no other attempt follows."""
         failure = Failure(name, self.id, attempt, error)
         log.error("%s", failure.message)
         self._failures.add(**asdict(failure))

@@ -48,7 +48,7 @@ def series_freshness(
     One live series is enough for a table to pass its freshness check, so this finds the others.
     """
 
-    def judge(feed: str, times: DataFrame, catalog: DataFrame, limit: timedelta) -> DataFrame:
+    def assess(feed: str, times: DataFrame, catalog: DataFrame, limit: timedelta) -> DataFrame:
         time = F.col("time").cast("timestamp_ntz")
         past = times.toDF("time", "entity").where(time <= wall_clock(as_of))
         newest = past.groupBy("entity").agg(F.max(time).alias("newest_at"))
@@ -62,8 +62,8 @@ def series_freshness(
 
     price_times = staging.measured_prices(prices).select(*staging.PRICE_KEY)
     weather_times = staging.measured_weather(weather).select(*staging.WEATHER_KEY)
-    return judge("prices", price_times, tickers.select("ticker"), PRICE_FRESHNESS).unionByName(
-        judge("weather", weather_times, cities.select("city"), WEATHER_FRESHNESS)
+    return assess("prices", price_times, tickers.select("ticker"), PRICE_FRESHNESS).unionByName(
+        assess("weather", weather_times, cities.select("city"), WEATHER_FRESHNESS)
     )
 
 

@@ -9,13 +9,14 @@ from feedhouse.feeds.prices import newest_prices, since_first_download
 from feedhouse.functions.temporal import wall_clock
 from feedhouse.models import queries as models
 from feedhouse.models import staging
+from feedhouse.models.tables import unstored_tables
 from feedhouse.operators.combine import stack
 from feedhouse.operators.prefilter import narrow_to_keys
 from feedhouse.quality import audits
 from feedhouse.quality.checks import outcome, report, run_checks
 from feedhouse.quality.suite import catalog_checks, failing_rows, non_positive_close, table_checks
 from feedhouse.scenario import CURRENT_BUILD, FRESHNESS_CLOCKS
-from feedhouse.sources.inputs import read_input
+from feedhouse.sources.inputs import FlatLake, read_input
 from feedhouse.sources.scratch import materialize
 
 
@@ -23,10 +24,10 @@ def _run_suite(
     spark: SparkSession, data_dir: str, only: str | None = None, evidence: str | None = None
 ) -> DataFrame:
     reports = []
-    for table, build in models.TABLE_QUERIES.items():
+    for table, rows in unstored_tables(FlatLake(spark, data_dir)).items():
         checks = [c for c in table_checks(table, CURRENT_BUILD) if only in (None, c.name)]
         if checks:
-            reports.append(run_checks(build(spark, data_dir), table, checks, evidence))
+            reports.append(run_checks(rows, table, checks, evidence))
     return stack(reports)
 
 
@@ -77,9 +78,8 @@ def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and value of each row behind a failing check, to find out what closed a gate."""
-    return stack(
-        failing_rows(build(spark, data_dir), table) for table, build in models.TABLE_QUERIES.items()
-    )
+    tables = unstored_tables(FlatLake(spark, data_dir))
+    return stack(failing_rows(rows, table) for table, rows in tables.items())
 
 
 def check_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def latest_per_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all logged requests for a ticker's history."""
     requests = read_input(spark, data_dir, "api_requests")
-    return history.answer_requests(requests, models.stage_prices(spark, data_dir), history.PRICES)
+    prices = staging.stage_prices_by_ticker(read_input(spark, data_dir, "raw_prices"))
+    return history.answer_requests(requests, prices, history.PRICES)
 
 
 def serve_weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:

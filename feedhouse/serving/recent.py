@@ -46,4 +46,4 @@ def _market_tail(raw: DataFrame, days: int, suffices: Callable[[date], Column])
         tail = materialize(tally.watch(market_summary(prices)))
         if tally.figures() == [True]:
             return tail
-    return materialize(market_summary(staging.stage_prices(raw)))
+    return materialize(market_summary(staging.stage_prices_by_ticker(raw)))

@@ -26,6 +26,7 @@ class FileStore:
         self._fs = self._path(root).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._fs.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -42,9 +43,11 @@ class FileStore:
         return [f"{folder}/{name}" for name in self.names(folder) if name[0] not in "._"]
 
     def size(self, path: str) -> int:
+        """The length of a file in bytes."""
         return self._fs.getFileStatus(self._path(path)).getLen()
 
     def make_folder(self, path: str) -> None:
+        """Make a folder, and any parents that it lacks."""
         self._fs.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
@@ -78,6 +81,7 @@ class FileStore:
             raise
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a short text to a new file, in UTF-8."""
         with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 

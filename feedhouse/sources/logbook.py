@@ -27,6 +27,7 @@ class Logbook:
         self._files.write_json(path, {**entry, "recorded_at": now.isoformat()})
 
     def read(self) -> DataFrame:
+        """All entries so far."""
         if not self._files.exists(self.path):
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.json(self.path, self.schema, mode="FAILFAST")

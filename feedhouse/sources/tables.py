@@ -79,6 +79,7 @@ class PartitionedTable:
         self._journal = f"{path}/_rewrite.json"
 
     def folder(self, period: date) -> str:
+        """Where the rows of a period lie, or would."""
         return f"{self.path}/{self.layout.grain}={period}"
 
     def periods(self) -> list[date]:

@@ -31,6 +31,7 @@ class TableSpec:
 
     @property
     def stored_schema(self) -> StructType:
+        """The columns of the table's files."""
         return record(self.schema, self.bookkeeping)
 
 

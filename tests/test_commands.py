@@ -48,6 +48,11 @@ def test_the_commands_take_a_feed_from_deliveries_to_an_answer(run, capsys):
     ]
 
 
+def test_a_missing_input_fails_the_command_and_is_named(spark, lake, tmp_path, caplog):
+    assert cli.main(["load-weather", "--input", str(tmp_path), "--lake", lake.root]) == 1
+    assert "weather_responses.parquet" in caplog.text
+
+
 def test_the_four_questions_are_answered_as_json_after_a_refresh(run, capsys):
     assert run("refresh", "--as-of", "2026-07-03T00:00") == 0
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedhouse.catalog import QUERIES
+from feedhouse.models.market import market_summary
 from feedhouse.models.staging import stage_weather
 from feedhouse.operators import prefilter
 from feedhouse.quality.queries_sql import CHECK_VIOLATIONS
@@ -52,13 +53,20 @@ def test_plans_hold_when_no_table_is_small(spark, name):
     assert name in TOP_K or not re.search(window_over_everything, plan)
 
 
-def test_the_market_mart_drops_repeats_before_its_first_of_three_shuffles(spark):
-    plan = query_plan(spark, "sector_daily_summary")
+def test_plain_staging_drops_repeats_before_the_first_of_the_marts_three_shuffles(spark):
+    plan = plan_of(market_summary(QUERIES["stage_prices"](spark, sample_dir("sf0.001"))))
     assert plan.count("hashpartitioning") == 3
     assert plan.index("partial_max(struct(") < plan.index("hashpartitioning")
     assert "IsNotNull(close)" in plan and "landed_at" not in plan
 
 
+def test_staging_by_ticker_shares_its_shuffle_and_sort_with_the_marts_window(spark):
+    plan = query_plan(spark, "sector_daily_summary")
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["ticker", "trade_date"]
+    assert len(re.findall(r"Arguments: \[ticker#\d+ ASC", plan)) == 1
+    assert "IsNotNull(close)" in plan and "landed_at" not in plan
+
+
 def test_a_history_is_filtered_in_the_scan_and_never_fully_sorted(spark):
     plan = query_plan(spark, "ticker_history")
     assert "EqualTo(ticker,ZOQAV.SR)" in plan and "TakeOrderedAndProject" in plan

@@ -29,7 +29,7 @@ HOT_QUERIES = [
 @pytest.fixture(scope="module")
 def hot_dir(spark, tmp_path_factory):
     """The sample tables, with one ticker's day and one city's hour landed over and over."""
-    sample, folder = sample_dir("sf0.01"), tmp_path_factory.mktemp("hot")
+    sample, folder = sample_dir("sf0.1"), tmp_path_factory.mktemp("hot")
     revised = F.rand(1) * 50
     hot_rows = {
         "raw_prices": dict(trade_date=F.lit(day(1)), ticker=F.lit("ZOQAV.SR"), close=revised),
