@@ -32,13 +32,14 @@ ARGUMENTS = {
     "--end": dict(type=date.fromisoformat, help="last day, included (default: the latest)"),
     "--resume": dict(metavar="NAME", help="record progress under NAME and skip its completed days"),
     "--merge": dict(action="store_true", help="upsert single hours instead of replacing city-days"),
-    # Builds and releases
+    # Builds, releases and exports
     "feed": dict(choices=FEEDS),
     "mart_feed": dict(choices=["prices", "weather"]),
     "--feeds": dict(nargs="+", choices=FEEDS, default=FEEDS, help="feeds to build (default: all)"),
     "--as-of": dict(type=datetime.fromisoformat, help="local time of the build (default: now)"),
     "--release": dict(required=True, type=int, help="number of the release to go back to"),
     "--keep": dict(type=int, default=3, help="releases to keep per feed (default: %(default)s)"),
+    "--in-parts": dict(action="store_true", help="write folders of JSON Lines, not single arrays"),
     # Streams
     "stream": dict(choices=list(streams.STREAM_INPUTS)),
     "--landing": dict(required=True, help="folder in which Parquet files keep arriving"),
@@ -67,7 +68,7 @@ COMMANDS = {
     "catch-up": (building.catch_up, "mart_feed --lake --warehouse --as-of"),
     "quarantine": (building.quarantine_prices, "--lake --warehouse --as-of"),
     "restore": (building.restore, "feed --warehouse --release"),
-    "export": (building.export_dashboard, "--warehouse --export"),
+    "export": (building.export_dashboard, "--warehouse --export --in-parts"),
     "refresh": (building.refresh_all, "--input --lake --warehouse --export --as-of"),
     "stream": (
         streams.run_stream,

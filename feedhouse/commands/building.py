@@ -42,7 +42,7 @@ def restore(spark: SparkSession, args: Namespace) -> int:
 
 def export_dashboard(spark: SparkSession, args: Namespace) -> int:
     """Write the dashboard's JSON files from the published tables."""
-    export.export_dashboard(Warehouse(spark, args.warehouse), args.export)
+    export.export_dashboard(Warehouse(spark, args.warehouse), args.export, in_parts=args.in_parts)
     return 0
 
 

@@ -76,6 +76,12 @@ def _parse_primary(body: Column) -> Column:
 
 
 def _parse_fallback(body: Column, fallback_hours: int) -> Column:
+    def parse_entry(text: Column, index: Column) -> Column:
+        # As text, an object looks the same as a string that spells one, but that needs escapes.
+        path = F.format_string("$.properties.timeseries[%d].time", index)
+        has_time = F.call_function("get_json_object", body, path).isNotNull()
+        return F.when(~body.contains("\\") | has_time, parse_whole(text, FALLBACK_ENTRY))
+
     def read(entry: Column) -> Column:
         details = entry["data"]["instant"]["details"]
         return F.struct(zoned_text_to_local(entry["time"]).alias("time"), details.alias("details"))
@@ -102,5 +108,4 @@ def _parse_fallback(body: Column, fallback_hours: int) -> Column:
 
     # Entries stay text until they are cut down, so the shape of later ones does not matter.
     texts = F.slice(parse_whole(body, FALLBACK_BODY)["properties"]["timeseries"], 1, fallback_hours)
-    entries = F.transform(texts, lambda text: parse_whole(text, FALLBACK_ENTRY))
-    return let(F.transform(entries, read), check)
+    return let(F.transform(F.transform(texts, parse_entry), read), check)

@@ -13,7 +13,12 @@ from feedhouse.schemas import LONG, TEXT, record
 from feedhouse.serving.extracts import EXTRACTS, Extract
 from feedhouse.session import side_by_side
 from feedhouse.sources.files import FileStore
-from feedhouse.sources.json_array import read_json_array, record_fields, write_json_array
+from feedhouse.sources.json_array import (
+    read_json_array,
+    record_fields,
+    write_json_array,
+    write_json_parts,
+)
 from feedhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,18 +30,20 @@ _MANIFEST = record(updated_at=TEXT, row_counts=MapType(TEXT, LONG), source=TEXT)
 
 
 def export_dashboard(
-    warehouse: Warehouse, folder: str, source: str = SOURCE_LABEL
+    warehouse: Warehouse, folder: str, source: str = SOURCE_LABEL, in_parts: bool = False
 ) -> dict[str, int]:
     """Write each extract of the published tables, and return the records per file.
 
     A table that was never published gives an empty array. The manifest comes last, so it never
-    announces files that are not there yet.
+    announces files that are not there yet. Extracts that have outgrown a single file are written
+    ``in_parts``, each as a folder ``<name>.jsonl``.
     """
     spark = warehouse.spark
 
     def write(extract: Extract) -> tuple[str, int]:
-        path = f"{folder}/{extract.file_name}"
-        return extract.file_name, write_json_array(extract.read(warehouse), extract.order(), path)
+        name = extract.file_name.replace(".json", ".jsonl") if in_parts else extract.file_name
+        writer = write_json_parts if in_parts else write_json_array
+        return name, writer(extract.read(warehouse), extract.order(), f"{folder}/{name}")
 
     counts = dict(side_by_side(spark, write, EXTRACTS))
     write_manifest(spark, folder, counts, source)

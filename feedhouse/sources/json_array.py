@@ -39,6 +39,17 @@ def write_json_array(rows: DataFrame, order: Sequence[Column | str], path: str)
     return count
 
 
+def write_json_parts(rows: DataFrame, order: Sequence[Column | str], folder: str) -> int:
+    """Write ``rows`` as a folder of JSON Lines files whose names follow ``order``, and count them.
+
+    Unlike a single array this has no serial step on any file system, however many rows there are.
+    """
+    tally = Tally(F.count("*"))
+    tally.watch(rows.orderBy(*order)).write.options(**_RENDERING).json(folder, mode="overwrite")
+    (count,) = tally.figures()
+    return count
+
+
 def _writing_order(part_name: str) -> tuple[int, int, str]:
     """Order ``part-<task>-<job>-c<file>`` names by number, however many digits they run to."""
     return int(part_name.split("-")[1]), len(part_name), part_name

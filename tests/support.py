@@ -28,6 +28,8 @@ SPARK_TYPES = {
 def local_session() -> SparkSession:
     """The session of all tests."""
     for_tests = {
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[8,2]",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
         # On small tables the JVM's optimising compiler costs more time than it saves.

@@ -71,6 +71,19 @@ def test_the_four_questions_are_answered_as_json_after_a_refresh(run, capsys):
     ]
 
 
+def test_an_export_in_parts_holds_the_same_records_as_the_single_files(run, tmp_path):
+    assert run("load-indicators") == 0
+    assert run("build", "--feeds", "indicators", "--as-of", "2026-07-03T16:00") == 0
+    assert run("export") == run("export", "--in-parts") == 0
+
+    folder = tmp_path / "export"
+    parts = sorted((folder / "econ.jsonl").glob("part-*"))
+    records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    assert records and records == json.loads((folder / "econ.json").read_text())
+    counts = json.loads((folder / "meta.json").read_text())["row_counts"]
+    assert counts == {"market_summary.jsonl": 0, "weather_daily.jsonl": 0, "econ.jsonl": 1}
+
+
 def test_a_catch_up_can_be_taken_back(run, warehouse, capsys):
     assert run("load-weather") == 0
     assert run("catch-up", "weather", "--as-of", "2026-07-01T00:00") == 0

@@ -123,7 +123,7 @@ def test_fallback_entries_are_cut_to_three_before_any_is_skipped(spark):
         ),
         fallback_entry("2026-07-03T22:00:00Z", air_temperature=None, wind_speed=None),
         fallback_entry("2026-07-03T23:00:00Z", air_temperature=40),
-        fallback_entry("no time", air_temperature="warm"),
+        fallback_entry("no time", air_temperature='"warm"'),
     )
     hours = weather.hourly_rows(weather_replies(spark, [weather_reply(body, provider="fallback")]))
     assert_same_rows(
@@ -139,6 +139,7 @@ def test_a_flawed_fallback_reply_gives_no_rows_and_says_why(spark):
         '{"properties": {"timeseries": {}}}': "malformed_body",
         fallback_body(good, {"time": good["time"]}): "malformed_entry",
         fallback_body(good, None): "malformed_entry",
+        fallback_body(good, json.dumps(good)): "malformed_entry",
         fallback_body(good, fallback_entry(at(1), symbol="sun")): "malformed_entry",
         fallback_body(good, fallback_entry("noon")): "invalid_time",
         fallback_body(): None,

@@ -1,8 +1,11 @@
 import shutil
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from feedhouse.errors import NotFoundError, WarehouseNotBuiltError
+from feedhouse.sources.tally import Tally
 from tests.rows import at, day, indicator, price, reading, table
 from tests.support import assert_same_rows, data_files
 
@@ -43,6 +46,19 @@ def test_readers_see_a_draft_only_once_it_is_published(spark, warehouse):
     assert opened_earlier.first().value == 1.0
 
 
+def test_tasks_that_die_halfway_are_neither_stored_nor_counted_twice(spark, warehouse):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made up for this test")
+            yield batch
+
+    years = spark.range(60_000, numPartitions=2).toDF("year")
+    tally = Tally(F.count("*"), F.count_if(F.col("year") < 1960))
+    draft = warehouse.draft("stg_indicators", years.mapInArrow(die_once, years.schema), tally)
+    assert tally.figures() == [60_000, 1960] and draft.read().count() == 60_000
+
+
 def test_an_update_shares_untouched_days_and_leaves_the_earlier_state_whole(warehouse, states):
     first, _ = states
     published = warehouse.table("stg_weather")
