@@ -1,6 +1,6 @@
 """Wide price downloads, with one column per field and ticker, reshaped into tidy rows."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +8,28 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.arrays import runs_of
 from feedhouse.functions.numeric import nan_to_null
+from feedhouse.functions.temporal import wall_clock
 from feedhouse.operators.dedup import keep_newest_delivery
-from feedhouse.schemas import PRICE_MEASURES, PRICES
+from feedhouse.schemas import PRICE_DOWNLOADS, PRICE_MEASURES, PRICES
+
+
+def as_download(wide: DataFrame, download_id: int, fetched_at: datetime) -> DataFrame:
+    """Make a table with a ``Date`` and columns ``<field>__<ticker>`` into a download to be loaded.
+
+    Each line becomes a frame of its own under the same id, so the table is never gathered.
+    """
+    names = [name for name in wide.columns if "__" in name]
+    entries = [F.struct(*map(F.lit, name.split("__", 1))) for name in names]
+    day = F.col("Date").cast("date")
+    line = F.struct(day, F.array(*(F.col(f"`{name}`").cast("double") for name in names)))
+    return wide.select(
+        F.lit(download_id).cast("long").alias("download_id"),
+        wall_clock(fetched_at).alias("fetched_at"),
+        day.alias("start_date"),
+        day.alias("end_date"),
+        F.array(*entries).cast(PRICE_DOWNLOADS["header"].dataType).alias("header"),
+        F.array(line).cast(PRICE_DOWNLOADS["frame"].dataType).alias("frame"),
+    )
 
 
 def unpivot(downloads: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:

@@ -122,13 +122,18 @@ def build_feed(feed: str, lake: RawFeeds, warehouse: Warehouse, as_of: datetime)
     return build
 
 
-def publish_unchecked(feed: str, raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
-    """Build a feed's tables from ``raw`` and publish them together, with no gate."""
+def draft_unchecked(feed: str, raw: DataFrame, warehouse: Warehouse) -> dict[str, TableState]:
+    """Write a feed's tables from ``raw``, with no checks, and return them by name."""
     drafts, rows = {}, raw
     for name, model in MODELS[feed].items():
         drafts[name] = warehouse.draft(name, model(rows))
         rows = drafts[name].read()
-    warehouse.publish(feed, drafts, as_of)
+    return drafts
+
+
+def publish_unchecked(feed: str, raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
+    """Build a feed's tables from ``raw`` and publish them together, with no gate."""
+    warehouse.publish(feed, draft_unchecked(feed, raw, warehouse), as_of)
 
 
 def _draft_and_check(

@@ -36,12 +36,13 @@ def export_dashboard(
 
     A table that was never published gives an empty array. The manifest comes last, so it never
     announces files that are not there yet. Extracts that have outgrown a single file are written
-    ``in_parts``, each as a folder ``<name>.jsonl``.
+    ``in_parts``: each to a new folder of JSON Lines, which the manifest names.
     """
     spark = warehouse.spark
+    parts = f"parts/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
 
     def write(extract: Extract) -> tuple[str, int]:
-        name = extract.file_name.replace(".json", ".jsonl") if in_parts else extract.file_name
+        name = f"{parts}/{extract.table}" if in_parts else extract.file_name
         writer = write_json_parts if in_parts else write_json_array
         return name, writer(extract.read(warehouse), extract.order(), f"{folder}/{name}")
 

@@ -8,17 +8,17 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from feedhouse.functions.numeric import is_measured
-from feedhouse.plans.build import publish_unchecked
-from feedhouse.schemas import RAW_PRICES, TEXT, record
-from feedhouse.sources.tables import SnapshotTable
+from feedhouse.plans.build import draft_unchecked
 from feedhouse.sources.tally import Tally
+from feedhouse.sources.versions import TableState
 from feedhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_TABLE = "quarantined_prices"
+
 
 @dataclass(frozen=True)
 class Triage:
@@ -37,10 +37,9 @@ def _rules() -> dict[str, Column]:
     }
 
 
-def quarantine_table(warehouse: Warehouse) -> SnapshotTable:
-    """The raw prices that the last recovery set aside, each with all the rules it breaks."""
-    schema = record(RAW_PRICES, broken_rules=ArrayType(TEXT))
-    return SnapshotTable(warehouse.spark, f"{warehouse.root}/quarantine/prices", schema)
+def quarantine_table(warehouse: Warehouse) -> TableState:
+    """The raw prices that the published tables leave out, each with all the rules it breaks."""
+    return warehouse.published("prices").get(_TABLE, warehouse.blank(_TABLE))
 
 
 def quarantine_and_build(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> Triage:
@@ -55,8 +54,9 @@ def quarantine_and_build(raw: DataFrame, warehouse: Warehouse, as_of: datetime)
     names = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
     tally = Tally(F.count_if(~measured), F.count_if(corrupt), F.count_if(sound))
     set_aside = tally.watch(raw).where(corrupt).withColumn("broken_rules", names)
-    quarantine_table(warehouse).overwrite(set_aside)
-    publish_unchecked("prices", raw.where(sound), warehouse, as_of)
+    quarantined = warehouse.draft(_TABLE, set_aside)
+    tables = draft_unchecked("prices", raw.where(sound), warehouse)
+    warehouse.publish("prices", {**tables, _TABLE: quarantined}, as_of)
 
     triage = Triage(*tally.figures())
     log.info("prices: %s", triage)

@@ -95,6 +95,7 @@ STG_PRICES = record(
     close_price=DOUBLE,
     volume=LONG,
 )
+QUARANTINED_PRICES = record(RAW_PRICES, broken_rules=ArrayType(TEXT))
 CLOSES = record(trade_date=DATE, ticker=TEXT, close_price=DOUBLE)
 STG_WEATHER = WEATHER
 STG_INDICATORS = record(indicator_code=TEXT, indicator_name=TEXT, year=INT, value=DOUBLE)

@@ -40,12 +40,12 @@ def write_json_array(rows: DataFrame, order: Sequence[Column | str], path: str)
 
 
 def write_json_parts(rows: DataFrame, order: Sequence[Column | str], folder: str) -> int:
-    """Write ``rows`` as a folder of JSON Lines files whose names follow ``order``, and count them.
+    """Write ``rows`` as a new folder of JSON Lines files, named in ``order``, and count them.
 
     Unlike a single array this has no serial step on any file system, however many rows there are.
     """
     tally = Tally(F.count("*"))
-    tally.watch(rows.orderBy(*order)).write.options(**_RENDERING).json(folder, mode="overwrite")
+    tally.watch(rows.orderBy(*order)).write.options(**_RENDERING).json(folder)
     (count,) = tally.figures()
     return count
 

@@ -43,8 +43,12 @@ TABLES = {
     "stg_indicators": TableSpec("indicators", schemas.STG_INDICATORS),
 }
 
-# Incremental price updates keep one more for themselves.
-_ALL_TABLES = {**TABLES, "month_closes": TableSpec("prices", schemas.CLOSES, PRICE_LAYOUT)}
+# Incremental updates and the quarantine job each keep one more beside them.
+_ALL_TABLES = {
+    **TABLES,
+    "month_closes": TableSpec("prices", schemas.CLOSES, PRICE_LAYOUT),
+    "quarantined_prices": TableSpec("prices", schemas.QUARANTINED_PRICES),
+}
 
 
 @dataclass(frozen=True)

@@ -77,11 +77,11 @@ def test_an_export_in_parts_holds_the_same_records_as_the_single_files(run, tmp_
     assert run("export") == run("export", "--in-parts") == 0
 
     folder = tmp_path / "export"
-    parts = sorted((folder / "econ.jsonl").glob("part-*"))
+    counts = json.loads((folder / "meta.json").read_text())["row_counts"]
+    assert list(counts.values()) == [0, 0, 1]
+    parts = [part for name in counts for part in sorted((folder / name).glob("part-*"))]
     records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert records and records == json.loads((folder / "econ.json").read_text())
-    counts = json.loads((folder / "meta.json").read_text())["row_counts"]
-    assert counts == {"market_summary.jsonl": 0, "weather_daily.jsonl": 0, "econ.jsonl": 1}
 
 
 def test_a_catch_up_can_be_taken_back(run, warehouse, capsys):

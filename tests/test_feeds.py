@@ -4,7 +4,8 @@ import json
 
 from feedhouse.feeds import indicators, prices, weather
 from feedhouse.feeds.replies import report_unusable
-from feedhouse.schemas import WEATHER_MEASURES
+from feedhouse.schemas import DATE, DOUBLE, LONG, WEATHER_MEASURES, record
+from feedhouse.session import small_frame
 from tests import rows
 from tests.rows import (
     NAN,
@@ -69,6 +70,22 @@ def test_a_frame_of_thousands_of_tickers_is_unpivoted(spark):
     assert_same_rows(result.select("ticker", "open", "close"), expected)
 
 
+def test_a_table_with_a_column_per_field_and_ticker_loads_like_a_download(spark):
+    columns = {"Date": DATE, "Close__A.SR": DOUBLE, "Close__B.SR": DOUBLE, "Volume__A.SR": LONG}
+    wide = small_frame(spark, [(day(1), None, 5.0, 1), (day(2), 11.0, 6.0, 7)], record(**columns))
+    catalog = table(spark, "ticker_catalog", [*rows.TICKERS, ("ABSENT", "Ash", "Fuels")])
+
+    def loaded(frame):
+        tidy = prices.newest_prices(prices.as_download(frame, 1, at(3)), catalog)
+        return tidy.select("trade_date", "company", "close", "volume")
+
+    assert_same_rows(
+        loaded(wide),
+        [(day(1), "Birch", 5.0, None), (day(2), "Birch", 6.0, None), (day(2), "Alder", 11.0, 7.0)],
+    )
+    assert loaded(wide.select("Date")).isEmpty() and loaded(wide.limit(0)).isEmpty()
+
+
 def test_the_newest_download_that_has_a_close_wins(spark):
     downloads = [
         rows.download(9, at(2), {1: {"A.SR": 1.0, "B.SR": 1.0, "UNLISTED": 1.0}}),
