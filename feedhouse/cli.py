@@ -48,6 +48,7 @@ ARGUMENTS = {
     "--catalogs": dict(help="folder with ticker_catalog.parquet, which the prices stream needs"),
     "--every": dict(metavar="INTERVAL", help="keep running, e.g. '5 minutes' (default: catch up)"),
     "--batch-bytes": dict(type=int, help="cut a backlog into batches of about this size"),
+    "--state-partitions": dict(type=int, help="for dedup and monitor; fixed by the first start"),
     # Questions
     "lookup": dict(help="the ticker or city, in any case"),
     "--limit": dict(type=int, help="rows wanted, up to the question's cap"),
@@ -72,7 +73,8 @@ COMMANDS = {
     "refresh": (building.refresh_all, "--input --lake --warehouse --export --as-of"),
     "stream": (
         streams.run_stream,
-        "stream --landing --checkpoint --target --catalogs --every --batch-bytes",
+        "stream --landing --checkpoint --target --catalogs --every --batch-bytes"
+        " --state-partitions",
     ),
     "market": (reading.market_summary, "--warehouse --limit"),
     "prices": (reading.ticker_history, "lookup --warehouse --limit"),

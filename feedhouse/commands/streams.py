@@ -27,7 +27,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> int:
     """Run a streaming job over a landing folder."""
     schema = INPUT_SCHEMAS[STREAM_INPUTS[args.stream]]
     landed = read_landing(spark, args.landing, schema, args.batch_bytes)
-    resume(_job(spark, landed, args), args.checkpoint, args.every)
+    resume(_job(spark, landed, args), args.checkpoint, args.every, args.state_partitions)
     return 0
 
 

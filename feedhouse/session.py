@@ -4,8 +4,10 @@ No result depends on the settings made here, so the library runs just as well in
 someone else has started, whatever its time zone.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -29,6 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session on whatever cluster ``spark-submit`` has chosen."""
@@ -50,6 +54,23 @@ def start_local_session(cores: int, settings: Mapping[str, str] | None = None) -
     return start_session({**local, **(settings or {})})
 
 
+@contextmanager
+def brief_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that Spark reads just once, as a cache or a stream is set up, for that call.
+
+    Other threads share the session, so use it only for settings on which no result depends.
+    """
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key) for key in values}
+        try:
+            for key, value in values.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows held in Python. Going through Arrow starts no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.errors import FeedhouseError
+from feedhouse.session import brief_settings
 from feedhouse.sources.files import FileStore
 
 
@@ -59,7 +60,10 @@ def cached_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
         def cache(rows: DataFrame) -> DataFrame:
             cleanup.callback(rows.unpersist)
-            return rows.persist()
+            # Otherwise a cache has every shuffle partition, however few rows it holds.
+            coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+            with brief_settings(rows.sparkSession, coalescing):
+                return rows.persist()
 
         yield cache
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from feedhouse.session import side_by_side
+from feedhouse.session import brief_settings, side_by_side
 from feedhouse.sources.files import FileStore
 from feedhouse.sources.scratch import work_folder
 
@@ -26,14 +26,30 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def resume(job: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
-    """Run a job from its checkpoint until it has caught up, or on and on ``every`` interval."""
+def resume(
+    job: DataStreamWriter,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> None:
+    """Run a job from its checkpoint until it has caught up, or on and on ``every`` interval.
+
+    A job with state commits each of its ``state_partitions`` in every batch, and keeps the number
+    that it was first started with. By default that is the session's number of shuffle partitions.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    job.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with brief_settings(SparkSession.active(), sizing):
+        query = job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query.awaitTermination()
 
 
 def replay(
-    rows: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3
+    rows: DataFrame,
+    order: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    deliveries: int = 3,
+    state_partitions: int | None = None,
 ) -> None:
     """Feed a stored table to a streaming job in a few deliveries of similar size.
 
@@ -54,7 +70,8 @@ def replay(
     files.make_folder(landing)
     for index in range(len(slices)):
         files.move(f"{held}/{index}", f"{landing}/{index}")
-        resume(job(read_landing(spark, landing, rows.schema)), f"{folder}/checkpoint")
+        stream = read_landing(spark, landing, rows.schema)
+        resume(job(stream), f"{folder}/checkpoint", state_partitions=state_partitions)
 
 
 def _slices(rows: DataFrame, order: str, count: int) -> list[Column]:

@@ -1,5 +1,7 @@
 """The streaming jobs, each fed an input table in several deliveries with a restart between them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def stream_load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price lake after all downloads streamed in by id, which is not their order in time."""
     downloads, catalog = price_inputs(spark, data_dir)
     lake = Lake.temporary(spark)
-    replay(downloads, "download_id", lambda stream: jobs.load_prices(stream, catalog, lake))
+    replay(downloads, "download_id", partial(jobs.load_prices, catalog=catalog, lake=lake))
     return lake.prices.read().select("download_id", *PRICES.names)
 
 
@@ -25,7 +27,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather lake after all runs streamed in, with the provider and fetch behind each hour."""
     responses = read_input(spark, data_dir, "weather_responses")
     lake = Lake.temporary(spark)
-    replay(responses, "run_id", lambda stream: jobs.load_weather(stream, lake))
+    replay(responses, "run_id", partial(jobs.load_weather, lake=lake))
     fetched_at = F.col("landed_at").alias("fetched_at")
     return lake.weather.read().select(*WEATHER.names, "source", fetched_at)
 
@@ -34,7 +36,8 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's observation time once, from the raw weather streamed in as it landed."""
     raw = read_input(spark, data_dir, "raw_weather")
     path = work_folder(spark, "hours")
-    replay(raw, "landed_at", lambda stream: jobs.deduplicate_weather(stream, path))
+    job = partial(jobs.deduplicate_weather, path=path)
+    replay(raw, "landed_at", job, state_partitions=spark.sparkContext.defaultParallelism)
     return spark.read.schema(WEATHER).parquet(path).select(*WEATHER.names)
 
 
@@ -42,7 +45,7 @@ def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather mart kept current while the raw weather streamed in as it landed."""
     raw = read_input(spark, data_dir, "raw_weather")
     warehouse = Warehouse.temporary(spark)
-    replay(raw, "landed_at", lambda stream: jobs.maintain_weather_mart(stream, warehouse))
+    replay(raw, "landed_at", partial(jobs.maintain_weather_mart, warehouse=warehouse))
     return warehouse.read_or_empty("weather_summary")
 
 
@@ -50,7 +53,7 @@ def stream_sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market mart kept current while the raw prices, late ones too, streamed in."""
     raw = read_input(spark, data_dir, "raw_prices")
     warehouse = Warehouse.temporary(spark)
-    replay(raw, "landed_at", lambda stream: jobs.maintain_market_mart(stream, warehouse))
+    replay(raw, "landed_at", partial(jobs.maintain_market_mart, warehouse=warehouse))
     return warehouse.read_or_empty("market_summary")
 
 
@@ -58,5 +61,6 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly report on arriving weather, kept while the raw weather streamed in."""
     raw = read_input(spark, data_dir, "raw_weather")
     report = jobs.arrival_report(spark, work_folder(spark, "arrivals"))
-    replay(raw, "landed_at", lambda stream: jobs.monitor_weather(stream, report))
+    # The state is one row per hour, whatever the number of cities.
+    replay(raw, "landed_at", partial(jobs.monitor_weather, report=report), state_partitions=2)
     return report.read()

@@ -12,7 +12,7 @@ from feedhouse.schemas import DATE, DOUBLE, TEXT, record
 from feedhouse.session import small_frame
 from feedhouse.sources import json_array
 from feedhouse.sources.drift import paths_by_stored_schema, read_drifting_parquet
-from feedhouse.sources.scratch import scratch_tables, shared_root
+from feedhouse.sources.scratch import cached_tables, scratch_tables, shared_root
 from feedhouse.sources.tables import Layout, PartitionedTable
 from tests.rows import day
 from tests.support import Stopped, assert_same_rows, data_files, settings
@@ -83,6 +83,16 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert not path.exists()
 
 
+def test_a_small_cache_is_coalesced_and_then_dropped_leaving_the_session_as_it_was(spark):
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(setting)
+    with cached_tables() as cache:
+        rows = cache(spark.range(99).groupBy(F.col("id") % 50).count())
+        assert spark.conf.get(setting) == before
+        assert rows.select(F.spark_partition_id()).distinct().count() == 1
+    assert not rows.storageLevel.useMemory
+
+
 def test_files_of_any_stored_type_are_read_into_one_schema(spark, tmp_path):
     root = tmp_path / "a lake"
     volumes = {"1/a": [2**40], "1/b": [3], "2/a": [0.5], "3/a": [4], "3/b": [1.5], "4/a": [None]}
