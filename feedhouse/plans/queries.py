@@ -143,7 +143,10 @@ def _changes_since_previous_build(spark: SparkSession, data_dir: str, feed: str)
 
 
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of the dashboard's three JSON files, exported with no gate and read back."""
+    """Every field of the dashboard's three JSON files, exported with no gate and read back.
+
+    The warehouse in between gets only as much of each mart as the export can reach.
+    """
     warehouse, folder = Warehouse.temporary(spark), work_folder(spark, "export")
 
     def publish(extract: Extract) -> None:

@@ -137,7 +137,8 @@ def dense_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def localize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display name of every sector, company and city in English, Arabic and French.
 
-    There are no French labels, so that language shows the fallback to English.
+    There are no French labels, so that language shows the fallback to English. Staging can drop a
+    company's name with its losing repeats, but never a city's, so the weather is left unstaged.
     """
     return dashboard.display_names(
         models.stage_prices(spark, data_dir),
