@@ -14,7 +14,12 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse import schemas
-from feedhouse.errors import NotFoundError, ReleaseConflictError, WarehouseNotBuiltError
+from feedhouse.errors import (
+    InvalidRequestError,
+    NotFoundError,
+    ReleaseConflictError,
+    WarehouseNotBuiltError,
+)
 from feedhouse.sources.files import FileStore
 from feedhouse.sources.scratch import work_folder
 from feedhouse.sources.tables import Layout
@@ -162,7 +167,7 @@ class Warehouse:
         while no job is writing.
         """
         if keep_releases < 1:
-            raise ValueError("the newest release has to be kept")
+            raise InvalidRequestError("the newest release has to be kept")
         used = {
             folder
             for feed in _feeds()

@@ -31,7 +31,8 @@ def append_batches(updates: DataFrame, path: str) -> DataStreamWriter:
     """Append a stream in update mode, which Spark's file sink refuses, to a Parquet table.
 
     Each micro-batch becomes a folder ``batch=<id>`` by one rename. A batch that is run again after
-    a stop finds its folder there, and leaves it as readers may already have seen it.
+    a stop finds its folder there, and leaves it as readers may already have seen it. A stream with
+    a new checkpoint counts its batches from zero again, and so needs a new ``path``.
     """
     files = FileStore(updates.sparkSession, path)
 

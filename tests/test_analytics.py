@@ -16,7 +16,7 @@ from feedhouse.models.staging import stage_prices
 from feedhouse.models.weather import weather_summary
 from feedhouse.scenario import HOLDOUT_START
 from feedhouse.sources.inputs import read_input
-from tests.rows import at, day, price, reading, table
+from tests.rows import INF, NAN, at, day, input_folder, price, reading, table
 from tests.support import assert_same_rows, run_sql, sample_dir
 
 SAMPLES = ["sf0.001", "sf0.01"]
@@ -39,6 +39,27 @@ def test_change_quantiles_are_own_values_close_to_their_rank(spark):
             assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
+def test_quantiles_of_a_few_changes_are_exact_and_null_is_a_sector(spark, tmp_path):
+    raw = [price(1, f"T{n}", 128.0) for n in range(10)]
+    raw += [price(2, f"T{n}", 128.0 + 32 * n) for n in range(9)] * 2
+    raw += [price(2, "T9", 64.0, sector=None), price(3, "T9", NAN)]
+    assert_same_rows(
+        queries.approx_change_quantiles(spark, input_folder(tmp_path, raw_prices=raw)),
+        [("Fuels", 9, 0.0, 50.0, 100.0, 150.0, 200.0), (None, 1, *[-50.0] * 5)],
+    )
+
+
+def test_coverage_of_a_few_rows_is_exact_and_skips_unmeasured_ones(spark, tmp_path):
+    raw = [reading(at(1), city) for city in ("aden", "aden", "Aden", "")]
+    raw += [reading(at(1, 0.5)), reading(at(2)), reading(at(3), temperature=NAN)]
+    assert_same_rows(
+        queries.approx_weather_coverage(spark, input_folder(tmp_path / "few", raw_weather=raw)),
+        [("2026-07-01", 5, 3, 4), ("2026-07-02", 1, 1, 1), ("all", 6, 3, 5)],
+    )
+    nothing = queries.approx_weather_coverage(spark, input_folder(tmp_path / "none"))
+    assert_same_rows(nothing, [("all", 0, 0, 0)])
+
+
 def test_coverage_is_close_and_unmoved_by_repeats_or_order(spark):
     data_dir = sample_dir("sf0.1")
     exact = f"""
@@ -108,6 +129,36 @@ def test_climate_groups_are_no_looser_than_temperature_quartiles(spark, sample):
     assert scatter(learned) <= scatter(4 * np.arange(len(cities)) // len(cities))
 
 
+def test_planted_climates_are_found_among_cities_with_enough_plausible_hours(spark, tmp_path):
+    climates = {"a": (20.0, 10.0), "b": (21.0, 90.0), "c": (40.0, 10.0), "d": (41.0, 90.0)}
+    raw = [
+        reading(at(1, hour), f"{name}{twin}", temperature + twin / 10, humidity)
+        for name, (temperature, humidity) in climates.items()
+        for twin in (1, 2)
+        for hour in range(24)
+    ]
+    raw += [reading(at(1, hour), "short") for hour in range(23)] * 2
+    for city in ("a1", "short"):
+        raw += [reading(at(2), city, 99.0), reading(at(3), city, humidity=None)]
+        raw += [reading(at(4), city, wind=INF)]
+
+    cities = queries.city_climate_clusters(spark, input_folder(tmp_path, raw_weather=raw)).collect()
+    groups = [sorted(row.city for row in cities if row.cluster_id == n) for n in range(4)]
+    assert sorted(groups) == [[f"{name}1", f"{name}2"] for name in climates]
+    assert min(cities)[1:4] == pytest.approx((20.1, 10.0, 5.0))
+
+
+def test_a_pure_daily_cycle_is_forecast_exactly_for_cities_with_two_days(spark, tmp_path):
+    raw = [reading(at(n, hour), temperature=20.0 + hour) for n in (-1, 0, 1) for hour in range(20)]
+    raw += [reading(at(-2, 5), temperature=99.0), reading(at(1, 5), temperature=NAN)]
+    raw += [reading(at(0, hour), "new") for hour in range(1, 50)]
+    raw += [reading(at(2, 5), temperature=26.0), reading(at(2, 22)), reading(at(3), "aden", 61.0)]
+    assert_same_rows(
+        queries.forecast_hourly_temperature(spark, input_folder(tmp_path, raw_weather=raw)),
+        [("aden", at(2, 5), 26.0, 29.5, 25.0), ("aden", at(2, 22), 30.0, 29.5, 29.5)],
+    )
+
+
 @pytest.mark.parametrize("sample", SAMPLES)
 def test_the_forecast_beats_the_city_mean_on_the_held_out_day(spark, sample):
     data_dir = sample_dir(sample)

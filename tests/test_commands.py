@@ -6,7 +6,7 @@ import pytest
 
 from feedhouse import cli
 from tests import rows
-from tests.rows import at, reading
+from tests.rows import at, day, price, reading
 
 
 @pytest.fixture
@@ -91,12 +91,38 @@ def test_a_catch_up_can_be_taken_back(run, warehouse, capsys):
     assert run("catch-up", "weather") == 0
     assert capsys.readouterr().out == ""
 
-    taken_back = {table.folder(rows.day(2)) for table in warehouse.published("weather").values()}
+    taken_back = {table.folder(day(2)) for table in warehouse.published("weather").values()}
+    assert run("unused", "--keep", "0") == 1
     assert run("restore", "weather", "--release", "1") == run("unused", "--keep", "1") == 0
     unused = capsys.readouterr().out.splitlines()
     assert {f"{folder}/date=2026-07-02" for folder in unused} == taken_back
 
 
+def test_adopted_prices_that_fail_the_gate_are_published_without_their_bad_rows(
+    run, warehouse, tmp_path
+):
+    old_lake = tmp_path / "old"
+    prices = [price(1), price(2, close=0.0), price(3)]
+    rows.write_table(old_lake / "part.parquet", "raw_prices", prices)
+    assert run("adopt", "prices", "--source", str(old_lake)) == 0
+    assert run("build", "--feeds", "prices", "--as-of", "2026-07-03T16:00") == 1
+    assert run("quarantine", "--as-of", "2026-07-03T16:00") == 0
+    assert [row.trade_date for row in warehouse.read("market_summary").collect()] == [day(3)]
+
+
+def test_a_named_backfill_has_nothing_left_to_do_the_second_time(run, capsys):
+    for days_written in (2, 0):
+        assert run("backfill", "--resume", "history") == 0
+        assert len(capsys.readouterr().out.splitlines()) == days_written
+
+
+def test_a_stream_keeps_as_many_state_partitions_as_it_is_told(run, tmp_path):
+    rows.write_table(tmp_path / "landing" / "first.parquet", "raw_weather", [reading(at(1))])
+    places = [f"--{name}={tmp_path / name}" for name in ("landing", "checkpoint", "target")]
+    assert run("stream", "dedup", *places, "--state-partitions", "2") == 0
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+
+
 def test_a_stream_catches_up_with_its_landing_folder(run, warehouse, tmp_path):
     rows.write_table(tmp_path / "landing" / "first.parquet", "raw_weather", [reading(at(1))])
     places = [f"--{name}={tmp_path / name}" for name in ("landing", "checkpoint")]

@@ -2,7 +2,7 @@
 
 import json
 
-from feedhouse.feeds import indicators, prices, weather
+from feedhouse.feeds import indicators, prices, queries, weather
 from feedhouse.feeds.replies import report_unusable
 from feedhouse.schemas import DATE, DOUBLE, LONG, WEATHER_MEASURES, record
 from feedhouse.session import small_frame
@@ -235,3 +235,23 @@ def test_the_snapshot_skips_failed_runs_and_drops_an_indicator_that_came_back_em
     )
     snapshot = indicators.snapshot_rows(replies, indicators.run_report(replies))
     assert_same_rows(snapshot, [("X.RATE", "Rate", 2020, 2.0, at(2))])
+
+
+def test_each_unusable_reply_of_either_feed_is_listed_once_with_its_reason(spark, tmp_path):
+    cut_off = weather_reply(GOOD_PRIMARY[:-1], run=1)
+    refused = weather_reply(GOOD_FALLBACK, 2, "fallback", city="brae", ok=False)
+    bodiless = indicator_reply(None, run=3, code="UNLISTED")
+    harmless = [weather_reply(GOOD_PRIMARY), weather_reply(None, provider="other")]
+    data_dir = rows.input_folder(
+        tmp_path,
+        weather_responses=[cut_off, cut_off, refused, *harmless],
+        indicator_responses=[bodiless, indicator_reply("[{}, null]")],
+    )
+    assert_same_rows(
+        queries.unusable_responses(spark, data_dir),
+        [
+            ("weather", 1, cut_off[0], "aden", at(3), "malformed_body"),
+            ("weather", 2, refused[0], "brae", at(3), "request_failed"),
+            ("indicators", 3, bodiless[0], "UNLISTED", at(3), "no_body"),
+        ],
+    )

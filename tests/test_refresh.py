@@ -8,6 +8,7 @@ from feedhouse.errors import JobFailedError
 from feedhouse.plans import ingest, queries, refresh
 from feedhouse.plans.alerts import failure_log
 from feedhouse.plans.queries_sql import FEED_EXTRACTS
+from tests.rows import NAN, at, indicator, input_folder, price, reading
 from tests.support import assert_same_rows, run_sql, sample_dir, stop
 
 ALL_WELL = [("prices", 2, 2, True, 1), ("weather", 2, 2, True, 1), ("indicators", 2, 2, True, 1)]
@@ -60,3 +61,13 @@ def test_the_manifest_counts_each_extract(spark):
     assert {row.file_name: row.row_count for row in manifest} == expected
     ((updated_at, source),) = {(row.updated_at, row.source) for row in manifest}
     assert source and started <= datetime.fromisoformat(updated_at) <= datetime.now(UTC)
+
+
+def test_the_manifest_counts_no_repeats_and_gives_an_empty_extract_zero(spark, tmp_path):
+    days = [reading(at(number)) for number in (0, 1, 1, 8)] + [reading(at(20), temperature=NAN)]
+    years = [indicator(1999, 1.0), indicator(2000, 0.0), indicator(2000, 2.0)]
+    data_dir = input_folder(tmp_path, raw_prices=[price(1)], raw_weather=days, raw_indicators=years)
+    assert_same_rows(
+        queries.export_manifest(spark, data_dir).select("file_name", "row_count"),
+        [("market_summary.json", 0), ("weather_daily.json", 2), ("econ.json", 1)],
+    )
