@@ -51,7 +51,7 @@ def keep_greatest_hourly(
         .select(
             (F.col("day.first_hour") + F.col("hour") * _HOUR).alias(time),
             F.col("day.entity").alias(entity),
-            best.alias("best"),
+            # Behind a generator, the unpacking is not copied into every later test of a measure.
+            F.inline(F.array(best)),
         )
-        .select(time, entity, "best.*")
     )
