@@ -29,6 +29,10 @@ class FileStore:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, as programs outside the JVM need it."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names of a folder's children, or none if there is no such folder."""
         if not self.exists(folder):
