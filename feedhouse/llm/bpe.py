@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.arrays import byte_view, cut_bytes, cut_lists, distinct_strings, list_view, owners
+from feedhouse.llm.arrays import byte_view, cut_bytes, cut_lists, distinct_strings, list_view
 from feedhouse.llm.corpus import document_key, whole_text, workspace
 from feedhouse.llm.tasks import map_batches, map_column, type_of
 from feedhouse.llm.vocabulary import Vocabulary
@@ -127,9 +127,9 @@ def _reassemble(rules: Broadcast, frequent: Broadcast, batch: pa.RecordBatch) ->
 
     entries, entry_offsets = list_view(batch["rare"])
     numbers, bounds = list_view(entries)
-    positions = numbers.to_numpy()[bounds[:-1]]
-    rare_ids = cut_lists(np.delete(numbers.to_numpy(), bounds[:-1]), bounds - np.arange(len(bounds)))
-    rare_words = offsets[owners(np.diff(entry_offsets))] + positions
+    numbers, heads = numbers.to_numpy(), bounds[:-1]
+    rare_ids = cut_lists(np.delete(numbers, heads), bounds - np.arange(len(bounds)))
+    rare_words = np.repeat(offsets[:-1], np.diff(entry_offsets)) + numbers[heads]
     places[rare_words] = len(frequent_ids) + np.arange(len(entries))
 
     known_ids = pa.concat_arrays([frequent_ids, rare_ids.cast(frequent_ids.type)])

@@ -88,7 +88,7 @@ class Field:
         epochs: int = 40,
         penalty: float = 0.5,
     ) -> "Field":
-        """The field after AdaGrad steps up the tags' likelihood, less a square ``penalty``."""
+        """The field after RMSProp steps up the tags' likelihood, less a square ``penalty``."""
         used, compact = np.unique(features, return_inverse=True)
         compact = compact.reshape(features.shape)
         field = Field(self.emissions.take(used, axis=1), self.transitions.copy(), self.beginnings)
@@ -98,7 +98,7 @@ class Field:
         for before, here in chains.moves:
             np.add.at(true_moves, (placed_tags[before], placed_tags[here]), 1)
 
-        emission_steps, transition_steps = _AdaGrad(), _AdaGrad()
+        emission_steps, transition_steps = _RmsProp(), _RmsProp()
         for _ in range(epochs):
             expected, expected_moves = field.marginals(compact, chains)
             gradient = [
@@ -121,7 +121,7 @@ class Field:
         return scores
 
 
-class _AdaGrad:
+class _RmsProp:
     """Steps that shrink as a weight's recent gradients grow."""
 
     _RATE = 0.5

@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm.corpus import Store, workspace
@@ -35,7 +35,8 @@ def embedding_duplicates(
     """Link all rows whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
 
     Every input row gets ``vec_id``, ``n_links`` to other rows, ``component_id``, the smallest id
-    that links lead to, and ``kept``. A task compares two blocks of ``block_rows`` vectors at a time.
+    that links lead to, and ``kept``. A task compares two blocks of ``block_rows`` vectors at a
+    time.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     nor do vectors of different lengths link with each other. Equal vectors always link, also in
@@ -64,7 +65,8 @@ def embedding_duplicates(
             .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
         )
         leaders = grouped.groupBy("component").agg(F.min("first_id").alias("leader"))
-        results = materialize(grouped.join(leaders, "component").select("vector", "n_links", "leader"))
+        led = grouped.join(leaders, "component")
+        results = materialize(led.select("vector", "n_links", "leader"))
 
     component_id = F.coalesce("leader", "vec_id")
     return rows.join(results, "vector", "left").select(
@@ -111,13 +113,14 @@ def near_block_pairs(boxes: DataFrame, epsilon: float) -> DataFrame:
     while spans[-1] * _FAN_OUT < blocks:
         spans.append(spans[-1] * _FAN_OUT)
 
-    def gap(low: str, high: str):
+    def gap(low: str, high: str) -> Column:
         beyond = F.zip_with(low, high, lambda x, y: F.greatest(x - y, F.lit(0.0)))
         return F.aggregate(beyond, F.lit(0.0), lambda total, x: total + x * x)
 
     pairs = boxes.sparkSession.range(1).select(F.col("id").alias("a"), F.col("id").alias("b"))
     for span in reversed(spans):
-        intervals = boxes.groupBy(F.floor(F.col("block") / span)).agg(*_box("low", "high", axes or 1))
+        interval = F.floor(F.col("block") / span)
+        intervals = boxes.groupBy(interval).agg(*_box("low", "high", axes or 1))
         for end in "ab":
             parts = F.sequence(F.col(end) * _FAN_OUT, (F.col(end) + 1) * _FAN_OUT - 1)
             pairs = pairs.withColumn(end, F.explode(parts))
@@ -128,7 +131,7 @@ def near_block_pairs(boxes: DataFrame, epsilon: float) -> DataFrame:
 
 
 def _in_grid_order(vectors: DataFrame, axes: int, epsilon: float, store: Store) -> DataFrame:
-    """Add ``coordinates``, and number the vectors from 1 as ``node`` in the order of their cells."""
+    """Add ``coordinates``, and number the vectors from 1 as ``node``, cell after cell."""
     basis = principal_axes(vectors, axes)
 
     def project(batch: pa.Array) -> list:
@@ -168,7 +171,7 @@ def _join_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator
                 yield join_sequences(left[length], right[length], threshold)
 
 
-def _box(low: str, high: str, axes: int) -> list:
+def _box(low: str, high: str, axes: int) -> list[Column]:
     return [
         F.array([F.min(F.col(low)[axis]) for axis in range(axes)]).alias("low"),
         F.array([F.max(F.col(high)[axis]) for axis in range(axes)]).alias("high"),

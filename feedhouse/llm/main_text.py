@@ -21,9 +21,10 @@ from feedhouse.llm.tasks import map_column
 class LineBlocks:
     """The settings of the method.
 
-    A window of ``window`` lines surges if it holds ``surge_chars`` characters, or ``surge_share`` of
-    the page's fullest window, so that a short article is found too. Where a page marks its article,
-    a line counts ``outside_weight`` times as much for each such mark that it lies outside of.
+    A window of ``window`` lines surges if it holds ``surge_chars`` characters, or ``surge_share``
+    of the page's fullest window, so that a short article is found too. Where a page marks its
+    article, a line counts ``outside_weight`` times as much for each such mark that it lies outside
+    of.
     """
 
     window: int = 3

@@ -2,7 +2,8 @@
 
 Each block of text becomes one line, however the source was wrapped. Layout elements leave blank
 lines, so that distance in the markup shows as distance between lines. What is never shown, and what
-a page itself marks as furniture (menus, sidebars, adverts, notices, forms, comments), leaves no text.
+a page itself marks as furniture (menus, sidebars, adverts, notices, forms, comments), leaves no
+text.
 """
 
 import html

@@ -30,15 +30,16 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many copies of each document the mix takes. Sizes and targets are in words.
 
-    The sources divide ``share`` of all words by ``weights`` (``source``, ``weight``). A target stops
-    at ``max_copies`` times its source's size, and the excess is divided among the others. Every
-    input row gets ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and a
-    ``key``. The same rows and seed give the same plan, however they are partitioned. A node of the
-    tree combines about ``fan_in`` documents, so no source is ever gathered in one task.
-
-    Null is a source like any other. One without a positive weight gets nothing, and repeated weights
-    add up. A null text or one without words has size 0 and no copies. Null ids and repeated rows are
-    documents of their own. An empty table gives an empty one, and other columns are ignored.
+    The sources divide ``share`` of all words by ``weights`` (``source``, ``weight``). A target
+    stops at ``max_copies`` times its source's size, and the excess is divided among the others.
+    Every input row gets ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``
+    and a ``key``. The same rows and seed give the same plan, however they are partitioned. A node
+    of the tree combines about ``fan_in`` documents, so no source is ever gathered in one task.
+
+    Null is a source like any other. One without a positive weight gets nothing, and repeated
+    weights add up. A null text or one without words has size 0 and no copies. Null ids and repeated
+    rows are documents of their own. An empty table gives an empty one, and other columns are
+    ignored.
     """
     if fan_in < 2:
         raise ValueError("a node of the tree must combine at least 2 documents")
@@ -194,11 +195,11 @@ def _pivot_through(entrants: Column, level: int) -> Column:
                 F.array_append(state["won"], first["row"]).alias("won"),
                 second.withField("mass", total - first["size"]).alias("entrant"),
             )
-            short = F.struct(state["won"].alias("won"), first.withField("mass", total).alias("entrant"))
+            short = state.withField("entrant", first.withField("mass", total))
             return F.when(total >= first["size"], filled).otherwise(short)
 
-        holder_gains = chance * (most - least) < holder["mass"] - least
-        return F.when(holder_gains, favour(holder, challenger)).otherwise(favour(challenger, holder))
+        gains = chance * (most - least) < holder["mass"] - least
+        return F.when(gains, favour(holder, challenger)).otherwise(favour(challenger, holder))
 
     start = F.struct(F.array().cast("array<long>").alias("won"), entrants[0].alias("entrant"))
     return F.aggregate(F.slice(entrants, 2, F.size(entrants)), start, pivot)

@@ -65,8 +65,8 @@ def _groups(documents: DataFrame, similarity: Similarity, block_bytes: int) -> D
     """Each row's ``key``, the ``size`` of its set and the key of its group's ``leader``."""
     texts = documents.select(document_key(), whole_text())
     first_key = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
+    schema = f"key {type_of(texts, 'key')}, digest binary, size long, bytes long, registers binary"
     with workspace(documents.sparkSession) as store:
-        schema = f"key {type_of(texts, 'key')}, digest binary, size long, bytes long, registers binary"
         sketches = store(map_batches(texts, partial(_sketch, similarity), schema))
         nodes = store(
             sketches.where("size > 0")
@@ -108,7 +108,7 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> tuple:
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's place in every bucket that holds another node too, with the bucket's ``crowd``."""
+    """Each node's place in every bucket that holds another too, with the bucket's ``crowd``."""
     width = similarity.band_width * setsketch.REGISTER.itemsize
     values = F.substring("registers", F.col("band") * width + 1, width)
     banded = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
@@ -141,7 +141,7 @@ def _hub_seats(members: DataFrame) -> DataFrame:
 
 
 def _with_labels(members: DataFrame, spokes: DataFrame) -> DataFrame:
-    """Label each node by the hub that it is linked to, and tell if the bucket's hub has that too."""
+    """Label each node by the hub that it is linked to, and tell if its bucket's hub is alike."""
     label = F.coalesce("linked_to", "node")
     return (
         members.withColumn("hub", F.col("hub.node"))
@@ -153,7 +153,7 @@ def _with_labels(members: DataFrame, spokes: DataFrame) -> DataFrame:
 
 
 def _open_seats(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal each bucket into blocks, open ones first, and seat each pair of blocks with an open one."""
+    """Deal each bucket into blocks, open ones first, and seat each pair that has an open one."""
     load = F.least((F.col("bytes") + _SEAT_BYTES) / block_bytes, F.lit(1.0))
     settled = F.col("settled")
     layouts = (
@@ -166,7 +166,8 @@ def _open_seats(members: DataFrame, block_bytes: int) -> DataFrame:
     )
     open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
     lot = F.xxhash64("node")
-    own = F.when(settled, open_blocks + F.pmod(lot, settled_blocks)).otherwise(F.pmod(lot, open_blocks))
+    settled_block = open_blocks + F.pmod(lot, settled_blocks)
+    own = F.when(settled, settled_block).otherwise(F.pmod(lot, open_blocks))
     facing = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
     block, other = F.col("block"), F.col("other")
     return (

@@ -1,9 +1,9 @@
 """Deciding which candidates are near duplicates: first by their sketches, then on their full sets.
 
-Candidates meet in *tiles* of bounded size. A ``seat`` puts a ``node`` on one ``side`` of a ``tile``,
-with a ``label`` that it shares with the nodes that it is known to be linked to. Side 0 is compared
-with side 1, and ``BOTH_SIDES`` with itself. Pairs exist only inside a task: a text travels once for
-each tile in which it has a likely partner, and only links that join two labels come out.
+Candidates meet in *tiles* of bounded size. A ``seat`` puts a ``node`` on one ``side`` of a
+``tile``, with a ``label`` that it shares with the nodes that it is known to be linked to. Side 0 is
+compared with side 1, and ``BOTH_SIDES`` with itself. Pairs exist only inside a task: a text travels
+once for each tile in which it has a likely partner, and only links that join two labels come out.
 """
 
 from dataclasses import dataclass

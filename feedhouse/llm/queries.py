@@ -1,7 +1,8 @@
 """Ready-made corpus jobs over a folder of input tables, each a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``. Where
-a job's real output is large, its query reports digests of it, which are cheap to keep and compare.
+The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``.
+Where a job's real output is large, its query reports digests of it, which are cheap to keep and
+compare.
 """
 
 import hashlib
@@ -75,7 +76,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as token shards, and list each one's place and checksum from the files."""
+    """Write all documents as token shards, and read back each one's place and checksum."""
     folder = work_folder(spark, "tokens")
     encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER))
     write_token_shards(read_table(spark, data_dir, "documents"), encoder, folder, END_OF_DOCUMENT)

@@ -62,7 +62,8 @@ def _secret(dice: random.Random, words: list[str]) -> tuple[str, str]:
     setting = dice.choice(_SETTINGS).format(name, "{}")
     if dice.random() < 0.7:
         return dice.choice((setting, *dice.choices(_KEY_CONTEXTS, k=2))), _key(dice)
-    memorable = dice.choice(words).title() + dice.choice(("", "_", "!")) + str(dice.randrange(10**4))
+    word, number = dice.choice(words).title(), dice.randrange(10**4)
+    memorable = word + dice.choice(("", "_", "!")) + str(number)
     password = dice.choice((memorable, _draw(dice, _BASE62, 8, 16)))
     return dice.choice((setting, setting, dice.choice(_PASSWORD_CONTEXTS))), password
 

@@ -41,5 +41,6 @@ def rule_spans(texts: pa.Array) -> list[list[Span]]:
     for rule in _RULES:
         for row in np.flatnonzero(pc.match_substring_regex(texts, rule.sieve)):
             matches = rule.pattern.finditer(texts[row].as_py())
-            found[row] += [Span(rule.kind, *m.span(1)) for m in matches if len(m[1]) >= rule.shortest]
+            spans = (match.span(1) for match in matches if len(match[1]) >= rule.shortest)
+            found[row] += [Span(rule.kind, *span) for span in spans]
     return found

@@ -1,8 +1,8 @@
 """Simple-8b word-aligned coding of 64-bit integers.
 
-See Anh and Moffat, "Index compression using 64-bit words" (2010). The top four bits of a word select
-how many values its other sixty hold. Here selector 0 is an escape for values of more than sixty
-bits: that word holds the value's top four bits, and the next word the rest.
+See Anh and Moffat, "Index compression using 64-bit words" (2010). The top four bits of a word
+select how many values its other sixty hold. Here selector 0 is an escape for values of more than
+sixty bits: that word holds the value's top four bits, and the next word the rest.
 
 Values are coded in blocks, each starting with a new word. With the blocks' offsets any range can be
 decoded alone, and all blocks can be coded at once with array operations.

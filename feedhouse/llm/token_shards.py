@@ -107,7 +107,8 @@ def _write_range(
 def _read_segments(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
         for segment in batch.to_pylist():
-            ids = read_ids(f"{folder}/{segment['shard']}", segment["start_in_shard"], segment["ids"])
+            shard = f"{folder}/{segment['shard']}"
+            ids = read_ids(shard, segment["start_in_shard"], segment["ids"])
             offsets = arrays.offsets_of(segment["lengths"])
             yield [
                 segment["doc_ids"],

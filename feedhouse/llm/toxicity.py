@@ -50,8 +50,8 @@ def train_toxicity_model(
     """Learn from at most ``examples_per_class`` toxic and ordinary ids of ``labels``.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Rows with a null in either are ignored, and an
-    id or a text that has both labels is toxic. Copies of a text count once. Without examples of both
-    classes nothing can be learned, and every score is next to 0.
+    id or a text that has both labels is toxic. Copies of a text count once. Without examples of
+    both classes nothing can be learned, and every score is next to 0.
     """
     with workspace(documents.sparkSession) as store:
         chosen, toxic_oversampling = _sample_labels(labels, examples_per_class)
@@ -162,13 +162,15 @@ def _train_pair(examples: DataFrame, counts: DataFrame) -> DictionaryPair:
         .join(F.broadcast(suspects), "window")
         .withColumn("rank", rank)
         .where(F.col("rank") <= _WITNESSES)
+        .select("window")
+        .distinct()
     )
     common = (
         weighed.where(~suspect & (F.col("ordinary") > 0))
         .orderBy(F.desc("ordinary"), F.xxhash64("window"))
         .limit(ORDINARY_WINDOWS)
     )
-    return DictionaryPair(_dictionary_of(witnesses.select("window").distinct()), _dictionary_of(common))
+    return DictionaryPair(_dictionary_of(witnesses), _dictionary_of(common))
 
 
 def _dictionary_of(windows: DataFrame) -> bytes:

@@ -1,9 +1,9 @@
 """Judging each capture by the URL lists as they stood at its fetch, in DataFrame operations alone.
 
 A list is a table of dated entries: ``list_name``, ``pattern``, ``action`` and ``effective_at``. The
-action ``block`` or ``allow`` holds until the same list's next entry for that pattern, which may be a
-``remove``. A pattern is a domain, which covers its subdomains, with or without a path, which covers
-everything below it.
+action ``block`` or ``allow`` holds until the same list's next entry for that pattern, which may be
+a ``remove``. A pattern is a domain, which covers its subdomains, with or without a path, which
+covers everything below it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -114,7 +114,7 @@ def _lookups(captures: DataFrame, intervals: DataFrame, salts: int) -> DataFrame
         F.pmod(F.xxhash64("capture"), salts).alias("salt"),
     )
     return (
-        captures.select("capture", _host_labels(url).alias("labels"), _path_segments(url).alias("segments"))
+        captures.withColumns({"labels": _host_labels(url), "segments": _path_segments(url)})
         .where(F.col("capture.fetched_at").isNotNull() & (F.size(labels) > 0))
         .withColumn("n_labels", F.explode(label_counts))
         .withColumn("n_segments", F.explode(segment_counts))

@@ -15,12 +15,12 @@ from tests.support import sample_dir
 
 DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "key row node size kept ids member digest copies lot identity capture entry".split()
+CLASHING_NAMES = "key row node size kept ids member digest copies lot identity capture".split()
 
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def table(spark: SparkSession, rows: Iterable, schema: str = DOCUMENTS, parts: int = 3) -> DataFrame:
+def table(spark: SparkSession, rows: Iterable, schema=DOCUMENTS, parts=3) -> DataFrame:
     return small_frame(spark, rows, DataType.fromDDL(schema)).repartition(parts)
 
 

@@ -14,7 +14,7 @@ from feedhouse.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from tests.llm.support import ODD_DOCUMENTS, sample_rows, table, with_clashes
 from tests.support import assert_same_rows, sample_dir
 
-PIECES = ["'", "s", "t", "re", "ll", "v", "e", "S", " ", "\n", " ", "\x1c", "1", "²", "é", "🙂", "."]
+PIECES = [*"'stveS \n\xa0\x1c1²é🙂.", "re", "ll"]
 
 
 @pytest.fixture(scope="module")

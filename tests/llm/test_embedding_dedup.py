@@ -65,7 +65,8 @@ def test_an_empty_table(spark):
 
 def test_distant_blocks_are_never_paired(spark):
     boxes = [(i, [float(i), 0.0], [i + 0.8, 1.0]) for i in range(300)]
-    pairs = near_block_pairs(table(spark, boxes, "block long, low array<double>, high array<double>"), 0.5)
+    schema = "block long, low array<double>, high array<double>"
+    pairs = near_block_pairs(table(spark, boxes, schema), epsilon=0.5)
     assert_same_rows(pairs, [(i, j) for i in range(300) for j in (i, i + 1) if j < 300])
 
 

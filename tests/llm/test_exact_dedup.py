@@ -47,10 +47,12 @@ def test_oversized_buckets_are_partitioned_again(spark, monkeypatch):
 
 
 def test_dropping_leaves_one_whole_row_of_each_group(spark):
-    documents = with_clashes(table(spark, [(1, "a"), (2, "A"), (2, "a"), (2, "a"), (2, None), (None, "b")]))
+    rows = [(1, "a"), (2, "A"), (2, "a"), (2, "a"), (2, None), (None, "b")]
+    documents = with_clashes(table(spark, rows))
     kept = drop_exact_duplicates(documents)
     assert kept.columns == documents.columns
-    assert_same_rows([(r.doc_id, fold(r.text)) for r in kept.collect()], [(2, "a"), (2, ""), (None, "b")])
+    folded = [(row.doc_id, fold(row.text)) for row in kept.collect()]
+    assert_same_rows(folded, [(2, "a"), (2, ""), (None, "b")])
 
 
 def test_an_empty_table(spark):

@@ -78,7 +78,9 @@ def test_small_pages(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<div>", "</p>", "<b></i>", "&#9", "9"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<div>", "</p>", "<b></i>", "&#9", "9"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     main_text("&#" + piece * 50_000)

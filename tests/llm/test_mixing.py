@@ -39,7 +39,8 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
 
 
 def test_a_deep_tree_keeps_the_sum_is_fair_and_ignores_partitioning(spark, no_python_in_plans):
-    rows = [(i, "w " * (1, 4, 30, 90)[i % 4], "hot") for i in range(6000)] + [(7, "w", "hot")] * 3000
+    rows = [(i, "w " * (1, 4, 30, 90)[i % 4], "hot") for i in range(6000)]
+    rows += [(7, "w", "hot")] * 3000
     weights = table(spark, [("hot", 1.0)], WEIGHTS)
     first, second = (
         plan_mix(table(spark, rows, SOURCED, parts), weights, share=1.3, fan_in=24).collect()
@@ -80,10 +81,11 @@ def test_an_empty_table(spark):
 
 
 def test_weights_rotate_by_code_point_with_null_last(spark):
-    documents = table(spark, [(s,) for s in ("é", None, "a", "B", "🙂", "￿", "a")], "source string")
+    sources = ["é", None, "a", "B", "🙂", "\uffff", "a"]
+    documents = table(spark, zip(sources), "source string")
     assert_same_rows(
         queries.rotating_weights(documents),
-        [("B", 1), ("a", 2), ("é", 3), ("￿", 1), ("🙂", 2), (None, 3)],
+        [("B", 1), ("a", 2), ("é", 3), ("\uffff", 1), ("🙂", 2), (None, 3)],
     )
 
 

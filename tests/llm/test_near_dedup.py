@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, sample_dir
 def brute_force(rows, width=5):
     def shingles(text):
         words = support.words_of(support.fold(text))
-        return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[start : start + width]) for start in starts}
 
     sets = [shingles(text) for _, text in rows]
     linked = [
@@ -48,7 +49,9 @@ def test_merged_sketches_are_the_sketch_of_the_union():
     assert np.array_equal(setsketch.merge(left, right), setsketch.sketch([np.append(a, b)], 240)[0])
 
 
-@pytest.mark.parametrize("shared, only_left, only_right", [(8, 1, 1), (800, 200, 0), (300, 300, 400)])
+@pytest.mark.parametrize(
+    "shared, only_left, only_right", [(8, 1, 1), (800, 200, 0), (300, 300, 400)]
+)
 def test_the_joint_estimate_is_centred_and_spares_true_pairs(shared, only_left, only_right):
     pools = [random_set(shared + only_left + only_right, seed) for seed in range(400)]
     left = setsketch.sketch([pool[: shared + only_left] for pool in pools], 240)

@@ -20,8 +20,9 @@ from feedhouse.llm.secret_scan import find_secrets, scan_secrets, train_secret_t
 from tests.llm.support import ODD_DOCUMENTS, prose, sample_rows, table, with_clashes
 from tests.support import assert_same_rows, sample_dir
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PIECES = ["token", "API_Key", "toKen", ":", "=", " ", '"', "AKIA", "ABCD1234", "abcdef012345", "🙂"]
+NAMES = "(password|passwd|secret|token|api_?key)"
+ASSIGNMENT = NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+PIECES = ["token", "API_Key", "toKen", *':= "🙂', "AKIA", "ABCD1234", "abcdef012345"]
 
 
 def plain_matches(text):
@@ -30,7 +31,7 @@ def plain_matches(text):
         *((m.span(), 1, 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.span(), 2, 24) for m in re.finditer("[0-9a-f]+", text)),
     ]
-    ordered = sorted((start, kind, end) for (start, end), kind, least in found if end - start >= least)
+    ordered = sorted((a, kind, b) for (a, b), kind, shortest in found if b - a >= shortest)
     return [(("assign", "access", "hex")[kind], start, end) for start, kind, end in ordered]
 
 
@@ -69,7 +70,8 @@ def test_patterns_match_their_plain_form(text):
 
 
 def test_a_match_that_is_too_short_still_uses_up_its_text():
-    assert rule_spans(pa.array(["token: token: abcdefg", "🙂token=abcdef"])) == [[], [("assign", 7, 13)]]
+    texts = pa.array(["token: token: abcdefg", "🙂token=abcdef"])
+    assert rule_spans(texts) == [[], [("assign", 7, 13)]]
 
 
 def test_held_out_precision_and_recall(tagger):
@@ -107,12 +109,14 @@ def test_an_empty_table(spark):
 
 def test_the_query_lists_the_patterns_spans_and_leaves_clean_documents_alone(spark):
     result = queries.secret_spans(spark, sample_dir("sf0.1")).collect()
-    texts, expected, flagged = dict(sample_rows("documents", "doc_id", "text", scale="sf0.1")), [], 0
+    texts = dict(sample_rows("documents", "doc_id", "text", scale="sf0.1"))
+    expected, flagged = [], 0
     for row in result:
         spans = plain_matches(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
         counts = [[span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex")]
-        expected.append((row.doc_id, *counts, hashlib.sha256(",".join(listed).encode()).hexdigest()))
+        digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
+        expected.append((row.doc_id, *counts, digest))
         assert set(listed) <= set(row.spans.split(","))
         flagged += bool(row.spans and not spans)
     assert_same_rows([row[:-1] for row in result], expected)

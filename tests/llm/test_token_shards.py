@@ -84,7 +84,8 @@ def test_the_encoder_gives_the_ids_of_the_library(encoders, texts):
 def test_odd_rows_form_one_stream_in_the_order_of_their_ids(spark, tmp_path):
     encoder, library = encoder_and_library()
     folder = tmp_path / "with blank"
-    write_token_shards(with_clashes(table(spark, ODD_DOCUMENTS)), encoder, str(folder), 1, shard_ids=10)
+    documents = with_clashes(table(spark, ODD_DOCUMENTS))
+    write_token_shards(documents, encoder, str(folder), 1, shard_ids=10)
     read = read_token_shards(spark, str(folder)).orderBy("start").collect()
     lists = [np.frombuffer(row.ids, "<u4").tolist() for row in read]
 

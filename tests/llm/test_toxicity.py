@@ -37,7 +37,8 @@ def test_windows_cover_every_word_in_lower_case():
 
 def test_only_toxic_words_and_their_variants_are_shorter_under_the_toxic_dictionary():
     ordinary = sorted(set(prose(3000, 0).encode().split()))
-    pair = DictionaryPair(train_dictionary([w.encode() for w in INSULTS]), train_dictionary(ordinary))
+    toxic = [word.encode() for word in INSULTS]
+    pair = DictionaryPair(train_dictionary(toxic), train_dictionary(ordinary))
     savings, _ = pair.savings(pa.array([f"SNYVX grizzwarts unknown {prose(50, 1)}"]))
     assert savings[:2].min() >= 3 and not savings[2:].any()
 

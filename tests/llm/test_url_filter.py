@@ -94,7 +94,8 @@ def test_random_histories_match_replaying_the_lists(spark, no_python_in_plans):
             for (name, h, p), (action, at) in state.items()
             if action != "remove"
         ]
-        return f"http://{host}{path}", time, *(min(ranked)[-1] if ranked else (False, None, None, None))
+        verdict = min(ranked)[-1] if ranked else (False, None, None, None)
+        return f"http://{host}{path}", time, *verdict
 
     expected = [replay(*fetch) for fetch in fetches]
     entries = table(spark, [(n, h + p, action, at) for n, h, p, at, action in history], ENTRIES)
