@@ -32,7 +32,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times, until each source has its share of words."""
+    """Leave out or repeat documents, up to three times, until each source has its share."""
     return apply_mix(docs, plan_mix(docs, queries.rotating_weights(docs)))
 
 
