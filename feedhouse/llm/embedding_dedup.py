@@ -64,7 +64,7 @@ def embedding_duplicates(
             .join(links, "node", "left")
             .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
         )
-        leaders = grouped.groupBy("component").agg(F.min("first_id").alias("leader"))
+        leaders = store(grouped.groupBy("component").agg(F.min("first_id").alias("leader")))
         led = grouped.join(leaders, "component")
         results = materialize(led.select("vector", "n_links", "leader"))
 

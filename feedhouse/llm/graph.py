@@ -28,7 +28,7 @@ def with_components(nodes: DataFrame, links: DataFrame, store: Store) -> DataFra
         roots = store(map_batches(links, partial(_contract, seed), "node long, root long"))
         if roots.isEmpty():
             break
-        steps.append(roots.groupBy("node").agg(F.min("root").alias("component")))
+        steps.append(store(roots.groupBy("node").agg(F.min("root").alias("component"))))
         links = roots.join(steps[-1], "node").select("root", "component").distinct()
         links = links.toDF("left", "right")
 

@@ -59,8 +59,10 @@ def plan_mix(
         # A long document left over at the root would miss the target by much. So those above their
         # source's mean are rounded first, and the short ones make up for the error.
         long_winners = store(_round(rows.where("long"), fan_in, store))
-        short_rows = _making_up(rows, long_winners)
-        winners = long_winners.union(_round(short_rows, fan_in, store)).withColumn("won", F.lit(1))
+        fractions = store(_fractions_making_up(rows, long_winners))
+        short_rows = rows.where("NOT long AND fraction > 0").drop("fraction")
+        short_winners = _round(short_rows.join(fractions, "origin"), fan_in, store)
+        winners = long_winners.union(short_winners).withColumn("won", F.lit(1))
         copies = F.col("whole") + F.coalesce("won", F.lit(0))
         return materialize(
             rows.join(winners, "row", "left").select(
@@ -80,11 +82,17 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
     Of rows with the same id, source and text, one stands for all.
     """
-    identity = F.struct(document_key(), "source").alias("identity")
-    packed = documents.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
-    taken = plan.where("copies > 0").select(F.struct("key", "source").alias("identity"), "copies")
+    identity = ["key", "origin"]
+    packed = documents.select(document_key(), _origin(), F.struct("*").alias("row"))
+    taken = plan.where("copies > 0").select("key", _origin(), "copies")
+    matched = packed.dropDuplicates(identity).join(taken, identity)
     repeated = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
-    return packed.join(taken, "identity").select("row", repeated).select("row.*")
+    return matched.select("row", repeated).select("row.*")
+
+
+def _origin() -> Column:
+    """The source as a struct, which unlike a bare null joins with its equal."""
+    return F.struct("source").alias("origin")
 
 
 def _sized_rows(documents: DataFrame, seed: int) -> DataFrame:
@@ -92,12 +100,10 @@ def _sized_rows(documents: DataFrame, seed: int) -> DataFrame:
 
     Repeated rows must draw different lots. They are numbered from each task's count of them.
     """
-    # A struct, unlike a bare null, joins with its equal.
-    origin = F.struct("source").alias("origin")
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size")
     so_far = F.sum("count").over(Window.partitionBy("key", "origin").orderBy("task"))
     return (
-        documents.select(document_key(), origin, size, F.spark_partition_id().alias("task"))
+        documents.select(document_key(), _origin(), size, F.spark_partition_id().alias("task"))
         .groupBy("key", "origin", "size", "task")
         .count()
         .withColumn("last", so_far)
@@ -143,17 +149,16 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
         capped_before = capped_sources
 
 
-def _making_up(rows: DataFrame, long_winners: DataFrame) -> DataFrame:
-    """The short rows, with the fraction that brings their source to its target after the long."""
+def _fractions_making_up(rows: DataFrame, long_winners: DataFrame) -> DataFrame:
+    """For each source, the fraction for short rows that meets its target after the long ones."""
     size = F.col("size")
     owed = F.col("target") - F.sum(size * (F.col("whole") + F.coalesce("won", F.lit(0))))
     fraction = F.try_divide(owed, F.sum(F.when(~F.col("long"), size)))
-    fractions = (
+    return (
         rows.join(long_winners.withColumn("won", F.lit(1)), "row", "left")
         .groupBy("origin", "target")
         .agg(F.least(fraction, F.lit(1.0)).alias("fraction"))
     )
-    return rows.where("NOT long AND fraction > 0").drop("fraction").join(fractions, "origin")
 
 
 def _round(rows: DataFrame, fan_in: int, store: Store) -> DataFrame:
@@ -166,11 +171,14 @@ def _round(rows: DataFrame, fan_in: int, store: Store) -> DataFrame:
     )
     winners = []
     for level in count():
+        width = F.ceil(F.col("width") / fan_in)
+        place = F.pmod(F.xxhash64("entrant.lot", F.lit(level)), width)
+        # As one value, so that Spark cannot make do with an earlier partitioning by source.
+        node = F.struct("origin", width.alias("width"), place.alias("place"))
         nodes = store(
-            entrants.withColumn("width", F.ceil(F.col("width") / fan_in))
-            .groupBy("origin", "width", F.pmod(F.xxhash64("entrant.lot", F.lit(level)), "width"))
+            entrants.groupBy(node.alias("node"))
             .agg(_pivot_through(F.sort_array(F.collect_list("entrant")), level).alias("result"))
-            .select("origin", "width", "result.*")
+            .select("node.origin", "node.width", "result.*")
         )
         winners.append(nodes.select(F.explode("won").alias("row")))
         roots = nodes.where("width = 1 AND 2 * entrant.mass >= entrant.size")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm import setsketch
 from feedhouse.llm.arrays import cut_bytes
-from feedhouse.llm.corpus import document_key, one_row_per_key, whole_text, workspace
+from feedhouse.llm.corpus import Store, document_key, one_row_per_key, whole_text, workspace
 from feedhouse.llm.graph import with_components
 from feedhouse.llm.near_links import BOTH_SIDES, Similarity, confirmed_links
 from feedhouse.llm.shingles import shingle_sets
@@ -74,7 +74,7 @@ def _groups(documents: DataFrame, similarity: Similarity, block_bytes: int) -> D
             .agg(first_key.alias("key"), *[F.max(c).alias(c) for c in ("bytes", "registers")])
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = store(_with_hubs(store(_shared_buckets(nodes, similarity))))
+        members = store(_with_hubs(store(_shared_buckets(nodes, similarity, store)), store))
         candidates = store(
             nodes.join(members.select("node").distinct(), "node")
             .join(texts.dropDuplicates(["key"]), "key")
@@ -82,14 +82,14 @@ def _groups(documents: DataFrame, similarity: Similarity, block_bytes: int) -> D
         )
 
         spokes = store(confirmed_links(_hub_seats(members), candidates, similarity))
-        seats = _open_seats(store(_with_labels(members, spokes)), block_bytes)
+        seats = _open_seats(store(_with_labels(members, spokes)), block_bytes, store)
         links = store(confirmed_links(seats, candidates, similarity)).union(spokes)
 
         grouped = store(with_components(nodes.select("node", "digest", "key"), links, store))
-        leaders = grouped.groupBy("component").agg(first_key.alias("leader"))
+        leaders = store(grouped.groupBy("component").agg(first_key.alias("leader")))
         led = grouped.join(leaders, "component").select("digest", "leader")
         return materialize(
-            sketches.join(store(led), "digest", "left").select(
+            sketches.join(led, "digest", "left").select(
                 "key", "size", F.coalesce("leader", "key").alias("leader")
             )
         )
@@ -107,7 +107,7 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> tuple:
     )
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Each node's place in every bucket that holds another too, with the bucket's ``crowd``."""
     width = similarity.band_width * setsketch.REGISTER.itemsize
     values = F.substring("registers", F.col("band") * width + 1, width)
@@ -115,10 +115,10 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         "node", "bytes", "band", F.xxhash64("band", values).alias("bucket")
     )
     crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return banded.join(crowds, "bucket")
+    return banded.join(store(crowds), "bucket")
 
 
-def _with_hubs(members: DataFrame) -> DataFrame:
+def _with_hubs(members: DataFrame, store: Store) -> DataFrame:
     """Add each bucket's ``hub``: the node with the most company over all its buckets."""
     company = members.groupBy("node").agg(F.sum("crowd").alias("company"))
     hubs = (
@@ -126,7 +126,7 @@ def _with_hubs(members: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(F.max(F.struct("company", "node")).alias("hub"))
     )
-    return members.join(hubs, "bucket").drop("crowd")
+    return members.join(store(hubs), "bucket").drop("crowd")
 
 
 def _hub_seats(members: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def _with_labels(members: DataFrame, spokes: DataFrame) -> DataFrame:
     )
 
 
-def _open_seats(members: DataFrame, block_bytes: int) -> DataFrame:
+def _open_seats(members: DataFrame, block_bytes: int, store: Store) -> DataFrame:
     """Deal each bucket into blocks, open ones first, and seat each pair that has an open one."""
     load = F.least((F.col("bytes") + _SEAT_BYTES) / block_bytes, F.lit(1.0))
     settled = F.col("settled")
@@ -171,7 +171,7 @@ def _open_seats(members: DataFrame, block_bytes: int) -> DataFrame:
     facing = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
     block, other = F.col("block"), F.col("other")
     return (
-        members.join(layouts, "bucket")
+        members.join(store(layouts), "bucket")
         .withColumn("block", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), facing - 1)))
         .select(

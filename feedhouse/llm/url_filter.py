@@ -9,6 +9,7 @@ covers everything below it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedhouse.llm.corpus import Store, workspace
 from feedhouse.sources.scratch import materialize
 
 # Of entries for one pattern with the same list and time, the last of these counts.
@@ -71,10 +72,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, salts: int = 16) ->
     A capture that no entry covers, or with a null URL or time, is not blocked and has nulls. Every
     row is kept, repeated ones too, with its other columns as they were. Either table may be empty.
     """
-    intervals = materialize(validity_intervals(entries))
     capture = F.struct("url", "fetched_at").alias("capture")
-    lookups = _lookups(captures.select(capture).distinct(), intervals, salts)
-
     pattern = F.col("entry.pattern")
     precedence = F.struct(
         -F.size(_host_labels(pattern)),
@@ -82,11 +80,12 @@ def judge_captures(captures: DataFrame, entries: DataFrame, salts: int = 16) ->
         F.col("entry.action") != "block",
         "entry.list_name",
     )
-    verdicts = (
-        _entries_in_force(lookups, intervals)
-        .groupBy("capture")
-        .agg(F.min_by("entry", precedence).alias("entry"))
-    )
+    with workspace(captures.sparkSession) as store:
+        intervals = store(validity_intervals(entries))
+        lookups = store(_lookups(captures.select(capture).distinct(), intervals, salts))
+        in_force = _entries_in_force(lookups, intervals, store).groupBy("capture")
+        verdicts = materialize(in_force.agg(F.min_by("entry", precedence).alias("entry")))
+
     reported = ["list_name", "pattern", "valid_from"]
     packed = captures.drop("blocked", *reported).select(capture, F.struct("*").alias("row"))
     return packed.join(verdicts, "capture", "left").select(
@@ -122,7 +121,7 @@ def _lookups(captures: DataFrame, intervals: DataFrame, salts: int) -> DataFrame
     )
 
 
-def _entries_in_force(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
+def _entries_in_force(lookups: DataFrame, intervals: DataFrame, store: Store) -> DataFrame:
     """The as-of join. Each cell sorts its captures among the intervals that reach into its day."""
     day = F.col("cell.day")
     reaches_cell = (
@@ -130,7 +129,7 @@ def _entries_in_force(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
         & (F.to_date("valid_from") <= day)
         & (day <= F.coalesce(F.to_date("valid_to"), day))
     )
-    starts = materialize(
+    starts = store(
         lookups.select("cell")
         .distinct()
         .join(intervals, reaches_cell)
