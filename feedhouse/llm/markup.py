@@ -40,6 +40,8 @@ _FURNITURE_WORDS = _names(
     " cookie cookies consent gdpr notice popup modal dialog alert"
     " comment comments reply replies respond discussion"
 )
+# Words that make a header the article's own.
+_ARTICLE_WORDS = _names("article entry post story")
 # Words that turn a class name into a statement about the element, as in "has-sidebar".
 _MODIFIER_WORDS = _names("has with without no is tag category")
 
@@ -165,8 +167,8 @@ class _Reader:
         if name in ("html", "body", "main"):
             return False
         marks = _marks(attributes) if attributes else frozenset()
-        # An article's own header holds its title.
-        site_header = (name == "header" or "header" in marks) and not self._open["article"]
+        holds_title = self._open["article"] or not marks.isdisjoint(_ARTICLE_WORDS)
+        site_header = (name == "header" or "header" in marks) and not holds_title
         return site_header or "hidden" in marks or not marks.isdisjoint(_FURNITURE_WORDS)
 
 
