@@ -1,74 +1,41 @@
 """Reading a lake whose files disagree on a column's type.
 
 A writer that infers types stores volume as an integer on a day with no gaps and as a double on any
-other. Spark cannot read both with one schema, merged or declared. Here the executors look at each
-file's footer, files of one schema are scanned together, and the scans are cast and stacked.
+other. Spark cannot read both with one schema, merged or declared. Here Spark fetches the files,
+with the cluster's own Hadoop settings, and its tasks decode each by its own schema and cast it.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedhouse.functions.temporal import from_nanoseconds
-from feedhouse.operators.combine import stack
-from feedhouse.session import small_frame
-from feedhouse.sources.tables import conform
-
 
 def read_drifting_parquet(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Read the files of every partition folder under ``root`` as ``schema``.
-
-    Columns that a file lacks are null, and those outside the schema are ignored. Spark reads times
-    in nanoseconds only under a session setting, which is switched on if any file has them.
-    """
-    scans = [
-        conform(_scan(spark, paths, json.loads(stored)), schema)
-        for stored, paths in paths_by_stored_schema(spark, root).items()
-    ]
-    return stack(scans) if scans else small_frame(spark, [], schema)
-
-
-def _scan(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
-    in_nanoseconds = [name for name, kind in types.items() if kind == "timestamp[ns]"]
-    if in_nanoseconds:
-        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    rows = spark.read.option("recursiveFileLookup", True).parquet(*paths)
-    return rows.withColumns({name: from_nanoseconds(name) for name in in_nanoseconds})
-
-
-def paths_by_stored_schema(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """For each schema found under ``root``, as JSON from column to type, the paths that hold it.
+    """Read the files of every partition folder under ``root`` as ``schema``, each just once.
 
-    A folder whose files agree is named once, so the answer grows with the days in the lake. Single
-    files are named only within a folder that is mixed in itself.
+    Columns that a file lacks are null, and those outside the schema are ignored. Times are cut to
+    microseconds. A task holds one whole file at a time, as the program that wrote it did, and Spark
+    refuses a file of over 2 GB.
     """
+    declared = to_arrow_schema(schema)
 
-    def describe_file(uri: str) -> str:
-        file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        fields = pq.read_schema(path, filesystem=file_system)
-        return json.dumps({field.name: str(field.type) for field in fields})
+    def cast(rows: pa.RecordBatch, field: pa.Field) -> pa.Array:
+        if field.name not in rows.schema.names:
+            return pa.nulls(len(rows), field.type)
+        options = pc.CastOptions(field.type, allow_time_truncate=True, allow_float_truncate=True)
+        return rows[field.name].cast(options=options)
 
-    @F.arrow_udf("string")
-    def stored_schema(uris: pa.Array) -> pa.Array:
-        return pa.array([describe_file(uri) for uri in uris.to_pylist()], pa.string())
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files in batches:
+            for content in files["content"]:
+                stored = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+                for rows in stored.iter_batches(columns=declared.names, use_threads=False):
+                    yield pa.record_batch([cast(rows, field) for field in declared], declared)
 
-    # As long as its content is not selected, the binary source lists files without opening them.
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    footers = listing.select(
-        F.col("path").alias("file"),
-        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
-        stored_schema("_metadata.file_path").alias("stored"),
-    )
-    agree = "min(stored) OVER (PARTITION BY folder) = max(stored) OVER (PARTITION BY folder)"
-    path = F.when(F.expr(agree), F.col("folder")).otherwise(F.col("file"))
-    groups = defaultdict(list)
-    for stored, found in footers.select("stored", path).distinct().collect():
-        groups[stored].append(found)
-    return dict(groups)
+    return listing.select("content").mapInArrow(decode, schema)
