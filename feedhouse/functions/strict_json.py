@@ -1,28 +1,55 @@
 """JSON parsing that accepts a document whole or not at all."""
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from feedhouse.functions.arrays import let
-from feedhouse.schemas import BOOLEAN, TEXT, record
+from feedhouse.schemas import TEXT, record
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No sender can know this number. It reads back unchanged as text, as a bigint and as a double.
+_SEAL = 2**52 + secrets.randbits(52)
+_FRAME_KEY = f"values_{_SEAL}"
+
 
 def parse_whole(text: Column, schema: DataType) -> Column:
     """Parse ``text``, or give null unless it is one well-formed JSON value that fits ``schema``.
 
     Keys outside the schema are ignored and missing ones are null. ``from_json`` alone would return
     the readable start of a cut-off document and overlook anything after its end. Here the text is
-    set inside a frame, and counts only if the parser gets to the frame's end without complaint.
+    set in an array before a sealed value, and counts only if that array holds exactly those two. A
+    text that closes the array itself can neither forge the seal nor open the array again. The
+    schema's first leaf, which carries the seal, must be text or a 64-bit number.
     """
-    frame = record(values=ArrayType(schema), closed=BOOLEAN, rejected=TEXT)
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    frame = record(**{_FRAME_KEY: ArrayType(schema)}, rejected=TEXT)
+    framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), text, F.lit(f",{_sealed_json(schema)}]}}"))
     parsed = F.from_json(framed, frame, {**STANDARD_JSON, "columnNameOfCorruptRecord": "rejected"})
 
     def only_value(result: Column) -> Column:
-        whole = result["closed"] & result["rejected"].isNull() & (F.size(result["values"]) == 1)
-        return F.when(whole, F.get(result["values"], 0))
+        values = result[_FRAME_KEY]
+        sealed = _first_leaf(F.get(values, 1), schema).try_cast("long") == _SEAL
+        whole = result["rejected"].isNull() & (F.size(values) == 2) & sealed
+        return F.when(whole, F.get(values, 0))
 
     return let(parsed, only_value)
+
+
+def _sealed_json(schema: DataType) -> str:
+    if isinstance(schema, StructType):
+        return f"{{{json.dumps(schema[0].name)}:{_sealed_json(schema[0].dataType)}}}"
+    if isinstance(schema, ArrayType):
+        return f"[{_sealed_json(schema.elementType)}]"
+    return str(_SEAL)
+
+
+def _first_leaf(value: Column, schema: DataType) -> Column:
+    if isinstance(schema, StructType):
+        return _first_leaf(value[schema[0].name], schema[0].dataType)
+    if isinstance(schema, ArrayType):
+        return _first_leaf(F.get(value, 0), schema.elementType)
+    return value

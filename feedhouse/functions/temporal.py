@@ -35,8 +35,8 @@ def wall_clock(moment: datetime) -> Column:
 
 def text_to_wall_clock(text: Column) -> Column:
     """Parse ISO text as the clock reading it spells. Null unless it is a time to the minute."""
-    # The cast alone would also take a bare year, month or day.
-    return F.when(F.length(text) >= len("2000-01-01T00:00"), text.try_cast("timestamp_ntz"))
+    # The cast alone would also take a bare year, month or day, and padding.
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
 def zoned_text_to_local(text: Column) -> Column:
@@ -57,12 +57,6 @@ def hour_start(number: Column) -> Column:
     return wall_clock(_EPOCH) + F.lit(timedelta(hours=1)) * number
 
 
-def from_nanoseconds(column: str) -> Column:
-    """The clock reading that lies so many nanoseconds after 1970, cut to microseconds."""
-    microseconds = F.call_function("div", F.col(column), F.lit(1000))
-    return wall_clock(_EPOCH) + F.lit(_MICROSECOND) * microseconds
-
-
 def as_event_time(column: str) -> Column:
     """The clock reading as if it were UTC, since watermarks accept only zoned timestamps."""
     since_epoch = F.col(column) - wall_clock(_EPOCH)

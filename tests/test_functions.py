@@ -123,12 +123,25 @@ def test_zoned_text_becomes_local_time(spark):
     assert parsed == list(cases.values())
 
 
+def test_a_local_time_needs_its_minutes_however_it_is_padded(spark):
+    cases = {
+        "2026-07-01T13:00": datetime(2026, 7, 1, 13),
+        "2026-07-01 13:00:05.5": datetime(2026, 7, 1, 13, 0, 5, 500000),
+        "2026-07-01": None,
+        "2026-07-01      ": None,
+        "2026-07-01T25:00": None,
+    }
+    parsed = evaluate(spark, temporal.text_to_wall_clock(F.col("x")), cases, TEXT)
+    assert parsed == list(cases.values())
+
+
 def test_json_is_accepted_whole_or_not_at_all(spark):
     accepted = ['{"a":[1,2]}', ' {\n"other": {"x": [null]}, "a": [1.0, 2e0]} ']
     # Corrupted on purpose for this test.
     refused = ['{"a":[1,2]', '{"a":[1,2],"b":"x']
     refused += ['{"a":[1,2]} x', '{"a":[1,2]},{}', '{"a":[1,2]}]}']
     refused += ['{"a":[1,"2"]}', '{"a":[NaN]}', "{'a':[1]}", '[{"a":[1]}]', "<html>", "", None]
+    refused += ['{"a":[1]}],"x":[1', '{"a":[1]},{"a":[1]}],"x":[1', '{"a":[1]},{"a":[1]}]} <html>']
     parsed = parse_whole(F.col("x"), record(a=ArrayType(DOUBLE)))
     assert evaluate(spark, parsed["a"], accepted, TEXT) == [[1.0, 2.0]] * len(accepted)
     assert evaluate(spark, parsed, refused, TEXT) == [None] * len(refused)
