@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedhouse.analytics import anomalies, climate, forecast, market, overview, regression
 from feedhouse.feeds.landed import weather_replies
 from feedhouse.models import queries as models
-from feedhouse.models.staging import stage_prices_by_ticker, stage_weather
+from feedhouse.models.staging import stage_prices, stage_weather
 from feedhouse.scenario import HOLDOUT_START
 from feedhouse.sources.inputs import read_input
 
@@ -32,13 +32,13 @@ def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothed_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's trend line: an exponential moving average of its closes."""
     raw = read_input(spark, data_dir, "raw_prices")
-    return market.smoothed_closes(stage_prices_by_ticker(raw))
+    return market.smoothed_closes(stage_prices(raw))
 
 
 def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price that passes the fixed checks, scored against its ticker's own habits."""
     raw = read_input(spark, data_dir, "raw_prices")
-    return anomalies.anomaly_scores(stage_prices_by_ticker(raw))
+    return anomalies.anomaly_scores(stage_prices(raw))
 
 
 def daily_feed_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,6 @@ def weather_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The responses and the indicator catalog, which every indicator load starts from."""
     responses = read_input(spark, data_dir, "indicator_responses")
-    # Bodies compress tenfold, so files too small to be split over the cores are still slow to
-    # parse. A table of any real size has splits enough, and is not shuffled.
-    cores = spark.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() * 2 <= cores:
-        responses = responses.repartition(cores, "response_id")
     return responses, read_input(spark, data_dir, "indicator_catalog")
 
 

@@ -40,6 +40,13 @@ def to_whole_number(column: str) -> Column:
     return F.when(too_large, error).otherwise(nearest.cast("long"))
 
 
+def to_int(column: str) -> Column:
+    """Cast a bigint to int. Beyond 32 bits it fails, with ANSI mode or not."""
+    narrow = F.col(column).try_cast("int")
+    error = F.raise_error(F.format_string(f"{column} %s does not fit in 32 bits", column))
+    return F.when(F.isnotnull(column) & narrow.isNull(), error).otherwise(narrow)
+
+
 def round_as_decimal(value: Column, digits: int) -> Column:
     """Round a reading as the six-place decimal it stands for, halves away from zero."""
     return _round_millionths(F.rint(value * _MILLIONTHS), 1, digits)

@@ -9,10 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.numeric import is_measured, nan_to_null, to_whole_number
+from feedhouse.functions.numeric import is_measured, nan_to_null, to_int, to_whole_number
 from feedhouse.operators.dedup import keep_greatest
 from feedhouse.operators.hourly import keep_greatest_hourly
-from feedhouse.operators.skew import partition_by_key
 from feedhouse.schemas import INDICATORS, PRICE_MEASURES, WEATHER_MEASURES
 
 PRICE_KEY = ("trade_date", "ticker")
@@ -56,11 +55,7 @@ def best_prices(raw: DataFrame) -> DataFrame:
 
 def storable_prices(raw: DataFrame) -> DataFrame:
     """Staged prices plus the unrounded ``reported_volume``, by which later repeats are ranked."""
-    return _typed_prices(best_prices(raw))
-
-
-def _typed_prices(best: DataFrame) -> DataFrame:
-    return best.select(
+    return best_prices(raw).select(
         *PRICE_KEY,
         "company",
         "sector",
@@ -80,17 +75,6 @@ def stage_prices(raw: DataFrame) -> DataFrame:
     return storable_prices(raw).drop("reported_volume")
 
 
-def stage_prices_by_ticker(raw: DataFrame) -> DataFrame:
-    """The rows of ``stage_prices``, laid out for a step that reads each ticker's history in order.
-
-    One shuffle and one sort then serve both steps. Only a ticker with very many rows has its
-    repeats dropped in a shuffle of its own first.
-    """
-    histories = partition_by_key(measured_prices(raw), "ticker", shrink=best_prices)
-    best = keep_greatest(histories, ("ticker", "trade_date"), PRICE_PRIORITY)
-    return _typed_prices(best).drop("reported_volume")
-
-
 def stage_prices_since(raw: DataFrame, first_day: date) -> DataFrame:
     """The staged prices from ``first_day`` on, and of each ticker's last earlier one the close.
 
@@ -110,6 +94,9 @@ def stage_weather(raw: DataFrame) -> DataFrame:
 
 
 def stage_indicators(raw: DataFrame) -> DataFrame:
-    """One row per indicator and year: the greatest by value, then name."""
+    """One row per indicator and year: the greatest by value, then name.
+
+    A year beyond 32 bits is an error.
+    """
     best = keep_greatest(measured_indicators(raw), INDICATOR_KEY, ("value", "indicator_name"))
-    return best.withColumn("year", F.col("year").cast("int"))
+    return best.withColumn("year", to_int("year"))

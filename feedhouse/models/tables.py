@@ -10,7 +10,7 @@ from feedhouse.sources.lake import RawFeeds
 
 def unstored_tables(lake: RawFeeds) -> dict[str, DataFrame]:
     """The rows of each table by name, with no gate. A mart shares its staging table's shuffle."""
-    prices = staging.stage_prices_by_ticker(lake.read("prices"))
+    prices = staging.stage_prices(lake.read("prices"))
     weather = staging.stage_weather(lake.read("weather"))
     return {
         "stg_prices": prices,

@@ -34,9 +34,7 @@ def _weather_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_market_summary(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
     """The newest rows of the market mart, 500 at most."""
-    raw = read_input(spark, data_dir, "raw_prices")
-    mart = recent.newest_market_rows(raw, history.SUMMARY_LIMITS.grant(limit))
-    return history.recent_market_summary(mart, limit)
+    return history.recent_market_summary(models.sector_daily_summary(spark, data_dir), limit)
 
 
 def ticker_history(
@@ -63,14 +61,15 @@ def latest_per_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all logged requests for a ticker's history."""
     requests = read_input(spark, data_dir, "api_requests")
-    prices = staging.stage_prices_by_ticker(read_input(spark, data_dir, "raw_prices"))
-    return history.answer_requests(requests, prices, history.PRICES)
+    raw = read_input(spark, data_dir, "raw_prices")
+    return history.answer_requests(requests, raw, history.PRICES, staging.stage_prices)
 
 
 def serve_weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all logged requests for a city's history."""
     requests = read_input(spark, data_dir, "api_requests")
-    return history.answer_requests(requests, models.stage_weather(spark, data_dir), history.WEATHER)
+    raw = read_input(spark, data_dir, "raw_weather")
+    return history.answer_requests(requests, raw, history.WEATHER, staging.stage_weather)
 
 
 def parameterized_sql(spark: SparkSession, data_dir: str) -> DataFrame:

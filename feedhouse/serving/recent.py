@@ -3,10 +3,9 @@
 Each function returns a written table of true mart rows that holds at least the part asked for.
 """
 
-from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.models import staging
@@ -16,9 +15,6 @@ from feedhouse.operators.series import trailing_days
 from feedhouse.sources.scratch import materialize
 from feedhouse.sources.tally import Tally
 
-# With ten sectors, a quarter of a year has more mart rows than one request may ask for.
-USUAL_SPAN_DAYS = 92
-
 
 def newest_weather_days(raw: DataFrame, days: int) -> DataFrame:
     """The weather mart within ``days`` of its newest date. No day owes anything to another."""
@@ -28,22 +24,12 @@ def newest_weather_days(raw: DataFrame, days: int) -> DataFrame:
 
 def newest_market_days(raw: DataFrame, days: int) -> DataFrame:
     """The market mart within ``days`` of its newest date."""
-    # The newest prices make no mart row if none of them has a positive previous close.
-    return _market_tail(raw, days, lambda newest: F.count_if(F.col("trade_date") == newest) > 0)
-
-
-def newest_market_rows(raw: DataFrame, rows: int) -> DataFrame:
-    """Whole days of the market mart that include its newest ``rows`` rows."""
-    return _market_tail(raw, USUAL_SPAN_DAYS, lambda _: F.count("*") >= rows)
-
-
-def _market_tail(raw: DataFrame, days: int, suffices: Callable[[date], Column]) -> DataFrame:
-    """The mart within ``days`` of the newest price if that ``suffices``, and else all of it."""
     (newest,) = staging.measured_prices(raw).agg(F.max("trade_date")).first()
     if newest:
         prices = staging.stage_prices_since(raw, newest - timedelta(days=days))
-        tally = Tally(suffices(newest))
+        tally = Tally(F.max("trade_date") == newest)
         tail = materialize(tally.watch(market_summary(prices)))
         if tally.figures() == [True]:
             return tail
-    return materialize(market_summary(staging.stage_prices_by_ticker(raw)))
+    # The newest prices make no mart row if none of them has a positive previous close.
+    return materialize(market_summary(staging.stage_prices(raw)))

@@ -1,8 +1,5 @@
-import pytest
-
 from feedhouse.models import market, staging
 from feedhouse.models.weather import weather_summary
-from feedhouse.operators import skew
 from tests.rows import INF, NAN, at, day, indicator, price, reading, table
 from tests.support import assert_same_rows
 
@@ -26,24 +23,6 @@ def test_tickers_that_differ_in_case_or_padding_stay_apart(spark):
     assert staged(spark, [price(1, ticker) for ticker in ("A.SR", "a.sr", "A.SR ")]).count() == 3
 
 
-@pytest.mark.parametrize(
-    ("hot_rows", "max_hot_keys"), [(100, 9), (3, 9), (3, 1)], ids=["none", "some", "too many"]
-)
-def test_staging_by_ticker_gives_the_same_rows_whichever_tickers_are_hot(
-    spark, monkeypatch, hot_rows, max_hot_keys
-):
-    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
-    repeats = [(n % 2, 10.0 + n % 3, float(n % 4)) for n in range(12)]
-    prices = [price(n, ticker, close, volume) for n, close, volume in repeats for ticker in "AB"]
-    prices += [price(1, "C", volume=None), price(1, "C", 9.0), price(2, "C", NAN)]
-    prices += [(row[0], None, *row[2:]) for row in prices]
-
-    by_ticker = staging.stage_prices_by_ticker(table(spark, "raw_prices", prices))
-    assert by_ticker.schema == staged(spark, prices).schema
-    assert_same_rows(by_ticker, staged(spark, prices))
-
-
 def test_a_first_day_counts_nowhere_in_the_mart(spark):
     closes = [(1, "A", 100.0), (2, "A", 110.0), (1, "B", 50.0), (2, "B", 45.0), (2, "C", 7.0)]
     mart = market.market_summary(staged(spark, [price(*row) for row in closes]))

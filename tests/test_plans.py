@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedhouse.catalog import QUERIES
-from feedhouse.models.market import market_summary
 from feedhouse.models.staging import stage_weather
 from feedhouse.operators import prefilter
 from feedhouse.quality.queries_sql import CHECK_VIOLATIONS
@@ -53,18 +52,29 @@ def test_plans_hold_when_no_table_is_small(spark, name):
     assert name in TOP_K or not re.search(window_over_everything, plan)
 
 
-def test_plain_staging_drops_repeats_before_the_first_of_the_marts_three_shuffles(spark):
-    plan = plan_of(market_summary(QUERIES["stage_prices"](spark, sample_dir("sf0.001"))))
+@pytest.mark.parametrize("name", ["sector_daily_summary", "recent_market_summary"])
+def test_the_mart_is_one_lazy_plan_that_drops_repeats_before_its_first_shuffle(spark, name):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setJobGroup(name, "planning only")
+    plan = query_plan(spark, name)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs(name) and "raw_prices.parquet" in plan
     assert plan.count("hashpartitioning") == 3
     assert plan.index("partial_max(struct(") < plan.index("hashpartitioning")
     assert "IsNotNull(close)" in plan and "landed_at" not in plan
 
 
-def test_staging_by_ticker_shares_its_shuffle_and_sort_with_the_marts_window(spark):
-    plan = query_plan(spark, "sector_daily_summary")
-    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["ticker", "trade_date"]
-    assert len(re.findall(r"Arguments: \[ticker#\d+ ASC", plan)) == 1
-    assert "IsNotNull(close)" in plan and "landed_at" not in plan
+@pytest.mark.parametrize("name", ["serve_price_requests", "serve_weather_requests"])
+def test_raw_rows_are_narrowed_to_the_requested_keys_before_any_shuffle(spark, name):
+    def paths_to_raw_scans(node, above=()):
+        if "Scan" in node.nodeName() and "raw_" in node.relation().location().toString():
+            yield above
+        for index in range(node.children().size()):
+            yield from paths_to_raw_scans(node.children().apply(index), (node.nodeName(), *above))
+
+    answers = QUERIES[name](spark, sample_dir("sf0.001"))
+    paths = list(paths_to_raw_scans(answers._jdf.queryExecution().executedPlan().executedPlan()))
+    assert paths and all(path.index("BroadcastHashJoin") < path.index("Exchange") for path in paths)
 
 
 def test_a_history_is_filtered_in_the_scan_and_never_fully_sorted(spark):

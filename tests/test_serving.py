@@ -98,7 +98,6 @@ def test_the_whole_mart_is_computed_where_its_newest_days_do_not_suffice(spark):
     whole = market_summary(stage_prices(raw)).collect()
     assert len(whole) == 2
     assert_same_rows(recent.newest_market_days(raw, 14), whole)
-    assert_same_rows(recent.newest_market_rows(raw, 2), whole)
 
 
 def test_cards_are_labelled_and_formatted_per_language(spark):
