@@ -121,20 +121,21 @@ def scheduled_refresh(
     spark = lake.spark
     run = _Run(failure_log(warehouse), notify, retry_delay)
 
-    def transform(feed: str) -> tuple[int, int, bool]:
+    def transform(feed: str) -> tuple[int, bool]:
         build = build_feed(feed, lake, warehouse, as_of or last_fetch(spark, feed, data_dir))
         if not build.published:
             run.record(f"{feed}_transform", f"failed checks: {', '.join(build.failing_checks)}")
-        return lake.read(feed).count(), build.tables[0].row_count, build.published
+        return build.tables[0].row_count, build.published
 
     def refresh(feed: str) -> tuple[int, int, bool]:
         with suppress(JobFailedError):
             load = partial(ingest_feed, feed, data_dir, lake)
             run.job(ingest_job_name(feed), load, INGEST_RETRIES)
-        try:
-            return run.job(f"{feed}_transform", partial(transform, feed))
-        except JobFailedError:
-            return 0, 0, False
+        lake_rows, staged_rows, published = 0, 0, False
+        with suppress(JobFailedError):
+            lake_rows = run.job(f"{feed}_inventory", lambda: lake.read(feed).count())
+            staged_rows, published = run.job(f"{feed}_transform", partial(transform, feed))
+        return lake_rows, staged_rows, published
 
     outcomes = side_by_side(spark, refresh, FEEDS)
     exported = run.job("dashboard_export", partial(export_dashboard, warehouse, export_folder))

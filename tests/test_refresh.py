@@ -4,12 +4,14 @@ from datetime import UTC, datetime
 
 import pytest
 
+from feedhouse.catalog import QUERIES
 from feedhouse.errors import JobFailedError
 from feedhouse.plans import ingest, queries, refresh
 from feedhouse.plans.alerts import failure_log
 from feedhouse.plans.queries_sql import FEED_EXTRACTS
+from tests import rows
 from tests.rows import NAN, at, indicator, input_folder, price, reading
-from tests.support import assert_same_rows, run_sql, sample_dir, stop
+from tests.support import assert_same_rows, run_sql, sample_dir, settings, stop
 
 ALL_WELL = [("prices", 2, 2, True, 1), ("weather", 2, 2, True, 1), ("indicators", 2, 2, True, 1)]
 
@@ -71,3 +73,42 @@ def test_the_manifest_counts_no_repeats_and_gives_an_empty_extract_zero(spark, t
         queries.export_manifest(spark, data_dir).select("file_name", "row_count"),
         [("market_summary.json", 0), ("weather_daily.json", 2), ("econ.json", 1)],
     )
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_year_that_overflows_fails_the_transform_but_counts_in_the_lake(spark, tmp_path, ansi):
+    reply = rows.indicator_reply(rows.envelope({2020: 1.0, 20200101000: 2.0}))
+    folder = input_folder(
+        tmp_path, indicator_catalog=rows.INDICATOR_NAMES, indicator_responses=[reply]
+    )
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        summary = queries.scheduled_refresh(spark, folder).where("feed = 'indicators'")
+        assert_same_rows(summary, [("indicators", 2, 0, False, 0)])
+
+
+# Corrupted on purpose for this test: endings that would close a frame set around the body.
+@pytest.mark.parametrize("ending", ['],"x":[1', '],"closed":true} <html>'])
+def test_text_after_a_body_gives_a_reason_and_the_fallback_or_an_alert(spark, tmp_path, ending):
+    primary = rows.primary_body({at(1): 30.0})
+    fallback = rows.fallback_body(rows.fallback_entry(at(1), air_temperature=29.0))
+    folder = input_folder(
+        tmp_path,
+        indicator_catalog=rows.INDICATOR_NAMES,
+        indicator_responses=[rows.indicator_reply(rows.envelope({2020: 1.0}) + ending)],
+        weather_responses=[
+            rows.weather_reply(primary + ending),
+            rows.weather_reply(fallback, provider="fallback"),
+            rows.weather_reply(fallback + ending, run=2, provider="fallback"),
+        ],
+    )
+
+    def answer(name, *columns):
+        return QUERIES[name](spark, folder).select(*columns)
+
+    assert answer("envelope_unwrap", "value").isEmpty()
+    assert_same_rows(answer("unusable_responses", "problem"), [("malformed_body",)] * 3)
+    assert_same_rows(answer("provider_fallback", "run_id", "source"), [(1, "fallback")])
+    assert_same_rows(
+        answer("failed_run_alerts", "job_name", "run_id"),
+        [("weather_ingestion", 2), ("indicator_ingestion", 1)],
+    )
