@@ -13,8 +13,6 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class FileStore:
     """The file system that holds ``root``. Every method takes full paths."""
@@ -89,30 +87,20 @@ class FileStore:
         with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
-    def join_files(self, parts: Sequence[str], target: str, opening: str) -> None:
-        """Join files of one folder into a new one there, with ``opening`` over its first bytes.
+    def can_join_files(self, folder: str) -> bool:
+        """Whether the file system joins files by relinking their blocks, as HDFS does."""
+        return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
-        Where the file system can relink blocks, as HDFS does, only the first part is copied.
-        Elsewhere all parts stream through one small buffer.
-        """
-        if not self._fs.hasPathCapability(self._path(target), "fs.capability.paths.concat"):
-            self._copy_together(parts, target, opening.encode())
+    def join_files(self, parts: Sequence[str], target: str) -> None:
+        """Join files of one folder into a new one there. Several need ``can_join_files``."""
+        if len(parts) == 1:
+            self.move(parts[0], target)
             return
-        head = f"{target}-head"
-        self._copy_together(parts[:1], head, opening.encode())
         linked = self._context._gateway.new_array(self._path, len(parts))
-        linked[:] = [self._path(part) for part in (head, *parts[1:])]
+        linked[:] = [self._path(part) for part in parts]
         self.write_text(target, "")
         self._fs.concat(self._path(target), linked)
 
-    def _copy_together(self, parts: Sequence[str], target: str, opening: bytes) -> None:
-        with closing(self._fs.create(self._path(target), False)) as sink:
-            sink.write(opening)
-            for position, part in enumerate(parts):
-                with closing(self._fs.open(self._path(part))) as source:
-                    source.seek(0 if position else len(opening))
-                    self._hadoop("io.IOUtils").copyBytes(source, sink, _COPY_BUFFER_BYTES, False)
-
     def session_folder(self, parent: str, label: str) -> str:
         """Make a new folder under ``parent`` that is removed when the application exits."""
         folder = self._new_folder(parent, label)

@@ -20,21 +20,32 @@ _RENDERING = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:
 def write_json_array(rows: DataFrame, order: Sequence[Column | str], path: str) -> int:
     """Write ``rows`` in ``order`` as one UTF-8 file, replacing any earlier one, and count them.
 
-    Sorting and rendering are spread over the executors. The finished parts are then joined as
-    bytes, and the result takes the file's name in one step.
+    Where the file system can relink blocks, many tasks write parts that it then joins. Elsewhere
+    a file has one writer, so one task sorts and writes it. It takes its name in one step.
     """
-    files = FileStore(rows.sparkSession, path)
-    lines = rows.orderBy(*order).select(F.concat(F.lit(","), F.to_json(F.struct("*"), _RENDERING)))
-    tally = Tally(F.count("*"))
-    with files.temporary_folder(posixpath.dirname(path), "_export") as folder:
+    files, parent = FileStore(rows.sparkSession, path), posixpath.dirname(path)
+    records = rows.withColumn("_json", F.to_json(F.struct("*"), _RENDERING))
+    # One more row, which has no record and sorts last, becomes the closing bracket.
+    lines = records.unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
+    closing = F.isnull("_json")
+    if files.can_join_files(parent):
+        lines = lines.orderBy(closing, *order)
+    else:
+        lines = lines.repartition(1).sortWithinPartitions(closing, *order)
+    lead = F.when(F.monotonically_increasing_id() == 0, "[").when(closing, "").otherwise(",")
+
+    tally = Tally(F.count("_json"))
+    text = tally.watch(lines).select(F.concat(lead, F.coalesce("_json", F.lit("]"))))
+    with files.temporary_folder(parent, "_export") as folder:
         rendered = f"{folder}/parts"
-        tally.watch(lines).write.text(rendered, compression="none")
-        (count,) = tally.figures()
+        text.write.option("maxRecordsPerFile", 0).text(rendered, compression="none")
         names = [name for name in files.names(rendered) if name.startswith("part-")]
         parts = [f"{rendered}/{name}" for name in sorted(names, key=_writing_order)]
-        closing, joined = f"{rendered}/closing", f"{rendered}/joined"
-        files.write_text(closing, "]\n" if count else "[]\n")
-        files.join_files([*filter(files.size, parts), closing], joined, opening="[")
+        (count,), joined = tally.figures(), f"{rendered}/joined"
+        if count:
+            files.join_files(list(filter(files.size, parts)), joined)
+        else:
+            files.write_text(joined, "[]\n")
         files.replace(joined, path)
     return count
 
