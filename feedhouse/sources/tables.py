@@ -3,8 +3,10 @@
 Both kinds are plain Parquet that any engine can read. Each table has one writer at a time.
 """
 
+import posixpath
 import re
-from collections.abc import Callable, Collection
+import uuid
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -19,6 +21,9 @@ from feedhouse.session import small_frame
 from feedhouse.sources.files import FileStore
 from feedhouse.sources.tally import Tally, watched
 
+# Gives the new rows of some periods from their stored rows and a batch.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast the columns of ``schema``, with null for any that ``rows`` lacks."""
@@ -115,26 +120,18 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace every period that ``rows`` has a row for, and leave the others' files alone."""
-        self._finish_rewrite()
+        self.finish_rewrite()
         self._write(rows)
 
     def merge(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        periods: Collection[date] | None = None,
+        self, batch: DataFrame, combine: Combine, periods: Collection[date] | None = None
     ) -> list[date]:
         """Upsert ``batch``, rewriting only the periods it touches, and return those periods.
 
         ``combine(stored, batch)`` gives their new rows; with nothing stored, the batch goes in as
         it is. A caller that knows the batch's ``periods`` saves a pass over it by naming them.
-
-        Spark replaces a folder by deleting it and then renaming, and a stop in between would lose
-        stored rows that no batch can bring back. So the combined rows are saved and noted in a
-        journal first. Until the journal is closed, readers use the saved rows, and the next writer
-        finishes the job from them.
         """
-        self._finish_rewrite()
+        self.finish_rewrite()
         batch = conform(batch, self.schema)
         touched = self.layout.periods_in(batch) if periods is None else sorted(periods)
         if not touched:
@@ -142,14 +139,52 @@ class PartitionedTable:
         if set(touched).isdisjoint(self.periods()):
             self._write(batch)
             return touched
-        combined = conform(combine(self.read(touched), batch), self.schema)
+        self.rewrite(combine(self.read(touched), batch), touched)
+        return touched
+
+    def rewrite(
+        self, rows: DataFrame, periods: Collection[date], files: Mapping[date, int] | None = None
+    ) -> None:
+        """Replace ``periods`` with rows that may be made from them, in so many ``files`` each.
+
+        Spark replaces a folder by deleting it and then renaming, and a stop in between would lose
+        stored rows that nothing can bring back. So the new rows are saved and noted in a journal
+        first. Until the journal is closed, readers use the saved rows, and the next writer
+        finishes the job from them.
+        """
         with self._files.temporary_folder(self.path, "_saved", keep_on_error=True) as folder:
-            saved = f"{folder.rpartition('/')[2]}/rows"
-            combined.write.parquet(f"{self.path}/{saved}")
-            entry = {"saved": saved, "periods": [period.isoformat() for period in touched]}
+            saved = f"{posixpath.basename(folder)}/rows"
+            conform(rows, self.schema).write.parquet(f"{self.path}/{saved}")
+            self.finish_rewrite()
+            entry = {
+                "saved": saved,
+                "periods": [period.isoformat() for period in periods],
+                "files": {period.isoformat(): count for period, count in (files or {}).items()},
+            }
             self._files.write_json(self._journal, entry, overwrite=True)
-            self._finish_rewrite()
-        return touched
+            self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Put the saved rows of a rewrite in place, if one is under way or was stopped."""
+        if rewrite := self._open_rewrite():
+            files = self._files.read_json(self._journal).get("files")
+            self._write(rewrite[0], "overwrite", None, files)
+            self._files.write_json(self._journal, {}, overwrite=True)
+
+    def move_periods(self, periods: Collection[date], target: "PartitionedTable") -> None:
+        """Hand periods to a like table on the same file system, beside any rows it has for them.
+
+        Only renames are used, so a file is in exactly one of the two tables at every moment.
+        """
+        self.finish_rewrite()
+        target.finish_rewrite()
+        self._files.make_folder(target.path)
+        for period in periods:
+            if not self._files.exists(target.folder(period)):
+                self._files.move(self.folder(period), target.folder(period))
+                continue
+            for file in self._files.children(self.folder(period)):
+                self._files.move(file, f"{target.folder(period)}/part-{uuid.uuid4().hex}.parquet")
 
     def _open_rewrite(self) -> tuple[DataFrame, list[date]] | None:
         entry = self._files.exists(self._journal) and self._files.read_json(self._journal)
@@ -158,19 +193,22 @@ class PartitionedTable:
         saved = self.spark.read.schema(self.schema).parquet(f"{self.path}/{entry['saved']}")
         return saved, [date.fromisoformat(period) for period in entry["periods"]]
 
-    def _finish_rewrite(self) -> None:
-        if rewrite := self._open_rewrite():
-            self._write(rewrite[0])
-            self._files.write_json(self._journal, {}, overwrite=True)
-
-    def _write(self, rows: DataFrame, mode: str = "overwrite", tally: Tally | None = None) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str = "overwrite",
+        tally: Tally | None = None,
+        files: Mapping[str, int] | None = None,
+    ) -> None:
         layout = self.layout
-        # Unlike a repartition, a rebalance splits a large period over many tasks.
-        by_period = (
-            conform(rows, self.schema)
-            .withColumn(layout.grain, layout.period)
-            .hint("rebalance", layout.grain)
-        )
+        rows = conform(rows, self.schema).withColumn(layout.grain, layout.period)
+        if files:
+            counts = F.create_map(*(F.lit(part) for entry in files.items() for part in entry))
+            count = counts[F.col(layout.grain).cast("string")]
+            by_period = rows.repartition(layout.grain, F.pmod(F.xxhash64(*rows.columns), count))
+        else:
+            # Unlike a repartition, a rebalance splits a large period over many tasks.
+            by_period = rows.hint("rebalance", layout.grain)
         (
             watched(by_period, tally)
             .sortWithinPartitions(layout.grain, layout.entity)
@@ -188,16 +226,37 @@ class SnapshotTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._files = FileStore(spark, path)
+        self._parent, name = posixpath.split(path)
+        self._journal = f"{self._parent}/_{name.replace('=', '-')}.rewrite.json"
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written has none."""
-        if not FileStore(self.spark, self.path).exists(self.path):
+        entry = self._files.exists(self._journal) and self._files.read_json(self._journal)
+        folder = f"{self._parent}/{entry['saved']}" if entry else self.path
+        if not self._files.exists(folder):
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def overwrite(self, rows: DataFrame, tally: Tally | None = None) -> None:
-        """Replace all rows."""
-        watched(conform(rows, self.schema), tally).write.mode("overwrite").parquet(self.path)
+        """Replace all rows. If this fails or stops, readers find all old rows or all new ones.
+
+        Spark clears a folder before it computes what goes there. So the new rows are saved beside
+        it and noted in a journal first, and readers use them until the folder is whole again.
+        """
+        rows = watched(conform(rows, self.schema), tally)
+        if not (self._files.exists(self.path) or self._files.exists(self._journal)):
+            rows.write.parquet(self.path)
+            return
+        with self._files.temporary_folder(self._parent, "_saved", keep_on_error=True) as folder:
+            saved = f"{posixpath.basename(folder)}/rows"
+            rows.write.parquet(f"{self._parent}/{saved}")
+            self._files.write_json(self._journal, {"saved": saved}, overwrite=True)
+            self._refill()
+
+    def _refill(self) -> None:
+        self.read().write.mode("overwrite").parquet(self.path)
+        self._files.write_json(self._journal, {}, overwrite=True)
 
 
 Table = PartitionedTable | SnapshotTable

@@ -5,16 +5,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from feedhouse.operators.combine import replace_rows
 from feedhouse.schemas import DATE, DOUBLE, TEXT, record
 from feedhouse.session import small_frame
 from feedhouse.sources import json_array
-from feedhouse.sources.drift import paths_by_stored_schema, read_drifting_parquet
+from feedhouse.sources.drift import read_drifting_parquet
 from feedhouse.sources.scratch import cached_tables, scratch_tables, shared_root
-from feedhouse.sources.tables import Layout, PartitionedTable
-from tests.rows import day
+from feedhouse.sources.tables import Layout, PartitionedTable, SnapshotTable
+from tests.rows import at, day
 from tests.support import Stopped, assert_same_rows, data_files, settings
 
 NOTES = record(day=DATE, key=TEXT, value=DOUBLE)
@@ -103,7 +104,39 @@ def test_files_of_any_stored_type_are_read_into_one_schema(spark, tmp_path):
 
     expected = [(None, name, value and float(value)) for name, (value,) in volumes.items()]
     assert_same_rows(read_drifting_parquet(spark, str(root), NOTES), expected)
-    assert sorted(map(len, paths_by_stored_schema(spark, str(root)).values())) == [1, 2, 2]
+
+
+def test_drifting_files_are_reached_by_hadoop_settings_and_leave_the_session_alone(spark, tmp_path):
+    nanoseconds = pa.array([at(1, 5)], pa.timestamp("ns"))
+    pq.write_table(pa.table({"day": nanoseconds, "value": [1]}), tmp_path / "part.parquet")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.drifting.link./lake", tmp_path.as_uri())
+
+    before = spark.conf.getAll
+    found = read_drifting_parquet(spark, "viewfs://drifting/lake", NOTES)
+    assert_same_rows(found, [(day(1), None, 1.0)])
+    assert spark.conf.getAll == before
+
+
+def test_a_snapshot_stays_whole_if_its_new_rows_fail_or_its_writer_stops(
+    spark, tmp_path, monkeypatch
+):
+    snapshot = SnapshotTable(spark, str(tmp_path / "snapshot"), record(value=DOUBLE))
+    snapshot.overwrite(spark.range(3).toDF("value"))
+    with pytest.raises(SparkRuntimeException, match="made up"):
+        snapshot.overwrite(spark.range(5).select(F.raise_error("made up").alias("value")))
+    assert snapshot.read().count() == spark.read.parquet(snapshot.path).count() == 3
+
+    def die_while_refilling(_):
+        shutil.rmtree(snapshot.path)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SnapshotTable, "_refill", die_while_refilling)
+        snapshot.overwrite(spark.range(5).toDF("value"))
+    assert snapshot.read().count() == 5
+    snapshot.overwrite(spark.range(7).toDF("value"))
+    assert snapshot.read().count() == spark.read.parquet(snapshot.path).count() == 7
 
 
 @pytest.fixture(params=["copying", "relinking"])
