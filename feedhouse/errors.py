@@ -31,3 +31,7 @@ class InvalidRequestError(FeedhouseError, ValueError):
 
 class JobFailedError(FeedhouseError):
     """A job of a scheduled run failed for good. The failure has been recorded."""
+
+
+class ForeignStreamError(FeedhouseError):
+    """A stream was pointed at a table that one with another checkpoint has written."""

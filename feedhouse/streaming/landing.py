@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from feedhouse.session import brief_settings, side_by_side
+from feedhouse.session import brief_settings
 from feedhouse.sources.files import FileStore
 from feedhouse.sources.scratch import work_folder
 
@@ -59,29 +59,23 @@ def replay(
     spark = rows.sparkSession
     folder = work_folder(spark, "replay")
     held, landing = f"{folder}/held", f"{folder}/landing"
-    slices = _slices(rows, order, deliveries)
-
-    def hold(index: int) -> None:
-        rows.where(slices[index]).write.parquet(f"{held}/{index}")
-
-    side_by_side(spark, hold, range(len(slices)))
+    numbered = rows.withColumn("delivery", _delivery_number(rows, order, deliveries))
+    numbered.write.partitionBy("delivery").parquet(held)
 
     files = FileStore(spark, folder)
     files.make_folder(landing)
-    for index in range(len(slices)):
-        files.move(f"{held}/{index}", f"{landing}/{index}")
-        stream = read_landing(spark, landing, rows.schema)
-        resume(job(stream), f"{folder}/checkpoint", state_partitions=state_partitions)
+    for number in range(deliveries):
+        if files.exists(delivery := f"{held}/delivery={number}"):
+            files.move(delivery, f"{landing}/{number}")
+            stream = read_landing(spark, landing, rows.schema)
+            resume(job(stream), f"{folder}/checkpoint", state_partitions=state_partitions)
 
 
-def _slices(rows: DataFrame, order: str, count: int) -> list[Column]:
-    """Filters that cut ``rows`` into up to ``count`` ranges of ``order``. The last takes nulls."""
+def _delivery_number(rows: DataFrame, order: str, count: int) -> Column:
+    """Which of up to ``count`` ranges of ``order`` a row lies in, from 0. The last takes nulls."""
     quantiles = F.percentile_approx(order, [(n + 1) / count for n in range(count)], accuracy=100)
     # As text, a local time makes the trip through Python without passing through any zone.
     (ends,) = rows.select(quantiles.cast("array<string>")).first()
-    slices, remaining = [], F.lit(True)
-    for end in (ends or [])[:-1]:
-        bound = F.lit(end).cast(rows.schema[order].dataType)
-        slices.append(remaining & (F.col(order) <= bound))
-        remaining = F.col(order) > bound
-    return [*slices, remaining | F.isnull(order)]
+    bounds = [F.lit(end).cast(rows.schema[order].dataType) for end in (ends or [])[:-1]]
+    passed = sum(((F.col(order) > bound).cast("int") for bound in bounds), F.lit(0))
+    return F.coalesce(passed, F.lit(count - 1))

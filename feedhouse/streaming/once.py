@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedhouse.errors import ForeignStreamError
 from feedhouse.sources.files import FileStore
 
+# Spark keeps this id in a stream's checkpoint, and sets it for the jobs of each micro-batch.
+_STREAM_ID = "sql.streaming.queryId"
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of each key, in the micro-batch that first has it. It needs the update output mode.
@@ -32,11 +36,13 @@ def append_batches(updates: DataFrame, path: str) -> DataStreamWriter:
 
     Each micro-batch becomes a folder ``batch=<id>`` by one rename. A batch that is run again after
     a stop finds its folder there, and leaves it as readers may already have seen it. A stream with
-    a new checkpoint counts its batches from zero again, and so needs a new ``path``.
+    a new checkpoint counts its batches from zero again, so the table notes which stream writes it,
+    and any other fails with ``ForeignStreamError``.
     """
     files = FileStore(updates.sparkSession, path)
 
     def append(rows: DataFrame, batch_id: int) -> None:
+        _claim(files, path, rows.sparkSession.sparkContext.getLocalProperty(_STREAM_ID))
         target = f"{path}/batch={batch_id}"
         with files.temporary_folder(path, "_pending") as folder:
             rows.write.parquet(f"{folder}/rows")
@@ -44,3 +50,13 @@ def append_batches(updates: DataFrame, path: str) -> DataStreamWriter:
                 files.move(f"{folder}/rows", target)
 
     return updates.writeStream.outputMode("update").foreachBatch(append)
+
+
+def _claim(files: FileStore, path: str, stream_id: str) -> None:
+    note = f"{path}/_stream.json"
+    if not files.exists(note):
+        files.write_json(note, {"id": stream_id})
+    if (owner := files.read_json(note)["id"]) != stream_id:
+        raise ForeignStreamError(
+            f"{path} belongs to stream {owner}: resume from its checkpoint or write to a new table"
+        )

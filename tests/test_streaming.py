@@ -97,6 +97,16 @@ def test_dedup_leaves_a_stored_batch_as_it_is_when_that_is_run_again(
     assert first in [row[:-1] for row in repeats] and second.observed_at == at(2)
 
 
+def test_dedup_refuses_a_table_that_another_checkpoint_wrote(spark, deliver, tmp_path):
+    def job(stream):
+        return jobs.deduplicate_weather(stream, str(tmp_path / "hours"))
+
+    deliver(job, "raw_weather", reading(at(1)))
+    stream = read_landing(spark, str(tmp_path / "landing"), INPUT_SCHEMAS["raw_weather"])
+    with pytest.raises(StreamingQueryException, match="ForeignStreamError"):
+        resume(job(stream), str(tmp_path / "new checkpoint"))
+
+
 def test_dedup_emits_one_accepted_row_for_every_key_of_the_sample(spark):
     data_dir = sample_dir("sf0.01")
     candidates = set(run_sql(DEDUP_CANDIDATES, data_dir)[1])
