@@ -23,6 +23,18 @@ def with_previous_close(prices: DataFrame) -> DataFrame:
     )
 
 
+def month_closes(prices: DataFrame) -> DataFrame:
+    """Each ticker's last staged close in each month: all that one month needs of another."""
+    return (
+        prices.groupBy(F.trunc("trade_date", "month").alias("month"), "ticker")
+        .agg(
+            F.max("trade_date").alias("trade_date"),
+            F.max_by("close_price", "trade_date").alias("close_price"),
+        )
+        .drop("month")
+    )
+
+
 def daily_changes(prices: DataFrame) -> DataFrame:
     """The percent change of each staged price whose previous close is positive."""
     close, previous = F.col("close_price"), F.col("prev_close")

@@ -20,3 +20,18 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     if hashes.count() > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
+def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` whose ``keys`` occur in ``wanted``. Null equals null."""
+    return _match(rows, wanted, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` whose ``keys`` do not occur in ``unwanted``. Null equals null."""
+    return _match(rows, unwanted, keys, "left_anti")
+
+
+def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    listed = others.select(F.struct(*keys).alias("_listed")).distinct()
+    return rows.join(listed, F.struct(*keys) == F.col("_listed"), how)

@@ -4,7 +4,7 @@ Readers keep the last good tables of a feed that fails, and the other feeds go a
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from feedhouse.functions.temporal import wall_clock
 from feedhouse.models import staging
-from feedhouse.models.market import market_summary
+from feedhouse.models.market import market_summary, month_closes
 from feedhouse.models.weather import weather_summary
 from feedhouse.quality.suite import table_checks
 from feedhouse.schemas import BOOLEAN, LOCAL_TIME, LONG, TEXT, record
@@ -34,6 +34,9 @@ MODELS: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] = {
     "indicators": {"stg_indicators": staging.stage_indicators},
 }
 
+# The feeds that can be kept current between builds.
+INCREMENTAL_FEEDS = ("prices", "weather")
+
 _CHECK_OUTCOME = record(check_name=TEXT, column_name=TEXT, failures=LONG)
 _TABLE_BUILD = record(
     table_name=TEXT, status=TEXT, row_count=LONG, path=TEXT, checks=ArrayType(_CHECK_OUTCOME)
@@ -102,6 +105,8 @@ def build_feed(feed: str, lake: RawFeeds, warehouse: Warehouse, as_of: datetime)
     Each table is checked while it is written, before anything is made from it. The tables are
     published together if every check passed, and the outcome is logged either way.
     """
+    # Taken before the rows are read, so that a load in between counts as still to be applied.
+    stamps = lake.stamps(feed) if feed in INCREMENTAL_FEEDS else {}
     rows = lake.read(feed).where(landed_by(as_of))
     drafts, tables, sound = {}, [], True
     for name, model in MODELS[feed].items():
@@ -114,7 +119,8 @@ def build_feed(feed: str, lake: RawFeeds, warehouse: Warehouse, as_of: datetime)
 
     build = FeedBuild(feed, as_of, published=sound, tables=tables)
     if build.published:
-        warehouse.publish(feed, drafts, as_of)
+        sources = fully_landed(feed, lake, stamps, as_of)
+        warehouse.publish(feed, _with_closes(drafts, warehouse), as_of, sources=sources)
         log.info("%s: published as of %s", feed, as_of)
     else:
         log.warning("%s: held back as of %s by %s", feed, as_of, ", ".join(build.failing_checks))
@@ -122,13 +128,24 @@ def build_feed(feed: str, lake: RawFeeds, warehouse: Warehouse, as_of: datetime)
     return build
 
 
+def fully_landed(
+    feed: str, lake: RawFeeds, stamps: Mapping[str, int], as_of: datetime
+) -> dict[str, int]:
+    """The ``stamps`` of the partitions of which a build as of ``as_of`` leaves no row out."""
+    if not stamps:
+        return {}
+    later = lake.read(feed).where(~landed_by(as_of)).select(lake.partition(feed)).distinct()
+    unfinished = {name for (name,) in later.collect()}
+    return {name: stamp for name, stamp in stamps.items() if name not in unfinished}
+
+
 def draft_unchecked(feed: str, raw: DataFrame, warehouse: Warehouse) -> dict[str, TableState]:
     """Write a feed's tables from ``raw``, with no checks, and return them by name."""
     drafts, rows = {}, raw
     for name, model in MODELS[feed].items():
         drafts[name] = warehouse.draft(name, model(rows))
         rows = drafts[name].read()
-    return drafts
+    return _with_closes(drafts, warehouse)
 
 
 def publish_unchecked(feed: str, raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
@@ -136,6 +153,14 @@ def publish_unchecked(feed: str, raw: DataFrame, warehouse: Warehouse, as_of: da
     warehouse.publish(feed, draft_unchecked(feed, raw, warehouse), as_of)
 
 
+def _with_closes(drafts: dict[str, TableState], warehouse: Warehouse) -> dict[str, TableState]:
+    """Add the closes that spare incremental updates the months that they do not change."""
+    if "stg_prices" not in drafts:
+        return drafts
+    closes = warehouse.draft("month_closes", month_closes(drafts["stg_prices"].read()))
+    return {**drafts, "month_closes": closes}
+
+
 def _draft_and_check(
     name: str, rows: DataFrame, warehouse: Warehouse, as_of: datetime
 ) -> tuple[TableState, TableBuild]:

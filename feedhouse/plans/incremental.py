@@ -1,14 +1,14 @@
 """Keeping a warehouse current between builds, by applying newly landed raw rows to it.
 
-An update rewrites the days or months that its batch affects, and publishes them with the untouched
-ones as the feed's next release. Staging keeps a maximum per key, so rows may come late, twice or in
-any order, and an update that stopped halfway is simply run again.
+An update writes only the staged rows that its batch changes, as a patch, and computes again only
+the mart rows that depend on them. Staging keeps a maximum per key, so rows may come late, twice or
+in any order, and an update that stopped halfway is simply run again.
 
 Each function takes ``as_of``, the clock of the new release, which is the present by default. With
-``gated`` it raises ``GateClosedError`` and publishes nothing if a rewritten row fails a check.
+``gated`` it raises ``GateClosedError`` and publishes nothing if a written row fails a check.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -17,31 +17,37 @@ from pyspark.sql import functions as F
 
 from feedhouse.errors import GateClosedError
 from feedhouse.functions.temporal import local_now
-from feedhouse.models import staging
-from feedhouse.models.market import MARKET_SUMMARY_KEY, daily_changes, summarize_sectors
-from feedhouse.models.weather import WEATHER_SUMMARY_KEY, weather_summary
-from feedhouse.operators.combine import change_type, differences
-from feedhouse.plans.build import landed_by
+from feedhouse.models import market, staging
+from feedhouse.models.market import MARKET_SUMMARY_KEY
+from feedhouse.models.weather import WEATHER_SUMMARY_KEY, observation_day, weather_summary
+from feedhouse.operators.combine import change_type, differences, stack
+from feedhouse.operators.prefilter import narrow_to_keys, with_keys, without_keys
+from feedhouse.plans.quarantine import without_quarantined
 from feedhouse.quality.suite import row_checks
 from feedhouse.sources.lake import RawFeeds
+from feedhouse.sources.scratch import scratch_tables
 from feedhouse.sources.tally import Tally
 from feedhouse.sources.versions import TableState
 from feedhouse.sources.warehouse import PRICE_LAYOUT, WEATHER_LAYOUT, Warehouse
 
+_MARTS = {
+    "prices": ("market_summary", MARKET_SUMMARY_KEY),
+    "weather": ("weather_summary", WEATHER_SUMMARY_KEY),
+}
+
 
 @dataclass(frozen=True)
 class MartUpdate:
-    """The periods of a mart that an update computed again, as they were and as they are now."""
+    """The rows of a mart that an update wrote, as they were and as they are now."""
 
     key: Sequence[str]
-    before: TableState
-    after: TableState
+    before: DataFrame
+    after: DataFrame
 
     def changes(self) -> DataFrame:
         """The rows that were ``inserted``, ``updated`` or ``deleted``, with their new values."""
         kind = change_type("inserted", "deleted", "updated").alias("change_type")
-        changed = differences(self.before.read(), self.after.read(), self.key)
-        return changed.select(*self.key, "new.*", kind)
+        return differences(self.before, self.after, self.key).select(*self.key, "new.*", kind)
 
 
 def catch_up(
@@ -51,62 +57,43 @@ def catch_up(
     as_of: datetime | None = None,
     gated: bool = False,
 ) -> MartUpdate:
-    """Apply the lake's prices or weather that landed after the clock of the feed's last release.
+    """Apply the partitions of the lake's prices or weather that the last release did not take in.
 
-    Rows that were removed from the lake, or stored under an earlier arrival time, take effect with
-    the next full build.
+    They are found by their files and not by any time in their rows, so a row that was fetched
+    before a build and loaded after it is not missed, and with nothing new no data file is opened.
+    Rows that were removed from the lake take effect with the next full build.
     """
-    rows, release = lake.read(feed), warehouse.release(feed)
-    if release:
-        rows = rows.where(~landed_by(release.as_of))
-    return {"prices": apply_prices, "weather": apply_weather}[feed](rows, warehouse, as_of, gated)
+    update, stamps = _NextRelease(warehouse, feed, as_of, gated), lake.stamps(feed)
+    new = [name for name, stamp in stamps.items() if update.sources.get(name) != stamp]
+    if not new:
+        return update.no_changes()
+    update.sources = stamps
+    rows = lake.read_partitions(feed, new)
+    if feed == "prices":
+        return update.run(_update_prices, without_quarantined(rows, warehouse))
+    return update.run(_update_weather, rows)
 
 
 def apply_weather(
     raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, gated: bool = False
 ) -> MartUpdate:
-    """Upsert raw observations into staging, and compute their days of the mart again."""
-    update = _NextRelease(warehouse, "weather", as_of, gated)
-    batch = staging.measured_weather(raw)
-    days = WEATHER_LAYOUT.periods_in(batch)
-    before = update["weather_summary"].only(days)
-    if not days:
-        return MartUpdate(WEATHER_SUMMARY_KEY, before, before)
-
-    stored = update["stg_weather"].only(days).read()
-    staged = update.rewrite("stg_weather", days, staging.stage_weather(stored.unionByName(batch)))
-    after = update.rewrite("weather_summary", days, weather_summary(staged.read()))
-    update.publish()
-    return MartUpdate(WEATHER_SUMMARY_KEY, before, after)
+    """Upsert raw observations into staging, and the city-days that they change into the mart."""
+    return _NextRelease(warehouse, "weather", as_of, gated).run(_update_weather, raw)
 
 
 def apply_prices(
     raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, gated: bool = False
 ) -> MartUpdate:
-    """Upsert raw prices into staging, and compute the months of the mart that they affect again.
+    """Upsert raw prices into staging, and compute the days and sectors that they affect again.
 
     A price also sets the change of its ticker's next stored day, however far ahead that lies. All
     that one month needs to know of another is each ticker's last close in it. Those closes are kept
-    from one update to the next, so the prices of unaffected months are not read again.
+    with every release, so the prices of unaffected months are not read.
     """
-    update = _NextRelease(warehouse, "prices", as_of, gated)
-    batch, mart = staging.measured_prices(raw), update["market_summary"]
-    touched = PRICE_LAYOUT.periods_in(batch)
-    if not touched:
-        return MartUpdate(MARKET_SUMMARY_KEY, mart.only([]), mart.only([]))
-
-    stored = staging.as_raw_prices(update["stg_prices"].only(touched).read(bookkeeping=True))
-    update.rewrite("stg_prices", touched, staging.storable_prices(stored.unionByName(batch)))
-    closes = _closes_of(update["stg_prices"].without(touched), known=update["month_closes"])
-    update["month_closes"] = closes
-
-    months = sorted({*touched, *_following_months(batch, touched, closes)})
-    prices = update["stg_prices"].only(months).read()
-    prices = prices.unionByName(closes.without(months).read(), allowMissingColumns=True)
-    changes = daily_changes(prices).where(PRICE_LAYOUT.period.isin(months))
-    after = update.rewrite("market_summary", months, summarize_sectors(changes))
-    update.publish()
-    return MartUpdate(MARKET_SUMMARY_KEY, mart.only(months), after)
+    return _NextRelease(warehouse, "prices", as_of, gated).run(_update_prices, raw)
+
+
+_Keep = Callable[[DataFrame], DataFrame]
 
 
 class _NextRelease:
@@ -120,51 +107,128 @@ class _NextRelease:
         base = warehouse.release(feed)
         self._based_on = base.number if base else 0
         self._tables = dict(base.tables) if base else {}
+        self.sources: Mapping[str, int] = base.sources if base else {}
+        self._at_start = (dict(self._tables), self.sources)
 
     def __getitem__(self, name: str) -> TableState:
         return self._tables.get(name, self._warehouse.blank(name))
 
-    def __setitem__(self, name: str, table: TableState) -> None:
-        self._tables[name] = table
+    def run(
+        self, apply: Callable[["_NextRelease", DataFrame, _Keep], MartUpdate], raw: DataFrame
+    ) -> MartUpdate:
+        """Apply rows and publish what that changes, unless another job has published meanwhile."""
+        with scratch_tables(raw.sparkSession) as keep:
+            result = apply(self, raw, keep)
+        if (self._tables, self.sources) != self._at_start:
+            release = (self._tables, self._as_of, self._based_on, self.sources)
+            self._warehouse.publish(self._feed, *release)
+        return result
+
+    def no_changes(self) -> MartUpdate:
+        """The update that leaves the feed's mart as it is."""
+        name, key = _MARTS[self._feed]
+        no_rows = self[name].blank().read()
+        return MartUpdate(key, no_rows, no_rows)
+
+    def patch(self, name: str, rows: DataFrame) -> TableState:
+        """Lay ``rows`` over those of a table with the same keys, and return just them."""
+        changes = self._add_checked(name, self[name].blank(), rows)
+        self._tables[name] = self[name].patched(changes)
+        return changes
 
     def rewrite(self, name: str, periods: Collection[date], rows: DataFrame) -> TableState:
         """Make ``rows`` all that a table has in the given periods, and return just those."""
-        checks = row_checks(name) if self._gated else []
+        self._tables[name] = self._add_checked(name, self[name].without(periods), rows)
+        return self[name].only(periods)
+
+    def _add_checked(self, name: str, table: TableState, rows: DataFrame) -> TableState:
+        checks = row_checks(name) if self._gated and name != "month_closes" else []
         tally = Tally(*(check.failures for check in checks)) if checks else None
-        self[name] = self[name].without(periods).add(rows, tally)
+        table = table.add(rows, tally)
         if tally and any(failures := tally.figures()):
             failing = [f"{c.column} {c.name}" for c, count in zip(checks, failures) if count]
-            raise GateClosedError(f"{name} fails {', '.join(failing)}: see {self[name].last_write}")
-        return self[name].only(periods)
-
-    def publish(self) -> None:
-        """Show the tables to readers, unless another job has published in the meantime."""
-        self._warehouse.publish(self._feed, self._tables, self._as_of, self._based_on)
-
-
-def _closes_of(staged: TableState, known: TableState) -> TableState:
-    """Each ticker's last close in each month of ``staged``, worked out where it is not known."""
-    closes = known.only(staged.periods())
-    missing = staged.without(closes.periods())
-    if not missing.periods():
-        return closes
-    ticker_months = missing.read().groupBy(PRICE_LAYOUT.period, "ticker")
-    return closes.add(
-        ticker_months.agg(
-            F.max("trade_date").alias("trade_date"),
-            F.max_by("close_price", "trade_date").alias("close_price"),
-        )
-    )
-
-
-def _following_months(batch: DataFrame, touched: Sequence[date], closes: TableState) -> list[date]:
-    """The untouched months in which a ticker trades for the first time since a row of the batch."""
-    later = closes.only([month for month in closes.periods() if month > min(touched)])
-    if not later.periods():
-        return []
+            raise GateClosedError(f"{name} fails {', '.join(failing)}: see {table.last_write}")
+        return table
+
+
+def _update_weather(update: _NextRelease, raw: DataFrame, keep: _Keep) -> MartUpdate:
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("obs_date", observation_day())
+
+    batch = keep(staging.measured_weather(raw))
+    in_days = update["stg_weather"].only(WEATHER_LAYOUT.periods_in(batch)).read()
+    in_city_days = narrow_to_keys(dated(in_days), dated(batch), WEATHER_SUMMARY_KEY)
+    stored = keep(in_city_days.drop("obs_date"))
+    staged = keep(staging.stage_weather(stored.unionByName(batch)))
+    changed = keep(differences(stored, staged, staging.WEATHER_KEY))
+    if changed.isEmpty():
+        return update.no_changes()
+
+    update.patch("stg_weather", changed.select(*staging.WEATHER_KEY, "new.*"))
+    mart = update["weather_summary"]
+    affected = with_keys(dated(staged), dated(changed), WEATHER_SUMMARY_KEY).drop("obs_date")
+    after = update.patch("weather_summary", weather_summary(affected))
+    before = with_keys(mart.only(after.periods()).read(), after.read(), WEATHER_SUMMARY_KEY)
+    return MartUpdate(WEATHER_SUMMARY_KEY, before, after.read())
+
+
+def _update_prices(update: _NextRelease, raw: DataFrame, keep: _Keep) -> MartUpdate:
+    batch = keep(staging.best_prices(raw))
+    in_months = update["stg_prices"].only(PRICE_LAYOUT.periods_in(batch)).read(bookkeeping=True)
+    stored = keep(narrow_to_keys(in_months, batch, staging.PRICE_KEY))
+    staged = staging.storable_prices(staging.as_raw_prices(stored).unionByName(batch))
+    changed = keep(differences(stored, staged, staging.PRICE_KEY))
+    if changed.isEmpty():
+        return update.no_changes()
+
+    without_closes = update["stg_prices"].without(update["month_closes"].periods())
+    if without_closes.folders:
+        update.patch("month_closes", market.month_closes(without_closes.read()))
+    touched = update.patch("stg_prices", changed.select(*staging.PRICE_KEY, "new.*")).periods()
+    own_closes = keep(narrow_to_keys(update["month_closes"].read(), changed, ["ticker"]))
+    months = sorted({*touched, *_following_months(changed, own_closes)})
+    prices = update["stg_prices"].only(months).read()
+    own_prices = keep(narrow_to_keys(prices, changed, ["ticker"]))
+    new_closes = market.month_closes(own_prices).select(*own_closes.columns).subtract(own_closes)
+    update.patch("month_closes", new_closes)
+
+    groups = keep(_affected_groups(changed, _history(own_prices, own_closes, months)))
+    members = narrow_to_keys(prices, groups, MARKET_SUMMARY_KEY).select("ticker").distinct()
+    history = _history(prices, update["month_closes"].without(months).read(), months)
+    changes = market.daily_changes(narrow_to_keys(history, keep(members), ["ticker"]))
+    computed = market.summarize_sectors(with_keys(changes, groups, MARKET_SUMMARY_KEY))
+
+    # A month of this mart is as small for any number of tickers, so it is not worth a patch.
+    before = update["market_summary"].only(months).read()
+    rows = without_keys(before, groups, MARKET_SUMMARY_KEY).unionByName(computed)
+    after = update.rewrite("market_summary", months, rows)
+    return MartUpdate(MARKET_SUMMARY_KEY, before, after.read())
+
+
+def _history(prices: DataFrame, closes: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The staged ``prices`` of some months, and of every other month just the closes."""
+    elsewhere = closes.where(~PRICE_LAYOUT.period.isin(months))
+    return prices.unionByName(elsewhere, allowMissingColumns=True)
+
+
+def _affected_groups(changed: DataFrame, history: DataFrame) -> DataFrame:
+    """The days and sectors that changed prices left or joined, and those of the next prices."""
+    keys = changed.select(F.col("trade_date").alias("prev_trade_date"), "ticker")
+    following = with_keys(market.with_previous_close(history), keys, keys.columns)
+    return stack(
+        [
+            changed.where(F.isnotnull("old")).select("trade_date", "old.sector"),
+            changed.select("trade_date", "new.sector"),
+            following.select(*MARKET_SUMMARY_KEY),
+        ]
+    ).distinct()
+
+
+def _following_months(changed: DataFrame, closes: DataFrame) -> list[date]:
+    """The months in which a ticker next trades after a month with a changed price."""
     month = PRICE_LAYOUT.period.alias("month")
-    landed = batch.select("ticker", month, F.lit(True).alias("landed")).distinct()
-    stored = later.read().select("ticker", month, F.lit(False).alias("landed"))
-    follows = F.lag("landed").over(Window.partitionBy("ticker").orderBy("month"))
-    found = landed.unionByName(stored).withColumn("follows", follows & ~F.col("landed"))
+    landed = changed.select("ticker", month, F.lit(True).alias("landed")).distinct()
+    stored = closes.select("ticker", month, F.lit(False).alias("landed"))
+    follows = F.lag("landed").over(Window.partitionBy("ticker").orderBy("month", "landed"))
+    found = landed.unionByName(stored).withColumn("follows", follows)
     return [row.month for row in found.where("follows").select("month").distinct().collect()]

@@ -1,6 +1,7 @@
 """Recovery from a failed price gate: set the corrupt raw rows aside and publish the rest."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.numeric import is_measured
 from feedhouse.plans.build import draft_unchecked
+from feedhouse.schemas import RAW_PRICES
 from feedhouse.sources.tally import Tally
 from feedhouse.sources.versions import TableState
 from feedhouse.sources.warehouse import Warehouse
@@ -42,10 +44,20 @@ def quarantine_table(warehouse: Warehouse) -> TableState:
     return warehouse.published("prices").get(_TABLE, warehouse.blank(_TABLE))
 
 
-def quarantine_and_build(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> Triage:
+def without_quarantined(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The raw prices less those that the published tables were made to leave out."""
+    row = F.struct(*RAW_PRICES.names).alias("_row")
+    set_aside = quarantine_table(warehouse).read().select(row)
+    return raw.select(row).join(set_aside, "_row", "left_anti").select("_row.*")
+
+
+def quarantine_and_build(
+    raw: DataFrame, warehouse: Warehouse, as_of: datetime, sources: Mapping[str, int] | None = None
+) -> Triage:
     """Quarantine corrupt prices, and publish the staging table and mart of the others.
 
     Rows are set aside before repeats are compared, so a sound repeat takes a corrupt row's place.
+    ``sources`` are the stamps of the lake's partitions that ``raw`` holds in full.
     """
     rules = _rules()
     measured, broken = is_measured("close"), reduce(or_, rules.values())
@@ -56,7 +68,7 @@ def quarantine_and_build(raw: DataFrame, warehouse: Warehouse, as_of: datetime)
     set_aside = tally.watch(raw).where(corrupt).withColumn("broken_rules", names)
     quarantined = warehouse.draft(_TABLE, set_aside)
     tables = draft_unchecked("prices", raw.where(sound), warehouse)
-    warehouse.publish("prices", {**tables, _TABLE: quarantined}, as_of)
+    warehouse.publish("prices", {**tables, _TABLE: quarantined}, as_of, sources=sources)
 
     triage = Triage(*tally.figures())
     log.info("prices: %s", triage)

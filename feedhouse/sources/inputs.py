@@ -1,10 +1,13 @@
 """Input tables: a folder with one ``<name>.parquet`` file or directory per table."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedhouse import schemas
+from feedhouse.sources.stamps import file_stamps
 
 INPUT_SCHEMAS = {
     "ticker_catalog": schemas.TICKER_CATALOG,
@@ -36,3 +39,15 @@ class FlatLake:
     def read(self, feed: str) -> DataFrame:
         """All raw rows of ``prices``, ``weather`` or ``indicators``."""
         return read_input(self.spark, self.root, f"raw_{feed}")
+
+    def stamps(self, feed: str) -> dict[str, int]:
+        """A number that changes whenever the feed's table, its only partition, is written."""
+        return file_stamps(self.spark, f"{self.root}/raw_{feed}.parquet", self.partition(feed))
+
+    def partition(self, feed: str) -> Column:
+        """The name of the only partition."""
+        return F.lit(feed)
+
+    def read_partitions(self, feed: str, names: Collection[str]) -> DataFrame:
+        """All rows if their partition is named, and else none."""
+        return self.read(feed).where(F.lit(feed in names))

@@ -1,16 +1,25 @@
 """The raw lake: ``<root>/raw/<dataset>/<partition>``, on any file system that Spark can write."""
 
+from collections.abc import Collection
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedhouse import schemas
+from feedhouse.errors import FeedhouseError
 from feedhouse.functions.numeric import is_measured
 from feedhouse.operators.combine import stack
 from feedhouse.sources.scratch import work_folder
-from feedhouse.sources.tables import Layout, PartitionedTable, SnapshotTable, Table
+from feedhouse.sources.stamps import file_stamps
+from feedhouse.sources.tables import (
+    Layout,
+    PartitionedTable,
+    SnapshotTable,
+    Table,
+    period_of_folder,
+)
 
 FEEDS = ("prices", "weather", "indicators")
 
@@ -21,6 +30,15 @@ class RawFeeds(Protocol):
     def read(self, feed: str) -> DataFrame:
         """All raw rows of one of the ``FEEDS``."""
 
+    def stamps(self, feed: str) -> dict[str, int]:
+        """For each partition of prices or weather, a number that changes whenever it is written."""
+
+    def partition(self, feed: str) -> Column:
+        """The name, as in ``stamps``, of the partition that a row lies in."""
+
+    def read_partitions(self, feed: str, names: Collection[str]) -> DataFrame:
+        """The raw rows of some partitions."""
+
 
 class Lake:
     """Prices and weather by day, and indicators as one snapshot."""
@@ -50,6 +68,22 @@ class Lake:
         """All raw rows of a feed. One that was never loaded has none."""
         return self.table(feed).read()
 
+    def stamps(self, feed: str) -> dict[str, int]:
+        """For each day folder of prices or weather, a number that changes with every write."""
+        folder = F.element_at(F.split("path", "/"), -2)
+        return file_stamps(self.spark, self.table(feed).path, folder)
+
+    def partition(self, feed: str) -> Column:
+        """The name of the day folder that a row lies in."""
+        return F.concat(F.lit("date="), self.table(feed).layout.period.cast("string"))
+
+    def read_partitions(self, feed: str, names: Collection[str]) -> DataFrame:
+        """The raw rows of some day folders. The folder of rows without a time is an error."""
+        days = set(map(period_of_folder, names))
+        if None in days:
+            raise FeedhouseError(f"{self.table(feed).path} has rows that belong to no day")
+        return self.table(feed).read(days)
+
     def report(self, name: str, load_id: str, schema: StructType) -> SnapshotTable:
         """Where one load keeps its report. Those of all loads are read from ``reports/<name>``."""
         return SnapshotTable(self.spark, f"{self.root}/reports/{name}/load={load_id}", schema)

@@ -1,17 +1,19 @@
 """Warehouse tables whose files are never changed once they are written.
 
 Each write goes to a new folder, ``<table>/<version>``, and a state of the table is simply a list of
-folders. An update therefore writes only the days or months that it changes, and writes them once,
-while whoever still reads the earlier state is not disturbed.
+folders. An update writes only the rows that it changes, as a *patch* that readers lay over the
+older rows, while whoever still reads the earlier state is not disturbed.
 """
 
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedhouse.schemas import record
@@ -19,15 +21,28 @@ from feedhouse.session import small_frame
 from feedhouse.sources.tables import Layout, PartitionedTable, SnapshotTable, period_of_folder
 from feedhouse.sources.tally import Tally
 
+# A period's patches are folded into one when it has this many. A build leaves it none.
+MAX_PATCHES = 16
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table. ``bookkeeping`` columns are stored for its writers and not for readers."""
+    """A warehouse table. ``bookkeeping`` columns are stored for its writers and not for readers.
+
+    With a layout it has one row for each entity and time, or ``per_period`` for each in a period.
+    """
 
     feed: str
     schema: StructType
     layout: Layout | None = None
     bookkeeping: StructType = field(default_factory=StructType)
+    per_period: bool = False
+
+    @property
+    def key(self) -> Column:
+        """What identifies a row. As a struct it equals itself even where a part is null."""
+        time = self.layout.period if self.per_period else F.col(self.layout.time_column)
+        return F.struct(time.alias("time"), F.col(self.layout.entity).alias("entity"))
 
     @property
     def stored_schema(self) -> StructType:
@@ -37,40 +52,49 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class TableState:
-    """The ``folders`` under ``path`` that make up a table at one moment.
+    """The ``folders`` and ``patches`` under ``path`` that make up a table at one moment.
 
     A table with a layout has one folder for each period that has rows, and any other has one in
-    all. ``last_write`` is where the write that led to this state went.
+    all. Patches are further folders of those periods, oldest first, whose rows replace earlier ones
+    with the same key. ``last_write`` is where the write that led to this state went.
     """
 
     spark: SparkSession
     path: str
     spec: TableSpec
     folders: tuple[str, ...] = ()
+    patches: tuple[str, ...] = ()
     last_write: str | None = None
 
     def read(self, bookkeeping: bool = False) -> DataFrame:
         """The rows of this state. No other folder of the table is even listed."""
         schema = self.spec.stored_schema if bookkeeping else self.spec.schema
-        if not self.folders:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in self.folders))
+        if not self.patches:
+            return self._scan(self.folders, schema)
+        patched = set(map(period_of_folder, self.patches))
+        newer = self._newest_patch_rows(schema)
+        older = self._scan(self.only(patched).folders, schema).withColumn("_key", self.spec.key)
+        merged = older.join(newer, "_key", "left_anti").unionByName(newer).drop("_key")
+        plain = [folder for folder in self.folders if period_of_folder(folder) not in patched]
+        return self._scan(plain, schema).unionByName(merged)
 
     def periods(self) -> list[date]:
         """The periods that have rows, oldest first."""
         return sorted(filter(None, map(period_of_folder, self.folders)))
 
     def folder(self, period: date) -> str:
-        """Where the rows of one of the ``periods`` lie."""
+        """Where the rows of one of the ``periods`` lie, but for its patches."""
         (name,) = self.only([period]).folders
         return f"{self.path}/{name}"
 
     def only(self, periods: Collection[date]) -> Self:
         """This state cut down to the given periods."""
         wanted = set(periods)
-        kept = tuple(folder for folder in self.folders if period_of_folder(folder) in wanted)
-        return replace(self, folders=kept)
+        folders, patches = (
+            tuple(name for name in names if period_of_folder(name) in wanted)
+            for names in (self.folders, self.patches)
+        )
+        return replace(self, folders=folders, patches=patches)
 
     def without(self, periods: Collection[date]) -> Self:
         """This state less the given periods."""
@@ -95,3 +119,41 @@ class TableState:
             written = table.create(rows, tally)
         added = tuple(folder.removeprefix(f"{self.path}/") for folder in written)
         return replace(self, folders=self.folders + added, last_write=target)
+
+    def blank(self) -> Self:
+        """The same table in the state of having no rows."""
+        return replace(self, folders=(), patches=(), last_write=None)
+
+    def patched(self, changes: Self) -> Self:
+        """This state with ``changes``, a blank state that rows were added to, laid over it."""
+        stored = self.periods()
+        state = replace(
+            self,
+            folders=self.folders + changes.without(stored).folders,
+            patches=self.patches + changes.only(stored).folders,
+            last_write=changes.last_write,
+        )
+        counts = Counter(map(period_of_folder, state.patches))
+        crowded = state.only([period for period, count in counts.items() if count >= MAX_PATCHES])
+        if not crowded.patches:
+            return state
+        folded = self.blank().add(crowded._newest_patch_rows(self.spec.stored_schema))
+        others = tuple(name for name in state.patches if name not in crowded.patches)
+        return replace(state, patches=others + folded.folders)
+
+    def _newest_patch_rows(self, schema: StructType) -> DataFrame:
+        versions = list(dict.fromkeys(name.partition("/")[0] for name in self.patches))
+        version = F.element_at(F.split("_metadata.file_path", "/"), -3)
+        newest = F.max_by(F.struct(*schema.names), F.array_position(F.lit(versions), version))
+        return (
+            self._scan(self.patches, schema)
+            .groupBy(self.spec.key.alias("_key"))
+            .agg(newest.alias("_row"))
+            .select("_key", "_row.*")
+        )
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))

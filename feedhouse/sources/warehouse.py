@@ -7,7 +7,7 @@ tables appear together, and a job that fails or stops changes nothing.
 """
 
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Self
 
@@ -51,18 +51,22 @@ TABLES = {
 # Incremental updates and the quarantine job each keep one more beside them.
 _ALL_TABLES = {
     **TABLES,
-    "month_closes": TableSpec("prices", schemas.CLOSES, PRICE_LAYOUT),
+    "month_closes": TableSpec("prices", schemas.CLOSES, PRICE_LAYOUT, per_period=True),
     "quarantined_prices": TableSpec("prices", schemas.QUARANTINED_PRICES),
 }
 
 
 @dataclass(frozen=True)
 class Release:
-    """The tables of one feed that were published together, and the clock of their build."""
+    """The tables of one feed that were published together, and the clock of their build.
+
+    ``sources`` has the stamp of each partition of the lake that the tables take in completely.
+    """
 
     number: int
     as_of: datetime
     tables: Mapping[str, TableState]
+    sources: Mapping[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -80,7 +84,7 @@ class Warehouse:
 
     def blank(self, name: str) -> TableState:
         """A table in the state of having no rows."""
-        return self._state(name, ())
+        return self._state(name, (), ())
 
     def draft(self, name: str, rows: DataFrame, tally: Tally | None = None) -> TableState:
         """Write a table afresh. No reader sees it until it is published."""
@@ -92,6 +96,7 @@ class Warehouse:
         tables: Mapping[str, TableState],
         as_of: datetime,
         based_on: int | None = None,
+        sources: Mapping[str, int] | None = None,
     ) -> Release:
         """Make ``tables`` all that readers see of a feed, in one step.
 
@@ -99,14 +104,17 @@ class Warehouse:
         It then gets ``ReleaseConflictError`` where it would have undone another job's release.
         """
         number = 1 + (max(self.release_numbers(feed), default=0) if based_on is None else based_on)
-        folders = {name: list(table.folders) for name, table in tables.items()}
+        document = {
+            "as_of": as_of.isoformat(),
+            "tables": {name: table.folders for name, table in tables.items()},
+            "patches": {name: table.patches for name, table in tables.items() if table.patches},
+            "sources": dict(sources or {}),
+        }
         try:
-            self._files.write_json(
-                self._release_file(feed, number), {"as_of": as_of.isoformat(), "tables": folders}
-            )
+            self._files.write_json(self._release_file(feed, number), document)
         except FileExistsError as error:
             raise ReleaseConflictError(f"another job published {feed} release {number}") from error
-        return Release(number, as_of, tables)
+        return Release(number, as_of, tables, document["sources"])
 
     def restore(self, feed: str, number: int) -> Release:
         """Publish the tables of an earlier release again. No row is copied."""
@@ -115,7 +123,7 @@ class Warehouse:
         earlier = self._read_release(feed, number)
         if not all(map(self._files.exists, _folders_of(earlier))):
             raise NotFoundError(f"folders of {feed} release {number} have been removed")
-        return self.publish(feed, earlier.tables, earlier.as_of)
+        return self.publish(feed, earlier.tables, earlier.as_of, sources=earlier.sources)
 
     def release_numbers(self, feed: str) -> list[int]:
         """The numbers of the feed's releases, oldest first."""
@@ -185,12 +193,16 @@ class Warehouse:
 
     def _read_release(self, feed: str, number: int) -> Release:
         stored = self._files.read_json(self._release_file(feed, number))
-        tables = {name: self._state(name, folders) for name, folders in stored["tables"].items()}
-        return Release(number, datetime.fromisoformat(stored["as_of"]), tables)
+        tables = {
+            name: self._state(name, folders, stored.get("patches", {}).get(name, ()))
+            for name, folders in stored["tables"].items()
+        }
+        as_of = datetime.fromisoformat(stored["as_of"])
+        return Release(number, as_of, tables, stored.get("sources", {}))
 
-    def _state(self, name: str, folders: Collection[str]) -> TableState:
+    def _state(self, name: str, folders: Collection[str], patches: Collection[str]) -> TableState:
         path = f"{self.root}/tables/{name}"
-        return TableState(self.spark, path, _ALL_TABLES[name], tuple(folders))
+        return TableState(self.spark, path, _ALL_TABLES[name], tuple(folders), tuple(patches))
 
 
 def _feeds() -> list[str]:
@@ -198,4 +210,5 @@ def _feeds() -> list[str]:
 
 
 def _folders_of(release: Release) -> list[str]:
-    return [f"{table.path}/{name}" for table in release.tables.values() for name in table.folders]
+    tables = release.tables.values()
+    return [f"{table.path}/{name}" for table in tables for name in table.folders + table.patches]

@@ -1,12 +1,16 @@
+import os
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedhouse.errors import GateClosedError, ReleaseConflictError
 from feedhouse.models import staging
 from feedhouse.models.market import market_summary
 from feedhouse.models.weather import weather_summary
-from feedhouse.plans import build, incremental
+from feedhouse.plans import build, incremental, quarantine
+from feedhouse.sources import versions
 from feedhouse.sources.tables import PartitionedTable
 from feedhouse.sources.versions import TableState
 from tests.rows import NAN, at, day, price, reading, table
@@ -136,3 +140,76 @@ def test_a_gated_catch_up_is_held_back_until_the_bad_row_is_corrected(spark, lak
     land(price(3, landed_at=at(4)))
     mart = warehouse.read("market_summary")
     assert_same_rows(mart.select("trade_date"), [(day(2),), (day(3),)])
+
+
+def test_a_row_fetched_before_a_build_and_loaded_after_it_is_caught_up(spark, lake, warehouse):
+    built, fetched = reading(at(2, 14)), reading(at(2, 15), landed_at=at(2, 15.9))
+    after_the_clock = reading(at(1), landed_at=at(2, 17))
+    lake.weather.overwrite(table(spark, "raw_weather", [built, after_the_clock]))
+    assert build.build_feed("weather", lake, warehouse, at(2, 16)).published
+
+    lake.weather.overwrite(table(spark, "raw_weather", [built, fetched]))
+    changes = incremental.catch_up("weather", lake, warehouse).changes()
+    assert_same_rows(
+        changes.select("obs_date", "hours_reported", "change_type"),
+        [(day(1), 1, "inserted"), (day(2), 2, "updated")],
+    )
+
+
+def test_a_catch_up_opens_only_the_files_of_new_loads(spark, lake, warehouse):
+    def corrupt_the_lake():
+        # On purpose, so that any query that opens one of these files fails.
+        for path in map(Path, data_files(lake.root)):
+            written = path.stat()
+            path.write_bytes(bytes(written.st_size))
+            os.utime(path, ns=(written.st_atime_ns, written.st_mtime_ns))
+
+    lake.prices.overwrite(table(spark, "raw_prices", [price(1), price(2)]))
+    assert build.build_feed("prices", lake, warehouse, at(2, 16)).published
+    corrupt_the_lake()
+    assert incremental.catch_up("prices", lake, warehouse).changes().isEmpty()
+
+    lake.prices.overwrite(table(spark, "raw_prices", [price(3)]))
+    assert incremental.catch_up("prices", lake, warehouse).changes().count() == 1
+    corrupt_the_lake()
+    assert incremental.catch_up("prices", lake, warehouse).changes().isEmpty()
+    assert warehouse.release("prices").number == 2
+
+
+def test_a_catch_up_does_not_bring_quarantined_prices_back(spark, lake, warehouse):
+    lake.prices.overwrite(table(spark, "raw_prices", [price(1), price(2, sector=None)]))
+    quarantine.quarantine_and_build(lake.read("prices"), warehouse, at(2, 16))
+    lake.prices.overwrite(table(spark, "raw_prices", [price(3)]))
+    incremental.catch_up("prices", lake, warehouse, gated=True)
+    assert_same_rows(warehouse.read("stg_prices").select("trade_date"), [(day(1),), (day(3),)])
+
+
+def test_one_late_row_is_written_without_the_rows_of_other_entities(spark, warehouse):
+    def rows_written(apply, name, late):
+        before = data_files(warehouse.root)
+        apply(table(spark, name, [late]), warehouse)
+        return sum(pq.read_metadata(f).num_rows for f in data_files(warehouse.root).keys() - before)
+
+    names = list(map(str, range(300)))
+    prices = table(spark, "raw_prices", [price(n, name) for n in (-40, 1, 2) for name in names])
+    weather = table(spark, "raw_weather", [reading(at(1), name) for name in names])
+    build.publish_unchecked("prices", prices, warehouse, at(3))
+    build.publish_unchecked("weather", weather, warehouse, at(3))
+
+    # A staged hour and its city's day. A staged price, its month's close and two days of a sector.
+    assert rows_written(incremental.apply_weather, "raw_weather", reading(at(1, 1), "7")) == 2
+    assert rows_written(incremental.apply_prices, "raw_prices", price(-40, "7", 5.0, 11.0)) == 4
+
+
+def test_many_patches_are_folded_and_still_add_up_to_a_full_build(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_PATCHES", 3)
+    batches = [
+        [reading(at(1), city, float(n)) for city in ("aden", None, str(n))] + [reading(at(2))]
+        for n in range(5)
+    ]
+    for batch in batches:
+        incremental.apply_weather(table(spark, "raw_weather", batch), warehouse)
+    assert len(warehouse.table("stg_weather").patches) == 2
+    staged = staging.stage_weather(table(spark, "raw_weather", sum(batches, [])))
+    assert_same_rows(warehouse.read("stg_weather"), staged)
+    assert_same_rows(warehouse.read("weather_summary"), weather_summary(staged))
