@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from feedhouse.catalog import QUERIES
 from feedhouse.commands import building, loading, reading, streams
 from feedhouse.errors import FeedhouseError
+from feedhouse.plans.upkeep import TARGET_FILE_BYTES
 from feedhouse.session import start_local_session, start_session
 from feedhouse.sources.lake import FEEDS
 
@@ -32,6 +33,11 @@ ARGUMENTS = {
     "--end": dict(type=date.fromisoformat, help="last day, included (default: the latest)"),
     "--resume": dict(metavar="NAME", help="record progress under NAME and skip its completed days"),
     "--merge": dict(action="store_true", help="upsert single hours instead of replacing city-days"),
+    "--fetched-from": dict(type=datetime.fromisoformat, help="take polls that ended then or later"),
+    "--fetched-before": dict(type=datetime.fromisoformat, help="take polls that ended before then"),
+    "--archive": dict(required=True, help="root of the archive, on the lake's file system"),
+    "--cutoff": dict(required=True, type=date.fromisoformat, help="first day that the lake keeps"),
+    "--file-bytes": dict(type=int, default=TARGET_FILE_BYTES, help="size to merge files up to"),
     # Builds, releases and exports
     "feed": dict(choices=FEEDS),
     "mart_feed": dict(choices=["prices", "weather"]),
@@ -62,13 +68,19 @@ ARGUMENTS = {
 COMMANDS = {
     "load-prices": (loading.load_prices, "--input --lake --day"),
     "backfill": (loading.backfill, "--input --lake --start --end --resume"),
-    "load-weather": (loading.load_weather, "--input --lake --merge"),
+    "load-weather": (
+        loading.load_weather,
+        "--input --lake --merge --fetched-from --fetched-before",
+    ),
     "load-indicators": (loading.load_indicators, "--input --lake"),
     "adopt": (loading.adopt, "feed --source --lake"),
+    "upkeep": (loading.upkeep, "--lake --archive --cutoff --file-bytes"),
     "build": (building.build_warehouse, "--lake --warehouse --feeds --as-of"),
     "catch-up": (building.catch_up, "mart_feed --lake --warehouse --as-of"),
     "quarantine": (building.quarantine_prices, "--lake --warehouse --as-of"),
     "restore": (building.restore, "feed --warehouse --release"),
+    "profile": (building.profile, "--warehouse"),
+    "dimension": (building.ticker_dimension, "--warehouse"),
     "export": (building.export_dashboard, "--warehouse --export --in-parts"),
     "refresh": (building.refresh_all, "--input --lake --warehouse --export --as-of"),
     "stream": (
@@ -80,6 +92,7 @@ COMMANDS = {
     "prices": (reading.ticker_history, "lookup --warehouse --limit"),
     "weather": (reading.city_history, "lookup --warehouse --limit"),
     "indicators": (reading.latest_indicators, "--warehouse"),
+    "answer": (reading.answer_requests, "--warehouse --input --output"),
     "sql": (reading.run_sql, "text --warehouse --values --output"),
     "query": (reading.run_named_query, "name --input --output"),
     "status": (reading.status, "--warehouse"),

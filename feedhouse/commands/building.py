@@ -5,7 +5,8 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from feedhouse.functions.temporal import local_now
-from feedhouse.plans import build, export, incremental, quarantine, refresh
+from feedhouse.plans import build, dimensions, export, incremental, quarantine, refresh
+from feedhouse.quality.profile import profile_warehouse
 from feedhouse.sources.lake import Lake
 from feedhouse.sources.warehouse import Warehouse
 
@@ -18,7 +19,7 @@ def build_warehouse(spark: SparkSession, args: Namespace) -> int:
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> int:
-    """Apply the rows landed since a feed's last release, if they pass the row checks."""
+    """Apply the rows loaded since a feed's last release, if they pass the row checks."""
     lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
     update = incremental.catch_up(args.mart_feed, lake, warehouse, args.as_of, gated=True)
     for change_type, rows in sorted(update.changes().groupBy("change_type").count().collect()):
@@ -28,9 +29,10 @@ def catch_up(spark: SparkSession, args: Namespace) -> int:
 
 def quarantine_prices(spark: SparkSession, args: Namespace) -> int:
     """Set corrupt prices aside and publish the rest."""
-    as_of = args.as_of or local_now()
-    raw = Lake(spark, args.lake).read("prices").where(build.landed_by(as_of))
-    quarantine.quarantine_and_build(raw, Warehouse(spark, args.warehouse), as_of)
+    lake, as_of = Lake(spark, args.lake), args.as_of or local_now()
+    sources = build.fully_landed("prices", lake, lake.stamps("prices"), as_of)
+    raw = lake.read("prices").where(build.landed_by(as_of))
+    quarantine.quarantine_and_build(raw, Warehouse(spark, args.warehouse), as_of, sources)
     return 0
 
 
@@ -40,6 +42,19 @@ def restore(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def profile(spark: SparkSession, args: Namespace) -> int:
+    """Store and show the nulls, distinct values and range of every published column."""
+    profile_warehouse(Warehouse(spark, args.warehouse)).show(n=100, truncate=False)
+    return 0
+
+
+def ticker_dimension(spark: SparkSession, args: Namespace) -> int:
+    """Store each ticker's companies and sectors with the periods in which they held."""
+    warehouse = Warehouse(spark, args.warehouse)
+    dimensions.store_ticker_dimension(warehouse.read("stg_prices"), warehouse)
+    return 0
+
+
 def export_dashboard(spark: SparkSession, args: Namespace) -> int:
     """Write the dashboard's JSON files from the published tables."""
     export.export_dashboard(Warehouse(spark, args.warehouse), args.export, in_parts=args.in_parts)

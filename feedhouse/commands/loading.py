@@ -1,6 +1,7 @@
 """Commands that write the lake."""
 
 from argparse import Namespace
+from dataclasses import astuple
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +9,7 @@ from feedhouse.feeds.landed import price_inputs
 from feedhouse.plans import ingest, refresh
 from feedhouse.plans.adopt import adopt_dataset
 from feedhouse.plans.resume import ResumableBackfill
+from feedhouse.plans.upkeep import compact_and_archive
 from feedhouse.sources.inputs import read_input
 from feedhouse.sources.lake import Lake
 
@@ -31,9 +33,16 @@ def backfill(spark: SparkSession, args: Namespace) -> int:
 
 
 def load_weather(spark: SparkSession, args: Namespace) -> int:
-    """Load the weather providers' replies into the lake."""
-    load = ingest.merge_weather if args.merge else ingest.load_weather
-    load(read_input(spark, args.input, "weather_responses"), Lake(spark, args.lake))
+    """Load the weather providers' replies into the lake: all, or the polls of one fetch window."""
+    responses, lake = read_input(spark, args.input, "weather_responses"), Lake(spark, args.lake)
+    window = (args.fetched_from, args.fetched_before)
+    if not any(window):
+        (ingest.merge_weather if args.merge else ingest.load_weather)(responses, lake)
+    elif args.merge:
+        with ingest.polls_between(responses, *window) as polls:
+            ingest.merge_weather(polls, lake)
+    else:
+        ingest.load_weather_polls(responses, lake, *window)
     return 0
 
 
@@ -47,3 +56,11 @@ def adopt(spark: SparkSession, args: Namespace) -> int:
     """Copy a feed's existing Parquet files into the lake, whatever types they were written with."""
     adopt_dataset(args.feed, args.source, Lake(spark, args.lake))
     return 0
+
+
+def upkeep(spark: SparkSession, args: Namespace) -> int:
+    """Compact the weather lake and archive its old days. Prints rows and files before and after."""
+    lake, archive = Lake(spark, args.lake), Lake(spark, args.archive)
+    for day in compact_and_archive(lake, archive, args.cutoff, args.file_bytes):
+        print(*astuple(day), sep="\t")
+    return 0

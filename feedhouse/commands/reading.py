@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.catalog import QUERIES
 from feedhouse.serving.api import ReadApi, Record
+from feedhouse.serving.published import answer_all
 from feedhouse.serving.sql import run_query
+from feedhouse.sources.inputs import read_input
 from feedhouse.sources.lake import FEEDS
 from feedhouse.sources.warehouse import Warehouse
 
@@ -33,6 +35,12 @@ def latest_indicators(spark: SparkSession, args: Namespace) -> int:
     return _print_records(_api(spark, args).latest_indicators())
 
 
+def answer_requests(spark: SparkSession, args: Namespace) -> int:
+    """Answer a table of requests, and the market and indicator questions, from the warehouse."""
+    requests = read_input(spark, args.input, "api_requests")
+    return _emit(answer_all(Warehouse(spark, args.warehouse), requests), args.output)
+
+
 def run_sql(spark: SparkSession, args: Namespace) -> int:
     """Run read-only SQL over the published tables."""
     return _emit(run_query(Warehouse(spark, args.warehouse), args.text, args.values), args.output)

@@ -4,17 +4,31 @@ A run, one poll of several cities, uses one provider and never both. Choices of
 newest reply are made on whole replies wherever they can be, and hours become rows only afterwards.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.feeds.replies import with_fields
 from feedhouse.feeds.weather_bodies import FALLBACK, FALLBACK_HOURS, PRIMARY, parse_body
 from feedhouse.functions.numeric import nan_to_null
+from feedhouse.functions.temporal import wall_clock
 from feedhouse.models.weather import observation_day
 from feedhouse.operators.dedup import keep_greatest
 from feedhouse.schemas import WEATHER, WEATHER_MEASURES
 
 
+def runs_fetched(responses: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The ``run_id`` of each run whose last fetch was at or after ``start`` and before ``end``.
+
+    None leaves that end open. No body is read.
+    """
+    if start:
+        responses = responses.where(F.col("fetched_at") >= wall_clock(start))
+    runs = responses.groupBy("run_id").agg(F.max("fetched_at").alias("last"))
+    return (runs.where(F.col("last") < wall_clock(end)) if end else runs).select("run_id")
+
+
 def parse_replies(responses: DataFrame, fallback_hours: int = FALLBACK_HOURS) -> DataFrame:
     """One row per distinct reply, with its ``problem`` or else its ``hours``.
 
@@ -116,14 +130,15 @@ def newest_per_hour(replies: DataFrame) -> DataFrame:
     return keep_greatest(measured, ["observed_at", "city"], newest_last)
 
 
+def without_nan(raw: DataFrame) -> DataFrame:
+    """Raw observations with NaN read as null."""
+    return raw.withColumns({name: nan_to_null(name) for name in WEATHER_MEASURES})
+
+
 def stack_origins(raw: DataFrame, replies: DataFrame) -> DataFrame:
     """Stored rows and both providers' parsed rows in one schema. Nothing is merged or dropped."""
-    stored = raw.select(
-        F.lit("lake").alias("origin"),
-        F.col("landed_at").alias("received_at"),
-        "observed_at",
-        "city",
-        *(nan_to_null(name).alias(name) for name in WEATHER_MEASURES),
+    stored = without_nan(raw).select(
+        F.lit("lake").alias("origin"), F.col("landed_at").alias("received_at"), *WEATHER.names
     )
     fetched = hourly_rows(replies).select(
         F.col("source").alias("origin"), F.col("fetched_at").alias("received_at"), *WEATHER.names

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +20,11 @@ from feedhouse.feeds import indicators, prices, weather
 from feedhouse.feeds.replies import report_unusable
 from feedhouse.functions.temporal import local_now
 from feedhouse.models.weather import observation_day
-from feedhouse.operators.combine import replace_groups
+from feedhouse.operators.combine import replace_groups, replace_rows
+from feedhouse.operators.prefilter import narrow_to_keys, with_keys
 from feedhouse.sources.lake import Lake
 from feedhouse.sources.scratch import cached_tables, scratch_tables
+from feedhouse.sources.tables import Combine
 from feedhouse.sources.tally import Tally
 
 log = logging.getLogger(__name__)
@@ -119,12 +121,45 @@ def load_weather(responses: DataFrame, lake: Lake, load_id: str | None = None) -
     A short fallback reply thus erases that day's earlier hours, which ``merge_weather`` avoids.
     Raises ``EmptyFeedError``, with nothing written, if no run has an observed hour.
     """
+    return _load_city_days(responses, lake, load_id, _unless_older(observation_day()))
+
+
+def load_weather_polls(
+    responses: DataFrame, lake: Lake, start: datetime | None, end: datetime | None
+) -> WeatherLoad:
+    """Like ``load_weather``, for just the runs that ended from ``start`` on and before ``end``.
+
+    This is the hourly job. Only the window's replies are parsed and only their days rewritten. As
+    windows are loaded in turn, its city-days replace the stored ones whenever those were fetched.
+    """
+
+    def replace(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        stored, batch = (rows.withColumn("day", observation_day()) for rows in (stored, batch))
+        return replace_rows(stored, batch, ["day", "city"])
+
+    with polls_between(responses, start, end) as polls:
+        return _load_city_days(polls, lake, None, replace)
+
+
+@contextmanager
+def polls_between(
+    responses: DataFrame, start: datetime | None, end: datetime | None
+) -> Iterator[DataFrame]:
+    """All weather responses of the runs that ended in a window. None leaves that end open."""
+    with scratch_tables(responses.sparkSession) as keep:
+        runs = keep(weather.runs_fetched(responses, start, end))
+        yield with_keys(narrow_to_keys(responses, runs, ["run_id"]), runs, ["run_id"])
+
+
+def _load_city_days(
+    responses: DataFrame, lake: Lake, load_id: str | None, replace: Combine
+) -> WeatherLoad:
     with _parsed_weather(responses) as (replies, runs):
         offers = weather.day_offers(replies, runs)
         days = sorted(day for (day,) in offers.select("day").distinct().collect())
         if not days:
             raise EmptyFeedError("no weather run delivered an observation from before its fetch")
-        _replace_weather(weather.newest_per_day(replies, offers), observation_day(), lake, days)
+        lake.weather.merge(_as_landed(weather.newest_per_day(replies, offers)), replace, days)
         return _report_weather(days, runs, lake, load_id)
 
 
@@ -135,7 +170,7 @@ def merge_weather(responses: DataFrame, lake: Lake, load_id: str | None = None)
     """
     with _parsed_weather(responses) as (replies, runs), cached_tables() as cache:
         batch = cache(weather.newest_per_hour(weather.chosen_replies(replies, runs)))
-        days = _replace_weather(batch, F.col("observed_at"), lake)
+        days = lake.weather.merge(_as_landed(batch), _unless_older(F.col("observed_at")))
         return _report_weather(days, runs, lake, load_id)
 
 
@@ -148,12 +183,13 @@ def _parsed_weather(responses: DataFrame) -> Iterator[tuple[DataFrame, DataFrame
         yield replies, runs
 
 
-def _replace_weather(
-    batch: DataFrame, span: Column, lake: Lake, days: list[date] | None = None
-) -> list[date]:
-    """Let the batch replace what the lake holds for the same city and ``span`` of time."""
-    replace = partial(replace_groups, keys=[span, F.col("city")], version=_version("response_id"))
-    return lake.weather.merge(batch.withColumnRenamed("fetched_at", "landed_at"), replace, days)
+def _as_landed(batch: DataFrame) -> DataFrame:
+    return batch.withColumnRenamed("fetched_at", "landed_at")
+
+
+def _unless_older(span: Column) -> Combine:
+    """Let a batch replace what the lake holds for a city and ``span`` of time, if that is older."""
+    return partial(replace_groups, keys=[span, F.col("city")], version=_version("response_id"))
 
 
 def _version(delivery_id: str) -> Column:

@@ -1,24 +1,31 @@
 """The batch jobs, each run into fresh scratch folders and answered from what it stored."""
 
+from contextlib import suppress
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse import scenario
+from feedhouse.errors import EmptyFeedError
 from feedhouse.feeds import indicators, weather
 from feedhouse.feeds.landed import indicator_replies, price_inputs, weather_replies
 from feedhouse.feeds.prices import newest_prices
 from feedhouse.functions.temporal import wall_clock
 from feedhouse.models import queries as models
+from feedhouse.models.weather import observation_day
+from feedhouse.operators.combine import stack
 from feedhouse.plans import alerts, build, export, incremental, ingest, quarantine, refresh
+from feedhouse.plans.dimensions import store_ticker_dimension
+from feedhouse.quality import profile
 from feedhouse.scenario import CURRENT_BUILD, PREVIOUS_BUILD
 from feedhouse.schemas import INDICATORS, PRICES, WEATHER
-from feedhouse.serving import recent
-from feedhouse.serving.extracts import EXTRACTS, Extract
+from feedhouse.serving.published import answer_all
 from feedhouse.session import side_by_side
 from feedhouse.sources.inputs import FlatLake, read_input
 from feedhouse.sources.lake import FEEDS, Lake
-from feedhouse.sources.scratch import work_folder
-from feedhouse.sources.warehouse import TABLES, Warehouse
+from feedhouse.sources.scratch import materialize, work_folder
+from feedhouse.sources.warehouse import Warehouse
 
 
 def load_prices_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +58,24 @@ def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.weather.read().select(*WEATHER.names)
 
 
+def load_new_weather_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock of each city-day in a lake of the raw weather after each of three hourly loads."""
+    lake, stocks = Lake.temporary(spark), []
+    lake.weather.overwrite(weather.without_nan(read_input(spark, data_dir, "raw_weather")))
+    responses = read_input(spark, data_dir, "weather_responses")
+    for load_no, window in enumerate(pairwise([None, *scenario.POLL_BOUNDARIES, None]), start=1):
+        with suppress(EmptyFeedError):
+            ingest.load_weather_polls(responses, lake, *window)
+        keys = F.lit(load_no).alias("load_no"), observation_day().alias("obs_date"), "city"
+        figures = (
+            F.count("*").alias("row_count"),
+            F.max("observed_at").alias("latest_observation"),
+            F.avg("temperature_c").alias("avg_temperature_c"),
+        )
+        stocks.append(materialize(lake.weather.read().groupBy(*keys).agg(*figures)))
+    return stack(stocks)
+
+
 def merge_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lake of the staged weather after the fetched hours were upserted into it."""
     lake = Lake.temporary(spark)
@@ -101,10 +126,30 @@ def table_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each of the five tables fared in two consecutive nightly builds."""
+    return build.table_history(_after_two_builds(spark, data_dir))
+
+
+def serve_published_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of all four endpoints from what two consecutive nightly builds published."""
+    requests = read_input(spark, data_dir, "api_requests")
+    return answer_all(_after_two_builds(spark, data_dir), requests)
+
+
+def profile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values and range of every column of the five stored tables."""
+    return profile.profile_warehouse(_ungated_warehouse(spark, data_dir))
+
+
+def ticker_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ticker dimension: each company and sector with the period in which it held."""
+    return store_ticker_dimension(models.stage_prices(spark, data_dir), Warehouse.temporary(spark))
+
+
+def _after_two_builds(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     for as_of in (PREVIOUS_BUILD, CURRENT_BUILD):
         build.build_warehouse(FlatLake(spark, data_dir), warehouse, as_of)
-    return build.table_history(warehouse)
+    return warehouse
 
 
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,48 +181,38 @@ def incremental_weather_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _changes_since_previous_build(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    lake, warehouse = FlatLake(spark, data_dir), Warehouse.temporary(spark)
-    earlier = lake.read(feed).where(build.landed_by(PREVIOUS_BUILD))
-    build.publish_unchecked(feed, earlier, warehouse, PREVIOUS_BUILD)
-    return incremental.catch_up(feed, lake, warehouse, CURRENT_BUILD).changes()
+    raw, warehouse = FlatLake(spark, data_dir).read(feed), Warehouse.temporary(spark)
+    earlier = build.landed_by(PREVIOUS_BUILD)
+    build.publish_unchecked(feed, raw.where(earlier), warehouse, PREVIOUS_BUILD)
+    apply = {"prices": incremental.apply_prices, "weather": incremental.apply_weather}[feed]
+    return apply(raw.where(~earlier), warehouse, CURRENT_BUILD).changes()
 
 
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of the dashboard's three JSON files, exported with no gate and read back.
-
-    The warehouse in between gets only as much of each mart as the export can reach.
-    """
-    warehouse, folder = Warehouse.temporary(spark), work_folder(spark, "export")
-
-    def publish(extract: Extract) -> None:
-        draft = warehouse.draft(extract.table, _table_behind(extract, spark, data_dir))
-        warehouse.publish(TABLES[extract.table].feed, {extract.table: draft}, CURRENT_BUILD)
-
-    side_by_side(spark, publish, EXTRACTS)
-    export.export_dashboard(warehouse, folder)
-    return export.read_export(spark, folder)
+    """Every field of the dashboard's three JSON files, exported with no gate and read back."""
+    return export.read_export(spark, _exported(spark, data_dir))
 
 
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's manifest, written and read back: its time, its source and the rows per file."""
+    return export.read_manifest(spark, _exported(spark, data_dir))
 
-    def count(extract: Extract) -> tuple[str, int]:
-        return extract.file_name, extract.select(_table_behind(extract, spark, data_dir)).count()
 
+def _exported(spark: SparkSession, data_dir: str) -> str:
     folder = work_folder(spark, "export")
-    export.write_manifest(spark, folder, dict(side_by_side(spark, count, EXTRACTS)))
-    return export.read_manifest(spark, folder)
-
-
-def _table_behind(extract: Extract, spark: SparkSession, data_dir: str) -> DataFrame:
-    """As much of an extract's table as the extract can reach, computed from the raw rows."""
-    raw = FlatLake(spark, data_dir).read(TABLES[extract.table].feed)
-    match extract.table:
-        case "market_summary":
-            return recent.newest_market_days(raw, extract.days)
-        case "weather_summary":
-            return recent.newest_weather_days(raw, extract.days)
-    return models.stage_indicators(spark, data_dir)
+    export.export_dashboard(_ungated_warehouse(spark, data_dir), folder)
+    return folder
+
+
+def _ungated_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """All five tables, whole, built with no gate."""
+    lake, warehouse = FlatLake(spark, data_dir), Warehouse.temporary(spark)
+
+    def publish(feed: str) -> None:
+        build.publish_unchecked(feed, lake.read(feed), warehouse, CURRENT_BUILD)
+
+    side_by_side(spark, publish, FEEDS)
+    return warehouse
 
 
 def refresh_market_feed(spark: SparkSession, data_dir: str) -> DataFrame:

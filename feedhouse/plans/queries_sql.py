@@ -4,9 +4,16 @@ from datetime import datetime
 
 from feedhouse.feeds import queries_sql as feeds
 from feedhouse.feeds.queries_sql import PRICE_COLUMNS, WEATHER_COLUMNS
-from feedhouse.models.queries_sql import SECTOR_DAILY_SUMMARY, STAGE_WEATHER, reading
+from feedhouse.models.queries_sql import SECTOR_DAILY_SUMMARY, STAGE_PRICES, STAGE_WEATHER, reading
 from feedhouse.quality.queries_sql import TABLE_ROWS, table_report, union_all
-from feedhouse.scenario import CLOSED_DAY, CURRENT_BUILD, PREVIOUS_BUILD, RELOAD_RANGE, TRADING_DAY
+from feedhouse.scenario import (
+    CLOSED_DAY,
+    CURRENT_BUILD,
+    POLL_BOUNDARIES,
+    PREVIOUS_BUILD,
+    RELOAD_RANGE,
+    TRADING_DAY,
+)
 from feedhouse.serving.queries_sql import INDICATOR_EXTRACT, MARKET_EXTRACT, WEATHER_EXTRACT
 
 FEED_TABLES = {
@@ -43,6 +50,28 @@ QUALIFY (fetched_at, response_id)
         = max((fetched_at, response_id)) OVER (PARTITION BY city, observed_at::DATE)
 """
 
+LOAD_NEW_WEATHER_POLLS = f"""
+WITH windows AS (
+    SELECT run_id, 1 + (max(fetched_at) >= '{POLL_BOUNDARIES[0]}')::INT
+                     + (max(fetched_at) >= '{POLL_BOUNDARIES[1]}')::INT AS loaded_in
+    FROM weather_responses GROUP BY run_id
+), offered AS (
+    SELECT observed_at, city, temperature_c, loaded_in, fetched_at, response_id
+    FROM ({feeds.OBSERVED_ROWS}) JOIN windows USING (run_id)
+    UNION ALL
+    SELECT observed_at, city, if(isnan(temperature_c), NULL, temperature_c),
+           0, TIMESTAMP 'epoch', 0
+    FROM raw_weather
+), stored AS (
+    SELECT * FROM offered JOIN (VALUES (1), (2), (3)) AS loads(load_no) ON loaded_in <= load_no
+    QUALIFY rank() OVER (PARTITION BY load_no, city, observed_at::DATE
+                         ORDER BY loaded_in DESC, fetched_at DESC, response_id DESC) = 1
+)
+SELECT load_no, observed_at::DATE AS obs_date, city, count(*) AS row_count,
+       max(observed_at) AS latest_observation, avg(temperature_c) AS avg_temperature_c
+FROM stored GROUP BY ALL
+"""
+
 NEWEST_FETCHED_HOURS = f"""
 SELECT DISTINCT ON (city, observed_at) {WEATHER_COLUMNS}, source, fetched_at
 FROM ({feeds.OBSERVED_ROWS}) WHERE temperature_c IS NOT NULL
@@ -86,6 +115,22 @@ FROM (
 )
 """
 
+TICKER_DIMENSION_HISTORY = f"""
+WITH runs AS (
+    SELECT ticker, company, sector, min(trade_date) AS valid_from, count(*) AS sessions
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date)
+                - row_number() OVER (PARTITION BY ticker, company, sector ORDER BY trade_date)
+                AS others_before
+        FROM ({STAGE_PRICES}) WHERE company IS NOT NULL AND sector IS NOT NULL
+    )
+    GROUP BY ticker, company, sector, others_before
+)
+SELECT ticker, (row_number() OVER history)::INT AS version_no, company, sector, valid_from,
+       lead(valid_from) OVER history AS valid_to, sessions
+FROM runs WINDOW history AS (PARTITION BY ticker ORDER BY valid_from)
+"""
+
 TABLE_MATERIALIZE = TABLE_ROWS["weather_summary"]
 
 

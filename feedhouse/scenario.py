@@ -22,3 +22,9 @@ RELOAD_RANGE = (date(2026, 6, 28), date(2026, 7, 6))
 
 # Forecasts learn from what was observed before this time and are tested on the rest.
 HOLDOUT_START = datetime(2026, 7, 2)
+
+# The moments that cut all weather polls into three hourly loads.
+POLL_BOUNDARIES = (CURRENT_BUILD, datetime(2026, 7, 4, 15))
+
+# The first day of weather that stays in the lake when older ones are archived.
+ARCHIVE_CUTOFF = date(2026, 6, 18)

@@ -84,14 +84,19 @@ def test_an_export_in_parts_holds_the_same_records_as_the_single_files(run, tmp_
     assert records and records == json.loads((folder / "econ.json").read_text())
 
 
-def test_a_catch_up_can_be_taken_back(run, warehouse, capsys):
+def test_a_catch_up_can_be_taken_back(spark, run, lake, warehouse, capsys):
     assert run("load-weather") == 0
     assert run("catch-up", "weather", "--as-of", "2026-07-01T00:00") == 0
     assert capsys.readouterr().out == "inserted\t1\n"
     assert run("catch-up", "weather") == 0
     assert capsys.readouterr().out == ""
 
-    taken_back = {table.folder(day(2)) for table in warehouse.published("weather").values()}
+    lake.weather.overwrite(rows.table(spark, "raw_weather", [reading(at(2, 5))]))
+    assert run("catch-up", "weather") == 0
+    assert capsys.readouterr().out == "updated\t1\n"
+    tables = warehouse.published("weather").values()
+    taken_back = {f"{table.path}/{patch}" for table in tables for patch in table.patches}
+    assert len(taken_back) == 2
     assert run("unused", "--keep", "0") == 1
     assert run("restore", "weather", "--release", "1") == run("unused", "--keep", "1") == 0
     unused = capsys.readouterr().out.splitlines()
@@ -110,6 +115,23 @@ def test_adopted_prices_that_fail_the_gate_are_published_without_their_bad_rows(
     assert [row.trade_date for row in warehouse.read("market_summary").collect()] == [day(3)]
 
 
+def test_a_fetch_window_loads_only_its_polls(run, lake):
+    assert run("load-weather", "--fetched-before", "2026-07-03T00:00") == 1
+    assert run("load-weather", "--merge", "--fetched-from", "2026-07-03T00:01") == 0
+    assert lake.weather.periods() == []
+    assert run("load-weather", "--fetched-from", "2026-07-03T00:00") == 0
+    assert lake.weather.periods() == [day(2)]
+
+
+def test_upkeep_profile_dimension_and_answers_after_a_refresh(spark, run, tmp_path, capsys):
+    assert run("refresh", "--as-of", "2026-07-03T00:00") == 0
+    assert run("upkeep", f"--archive={tmp_path}/archive", "--cutoff", "2026-07-03") == 0
+    assert capsys.readouterr().out == "2026-07-02\tarchive\t2\t1\t2\t1\n"
+    assert run("profile") == run("dimension") == run("answer", f"--output={tmp_path}/answers") == 0
+    stored = ("warehouse/profile", "warehouse/dimensions/tickers", "answers")
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in stored] == [35, 1, 2]
+
+
 def test_a_named_backfill_has_nothing_left_to_do_the_second_time(run, capsys):
     for days_written in (2, 0):
         assert run("backfill", "--resume", "history") == 0
