@@ -82,7 +82,10 @@ def started_together(request: pytest.FixtureRequest, case: Callable):
 
 
 def sample_dir(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(root) / name)
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
