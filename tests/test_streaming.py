@@ -84,10 +84,14 @@ def test_dedup_leaves_a_stored_batch_as_it_is_when_that_is_run_again(
     def job(stream):
         return jobs.deduplicate_weather(stream, str(tmp_path / "hours"))
 
-    move = FileStore.move
+    def stop_after_storing(files, source, target, move=FileStore.move):
+        move(files, source, target)
+        if "batch=" in target:
+            stop()
+
     repeats = [reading(at(1), humidity=None), reading(at(1), temperature=31.0, wind=None)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(FileStore, "move", lambda *args: stop(move(*args)))
+        patch.setattr(FileStore, "move", stop_after_storing)
         deliver(job, "raw_weather", *repeats)
     stored = data_files(tmp_path / "hours")
 
