@@ -5,10 +5,12 @@ the whole corpus is encoded once, and the ids are joined back to the places wher
 
 Word counts are as skewed as keys can be, and that join is therefore made in two parts. The most
 frequent words, a bounded number, are broadcast. All others are exploded with their positions and
-go through a shuffle join, in which no key is hot any more.
+go through a shuffle join, in which no key is hot any more. A document travels to meet their ids as
+its *outline*: for each position the number of the frequent word there, about half the text's size.
 """
 
 from functools import partial
+from itertools import count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from feedhouse.llm.vocabulary import Vocabulary
 from feedhouse.sources.scratch import materialize
 
 _LONGEST_BROADCAST_WORD = 64
+_PLACE = np.dtype("<i4")
 
 
 def encode(
@@ -42,9 +45,9 @@ def encode(
     with workspace(spark) as store:
         lexicon = store(_encode_distinct_words(texts, rules))
         is_frequent = _most_frequent(lexicon, broadcast_words)
-        head = lexicon.where(is_frequent).select("word", "ids").toArrow()
-        places = {word: place for place, word in enumerate(head["word"].to_numpy())}
-        frequent = spark.sparkContext.broadcast((places, head["ids"].combine_chunks()))
+        head = lexicon.where(is_frequent).toArrow().sort_by([("uses", "descending")])
+        frequent = spark.sparkContext.broadcast(dict(zip(head["word"].to_numpy(), count())))
+        frequent_ids = spark.sparkContext.broadcast(head["ids"].combine_chunks())
 
         schema = f"key {type_of(texts, 'key')}, position int, word binary"
         rare_words = map_batches(texts, partial(_explode_rare_words, rules, frequent), schema)
@@ -54,9 +57,11 @@ def encode(
             .agg(F.collect_set(F.array_prepend("ids", F.col("position"))).alias("rare"))
         )
 
+    schema = f"key {type_of(texts, 'key')}, outline binary"
+    outlines = map_batches(texts, partial(_outline, rules, frequent), schema)
     schema = f"doc_id {type_of(documents, 'doc_id')}, ids array<int>"
-    reassemble = partial(_reassemble, rules, frequent)
-    return map_batches(texts.join(rare_ids, "key", "left"), reassemble, schema)
+    reassemble = partial(_reassemble, frequent_ids)
+    return map_batches(outlines.join(rare_ids, "key", "left"), reassemble, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -109,21 +114,29 @@ def _most_frequent(lexicon: DataFrame, limit: int) -> Column:
 def _places_among(frequent_places: dict[bytes, int], words: pa.Array) -> np.ndarray:
     """Each word's place among the frequent words, or -1."""
     distinct, index = distinct_strings(words)
-    return np.array([frequent_places.get(word, -1) for word in distinct], np.int64)[index]
+    return np.fromiter(map(frequent_places.get, distinct, repeat(-1)), _PLACE).take(index)
 
 
 def _explode_rare_words(rules: Broadcast, frequent: Broadcast, batch: pa.RecordBatch) -> tuple:
     words, offsets = rules.value.split(batch["text"])
-    rare = np.flatnonzero(_places_among(frequent.value[0], words) < 0)
+    rare = np.flatnonzero(_places_among(frequent.value, words) < 0)
     rows = np.searchsorted(offsets, rare, "right") - 1
     return batch["key"].take(rows), rare - offsets[rows], words.take(rare)
 
 
-def _reassemble(rules: Broadcast, frequent: Broadcast, batch: pa.RecordBatch) -> tuple:
-    """Put ids in the order of their words. Each list in ``rare`` is a position and its ids."""
-    frequent_places, frequent_ids = frequent.value
+def _outline(rules: Broadcast, frequent: Broadcast, batch: pa.RecordBatch) -> tuple:
+    """Each text's places with all their first bytes first, and so on, which compresses best."""
     words, offsets = rules.value.split(batch["text"])
-    places = _places_among(frequent_places, words)
+    digits = _places_among(frequent.value, words).view(np.uint8).reshape(-1, _PLACE.itemsize)
+    return batch["key"], [digits[start:end].T.tobytes() for start, end in pairwise(offsets)]
+
+
+def _reassemble(frequent: Broadcast, batch: pa.RecordBatch) -> tuple:
+    """Put ids in the order of their words. Each list in ``rare`` is a position and its ids."""
+    frequent_ids = frequent.value
+    data, bounds = byte_view(batch["outline"])
+    digits = [data[start:end].reshape(_PLACE.itemsize, -1).T for start, end in pairwise(bounds)]
+    places, offsets = np.concatenate(digits).ravel().view(_PLACE), bounds // _PLACE.itemsize
 
     entries, entry_offsets = list_view(batch["rare"])
     numbers, bounds = list_view(entries)
