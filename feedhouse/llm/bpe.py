@@ -24,16 +24,23 @@ from feedhouse.llm.tasks import map_batches, map_column, type_of
 from feedhouse.llm.vocabulary import Vocabulary
 from feedhouse.sources.scratch import materialize
 
+ID = np.dtype("<u4")
+
 _LONGEST_BROADCAST_WORD = 64
 _PLACE = np.dtype("<i4")
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_000
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    broadcast_words: int = 500_000,
+    also_decode: bool = False,
 ) -> DataFrame:
     """Encode every whole text, without special tokens: ``doc_id`` and ``ids`` for each input row.
 
-    At most ``broadcast_words`` words of up to 64 bytes are broadcast. The ids don't depend on it.
+    ``ids`` is binary, little-endian unsigned 32-bit integers as a data loader takes them. At most
+    ``broadcast_words`` words of up to 64 bytes are broadcast, and the ids don't depend on it.
+    ``also_decode`` does the work of ``decode`` too, without a second Python process for each task.
 
     A null or empty text has no ids. Null ids and repeated rows are encoded like any others, an
     empty table gives an empty one, and other columns are ignored.
@@ -59,9 +66,15 @@ def encode(
 
     schema = f"key {type_of(texts, 'key')}, outline binary"
     outlines = map_batches(texts, partial(_outline, rules, frequent), schema)
-    schema = f"doc_id {type_of(documents, 'doc_id')}, ids array<int>"
-    reassemble = partial(_reassemble, frequent_ids)
-    return map_batches(outlines.join(rare_ids, "key", "left"), reassemble, schema)
+    parts = outlines.join(rare_ids, "key", "left")
+
+    def finish(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids = _reassemble(frequent_ids.value, batch)
+        decoded = [_join_token_bytes(rules.value, ids)] if also_decode else []
+        return [batch["key"].field("doc_id"), ids, *decoded]
+
+    schema = f"doc_id {type_of(documents, 'doc_id')}, ids binary"
+    return map_batches(parts, finish, f"{schema}, decoded binary" if also_decode else schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -70,17 +83,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The token-byte table has the size of the vocabulary, so it is broadcast and joined on the id
     where the rows lie. Null or empty ``ids`` give no bytes. An id that no token has is an error.
     """
-    table = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes)
+    rules = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    ids = F.coalesce("ids", F.lit(b""))
+    decoded = map_column(ids, lambda batch: _join_token_bytes(rules.value, batch), "binary")
+    return encoded.withColumn("decoded", decoded)
 
-    def join_token_bytes(lists: pa.Array) -> pa.Array:
-        ids, offsets = list_view(lists)
-        tokens = table.value.take(ids)
-        if tokens.null_count:
-            raise ValueError("the vocabulary has no token for some of the ids")
-        data, token_offsets = byte_view(tokens)
-        return cut_bytes(data, token_offsets[offsets])
 
-    return encoded.withColumn("decoded", map_column(F.col("ids"), join_token_bytes, "binary"))
+def _join_token_bytes(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
+    packed, offsets = byte_view(ids)
+    tokens = vocabulary.token_bytes.take(packed.view(ID))
+    if tokens.null_count or (offsets % ID.itemsize).any():
+        raise ValueError("some ids are cut short or have no token in the vocabulary")
+    data, token_offsets = byte_view(tokens)
+    return cut_bytes(data, token_offsets[offsets // ID.itemsize])
 
 
 def _encode_distinct_words(texts: DataFrame, rules: Broadcast) -> DataFrame:
@@ -131,9 +146,8 @@ def _outline(rules: Broadcast, frequent: Broadcast, batch: pa.RecordBatch) -> tu
     return batch["key"], [digits[start:end].T.tobytes() for start, end in pairwise(offsets)]
 
 
-def _reassemble(frequent: Broadcast, batch: pa.RecordBatch) -> tuple:
+def _reassemble(frequent_ids: pa.Array, batch: pa.RecordBatch) -> pa.Array:
     """Put ids in the order of their words. Each list in ``rare`` is a position and its ids."""
-    frequent_ids = frequent.value
     data, bounds = byte_view(batch["outline"])
     digits = [data[start:end].reshape(_PLACE.itemsize, -1).T for start, end in pairwise(bounds)]
     places, offsets = np.concatenate(digits).ravel().view(_PLACE), bounds // _PLACE.itemsize
@@ -147,4 +161,4 @@ def _reassemble(frequent: Broadcast, batch: pa.RecordBatch) -> tuple:
 
     known_ids = pa.concat_arrays([frequent_ids, rare_ids.cast(frequent_ids.type)])
     ids, word_offsets = list_view(known_ids.take(places))
-    return batch["key"].field("doc_id"), cut_lists(ids, word_offsets[offsets])
+    return cut_bytes(ids.to_numpy().astype(ID), word_offsets[offsets])

@@ -5,15 +5,12 @@ Where a job's real output is large, its query reports digests of it, which are c
 compare.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedhouse.llm import bpe
-from feedhouse.llm.arrays import list_view
 from feedhouse.llm.embedding_dedup import embedding_duplicates
 from feedhouse.llm.exact_dedup import exact_duplicates
 from feedhouse.llm.main_text import extract_main_text
@@ -22,7 +19,6 @@ from feedhouse.llm.near_dedup import near_duplicates
 from feedhouse.llm.near_links import Similarity
 from feedhouse.llm.secret_rules import RULE_KINDS
 from feedhouse.llm.secret_scan import scan_secrets, train_secret_tagger
-from feedhouse.llm.tasks import map_column
 from feedhouse.llm.token_shards import read_token_shards, write_token_shards
 from feedhouse.llm.tokenizing import TextEncoder
 from feedhouse.llm.toxicity import REJECT_AT, ToxicityModel, score_toxicity, train_toxicity_model
@@ -135,21 +131,14 @@ def rotating_weights(documents: DataFrame) -> DataFrame:
 def encode_and_decode(documents: DataFrame) -> DataFrame:
     """Each row's byte-level BPE ``ids``, with their number and digests of them and their bytes."""
     vocabulary = Vocabulary.from_file(tokenizer_file(BYTE_VOCABULARY))
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    return bpe.encode(documents, vocabulary, also_decode=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        map_column(F.col("ids"), _digest_ids, "string").alias("ids_sha256"),
+        (F.length("ids") / bpe.ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
 
-def _digest_ids(lists: pa.Array) -> list[str]:
-    """SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    ids, offsets = list_view(lists)
-    ids = ids.to_numpy().astype("<u4")
-    return [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])]
-
-
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -29,6 +29,10 @@ def library(vocabulary):
     )
 
 
+def packed(ids):
+    return np.array(ids, "<u4").tobytes()
+
+
 def encode_here(vocabulary, texts):
     words, offsets = vocabulary.split(pa.array(texts, pa.string()))
     ids = list(map(vocabulary.encode_word, words.to_pylist()))
@@ -52,9 +56,10 @@ def test_odd_rows_make_the_round_trip_whatever_is_broadcast(
     spark, vocabulary, library, broadcast_words
 ):
     encoded = bpe.encode(with_clashes(table(spark, ODD_DOCUMENTS)), vocabulary, broadcast_words)
+    texts = [(doc_id, text or "") for doc_id, text in ODD_DOCUMENTS]
     assert_same_rows(
         bpe.decode(encoded, vocabulary),
-        [(i, library.encode_ordinary(t or ""), (t or "").encode()) for i, t in ODD_DOCUMENTS],
+        [(i, packed(library.encode_ordinary(text)), text.encode()) for i, text in texts],
     )
 
 
@@ -63,10 +68,10 @@ def test_an_empty_table_has_no_ids(spark, vocabulary):
 
 
 def test_null_ids_decode_to_nothing_and_unknown_ones_fail(spark, vocabulary):
-    decoded = bpe.decode(table(spark, [(None,)], "ids array<int>"), vocabulary)
+    decoded = bpe.decode(table(spark, [(None,)], "ids binary"), vocabulary)
     assert decoded.first().decoded == b""
     with pytest.raises(PythonException):
-        bpe.decode(table(spark, [([60_000],)], "ids array<int>"), vocabulary).collect()
+        bpe.decode(table(spark, [(packed([60_000]),)], "ids binary"), vocabulary).collect()
 
 
 def test_the_query_digests_the_ids_of_the_library(spark, library):
