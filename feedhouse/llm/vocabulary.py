@@ -49,29 +49,32 @@ class Vocabulary:
         operations is about ten times faster than running the pattern.
         """
         data, offsets = byte_view(texts)
-        points = code_points(str(data, "utf-8"))
-        byte_at = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        kind = self.classes.take(points)
-        text_edge = np.zeros(len(points) + 1, bool)
-        text_edge[np.searchsorted(byte_at, offsets)] = True
+        kind = self._byte_classes(data)
+        text_edge = np.zeros(len(data) + 1, bool)
+        text_edge[offsets] = True
 
         begins = text_edge.copy()
         begins[1:-1] |= kind[1:] != kind[:-1]
         # The last white space before a word stands alone, or joins that word if it is a blank.
-        last = np.flatnonzero((kind[:-1] == _SPACE) & (kind[1:] != _SPACE) & ~text_edge[1:-1])
-        begins[last] = True
-        begins[last[points[last] == ord(" ")] + 1] = False
-
-        apostrophes = np.flatnonzero((points == ord("'")) & begins[:-1])
+        last = (kind[:-1] == _SPACE) & (kind[1:] != _SPACE) & ~text_edge[1:-1]
+        blank = last & (data[:-1] == ord(" "))
+        begins[:-2] |= blank
+        begins[1:-1] &= ~blank
+        others = np.flatnonzero(last & ~blank)
+        while (within := _continues_character(data[others])).any():
+            others -= within
+        begins[others] = True
+
+        apostrophes = np.flatnonzero((data == ord("'")) & begins[:-1])
         for ending in _CONTRACTIONS:
             found = apostrophes
             for step, letter in enumerate(ending, 1):
                 found = found[~text_edge[found + step]]
-                found = found[points[found + step] == ord(letter)]
+                found = found[data[found + step] == ord(letter)]
             begins[found + 1] = False
             begins[found + 1 + len(ending)] = True
 
-        bounds = byte_at[np.flatnonzero(begins)]
+        bounds = np.flatnonzero(begins)
         return cut_bytes(data, bounds), np.searchsorted(bounds, offsets)
 
     def encode_word(self, word: bytes) -> list[int]:
@@ -106,6 +109,19 @@ class Vocabulary:
                 offer(start, end, end_of[end])
         return [rank_of(word[start:end]) for start, end in enumerate(end_of) if end]
 
+    def _byte_classes(self, data: np.ndarray) -> np.ndarray:
+        """For each byte of UTF-8, the class of the character that it is part of."""
+        kind = np.frombuffer(bytearray(data).translate(self.classes[:256].tobytes()), np.uint8)
+        wide = np.flatnonzero(data >= 0x80)
+        wide_bytes = data[wide]
+        character = np.cumsum(~_continues_character(wide_bytes)) - 1
+        kind[wide] = self.classes[code_points(str(wide_bytes, "utf-8"))][character]
+        return kind
+
+
+def _continues_character(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 == 0x80
+
 
 @cache
 def _character_classes() -> np.ndarray:
