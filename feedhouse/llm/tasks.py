@@ -19,6 +19,7 @@ Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 # Working arrays are some tens of times larger than the text that they describe.
 BATCH_BYTES = 3 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPED = WeakSet()
 _SHIPPING = threading.Lock()
 
@@ -30,7 +31,7 @@ def map_column(
     batch_bytes: int = BATCH_BYTES,
 ) -> Column:
     """A column with one result for each of ``values``, which ``work`` takes many at a time."""
-    _ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
@@ -52,7 +53,7 @@ def map_tasks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Like ``map_batches``, for work that carries state from batch to batch within a task."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +67,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Sequence], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes of each group. The caller must have bounded the groups' size."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def in_groups(group: pa.Table) -> pa.Table:
@@ -91,6 +92,17 @@ def _bounded(batches: Iterable[Rows], limit: int) -> Iterator[Rows]:
             yield batch
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and unless the caller has chosen a size, have Spark send small batches.
+
+    No result depends on that setting. At its default, both sides of each task hold several copies
+    of 64 MB outside the heap. It has to stay, because Spark reads it only when a plan is run.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, BATCH_BYTES * 2 // 3)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Have Spark hand this library to the executors, once, so that they need not install it."""
     context = spark.sparkContext
