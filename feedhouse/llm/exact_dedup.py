@@ -27,15 +27,11 @@ from feedhouse.llm.tasks import map_batches, map_groups, type_of
 from feedhouse.sources.scratch import materialize
 
 BUCKET_BYTES = 16 << 20
-# One level makes at most this many buckets, which bounds the broadcast list of oversized ones.
-MAX_FAN_OUT = 1 << 24
 
 _RECORD_OVERHEAD_BYTES = 128
 
 
-def exact_duplicates(
-    documents: DataFrame, bucket_bytes: int = BUCKET_BYTES, max_fan_out: int = MAX_FAN_OUT
-) -> DataFrame:
+def exact_duplicates(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Group the texts that are identical once A-Z are in lower case. The largest id stays.
 
     Every input row gets ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, the
@@ -46,7 +42,7 @@ def exact_duplicates(
     in ``group_size``, and are all ``kept`` if their id is. An empty table gives an empty one, and
     other columns are ignored.
     """
-    return _outcomes(documents, bucket_bytes, max_fan_out).select(
+    return _outcomes(documents, bucket_bytes).select(
         "key.doc_id",
         F.col("outcome.best.doc_id").alias("keep_id"),
         F.col("outcome.copies").alias("group_size"),
@@ -55,11 +51,9 @@ def exact_duplicates(
     )
 
 
-def drop_exact_duplicates(
-    documents: DataFrame, bucket_bytes: int = BUCKET_BYTES, max_fan_out: int = MAX_FAN_OUT
-) -> DataFrame:
+def drop_exact_duplicates(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Exactly one row of each group of ``exact_duplicates``, with all its columns as they were."""
-    outcomes = _outcomes(documents, bucket_bytes, max_fan_out)
+    outcomes = _outcomes(documents, bucket_bytes)
     return one_row_per_key(documents, outcomes.where(F.col("key") == F.col("outcome.best")))
 
 
@@ -78,10 +72,10 @@ def first_equal(contents: Sequence[bytes], hashes: Sequence[int]) -> np.ndarray:
     return firsts
 
 
-def _outcomes(documents: DataFrame, bucket_bytes: int, max_fan_out: int) -> DataFrame:
+def _outcomes(documents: DataFrame, bucket_bytes: int) -> DataFrame:
     """Each row's ``key`` with the ``outcome`` of its group."""
-    if bucket_bytes < 8 or max_fan_out < 2:
-        raise ValueError("a bucket needs at least 8 bytes, and a level at least 2 buckets")
+    if bucket_bytes < 8:
+        raise ValueError("a bucket needs at least 8 bytes")
     member = F.struct(
         F.lit(None).cast("long").alias("record"),
         F.lit(1).cast("long").alias("copies"),
@@ -90,7 +84,7 @@ def _outcomes(documents: DataFrame, bucket_bytes: int, max_fan_out: int) -> Data
     rows = documents.select(whole_text(), member.alias("member"))
     schema = f"content binary, members array<{type_of(rows, 'member')}>, settled boolean"
     with workspace(documents.sparkSession) as store:
-        levels = _Levels(store, schema, bucket_bytes, max_fan_out)
+        levels = _Levels(store, schema, bucket_bytes)
         outcomes = levels.resolve(map_batches(rows, _merge_batch, schema), depth=0)
         return materialize(outcomes.select(F.col("member.best").alias("key"), "outcome"))
 
@@ -100,7 +94,6 @@ class _Levels:
     store: Store
     schema: str
     bucket_bytes: int
-    max_fan_out: int
 
     def resolve(self, merged: DataFrame, depth: int) -> DataFrame:
         """Each ``member`` of the merged records, with the ``outcome`` of its whole group."""
@@ -133,7 +126,7 @@ class _Levels:
 
     def _merge_buckets(self, records: DataFrame, total_bytes: int, depth: int) -> DataFrame:
         usual_bytes = self.bucket_bytes / 2
-        fan_out = min(math.ceil(total_bytes / usual_bytes), self.max_fan_out)
+        fan_out = math.ceil(total_bytes / usual_bytes)
         records = records.withColumn("bucket", F.pmod(F.xxhash64("digest", F.lit(depth)), fan_out))
         oversized = (
             records.groupBy("bucket")
@@ -141,13 +134,13 @@ class _Levels:
             .where(F.col("load") > self.bucket_bytes)
             .select("bucket", F.ceil(F.col("load") / usual_bytes).alias("slices"))
         )
-        dealt = records.join(F.broadcast(oversized), "bucket", "left").select(
-            "bucket",
-            F.pmod(F.xxhash64("record", F.lit(depth)), F.col("slices")).alias("slice"),
+        drawn_slice = F.pmod(F.xxhash64("record", F.lit(depth)), F.col("slices"))
+        dealt = records.join(self.store(oversized), "bucket", "left").select(
+            F.struct("bucket", drawn_slice.alias("slice")).alias("part"),
             "content",
             F.struct("record", "copies", "best").alias("member"),
         )
-        return map_groups(dealt, ["bucket", "slice"], _merge_bucket, self.schema)
+        return map_groups(dealt, ["part"], _merge_bucket, self.schema)
 
 
 def _merge_batch(batch: pa.RecordBatch) -> tuple:
@@ -155,7 +148,8 @@ def _merge_batch(batch: pa.RecordBatch) -> tuple:
 
 
 def _merge_bucket(bucket: pa.RecordBatch) -> tuple:
-    return _merge(bucket["content"], bucket["member"], settled=not bucket["slice"][0].is_valid)
+    whole = not bucket["part"][0]["slice"].is_valid
+    return _merge(bucket["content"], bucket["member"], settled=whole)
 
 
 def _merge(contents: pa.Array, members: pa.Array, settled: bool) -> tuple:
