@@ -20,9 +20,9 @@ def _names(text: str) -> frozenset[str]:
 # Element names, by what they do to the text around them.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = _names("script style title textarea noscript iframe noembed noframes")
-_TEXT_BLOCKS = _names(
-    "p h1 h2 h3 h4 h5 h6 hgroup br hr li ul ol dl dt dd pre blockquote address caption figure"
-    " figcaption details summary"
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6 hgroup")
+_TEXT_BLOCKS = _HEADINGS | _names(
+    "p br hr li ul ol dl dt dd pre blockquote address caption figure figcaption details summary"
 )
 _LAYOUT = _names("html body div section center table tr td th header")
 _ARTICLE = _names("article main")
@@ -122,6 +122,8 @@ class _Reader:
         self._pieces, self._link_chars = [], 0
 
     def open(self, name: str, attributes: str) -> None:
+        if name == "a" and "href" not in attributes.lower():
+            return
         if name in _ENDS_PARAGRAPH and self._open["p"]:
             self.close("p")
         if name in _ENDED_BY_SIBLING and self._stack[-1:] == [name]:
@@ -167,6 +169,9 @@ class _Reader:
         if name in ("html", "body", "main"):
             return False
         marks = _marks(attributes) if attributes else frozenset()
+        if name in _HEADINGS:
+            # A heading's id is usually made from its own words.
+            return "hidden" in marks
         holds_title = self._open["article"] or not marks.isdisjoint(_ARTICLE_WORDS)
         site_header = (name == "header" or "header" in marks) and not holds_title
         return site_header or "hidden" in marks or not marks.isdisjoint(_FURNITURE_WORDS)

@@ -71,6 +71,7 @@ def test_furniture_goes_however_long_and_wherever_it_stands(furniture, wrapper):
         ('<div class="has-sidebar"><p>Stated</p></div>', "Stated"),
         ('<article><p>Cut off <a href="/x', "Cut off"),
         ('<div id="header">Site</div><div class="post-header"><h1>Hi</h1></div>Yo', "Hi\nYo"),
+        ('<a name="top"><h2 id="related-work">Related work</h2>None', "Related work\nNone"),
         ("Just text", "Just text"),
         (f"<title>Only furniture</title><ul>{LINKS}</ul>", ""),
     ],
