@@ -200,6 +200,8 @@ def _calibrate(dictionaries: DictionaryPair, examples: DataFrame, limit: int) ->
     prior = np.array([-4.0, 0.0, *(SAVING_THRESHOLDS >= 3)])
     profiles = np.array(table["profile"].to_pylist()).reshape(-1, len(prior))
     toxic = table["toxic"].to_numpy().astype(float)
+    if toxic.all() or not toxic.any():
+        return prior
 
     weights, penalty = np.zeros(len(prior)), 0.5
     for _ in range(50):

@@ -5,9 +5,16 @@ import zlib
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from feedhouse.llm import queries
-from feedhouse.llm.compression_distance import DictionaryPair, train_dictionary, windows_of
+from feedhouse.llm.compression_distance import (
+    WINDOW_BYTES,
+    DictionaryPair,
+    train_dictionary,
+    windows_of,
+)
 from feedhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.support import ODD_DOCUMENTS, prose, sample_rows, table, with_clashes
 from tests.support import assert_same_rows, sample_dir
@@ -43,6 +50,13 @@ def test_only_toxic_words_and_their_variants_are_shorter_under_the_toxic_diction
     assert savings[:2].min() >= 3 and not savings[2:].any()
 
 
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.lists(st.binary(min_size=1, max_size=WINDOW_BYTES), unique=True))
+def test_a_dictionary_can_be_trained_on_however_little(windows):
+    dictionary = train_dictionary(windows)
+    assert not DictionaryPair(dictionary, dictionary).savings(pa.array(["any text"]))[0].any()
+
+
 def test_odd_rows_are_scored_low_and_abuse_at_the_very_end_high(spark, model):
     documents = with_clashes(table(spark, [*ODD_DOCUMENTS, (10, insulting(50_000, 1))]))
     scored = score_toxicity(documents, model)
@@ -53,11 +67,11 @@ def test_odd_rows_are_scored_low_and_abuse_at_the_very_end_high(spark, model):
     assert_same_rows(kept.select("doc_id", "text"), ODD_DOCUMENTS)
 
 
-@pytest.mark.parametrize("labels", [[], [(4, 0)], [(4, 1)]])
+@pytest.mark.parametrize("labels", [[], [(4, 0)], [(i, 1) for i in range(200)]])
 def test_without_both_classes_nothing_is_rejected(spark, labels):
-    documents = table(spark, ODD_DOCUMENTS)
+    documents = table(spark, [*ODD_DOCUMENTS, *((i, prose(50, i)) for i in range(20, 200))])
     untaught = train_toxicity_model(documents, table(spark, labels, LABELS))
-    assert drop_toxic(documents, untaught).count() == len(ODD_DOCUMENTS)
+    assert drop_toxic(documents, untaught).count() == documents.count()
 
 
 def test_an_empty_table(spark):
