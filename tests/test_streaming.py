@@ -2,12 +2,13 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from feedhouse.plans import ingest
 from feedhouse.sources.files import FileStore
 from feedhouse.sources.inputs import INPUT_SCHEMAS
 from feedhouse.streaming import jobs, queries
-from feedhouse.streaming.landing import read_landing, resume
+from feedhouse.streaming.landing import read_landing, replay, resume
 from feedhouse.streaming.queries_sql import DEDUP_CANDIDATES
 from tests import rows
 from tests.rows import at, day, price, primary_body, reading, table, weather_reply
@@ -139,3 +140,15 @@ def test_the_monitor_adds_a_late_file_to_its_hour(spark, deliver, tmp_path):
     late = [reading(time, humidity=101.0, landed_at=at(5)) for time in (at(2), at(6))]
     deliver(job, "raw_weather", *late)
     assert_same_rows(report.read(), [(at(5), 3, 1, 2, 1, 1, False), (at(40), 1, 0, 0, 0, 0, True)])
+
+
+def test_a_replay_writes_its_deliveries_in_one_pass_and_lands_them_in_order(spark, monkeypatch):
+    writes, batches, write = [], [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: writes.append(write(*args)))
+
+    def job(stream):
+        return stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.collect()))
+
+    replay(spark.range(9), "id", job)
+    assert len(writes) == 1
+    assert [sorted(row.id for row in rows) for rows in batches] == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
