@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns of ``documents``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.llm import queries
@@ -12,6 +15,7 @@ from feedhouse.llm.mixing import apply_mix, plan_mix
 from feedhouse.llm.near_dedup import drop_near_duplicates
 from feedhouse.llm.near_links import Similarity
 from feedhouse.llm.toxicity import drop_toxic
+from feedhouse.session import start_local_session, start_session
 from feedhouse.sources.scratch import materialize
 
 
@@ -56,3 +60,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the token ids")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
+    args = parser.parse_args(argv)
+    spark = start_local_session(args.local) if args.local else start_session()
+    run(spark, args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
