@@ -43,5 +43,6 @@ def test_a_whole_run_on_unusual_tables(spark, tmp_path, rows, ids):
     documents = with_clashes(table(spark, rows)).withColumn("source", F.lit(None).cast("string"))
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([f"--input={tmp_path}", f"--output={tmp_path}/tokens"])
+    result = spark.read.parquet(f"{tmp_path}/tokens")
     assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
