@@ -135,7 +135,7 @@ def load_weather_polls(
 
     def replace(stored: DataFrame, batch: DataFrame) -> DataFrame:
         stored, batch = (rows.withColumn("day", observation_day()) for rows in (stored, batch))
-        return replace_rows(stored, batch, ["day", "city"])
+        return replace_rows(stored, batch.hint("merge"), ["day", "city"])
 
     with polls_between(responses, start, end) as polls:
         return _load_city_days(polls, lake, None, replace)

@@ -49,7 +49,8 @@ def answer_all(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     def serve(endpoint: str) -> DataFrame:
         table, answer = endpoints[endpoint]
-        if release := releases[TABLES[table].feed]:
+        release = releases[TABLES[table].feed]
+        if release and table in release.tables:
             rows = answer(release.tables[table].read())
             rows = rows.withColumn("published_as_of", wall_clock(release.as_of))
         else:

@@ -205,7 +205,8 @@ class PartitionedTable:
         if files:
             counts = F.create_map(*(F.lit(part) for entry in files.items() for part in entry))
             count = counts[F.col(layout.grain).cast("string")]
-            by_period = rows.repartition(layout.grain, F.pmod(F.xxhash64(*rows.columns), count))
+            file = F.pmod(F.xxhash64(*rows.columns), count)
+            by_period = rows.repartitionByRange(sum(files.values()), layout.grain, file)
         else:
             # Unlike a repartition, a rebalance splits a large period over many tasks.
             by_period = rows.hint("rebalance", layout.grain)

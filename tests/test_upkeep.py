@@ -65,3 +65,13 @@ def test_a_stopped_upkeep_is_finished_by_the_next(lake, archive, monkeypatch, ow
     upkeep.compact_and_archive(lake, archive, day(2))
     assert_same_rows(stored(archive), OLD)
     assert_same_rows(stored(lake), CURRENT)
+
+
+def test_a_day_larger_than_the_target_gets_several_files(spark, lake, tmp_path):
+    readings = [reading(at(5), str(number)) for number in range(40)]
+    land(lake, *readings)
+    stored_bytes = sum(Path(file).stat().st_size for file in data_files(lake.root))
+    archive = Lake(spark, str(tmp_path / "archive"))
+    (report,) = upkeep.compact_and_archive(lake, archive, day(2), stored_bytes // 3 + 1)
+    assert (report.files_before, report.files_after) == (40, 3)
+    assert_same_rows(stored(lake), readings)
