@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,7 +13,6 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.session import start_local_session
-from feedhouse.sources.inputs import INPUT_SCHEMAS
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -91,7 +91,8 @@ def sample_dir(name: str) -> str:
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Columns with their Spark types, and rows, of a DuckDB statement over the input tables."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in filter(statement.__contains__, INPUT_SCHEMAS):
+    tables = {path.stem for path in Path(data_dir).glob("*.parquet")}
+    for name in tables.intersection(re.findall(r"\w+", statement)):
         # Through a view, DuckDB would trust Parquet statistics that say nothing of NaN.
         connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
     described = connection.execute(f"DESCRIBE {statement}").fetchall()
