@@ -1,14 +1,13 @@
 import hashlib
 from collections import defaultdict
 
-import duckdb
 import pytest
 
 from feedhouse.llm import exact_dedup, queries
 from feedhouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, first_equal
 from feedhouse.llm.queries_sql import EXACT_COPIES
 from tests.llm.support import ODD_DOCUMENTS, fold, prose, table, with_clashes
-from tests.support import assert_same_rows, sample_dir
+from tests.support import assert_matches_sql, assert_same_rows, sample_dir
 
 
 def brute_force(rows):
@@ -66,7 +65,4 @@ def test_a_bucket_must_hold_something(spark):
 
 def test_the_query_matches_its_sql(spark):
     folder = sample_dir("sf0.01")
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
-    expected = connection.execute(EXACT_COPIES).fetchall()
-    assert_same_rows(queries.exact_copies(spark, folder), expected)
+    assert_matches_sql(queries.exact_copies(spark, folder), EXACT_COPIES, folder)
