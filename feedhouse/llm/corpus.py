@@ -23,7 +23,9 @@ def whole_text(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or used twice. Repeated rows share a key."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("key")
+    # A hash that can be null has the type of a stored one. A cast would cost joins a shuffle.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("key")
 
 
 def one_row_per_key(documents: DataFrame, keys: DataFrame) -> DataFrame:
@@ -38,6 +40,9 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
     Stored rows are never computed again, so during the block Spark is told to free each query's
     shuffle files when it ends. Disk use is then that of the largest step, not the sum of all.
+
+    Figures about groups are stored before they are joined back to their rows. Spark then knows
+    their size, and can split a hot key of the join, which it cannot do beside an aggregation.
     """
     switch = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
     if switch:
