@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.corpus import whole_text
 from feedhouse.llm.crf import Field
+from feedhouse.llm.sampling import draw_rows
 from feedhouse.llm.secret_examples import plant
 from feedhouse.llm.secret_features import TEMPLATE_SIZE, TEMPLATES, Tokens, describe_tokens
 from feedhouse.llm.secret_rules import Span, rule_spans
@@ -36,15 +37,11 @@ def train_secret_tagger(
     the planted examples stand alone.
     """
     lot = F.xxhash64("text", F.lit(seed))
-    first = 1 + F.pmod(lot, F.greatest(F.length("text") - example_chars, F.lit(1))).cast("int")
-    excerpts = (
-        documents.select(whole_text())
-        .select(lot.alias("lot"), F.substring("text", first, example_chars).alias("excerpt"))
-        .orderBy("lot")
-        .limit(examples)
-        .collect()
-    )
-    backgrounds = list(dict.fromkeys(row.excerpt for row in excerpts))
+    room = F.greatest(F.length("text") - example_chars, F.lit(1))
+    excerpt = F.substring("text", 1 + F.pmod(F.xxhash64(lot), room).cast("int"), example_chars)
+    excerpts = documents.select(whole_text()).select(lot.alias("lot"), excerpt.alias("excerpt"))
+    drawn = draw_rows(excerpts, documents.count(), examples, F.col("lot"))
+    backgrounds = [row.excerpt for row in drawn.collect()]
     backgrounds += [""] * (examples - len(backgrounds))
     dice = random.Random(seed)
     texts, planted = zip(*(plant(text, dice) for text in backgrounds))
