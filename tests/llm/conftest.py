@@ -1,8 +1,40 @@
+import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+_OUTCOMES = pytest.StashKey[dict]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run this folder's tests that need only the session side by side, when the first is called.
+
+    On small tables an operator mostly waits for Spark to plan and schedule its many jobs.
+    """
+    if not _needs_only_spark(pyfuncitem):
+        return None
+    session, spark = pyfuncitem.session, pyfuncitem.funcargs["spark"]
+    if _OUTCOMES not in session.stash:
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            session.stash[_OUTCOMES] = {
+                item: pool.submit(item.obj, spark=spark, **_parameters(item))
+                for item in session.items
+                if item.path.parent == pyfuncitem.path.parent and _needs_only_spark(item)
+            }
+    session.stash[_OUTCOMES][pyfuncitem].result()
+    return True
+
+
+def _parameters(item):
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _needs_only_spark(item):
+    return inspect.signature(item.obj).parameters.keys() == {"spark", *_parameters(item)}
+
 
 @pytest.fixture
 def no_python_in_plans(monkeypatch):

@@ -1,4 +1,4 @@
-"""Made-up corpora and plain reference answers shared by the corpus tests."""
+"""Made-up corpora and plain answers shared by the corpus tests."""
 
 import random
 import re
