@@ -26,7 +26,8 @@ from feedhouse.llm.corpus import Store, document_key, one_row_per_key, whole_tex
 from feedhouse.llm.tasks import map_batches, map_groups, type_of
 from feedhouse.sources.scratch import materialize
 
-BUCKET_BYTES = 16 << 20
+# Far less than a task could hold. With many buckets each, tasks get even shares.
+BUCKET_BYTES = 2 << 20
 
 _RECORD_OVERHEAD_BYTES = 128
 
