@@ -1,7 +1,8 @@
 """Connected components of graphs of duplicates, which are mostly stars and small cliques."""
 
+import math
+from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,27 +11,26 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.arrays import scramble
 from feedhouse.llm.corpus import Store
-from feedhouse.llm.tasks import map_batches
+from feedhouse.llm.tasks import map_tasks
 
 
-def with_components(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    """Add a ``component`` to ``nodes``, given ``links`` between their integer ``node`` numbers.
+def with_components(
+    nodes: DataFrame, links: DataFrame, store: Store, links_per_task: int = 1_000_000
+) -> DataFrame:
+    """Add a ``component`` to ``nodes``, given stored ``links`` between their ``node`` numbers.
 
-    Each batch of links is solved where it lies, and each of its components shrinks to one random
-    root. A node that was seen in several batches links its roots, which gives the next, smaller
-    graph. So a star of any size is never gathered in one task, and a chain takes a logarithmic
-    number of steps.
+    Each task solves its own share of the links, and each of its components shrinks to one random
+    root. A node that several tasks saw links its roots, which gives the next, smaller graph. So a
+    star of any size is never gathered in one task, and a chain takes a logarithmic number of steps.
     """
     steps = []
-    links = links.toDF("left", "right")
-    for seed in count():
-        links = links.where(F.col("left") != F.col("right"))
-        roots = store(map_batches(links, partial(_contract, seed), "node long, root long"))
-        if roots.isEmpty():
-            break
+    links = links.toDF("left", "right").where(F.col("left") != F.col("right"))
+    while size := links.count():
+        shares = links.repartition(math.ceil(size / links_per_task))
+        roots = store(map_tasks(shares, partial(_contract, len(steps)), "node long, root long"))
         steps.append(store(roots.groupBy("node").agg(F.min("root").alias("component"))))
-        links = roots.join(steps[-1], "node").select("root", "component").distinct()
-        links = links.toDF("left", "right")
+        apart = roots.join(steps[-1], "node").where("root != component")
+        links = store(apart.select("root", "component").distinct().toDF("left", "right"))
 
     labels = None
     for earlier in reversed([nodes.withColumn("component", F.col("node")), *steps]):
@@ -50,12 +50,14 @@ def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return parent
 
 
-def _contract(seed: int, links: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    ends = np.concatenate([links["left"].to_numpy(), links["right"].to_numpy()])
+def _contract(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    if not (share := list(batches)):
+        return
+    ends = np.concatenate([batch[end].to_numpy() for end in ("left", "right") for batch in share])
     ranks = scramble(scramble(ends.view(np.uint64)) + np.uint64(seed))
     _, first_seen, places = np.unique(ranks, return_index=True, return_inverse=True)
     nodes = ends[first_seen]
-    return nodes, nodes[least_reachable(len(nodes), *np.split(places, 2))]
+    yield nodes, nodes[least_reachable(len(nodes), *np.split(places, 2))]
 
 
 def _relabel(earlier: DataFrame, later: DataFrame) -> DataFrame:

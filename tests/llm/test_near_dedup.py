@@ -99,7 +99,7 @@ def test_components_of_a_scattered_chain_and_a_star(spark):
     pairs = [(i, i + 1) for i in range(499)] + [(i, 500) for i in range(501, 1000)]
     links = table(spark, pairs, "a long, b long", parts=8)
     with workspace(spark) as store:
-        labelled = with_components(spark.range(1001).toDF("node"), links, store)
+        labelled = with_components(spark.range(1001).toDF("node"), links, store, links_per_task=150)
         spans = labelled.groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
         assert_same_rows(spans, [(0, 500), (500, 500), (1000, 1)])
 
