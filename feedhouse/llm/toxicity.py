@@ -6,6 +6,7 @@ examples that the dictionaries have not seen, calibrates what passing each thres
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from feedhouse.llm import arrays
 from feedhouse.llm.compression_distance import DictionaryPair, train_dictionary, windows_of
 from feedhouse.llm.corpus import whole_text, workspace
+from feedhouse.llm.sampling import draw_rows
 from feedhouse.llm.tasks import map_batches, map_column
 
 REJECT_AT = 0.3
@@ -103,12 +105,12 @@ def _sample_labels(labels: DataFrame, limit: int) -> tuple[DataFrame, float]:
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
     )
-    sizes = dict(known.groupBy("toxic").count().collect())
+    sizes = Counter(dict(known.groupBy("toxic").count().collect()))
     toxic, ordinary = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+        draw_rows(known.where(F.col("toxic") == label), sizes[label], limit, F.xxhash64("doc_id"))
         for label in (True, False)
     )
-    return toxic.union(ordinary), max(sizes.get(False, 0), limit) / max(sizes.get(True, 0), limit)
+    return toxic.union(ordinary), max(sizes[False], limit) / max(sizes[True], limit)
 
 
 def _texts_where(condition: str) -> Column:
