@@ -10,6 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from feedhouse.llm import arrays
+from feedhouse.llm.word_table import WordTable
 
 _WORDS_PER_CALL = 64
 # A word that next to no text holds. It keeps the words of one call apart.
@@ -37,9 +38,7 @@ class TextEncoder:
         begins[offsets] = True
         bounds = np.flatnonzero(begins)
 
-        distinct, index = arrays.distinct_strings(arrays.cut_bytes(data, bounds))
-        packed_ids = pa.array(self._cache.look_up(distinct), pa.large_binary()).take(index)
-        packed, word_offsets = arrays.byte_view(packed_ids)
+        packed, word_offsets = arrays.byte_view(self._known.look_up(arrays.cut_bytes(data, bounds)))
         ids = packed.view(np.uint32)
         return ids, word_offsets[np.searchsorted(bounds, offsets)] // ids.itemsize
 
@@ -53,8 +52,8 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _cache(self) -> arrays.WordCache:
-        return arrays.WordCache(self._encode_words)
+    def _known(self) -> WordTable:
+        return WordTable(self._encode_words, result_bytes=40, memory_bytes=96 << 20)
 
     @cached_property
     def _divider_id(self) -> int | None:
@@ -70,7 +69,7 @@ class TextEncoder:
         divider_ids = np.split(apart, offsets[1:])[words.index(_DIVIDER)]
         return int(divider_ids[0]) if len(divider_ids) == 1 else None
 
-    def _encode_words(self, words: list[bytes]) -> np.ndarray:
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         """Each word's ids, as bytes. A call costs more than a word, so words share calls."""
         divider = f" {_DIVIDER} ".encode()
         calls = [
@@ -83,7 +82,7 @@ class TextEncoder:
             ids, offsets = np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words)))
         else:
             ids, offsets = self._encode_each([word.decode() for word in words])
-        return arrays.cut_bytes(ids, offsets).to_numpy(zero_copy_only=False)
+        return arrays.cut_bytes(ids, offsets)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
