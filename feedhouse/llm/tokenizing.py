@@ -1,6 +1,7 @@
 """Encoding many texts with a tokenizer of the ``tokenizers`` library."""
 
 import os
+import string
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -15,6 +16,11 @@ from feedhouse.llm.word_table import WordTable
 _WORDS_PER_CALL = 64
 # A word that next to no text holds. It keeps the words of one call apart.
 _DIVIDER = "\x01"
+_CLOSING_MARKS = ".,;:!?"
+_IS_MARK, _IS_CAPITAL, _IS_LETTER = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (_CLOSING_MARKS, string.ascii_uppercase, string.ascii_letters)
+)
 
 
 class TextEncoder:
@@ -36,6 +42,10 @@ class TextEncoder:
         data = np.where(data == ord("\n"), np.uint8(ord(" ")), data)
         begins = np.append(True, data == ord(" "))
         begins[offsets] = True
+        if self._reads_bare_words:
+            capitals, marks = _capitals_and_marks(data)
+            data[capitals] += ord("a") - ord("A")
+            begins[marks] = True
         bounds = np.flatnonzero(begins)
 
         packed, word_offsets = arrays.byte_view(self._known.look_up(arrays.cut_bytes(data, bounds)))
@@ -69,6 +79,17 @@ class TextEncoder:
         divider_ids = np.split(apart, offsets[1:])[words.index(_DIVIDER)]
         return int(divider_ids[0]) if len(divider_ids) == 1 else None
 
+    @cached_property
+    def _reads_bare_words(self) -> bool:
+        """Whether "Word," has the ids of "word" and ",", which leaves fewer words to ask about."""
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            if token.content[0] in string.ascii_letters or token.content[-1] in _CLOSING_MARKS:
+                return False
+        words = [f"{letter}or{letter}" for letter in string.ascii_letters]
+        dressed = [f"{word}{mark}" for word in words for mark in _CLOSING_MARKS]
+        bare = [f"{word.lower()} {mark}" for word in words for mark in _CLOSING_MARKS]
+        return np.array_equal(self._encode_each(dressed)[0], self._encode_each(bare)[0])
+
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         """Each word's ids, as bytes. A call costs more than a word, so words share calls."""
         divider = f" {_DIVIDER} ".encode()
@@ -89,3 +110,14 @@ class TextEncoder:
         lists = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         offsets = arrays.offsets_of(list(map(len, lists)))
         return np.fromiter(chain.from_iterable(lists), np.uint32, offsets[-1]), offsets
+
+
+def _capitals_and_marks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the capitals that open a word, and of the marks that close one after a letter.
+
+    A capital before a non-ASCII character is left out: an accent may combine with one case only.
+    """
+    blanks = np.flatnonzero(data[2:-2] == ord(" ")) + 2
+    capitals = blanks[_IS_CAPITAL.take(data.take(blanks + 1))] + 1
+    marks = blanks[_IS_MARK.take(data.take(blanks - 1))] - 1
+    return capitals[data[capitals + 1] < 0x80], marks[_IS_LETTER.take(data[marks - 1])]

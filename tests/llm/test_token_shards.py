@@ -81,6 +81,24 @@ def test_the_encoder_gives_the_ids_of_the_library(encoders, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library, texts))
 
 
+def test_capitals_and_marks_beside_accents_and_special_tokens(encoders):
+    encoder, library = encoders
+    words = ["J\u030c", "I\u0307x,", "It'S.", "A.", "B", "<|endoftext|>.", "<|ENDOFTEXT|>", "a?!"]
+    texts = [f"So {first} {second} so" for first in words for second in words] + words
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library, texts))
+
+
+@pytest.mark.parametrize("token", ["Word", "word", "#end."])
+def test_an_added_token_keeps_its_case_and_its_mark(tmp_path, token):
+    library = Tokenizer.from_file(queries.tokenizer_file(queries.WORD_TOKENIZER))
+    library.add_special_tokens([token])
+    library.save(str(tmp_path / "tokenizer.json"))
+    text = "One Word and one word at the #end. That is all"
+    ids, _ = TextEncoder(str(tmp_path / "tokenizer.json")).encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_form_one_stream_in_the_order_of_their_ids(spark, tmp_path):
     encoder, library = encoder_and_library()
     folder = tmp_path / "with blank"
