@@ -10,6 +10,7 @@ The join is exact. What it saves depends on the data: much if a few axes carry m
 or the threshold is high, and little for vectors that spread evenly in all directions.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 from feedhouse.llm.corpus import Store, workspace
 from feedhouse.llm.graph import with_components
 from feedhouse.llm.grid_order import Sequence, epsilon_for, join_sequences, matrices
-from feedhouse.llm.tasks import map_column, map_tasks
+from feedhouse.llm.tasks import map_column, map_groups, map_tasks
 from feedhouse.operators.ordering import number_rows
 from feedhouse.sources.scratch import materialize
 
 # The number of parts into which an interval of blocks is split at each level.
 _FAN_OUT = 16
+# The most blocks along each side of a patch, and the most vector components in all of its blocks.
+_PATCH_SIDE = 16
+_PATCH_VALUES = 1 << 23
 
 
 def embedding_duplicates(
@@ -35,8 +39,8 @@ def embedding_duplicates(
     """Link all rows whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
 
     Every input row gets ``vec_id``, ``n_links`` to other rows, ``component_id``, the smallest id
-    that links lead to, and ``kept``. A task compares two blocks of ``block_rows`` vectors at a
-    time.
+    that links lead to, and ``kept``. Blocks have ``block_rows`` vectors. A task holds eight
+    million components at a time, or two blocks if those have more.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     nor do vectors of different lengths link with each other. Equal vectors always link, also in
@@ -59,13 +63,14 @@ def embedding_duplicates(
         found = store(_join_blocks(points, threshold, block_rows, store))
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        nodes = points.select("node", "copies", "first_id")
         grouped = store(
-            with_components(points.drop("coordinates"), found.select("node", "linked_to"), store)
+            with_components(nodes, found.select("node", "linked_to"), store)
             .join(links, "node", "left")
             .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
         )
         leaders = store(grouped.groupBy("component").agg(F.min("first_id").alias("leader")))
-        led = grouped.join(leaders, "component")
+        led = grouped.join(leaders, "component").join(points.select("node", "vector"), "node")
         results = materialize(led.select("vector", "n_links", "leader"))
 
     component_id = F.coalesce("leader", "vec_id")
@@ -130,6 +135,21 @@ def near_block_pairs(boxes: DataFrame, epsilon: float) -> DataFrame:
     return pairs
 
 
+def patch_seats(pairs: DataFrame, side: int) -> DataFrame:
+    """Gather pairs of blocks in square patches: each ``patch``, ``block`` and its ``partners``.
+
+    A block then travels once for up to ``side`` partners, and a patch has at most twice ``side``
+    blocks, even where every block is near every other.
+    """
+    patch = F.struct(*[F.floor(F.col(end) / side).alias(end) for end in "ab"])
+    later_partner = F.when(F.col("block") == F.col("a"), F.col("b"))
+    return (
+        pairs.withColumn("block", F.explode(F.array("a", "b")))
+        .groupBy(patch.alias("patch"), "block")
+        .agg(F.collect_set(later_partner).alias("partners"))
+    )
+
+
 def _in_grid_order(vectors: DataFrame, axes: int, epsilon: float, store: Store) -> DataFrame:
     """Add ``coordinates``, and number the vectors from 1 as ``node``, cell after cell."""
     basis = principal_axes(vectors, axes)
@@ -148,27 +168,37 @@ def _in_grid_order(vectors: DataFrame, axes: int, epsilon: float, store: Store)
 
 
 def _join_blocks(points: DataFrame, threshold: float, block_rows: int, store: Store) -> DataFrame:
-    axes = points.agg(F.max(F.size("coordinates"))).first()[0] or 1
+    sizes = points.agg(F.max(F.size("coordinates")), F.max(F.size("vector"))).first()
+    axes, length = (size or 1 for size in sizes)
     members = F.sort_array(F.collect_list(F.struct("node", "copies", "coordinates", "vector")))
     blocks = store(
         points.groupBy(F.floor((F.col("node") - 1) / block_rows).alias("block")).agg(
             *_box("coordinates", "coordinates", axes), members.alias("members")
         )
     )
-    tiles = near_block_pairs(blocks.drop("members"), epsilon_for(threshold))
-    for end in "ab":
-        tiles = tiles.join(blocks.select("block", "members").toDF(end, f"{end}_members"), end)
+    pairs = store(near_block_pairs(blocks.drop("members"), epsilon_for(threshold)))
+    seats = patch_seats(pairs, _patch_side(pairs, block_rows * length))
+    seated = seats.join(blocks.select("block", "members"), "block")
     schema = "node long, links long, linked_to long"
-    return map_tasks(tiles, partial(_join_tiles, threshold), schema)
+    return map_groups(seated, ["patch"], partial(_join_patch, threshold), schema)
+
 
+def _patch_side(pairs: DataFrame, block_values: int) -> int:
+    """As large as memory allows, as long as every core gets a patch."""
+    busy = math.isqrt(pairs.count() // pairs.sparkSession.sparkContext.defaultParallelism)
+    return max(min(busy, _PATCH_VALUES // (2 * block_values), _PATCH_SIDE), 1)
 
-def _join_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for a, b, a_members, b_members in zip(*batch.select(["a", "b", "a_members", "b_members"])):
-            left = Sequence.by_length(a_members.values)
-            right = left if a == b else Sequence.by_length(b_members.values)
-            for length in left.keys() & right.keys():
-                yield join_sequences(left[length], right[length], threshold)
+
+def _join_patch(threshold: float, seats: pa.RecordBatch) -> np.ndarray:
+    blocks = [Sequence.by_length(members.values) for members in seats["members"]]
+    by_number = dict(zip(seats["block"].to_pylist(), blocks))
+    found = [
+        np.stack(join_sequences(left[length], right[length], threshold))
+        for left, partners in zip(blocks, seats["partners"].to_pylist())
+        for right in map(by_number.get, partners)
+        for length in left.keys() & right.keys()
+    ]
+    return np.hstack([np.empty((3, 0), np.int64), *found])
 
 
 def _box(low: str, high: str, axes: int) -> list[Column]:

@@ -1,8 +1,15 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from feedhouse.llm import queries
-from feedhouse.llm.embedding_dedup import embedding_duplicates, near_block_pairs, principal_axes
+from feedhouse.llm.embedding_dedup import (
+    embedding_duplicates,
+    near_block_pairs,
+    patch_seats,
+    principal_axes,
+)
 from tests.llm.support import groups_of, sample_rows, table, with_clashes
 from tests.support import assert_same_rows, sample_dir
 
@@ -70,6 +77,14 @@ def test_distant_blocks_are_never_paired(spark):
     assert_same_rows(pairs, [(i, j) for i in range(300) for j in (i, i + 1) if j < 300])
 
 
+def test_patches_stay_small_where_every_block_is_near_every_other(spark):
+    pairs = [(a, b) for a in range(40) for b in range(a, 40)]
+    seats = patch_seats(table(spark, pairs, "a long, b long"), side=4).collect()
+    assert sorted((seat.block, b) for seat in seats for b in seat.partners) == pairs
+    assert max(Counter(seat.patch for seat in seats).values()) == 8
+    assert set(Counter(seat.block for seat in seats).values()) == {10}
+
+
 def test_the_first_axis_is_the_direction_of_most_variance(spark):
     matrix = np.random.default_rng(0).normal(size=(500, 4)) * [1, 1, 9, 1]
     vectors = table(spark, [(row,) for row in matrix.tolist()], "vector array<double>")
