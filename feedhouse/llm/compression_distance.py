@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import zstandard
 
 from feedhouse.llm import arrays
+from feedhouse.llm.word_table import WordTable
 
 WINDOW_BYTES = 32
 
@@ -73,15 +74,14 @@ class DictionaryPair:
         The offsets of each text's windows come with them.
         """
         windows, offsets = windows_of(texts)
-        distinct, index = arrays.distinct_strings(windows)
-        return np.array(self._cache.look_up(distinct), np.uint8)[index], offsets
+        return arrays.byte_view(self._known.look_up(windows))[0], offsets
 
     def __reduce__(self) -> tuple:
         """Travel without the compressors, which each process sets up for itself."""
         return DictionaryPair, (self.toxic, self.ordinary)
 
     @cached_property
-    def _cache(self) -> arrays.WordCache:
+    def _known(self) -> WordTable:
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
         overhead = len(toxic(b"a")) - 1
 
@@ -93,7 +93,11 @@ class DictionaryPair:
                 return 0
             return max(len(ordinary(framed)) - length, 0)
 
-        return arrays.WordCache(lambda windows: map(saving, windows))
+        def as_bytes(windows: list[bytes]) -> pa.Array:
+            savings = np.fromiter(map(saving, windows), np.uint8, len(windows))
+            return arrays.cut_bytes(savings, np.arange(len(windows) + 1))
+
+        return WordTable(as_bytes, result_bytes=1, memory_bytes=32 << 20)
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
