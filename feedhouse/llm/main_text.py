@@ -6,6 +6,7 @@ the stretch where that sum first *surges* past a threshold, and ends where it *d
 after the last surge.
 """
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,13 @@ from feedhouse.llm.corpus import whole_text
 from feedhouse.llm.markup import Line, text_lines
 from feedhouse.llm.tasks import map_column
 
+# The usual titles of reader comments in English, German, French and Spanish, with any count.
+_COMMENTS_TITLE = re.compile(
+    r"(\d+ |reader |leave a )?(comments?|responses|reply|replies|kommentare|commentaires"
+    r"|comentarios)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -34,7 +42,7 @@ class LineBlocks:
 
     def main_text(self, page: str) -> str:
         """The blocks between the surge and the dive, one on each line."""
-        lines = text_lines(page)
+        lines = self._before_comments(text_lines(page))
         lengths = self._lengths(lines)
         if not lengths.any():
             return ""
@@ -46,6 +54,22 @@ class LineBlocks:
         end = dives[dives > surges[-1]].min(initial=len(blocks)) - self.window + 1
         return "\n".join(line.text for line in lines[start:end] if line.text)
 
+    def _before_comments(self, lines: list[Line]) -> list[Line]:
+        """Where nothing marks the article, comments as dense as it show only by their title.
+
+        That title must open a layout element, after enough text for a surge.
+        """
+        if any(line.article_depth for line in lines):
+            return lines
+        read = 0
+        for place, line in enumerate(lines):
+            if line.text:
+                opens_part = read >= self.surge_chars and not lines[place - 1].text
+                if opens_part and not line.link_chars and _COMMENTS_TITLE.fullmatch(line.text):
+                    return lines[:place]
+                read += _plain_length(line)
+        return lines
+
     def _lengths(self, lines: list[Line]) -> np.ndarray:
         deepest = max((line.article_depth for line in lines), default=0)
         weights = [self.outside_weight ** (deepest - depth) for depth in range(deepest + 1)]

@@ -42,6 +42,14 @@ _FURNITURE_WORDS = _names(
 )
 # Words that make a header the article's own.
 _ARTICLE_WORDS = _names("article entry post story")
+# Attributes by which any element declares itself the page's main part or its article.
+_LANDMARKS = {
+    ("role", "main"): "<main>",
+    ("role", "article"): "<article>",
+    ("itemtype", "article"): "<article>",
+    ("itemtype", "newsarticle"): "<article>",
+    ("itemtype", "blogposting"): "<article>",
+}
 # Words that turn a class name into a statement about the element, as in "has-sidebar".
 _MODIFIER_WORDS = _names("has with without no is tag category")
 
@@ -104,6 +112,8 @@ class _Reader:
         self.lines: list[Line] = []
         self._stack: list[str] = []
         self._open = Counter()
+        self._roles: list[str] = []
+        self._within = Counter()
         self._furniture_from: int | None = None
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -117,7 +127,7 @@ class _Reader:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            depth = bool(self._open["main"]) + bool(self._open["article"])
+            depth = bool(self._within["main"]) + bool(self._within["article"])
             self.lines.append(Line(text, min(self._link_chars, len(text)), depth))
         self._pieces, self._link_chars = [], 0
 
@@ -128,16 +138,19 @@ class _Reader:
             self.close("p")
         if name in _ENDED_BY_SIBLING and self._stack[-1:] == [name]:
             self.close(name)
-        if name == "main" or name == "h1" and self._open["article"]:
+        role = _role(name, attributes)
+        if role == "main" or name == "h1" and self._within["article"]:
             # Whatever encloses the page's own article is a wrapper, by any name.
             self._furniture_from = None
-        furniture = self._furniture_from is None and self._is_furniture(name, attributes)
-        self._break_at(name, blanks=not furniture)
+        furniture = self._furniture_from is None and self._is_furniture(role, attributes)
+        self._break_at(role, blanks=not furniture)
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             if furniture:
                 self._furniture_from = len(self._stack)
             self._stack.append(name)
             self._open[name] += 1
+            self._roles.append(role)
+            self._within[role] += 1
 
     def close(self, name: str) -> None:
         if name in _ENDS_PARAGRAPH and self._furniture_from is None:
@@ -146,18 +159,19 @@ class _Reader:
             return
         closed = None
         while closed != name:
-            closed = self._stack.pop()
+            closed, role = self._stack.pop(), self._roles.pop()
             self._open[closed] -= 1
+            self._within[role] -= 1
         was_furniture = self._furniture_from == len(self._stack)
         if self._furniture_from is not None and self._furniture_from >= len(self._stack):
             self._furniture_from = None
-        self._break_at(name, blanks=not was_furniture)
+        self._break_at(role, blanks=not was_furniture)
 
     def _break_at(self, name: str, blanks: bool) -> None:
         if self._furniture_from is not None or not (name in _ENDS_PARAGRAPH or name == "br"):
             return
         self.end_line()
-        if blanks and not self._open["article"]:
+        if blanks and not self._within["article"]:
             if name in _ARTICLE:
                 self.lines += [_BLANK] * _BLANKS_FOR_ARTICLE
             elif name in _LAYOUT:
@@ -172,18 +186,29 @@ class _Reader:
         if name in _HEADINGS:
             # A heading's id is usually made from its own words.
             return "hidden" in marks
-        holds_title = self._open["article"] or not marks.isdisjoint(_ARTICLE_WORDS)
+        holds_title = self._within["article"] or not marks.isdisjoint(_ARTICLE_WORDS)
         site_header = (name == "header" or "header" in marks) and not holds_title
         return site_header or "hidden" in marks or not marks.isdisjoint(_FURNITURE_WORDS)
 
 
+def _role(name: str, attributes: str) -> str:
+    """The element that this one acts as. A ``div`` or ``section`` may stand in for a landmark."""
+    if attributes and name in ("div", "section"):
+        for role in ("main", "article"):
+            if f"<{role}>" in _marks(attributes):
+                return role
+    return name
+
+
 @lru_cache(maxsize=256)
 def _marks(attributes: str) -> frozenset[str]:
-    """The words of an element's classes, id and role, and "hidden" if it is not shown."""
+    """The words of an element's classes, id and role, its landmark, and "hidden" if not shown."""
     marks = set()
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(spellings)
-        if name in ("class", "id", "role"):
+        if landmark := _LANDMARKS.get((name, value.rpartition("/")[2].lower())):
+            marks.add(landmark)
+        elif name in ("class", "id", "role"):
             for label in value.split():
                 words = {word.lower() for word in _NAME_WORD.findall(label)}
                 marks |= words if words.isdisjoint(_MODIFIER_WORDS) else set()

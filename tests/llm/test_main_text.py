@@ -30,6 +30,27 @@ def test_a_table_layout():
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "mark", ['role="main"', "ROLE=article", 'itemscope itemtype="https://schema.org/NewsArticle"']
+)
+def test_an_attribute_marks_the_article_as_an_element_does(mark):
+    teaser = f"<div><p>{prose(300, 3)}</p></div>"
+    assert main_text(f"{teaser}<div {mark}>{STORY}</div>{teaser}") == STORY_TEXT
+    assert main_text(f"<form>Search<div {mark}>{STORY}</div></form>") == STORY_TEXT
+
+
+@pytest.mark.parametrize("title", ["Comments", "12 responses", "Kommentare (3)", "Leave a reply"])
+def test_comments_that_only_their_title_marks_go(title):
+    comments = f"<div><h3>{title}</h3><div><p>{prose(400, 3)}</p></div></div>"
+    assert main_text(f"<div>{title}</div><div>{STORY}</div>{comments}") == STORY_TEXT
+
+
+@pytest.mark.parametrize("layout", ["<div>{}{}</div>", "<article>{}<div>{}</div></article>"])
+def test_a_chapter_about_comments_stays(layout):
+    page = layout.format(STORY, f"<h2>Comments</h2><p>{FIRST}</p>")
+    assert main_text(page) == f"{STORY_TEXT}\nComments\n{FIRST}"
+
+
 def test_short_blocks_between_two_surges_stay():
     page = f"<div>Hello</div><div>{FIRST}</div><div>No.</div><div>{SECOND}</div><div>Bye</div>"
     assert main_text(page) == f"{FIRST}\nNo.\n{SECOND}"
