@@ -42,7 +42,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the patterns'."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the patterns'.
+
+    A pattern's span is its whole match, so that of an assignment takes in the name.
+    """
     documents = read_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
@@ -52,7 +55,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return scan_secrets(documents, train_secret_tagger(documents)).select(
+    return scan_secrets(documents, train_secret_tagger(documents), whole_matches=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULE_KINDS],
         F.sha2(listed(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),

@@ -35,12 +35,16 @@ _RULES = (
 RULE_KINDS = tuple(rule.kind for rule in _RULES)
 
 
-def rule_spans(texts: pa.Array) -> list[list[Span]]:
-    """Each text's matches, rule by rule: leftmost and not overlapping, less those too short."""
+def rule_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    """Each text's matches, rule by rule: leftmost and not overlapping, less those too short.
+
+    A span covers the secret alone, or with ``whole_matches`` an assignment from its name on.
+    """
     found = [[] for _ in range(len(texts))]
+    group = 0 if whole_matches else 1
     for rule in _RULES:
         for row in np.flatnonzero(pc.match_substring_regex(texts, rule.sieve)):
             matches = rule.pattern.finditer(texts[row].as_py())
-            spans = (match.span(1) for match in matches if len(match[1]) >= rule.shortest)
+            spans = (match.span(group) for match in matches if len(match[1]) >= rule.shortest)
             found[row] += [Span(rule.kind, *span) for span in spans]
     return found

@@ -52,10 +52,11 @@ def train_secret_tagger(
     return _untrained_field().trained(tokens.features, tokens.lines(), tags)
 
 
-def scan_secrets(documents: DataFrame, tagger: Field) -> DataFrame:
+def scan_secrets(documents: DataFrame, tagger: Field, whole_matches: bool = False) -> DataFrame:
     """Add or replace the column ``secrets``: ``kind``, ``start`` and ``end`` of all in the text.
 
-    Spans count code points, end exclusive, and cover the secret without its name. They are ordered
+    Spans count code points, end exclusive, and cover the secret without its name. With
+    ``whole_matches`` an ``assign`` span begins at the name, such as ``password``. They are ordered
     by start, then by kind: ``assign``, ``access``, ``hex`` and ``tagged``. Every match of a pattern
     is listed, and each of the tagger's spans that does not lie within one. Nothing is shuffled.
 
@@ -65,16 +66,16 @@ def scan_secrets(documents: DataFrame, tagger: Field) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
     secrets = map_column(
         whole_text(),
-        lambda texts: find_secrets(texts, shared.value),
+        lambda texts: find_secrets(texts, shared.value, whole_matches),
         "array<struct<kind string, start long, end long>>",
         _BATCH_BYTES,
     )
     return documents.withColumn("secrets", secrets)
 
 
-def find_secrets(texts: pa.Array, tagger: Field) -> list[list[Span]]:
+def find_secrets(texts: pa.Array, tagger: Field, whole_matches: bool = False) -> list[list[Span]]:
     """The secrets of each of a batch of texts."""
-    found = rule_spans(texts)
+    found = rule_spans(texts, whole_matches)
     matched = {row: np.array([s[1:] for s in spans]).T for row, spans in enumerate(found) if spans}
     tokens = describe_tokens(texts.to_pylist())
     tags = tagger.decode(tokens.features, tokens.lines())

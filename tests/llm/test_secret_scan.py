@@ -25,9 +25,9 @@ ASSIGNMENT = NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PIECES = ["token", "API_Key", "toKen", *':= "🙂', "AKIA", "ABCD1234", "abcdef012345"]
 
 
-def plain_matches(text):
+def plain_matches(text, group=2):
     found = [
-        *((m.span(2), 0, 6) for m in re.finditer(ASSIGNMENT, text, re.ASCII | re.IGNORECASE)),
+        *((m.span(group), 0, 6) for m in re.finditer(ASSIGNMENT, text, re.ASCII | re.IGNORECASE)),
         *((m.span(), 1, 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.span(), 2, 24) for m in re.finditer("[0-9a-f]+", text)),
     ]
@@ -112,7 +112,7 @@ def test_the_query_lists_the_patterns_spans_and_leaves_clean_documents_alone(spa
     texts = dict(sample_rows("documents", "doc_id", "text", scale="sf0.1"))
     expected, flagged = [], 0
     for row in result:
-        spans = plain_matches(texts[row.doc_id])
+        spans = plain_matches(texts[row.doc_id], group=0)
         listed = [":".join(map(str, span)) for span in spans]
         counts = [[span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex")]
         digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
@@ -121,3 +121,12 @@ def test_the_query_lists_the_patterns_spans_and_leaves_clean_documents_alone(spa
         flagged += bool(row.spans and not spans)
     assert_same_rows([row[:-1] for row in result], expected)
     assert len(result) == len(texts) and flagged <= len(texts) / 1000
+
+
+def test_the_query_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    text = f"🙂 Token = '{'0a1b' * 6}' passwd=short AKIA{'X' * 16}"
+    table(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    listed = ["assign:2:35", "hex:11:35", "access:50:70"]
+    assert row[:5] == (1, 1, 1, 1, hashlib.sha256(",".join(listed).encode()).hexdigest())
+    assert [span for span in row.spans.split(",") if not span.startswith("tagged")] == listed
