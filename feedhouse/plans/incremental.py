@@ -21,6 +21,7 @@ from feedhouse.models import market, staging
 from feedhouse.models.market import MARKET_SUMMARY_KEY
 from feedhouse.models.weather import WEATHER_SUMMARY_KEY, observation_day, weather_summary
 from feedhouse.operators.combine import change_type, differences, stack
+from feedhouse.operators.dedup import new_greatest
 from feedhouse.operators.prefilter import narrow_to_keys, with_keys, without_keys
 from feedhouse.plans.quarantine import without_quarantined
 from feedhouse.quality.suite import row_checks
@@ -173,26 +174,25 @@ def _update_weather(update: _NextRelease, raw: DataFrame, keep: _Keep) -> MartUp
 
 
 def _update_prices(update: _NextRelease, raw: DataFrame, keep: _Keep) -> MartUpdate:
-    batch = keep(staging.best_prices(raw))
-    in_months = update["stg_prices"].only(PRICE_LAYOUT.periods_in(batch)).read(bookkeeping=True)
-    stored = keep(narrow_to_keys(in_months, batch, staging.PRICE_KEY))
-    staged = staging.storable_prices(staging.as_raw_prices(stored).unionByName(batch))
-    changed = keep(differences(stored, staged, staging.PRICE_KEY))
+    batch = keep(staging.measured_prices(raw))
+    stored = update["stg_prices"]
+    rivals = staging.as_raw_prices(_stored_rivals(stored, batch))
+    changed = keep(new_greatest(rivals, batch, staging.PRICE_KEY, staging.PRICE_PRIORITY))
     if changed.isEmpty():
         return update.no_changes()
 
-    without_closes = update["stg_prices"].without(update["month_closes"].periods())
+    without_closes = stored.without(update["month_closes"].periods())
     if without_closes.folders:
         update.patch("month_closes", market.month_closes(without_closes.read()))
-    touched = update.patch("stg_prices", changed.select(*staging.PRICE_KEY, "new.*")).periods()
-    own_closes = keep(narrow_to_keys(update["month_closes"].read(), changed, ["ticker"]))
-    months = sorted({*touched, *_following_months(changed, own_closes)})
+    written = update.patch("stg_prices", staging.as_storable_prices(changed))
+    latest = keep(market.month_closes(written.read()))
+    own_closes = keep(narrow_to_keys(update["month_closes"].read(), latest, ["ticker"]))
+    months = sorted({*written.periods(), *_following_months(latest, own_closes)})
+    update.patch("month_closes", _new_closes(latest, own_closes))
+
+    own_prices = narrow_to_keys(stored.only(months).read(), latest, ["ticker"])
+    groups = keep(_affected_groups(changed, own_prices))
     prices = update["stg_prices"].only(months).read()
-    own_prices = keep(narrow_to_keys(prices, changed, ["ticker"]))
-    new_closes = market.month_closes(own_prices).select(*own_closes.columns).subtract(own_closes)
-    update.patch("month_closes", new_closes)
-
-    groups = keep(_affected_groups(changed, _history(own_prices, own_closes, months)))
     members = narrow_to_keys(prices, groups, MARKET_SUMMARY_KEY).select("ticker").distinct()
     history = _history(prices, update["month_closes"].without(months).read(), months)
     changes = market.daily_changes(narrow_to_keys(history, keep(members), ["ticker"]))
@@ -205,20 +205,50 @@ def _update_prices(update: _NextRelease, raw: DataFrame, keep: _Keep) -> MartUpd
     return MartUpdate(MARKET_SUMMARY_KEY, before, after.read())
 
 
+def _stored_rivals(stored: TableState, batch: DataFrame) -> DataFrame:
+    """At least the staged prices that share a key with a row of ``batch``.
+
+    Days after the last stored one have none. Without them, even a large batch mostly has few
+    enough keys to narrow the stored rows by.
+    """
+    in_months = stored.only(PRICE_LAYOUT.periods_in(batch))
+    (last_day,) = in_months.newest(0).read().agg(F.max("trade_date")).first()
+    revisits = batch.where(F.col("trade_date") <= F.lit(last_day))
+    return narrow_to_keys(in_months.read(bookkeeping=True), revisits, staging.PRICE_KEY)
+
+
+def _new_closes(latest: DataFrame, closes: DataFrame) -> DataFrame:
+    """Those of each month's ``latest`` changed prices that add a close or alter a stored one."""
+    key = F.struct(PRICE_LAYOUT.period.alias("month"), "ticker").alias("key")
+    close = F.struct("trade_date", "close_price")
+    stored = closes.select(key, close.alias("old"))
+    stands = (F.col("old.trade_date") > F.col("trade_date")) | (F.col("old") == close)
+    return latest.select(key, "*").join(stored, "key", "left").where(F.isnull("old") | ~stands)
+
+
 def _history(prices: DataFrame, closes: DataFrame, months: Sequence[date]) -> DataFrame:
     """The staged ``prices`` of some months, and of every other month just the closes."""
     elsewhere = closes.where(~PRICE_LAYOUT.period.isin(months))
     return prices.unionByName(elsewhere, allowMissingColumns=True)
 
 
-def _affected_groups(changed: DataFrame, history: DataFrame) -> DataFrame:
-    """The days and sectors that changed prices left or joined, and those of the next prices."""
-    keys = changed.select(F.col("trade_date").alias("prev_trade_date"), "ticker")
-    following = with_keys(market.with_previous_close(history), keys, keys.columns)
+def _affected_groups(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The days and sectors that changed prices left or joined, and those of the next prices.
+
+    ``stored`` are the prices from before the change: a next price that is new has changed itself.
+    """
+    landed = changed.select(*staging.PRICE_KEY, F.lit(True).alias("landed"))
+    earlier = stored.select(*staging.PRICE_KEY, "sector", F.lit(False).alias("landed"))
+    follows = F.lag("landed").over(Window.partitionBy("ticker").orderBy("trade_date", "landed"))
+    following = (
+        earlier.unionByName(landed, allowMissingColumns=True)
+        .withColumn("follows", follows)
+        .where("follows AND NOT landed")
+    )
     return stack(
         [
             changed.where(F.isnotnull("old")).select("trade_date", "old.sector"),
-            changed.select("trade_date", "new.sector"),
+            changed.select(*MARKET_SUMMARY_KEY),
             following.select(*MARKET_SUMMARY_KEY),
         ]
     ).distinct()

@@ -53,6 +53,23 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stages_run(spark: SparkSession):
+    """Give a list that after the block holds the metrics of the stages that ran in it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        spark.range(1, numPartitions=1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    stages, first = [], next_stage()
+    yield stages
+    # A session that has run many stages forgets the skipped ones at once.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, next_stage()))
+    stages += map(context.statusStore().lastStageAttempt, known)
+
+
 class Stopped(Exception):
     """Stands for a process that dies in the middle of a job."""
 

@@ -14,7 +14,7 @@ from feedhouse.sources import versions
 from feedhouse.sources.tables import PartitionedTable
 from feedhouse.sources.versions import TableState
 from tests.rows import NAN, at, day, price, reading, table
-from tests.support import Stopped, assert_same_rows, data_files, stop
+from tests.support import Stopped, assert_same_rows, data_files, stages_run, stop
 
 
 def price_changes(spark, warehouse, *prices):
@@ -213,3 +213,11 @@ def test_many_patches_are_folded_and_still_add_up_to_a_full_build(spark, warehou
     staged = staging.stage_weather(table(spark, "raw_weather", sum(batches, [])))
     assert_same_rows(warehouse.read("stg_weather"), staged)
     assert_same_rows(warehouse.read("weather_summary"), weather_summary(staged))
+
+
+def test_a_batch_of_prices_is_shuffled_less_than_five_times(spark, warehouse):
+    prices = [price(n, str(ticker)) for ticker in range(100) for n in range(1, 29)]
+    with stages_run(spark) as stages:
+        incremental.apply_prices(table(spark, "raw_prices", prices), warehouse)
+    assert warehouse.read("market_summary").count() == 27
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 5 * len(prices)
