@@ -12,7 +12,7 @@ from feedhouse.streaming.landing import read_landing, replay, resume
 from feedhouse.streaming.queries_sql import DEDUP_CANDIDATES
 from tests import rows
 from tests.rows import at, day, price, primary_body, reading, table, weather_reply
-from tests.support import assert_same_rows, data_files, run_sql, sample_dir, stop
+from tests.support import assert_same_rows, data_files, run_sql, sample_dir, stages_run, stop
 
 
 @pytest.fixture
@@ -152,3 +152,10 @@ def test_a_replay_writes_its_deliveries_in_one_pass_and_lands_them_in_order(spar
     replay(spark.range(9), "id", job)
     assert len(writes) == 1
     assert [sorted(row.id for row in rows) for rows in batches] == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
+
+
+def test_a_replay_does_not_hold_its_rows_in_memory_to_write_them(spark):
+    with stages_run(spark) as stages:
+        replay(spark.range(9000, numPartitions=1), "id", lambda s: s.writeStream.format("noop"))
+    (write,) = [stage for stage in stages if stage.outputRecords() == 9000]
+    assert write.peakExecutionMemory() == 0
