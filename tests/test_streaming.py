@@ -3,11 +3,12 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from feedhouse.plans import ingest
 from feedhouse.sources.files import FileStore
 from feedhouse.sources.inputs import INPUT_SCHEMAS
-from feedhouse.streaming import jobs, queries
+from feedhouse.streaming import jobs, landing, queries
 from feedhouse.streaming.landing import read_landing, replay, resume
 from feedhouse.streaming.queries_sql import DEDUP_CANDIDATES
 from tests import rows
@@ -159,3 +160,17 @@ def test_a_replay_does_not_hold_its_rows_in_memory_to_write_them(spark):
         replay(spark.range(9000, numPartitions=1), "id", lambda s: s.writeStream.format("noop"))
     (write,) = [stage for stage in stages if stage.outputRecords() == 9000]
     assert write.peakExecutionMemory() == 0
+
+
+def test_a_large_delivery_is_read_in_small_pieces_with_the_callers_settings(spark, monkeypatch):
+    monkeypatch.setattr(landing, "PIECE_BYTES", 64 << 10)
+    shares, zones, zone = [], set(), "spark.sql.session.timeZone"
+
+    def note(batch, _):
+        shares.extend(size for _, size in batch.groupBy(F.spark_partition_id()).count().collect())
+        zones.add(batch.sparkSession.conf.get(zone))
+
+    before = spark.conf.getAll
+    replay(spark.range(300_000, numPartitions=1), "id", lambda s: s.writeStream.foreachBatch(note))
+    assert sum(shares) == 300_000 and max(shares) < 30_000
+    assert zones == {before[zone]} and before.items() <= spark.conf.getAll.items()
