@@ -27,6 +27,10 @@ from feedhouse.streaming.once import append_batches, first_arrivals
 # A fetch covers two past days and all of today, so its oldest hour is just under this age.
 LOOKBACK = timedelta(hours=72)
 
+_HOUR = timedelta(hours=1)
+# With many more, a row would have too many columns for Spark to compile its aggregation.
+_HOURS_PER_STATE_ROW = 8
+
 ARRIVAL_REPORT = record(
     window_start=LOCAL_TIME,
     row_count=LONG,
@@ -88,16 +92,24 @@ def maintain_weather_mart(raw_weather: DataFrame, warehouse: Warehouse) -> DataS
 def deduplicate_weather(raw_weather: DataFrame, path: str) -> DataStreamWriter:
     """Append each city's observation time once to the table at ``path``, on its first arrival.
 
-    Keys are forgotten once they are older than the ``LOOKBACK``. As long as rows come in the order
-    in which they landed, every ``timely`` one is ahead of that watermark, so none is lost to it.
+    A city's hours are remembered in blocks, each forgotten once its last hour is older than the
+    ``LOOKBACK``. As long as rows come in the order in which they landed, every ``timely`` one is
+    ahead of that watermark, so none is lost to it. Times off the hour form blocks of their own.
     """
+    memory = LOOKBACK + (_HOURS_PER_STATE_ROW - 1) * _HOUR
+    offset = F.col("hour") * _HOUR
     hours = (
         measured_weather(timely(raw_weather))
-        .withColumn("event_time", as_event_time("observed_at"))
-        .withWatermark("event_time", f"{LOOKBACK.total_seconds():.0f} seconds")
+        .withColumn("hour", F.hour("observed_at") % _HOURS_PER_STATE_ROW)
+        .withColumn("first_hour", F.col("observed_at") - offset)
+        .drop("observed_at")
+        .withColumn("event_time", as_event_time("first_hour"))
+        .withWatermark("event_time", f"{memory.total_seconds():.0f} seconds")
     )
-    new_hours = first_arrivals(hours, ["event_time", "city"])
-    return append_batches(new_hours.select(*WEATHER.names), path)
+    block = ["event_time", "first_hour", "city"]
+    new_hours = first_arrivals(hours, block, "hour", _HOURS_PER_STATE_ROW)
+    readings = new_hours.withColumn("observed_at", F.col("first_hour") + offset)
+    return append_batches(readings.select(*WEATHER.names), path)
 
 
 def arrival_quality(raw_weather: DataFrame) -> DataFrame:

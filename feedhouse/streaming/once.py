@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,21 +13,33 @@ from feedhouse.sources.files import FileStore
 _STREAM_ID = "sql.streaming.queryId"
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_arrivals(
+    stream: DataFrame, keys: Sequence[str], slot: str | None = None, slots: int = 1
+) -> DataFrame:
     """One row of each key, in the micro-batch that first has it. It needs the update output mode.
 
     ``dropDuplicates`` would shuffle every copy of a key to one task. An aggregation combines them
     where they are read. If one of the ``keys`` has a watermark, older keys are forgotten.
+
+    ``slot`` names a further part of the key, a whole number from 0 to below ``slots``. Keys that
+    differ only in it share a row of the state, which costs far less than a row for each.
     """
-    values = [F.first(name).alias(name) for name in stream.columns if name not in keys]
+    values = [name for name in stream.columns if name not in (*keys, slot)]
+
+    def first_in(number: int) -> Column:
+        own = f"FILTER (WHERE `{slot}` = {number})" if slot else ""
+        firsts = [F.expr(f"first(`{name}`) {own}").alias(name) for name in values]
+        return F.struct(*firsts, F.expr(f"min(_batch_time) {own}").alias("_arrived"))
+
+    places = F.array(*map(first_in, range(slots)))
     # In a stream the current time is that of the micro-batch, even when one is run again.
-    is_new = F.min("_batch_time") == F.max("_batch_time")
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(*values, is_new.alias("_is_new"))
-        .where("_is_new")
-        .select(*stream.columns)
+        .agg(places.alias("_places"), F.max("_batch_time").alias("_latest"))
+        .select(*keys, "_latest", F.posexplode("_places").alias(slot or "_slot", "_first"))
+        .where(F.col("_first._arrived") == F.col("_latest"))
+        .select(*(f"_first.`{name}`" if name in values else name for name in stream.columns))
     )
 
 

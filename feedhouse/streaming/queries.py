@@ -1,5 +1,6 @@
 """The streaming jobs, each fed an input table in several deliveries with a restart between them."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from feedhouse.sources.warehouse import Warehouse
 from feedhouse.streaming import jobs
 from feedhouse.streaming.landing import replay
 
+# A task holds all the keys that a batch has in its partition of the state.
+ROWS_PER_STATE_PARTITION = 2_000_000
+
 
 def stream_load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price lake after all downloads streamed in by id, which is not their order in time."""
@@ -37,7 +41,9 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_input(spark, data_dir, "raw_weather")
     path = work_folder(spark, "hours")
     job = partial(jobs.deduplicate_weather, path=path)
-    replay(raw, "landed_at", job, state_partitions=spark.sparkContext.defaultParallelism)
+    needed = math.ceil(raw.count() / ROWS_PER_STATE_PARTITION)
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    replay(raw, "landed_at", job, state_partitions=partitions, state_on_disk=True)
     return spark.read.schema(WEATHER).parquet(path).select(*WEATHER.names)
 
 

@@ -174,3 +174,27 @@ def test_a_large_delivery_is_read_in_small_pieces_with_the_callers_settings(spar
     replay(spark.range(300_000, numPartitions=1), "id", lambda s: s.writeStream.foreachBatch(note))
     assert sum(shares) == 300_000 and max(shares) < 30_000
     assert zones == {before[zone]} and before.items() <= spark.conf.getAll.items()
+
+
+def test_dedup_keeps_more_rows_in_more_state_partitions_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "ROWS_PER_STATE_PARTITION", 2)
+    monkeypatch.setattr(landing, "work_folder", lambda *_: str(tmp_path / "replay"))
+    readings = [reading(at(1), str(city)) for city in range(21)]
+    rows.write_table(tmp_path / "raw_weather.parquet", "raw_weather", readings)
+    assert_same_rows(queries.stream_dedup(spark, str(tmp_path)), [row[:-1] for row in readings])
+    # Only the store on disk saves its versions as archives.
+    assert len(list(tmp_path.glob("replay/checkpoint/state/0/*/1.zip"))) == 11
+
+
+def test_dedup_shares_state_between_hours_and_emits_each_of_them_once(spark, deliver, tmp_path):
+    def job(stream):
+        return jobs.deduplicate_weather(stream, str(tmp_path / "hours"))
+
+    early = [*(reading(at(1, hour)) for hour in (0, 1, 1.5, 6)), reading(at(4, 6.5))]
+    late = [reading(at(1, hour), humidity=None, landed_at=at(4, 6.9)) for hour in (7, 7.5)]
+    deliver(job, "raw_weather", *early)
+    deliver(job, "raw_weather", *late)
+    deliver(job, "raw_weather", *late)
+    stored = spark.read.parquet(str(tmp_path / "hours")).drop("batch")
+    assert_same_rows(stored, [row[:-1] for row in early + late])
+    assert spark.read.format("statestore").load(str(tmp_path / "checkpoint")).count() == 3
