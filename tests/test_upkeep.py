@@ -3,6 +3,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedhouse.plans import upkeep
 from feedhouse.schemas import RAW_WEATHER
@@ -10,7 +11,7 @@ from feedhouse.sources.files import FileStore
 from feedhouse.sources.lake import Lake
 from feedhouse.sources.tables import PartitionedTable
 from tests.rows import at, day, reading, write_table
-from tests.support import Stopped, assert_same_rows, data_files, stop
+from tests.support import Stopped, assert_same_rows, data_files, stages_run, stop
 
 OLD = [reading(at(1), temperature=None, landed_at=at(2)), reading(at(1), temperature=99.0)]
 CURRENT = [reading(at(2)), reading(at(2, 1)), reading(at(3))]
@@ -75,3 +76,37 @@ def test_a_day_larger_than_the_target_gets_several_files(spark, lake, tmp_path):
     (report,) = upkeep.compact_and_archive(lake, archive, day(2), stored_bytes // 3 + 1)
     assert (report.files_before, report.files_after) == (40, 3)
     assert_same_rows(stored(lake), readings)
+
+
+def test_small_files_are_shuffled_only_to_drop_copies_and_to_be_merged(spark, lake, tmp_path):
+    days = {day(n): [reading(at(n), str(city)) for city in range(500)] for n in (1, 2)}
+    for name, readings in days.items():
+        for number, part in enumerate((readings[:300], readings[299:])):
+            write_table(Path(lake.weather.folder(name), f"{number}.parquet"), "raw_weather", part)
+    with stages_run(spark) as stages:
+        report = upkeep.compact_and_archive(lake, Lake(spark, str(tmp_path / "archive")), day(2))
+    assert [astuple(entry)[2:] for entry in report] == [(501, 2, 500, 1)] * 2
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2100
+
+
+def test_copies_within_the_only_file_of_a_day_are_dropped(spark, lake, tmp_path):
+    copies = [reading(at(5)), reading(at(5), landed_at=at(6))]
+    write_table(Path(lake.weather.folder(day(5)), "0.parquet"), "raw_weather", copies)
+    upkeep.compact_and_archive(lake, Lake(spark, str(tmp_path / "archive")), day(2))
+    assert_same_rows(stored(lake), copies[:1])
+
+
+def test_large_files_among_many_small_ones_go_to_different_tasks(lake, tmp_path, monkeypatch):
+    for n in range(3, 7):
+        readings = [reading(at(n), str(city), float(city)) for city in range(20_000)]
+        write_table(Path(lake.weather.folder(day(n)), "large.parquet"), "raw_weather", readings)
+        land(lake, *readings[:9])
+    shares, first_arrivals = [], upkeep._first_arrivals
+
+    def note_shares(rows):
+        shares.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return first_arrivals(rows)
+
+    monkeypatch.setattr(upkeep, "_first_arrivals", note_shares)
+    upkeep.compact_and_archive(lake, Lake(lake.spark, str(tmp_path / "archive")), day(2))
+    assert sum(shares) == 80_036 and max(shares) < 41_000
