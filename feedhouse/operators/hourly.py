@@ -19,13 +19,16 @@ _BEST_PER_HOUR = ", ".join(f"max(code) FILTER (WHERE hour = {hour})" for hour in
 
 
 def keep_greatest_hourly(
-    rows: DataFrame, time: str, entity: str, measures: Sequence[str]
+    rows: DataFrame, time: str, entity: str, measures: Sequence[str], by_date: bool = False
 ) -> DataFrame:
     """One row per entity and local ``time``: the greatest by up to three ``measures``, null least.
 
     The result is that of ``keep_greatest`` for any input. Times off the hour form days of their
     own. Readings that cannot be packed go through ``keep_greatest`` itself, and its winners then
     meet the packed ones.
+
+    With ``by_date`` the rows also have their ``date``, and come laid out for daily folders:
+    rebalanced by date, and sorted by date and entity. That is done while a day is still one row.
     """
     hour = F.coalesce(F.hour(time), F.lit(0))
     first_hour = F.col(time) - hour * _HOUR
@@ -42,16 +45,25 @@ def keep_greatest_hourly(
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "reading"))).alias("loose"))
     )
 
+    days = packed.join(loose, "day", "left")
+    folder = ["date"] if by_date else []
+    if by_date:
+        days = (
+            days.withColumn("date", F.col("day.first_hour").cast("date"))
+            .hint("rebalance", "date")
+            .sortWithinPartitions("date", "day.entity")
+        )
+
     loose_reading = F.try_element_at("loose", "hour")
     best = F.greatest(unpack("code", *measures), loose_reading)
     return (
-        packed.join(loose, "day", "left")
-        .select("day", "loose", F.posexplode("codes").alias("hour", "code"))
+        days.select("day", "loose", *folder, F.posexplode("codes").alias("hour", "code"))
         .where(F.isnotnull("code") | loose_reading.isNotNull())
         .select(
             (F.col("day.first_hour") + F.col("hour") * _HOUR).alias(time),
             F.col("day.entity").alias(entity),
             # Behind a generator, the unpacking is not copied into every later test of a measure.
             F.inline(F.array(best)),
+            *folder,
         )
     )

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,10 @@ log = logging.getLogger(__name__)
 # Each feed's tables in build order. A table is made from the one before, the first from raw rows.
 MODELS: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] = {
     "prices": {"stg_prices": staging.storable_prices, "market_summary": market_summary},
-    "weather": {"stg_weather": staging.stage_weather, "weather_summary": weather_summary},
+    "weather": {
+        "stg_weather": partial(staging.stage_weather, by_date=True),
+        "weather_summary": weather_summary,
+    },
     "indicators": {"stg_indicators": staging.stage_indicators},
 }
 
