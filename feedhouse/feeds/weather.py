Choose each city-day's reply once in load_new_weather_polls

Symptom: Each load of load_new_weather_polls went over its parsed replies six times.
Evidence: The offers of days were computed three times and the batch twice, the second time only to give the anti join its keys.
Fix: Keep the winning reply of each city-day in a narrow scratch table, and take the days, the replaced keys and the batch from it. load_weather shares the table of winners.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1227 -> 1309 s, shuffle 9.02 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 6.82 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 487 -> 504 MB; at 6 GB of input CPU 7032 -> 5727 s, shuffle 54.14 -> 52.49 GB, spill 2.64 -> 2.79 GB, read 64.56 -> 41.01 GB, longest task 60 -> 64 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1779 -> 1201 s, shuffle 8.72 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 6.85 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 539 -> 537 MB.

@@ -114,9 +114,13 @@ def day_offers(replies: DataFrame, runs: DataFrame) -> DataFrame:
     return offers.select("day", "city", "fetched_at", "response_id")
 
 
-def newest_per_day(replies: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per city and day, all observed rows of the newest reply among the ``day_offers``."""
-    winners = keep_greatest(offers, ["day", "city"], ["fetched_at", "response_id"])
+def day_winners(offers: DataFrame) -> DataFrame:
+    """Per city and day, the newest of the ``day_offers``."""
+    return keep_greatest(offers, ["day", "city"], ["fetched_at", "response_id"])
+
+
+def newest_per_day(replies: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per city and day, all observed rows of the reply that the ``day_winners`` name."""
     # A reply wins no more days than its own body has.
     won = winners.groupBy("response_id").agg(F.collect_list("day").alias("days_won"))
     rows = observed_rows(replies.join(won, "response_id"), "days_won")

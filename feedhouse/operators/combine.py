@@ -12,9 +12,15 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def replace_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch``, and the stored rows whose ``keys`` it lacks."""
-    return stored.join(batch, list(keys), "left_anti").unionByName(batch)
+def replace_rows(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_keys: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``batch``, and the stored rows whose ``keys`` it lacks.
+
+    A caller that has a table of just the ``batch_keys`` saves a pass over the batch by giving it.
+    """
+    replaced = batch if batch_keys is None else batch_keys
+    return stored.join(replaced, list(keys), "left_anti").unionByName(batch)
 
 
 def replace_groups(

@@ -6,7 +6,7 @@ what is stored, and the lake is not touched until there are known to be rows for
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -121,7 +121,7 @@ def load_weather(responses: DataFrame, lake: Lake, load_id: str | None = None) -
     A short fallback reply thus erases that day's earlier hours, which ``merge_weather`` avoids.
     Raises ``EmptyFeedError``, with nothing written, if no run has an observed hour.
     """
-    return _load_city_days(responses, lake, load_id, _unless_older(observation_day()))
+    return _load_city_days(responses, lake, load_id, lambda _: _unless_older(observation_day()))
 
 
 def load_weather_polls(
@@ -132,13 +132,8 @@ def load_weather_polls(
     This is the hourly job. Only the window's replies are parsed and only their days rewritten. As
     windows are loaded in turn, its city-days replace the stored ones whenever those were fetched.
     """
-
-    def replace(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        stored, batch = (rows.withColumn("day", observation_day()) for rows in (stored, batch))
-        return replace_rows(stored, batch.hint("merge"), ["day", "city"])
-
     with polls_between(responses, start, end) as polls:
-        return _load_city_days(polls, lake, None, replace)
+        return _load_city_days(polls, lake, None, _however_new)
 
 
 @contextmanager
@@ -152,14 +147,18 @@ def polls_between(
 
 
 def _load_city_days(
-    responses: DataFrame, lake: Lake, load_id: str | None, replace: Combine
+    responses: DataFrame, lake: Lake, load_id: str | None, replace: Callable[[DataFrame], Combine]
 ) -> WeatherLoad:
-    with _parsed_weather(responses) as (replies, runs):
-        offers = weather.day_offers(replies, runs)
-        days = sorted(day for (day,) in offers.select("day").distinct().collect())
+    """Store each city-day's newest reply by the rule that ``replace`` gives for those city-days."""
+    with _parsed_weather(responses) as (replies, runs), scratch_tables(runs.sparkSession) as keep:
+        winners = keep(weather.day_winners(weather.day_offers(replies, runs)))
+        days = sorted(day for (day,) in winners.select("day").distinct().collect())
         if not days:
             raise EmptyFeedError("no weather run delivered an observation from before its fetch")
-        lake.weather.merge(_as_landed(weather.newest_per_day(replies, offers)), replace, days)
+        batch = _as_landed(weather.newest_per_day(replies, winners))
+        # A reply without an id gives the batch no rows, so it must not displace any.
+        city_days = winners.where(F.isnotnull("response_id")).select("day", "city")
+        lake.weather.merge(batch, replace(city_days), days)
         return _report_weather(days, runs, lake, load_id)
 
 
@@ -187,6 +186,16 @@ def _as_landed(batch: DataFrame) -> DataFrame:
     return batch.withColumnRenamed("fetched_at", "landed_at")
 
 
+def _however_new(city_days: DataFrame) -> Combine:
+    """Let a batch replace all that the lake holds for its ``city_days``, however new that is."""
+
+    def replace(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        stored, batch = (rows.withColumn("day", observation_day()) for rows in (stored, batch))
+        return replace_rows(stored, batch, ["day", "city"], city_days.hint("merge"))
+
+    return replace
+
+
 def _unless_older(span: Column) -> Combine:
     """Let a batch replace what the lake holds for a city and ``span`` of time, if that is older."""
     return partial(replace_groups, keys=[span, F.col("city")], version=_version("response_id"))
