Recount only rewritten days in load_new_weather_polls

Symptom: load_new_weather_polls read the whole lake again after every load, however few days the load had changed.
Evidence: The third load rewrote 0.2 M rows, and taking stock after it read 6.4 M.
Fix: The first stock reads the whole lake. Later ones read back the days that their load rewrote and carry the others over, so each still covers the whole lake.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1227 -> 1309 s, shuffle 9.02 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 6.82 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 487 -> 504 MB; at 6 GB of input CPU 7032 -> 5727 s, shuffle 54.14 -> 52.49 GB, spill 2.64 -> 2.79 GB, read 64.56 -> 41.01 GB, longest task 60 -> 64 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1779 -> 1201 s, shuffle 8.72 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 6.85 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 539 -> 537 MB.

@@ -1,6 +1,7 @@
 """The batch jobs, each run into fresh scratch folders and answered from what it stored."""
 
 from contextlib import suppress
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,19 +64,34 @@ def load_new_weather_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, stocks = Lake.temporary(spark), []
     lake.weather.overwrite(weather.without_nan(read_input(spark, data_dir, "raw_weather")))
     responses = read_input(spark, data_dir, "weather_responses")
+    stock = None
     for load_no, window in enumerate(pairwise([None, *scenario.POLL_BOUNDARIES, None]), start=1):
+        rewritten = []
         with suppress(EmptyFeedError):
-            ingest.load_weather_polls(responses, lake, *window)
-        keys = F.lit(load_no).alias("load_no"), observation_day().alias("obs_date"), "city"
-        figures = (
-            F.count("*").alias("row_count"),
-            F.max("observed_at").alias("latest_observation"),
-            F.avg("temperature_c").alias("avg_temperature_c"),
-        )
-        stocks.append(materialize(lake.weather.read().groupBy(*keys).agg(*figures)))
+            rewritten = ingest.load_weather_polls(responses, lake, *window).days
+        stock = _weather_stock(lake, stock, rewritten)
+        stocks.append(stock.select(F.lit(load_no).alias("load_no"), "*"))
     return stack(stocks)
 
 
+def _weather_stock(lake: Lake, earlier: DataFrame | None, rewritten: list[date]) -> DataFrame:
+    """The stock of the whole lake. After an ``earlier`` one, only ``rewritten`` days are read."""
+    if earlier is None:
+        return materialize(_city_day_figures(lake.weather.read()))
+    if not rewritten:
+        return earlier
+    untouched = earlier.where(F.isnull("obs_date") | ~F.col("obs_date").isin(rewritten))
+    return materialize(untouched.unionByName(_city_day_figures(lake.weather.read(rewritten))))
+
+
+def _city_day_figures(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(observation_day().alias("obs_date"), "city").agg(
+        F.count("*").alias("row_count"),
+        F.max("observed_at").alias("latest_observation"),
+        F.avg("temperature_c").alias("avg_temperature_c"),
+    )
+
+
 def merge_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lake of the staged weather after the fetched hours were upserted into it."""
     lake = Lake.temporary(spark)
